@@ -1,0 +1 @@
+SELECT record_id, town, maturity FROM typed_sales

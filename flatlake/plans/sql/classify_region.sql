@@ -1,0 +1 @@
+SELECT record_id, town, region FROM typed_sales

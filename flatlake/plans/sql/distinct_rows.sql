@@ -1,0 +1 @@
+SELECT DISTINCT dataset, end_of_day, COLUMNS('sora') FROM fetched_rates

@@ -1,0 +1,2 @@
+SELECT day AS end_of_day, COLUMNS('sora')::FLOAT
+FROM (SELECT DISTINCT end_of_day, day, COLUMNS('sora') FROM landed_rates WHERE is_complete)

@@ -1,0 +1 @@
+SELECT dataset, end_of_day, day FROM fetched_rates

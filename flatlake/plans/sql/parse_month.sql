@@ -1,0 +1 @@
+SELECT record_id, month FROM typed_sales

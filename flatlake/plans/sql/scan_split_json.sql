@@ -1,0 +1 @@
+SELECT path, end_of_day, COLUMNS('sora') FROM landed_rates

@@ -1,0 +1,4 @@
+SELECT page_id, total, "position", record ->> '_id' AS _id, record ->> 'month' AS month, record ->> 'town' AS town,
+       record ->> 'block' AS block
+FROM page_records
+WHERE kind = 'resale'

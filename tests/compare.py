@@ -1,0 +1,54 @@
+"""Comparing a Spark result with the result of SQL over the same tables."""
+
+from __future__ import annotations
+
+import math
+from pathlib import Path
+
+import duckdb
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from flatlake.plans.catalogue import with_shared_views
+from flatlake.sources.tables import TABLE_SCHEMAS
+
+
+def run_sql(data_dir: str, statement: str) -> pa.Table:
+    """Run a self-contained statement in DuckDB, with the input tables as views."""
+    with duckdb.connect() as connection:
+        for table in TABLE_SCHEMAS:
+            path = Path(data_dir, f"{table}.parquet")
+            if path.exists():
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        return connection.sql(statement).to_arrow_table()
+
+
+def select(data_dir: str, statement: str):
+    """A statement over the shared views, as a pandas frame."""
+    return run_sql(data_dir, with_shared_views(statement)).to_pandas()
+
+
+def _sorted_rows(table: pa.Table) -> list[tuple]:
+    """Rows ordered by their exact columns first, so that the last bits of a double do not decide the order."""
+    order = sorted(range(table.num_columns), key=lambda index: table.schema.types[index] == pa.float64())
+
+    def key(row: tuple) -> list[tuple]:
+        return [(0,) if row[i] is None else (1,) if row[i] != row[i] else (2, row[i]) for i in order]
+
+    return sorted(zip(*(column.to_pylist() for column in table.columns), strict=True), key=key)
+
+
+def _same(actual, expected) -> bool:
+    if isinstance(actual, float) and isinstance(expected, float):
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-11)
+    return actual == expected
+
+
+def assert_same_result(actual: DataFrame, expected: pa.Table) -> None:
+    """The same columns, types and rows, in any order and with repeats counted."""
+    result = actual.toArrow()
+    assert [(field.name, field.type) for field in result.schema] == [(field.name, field.type) for field in expected.schema]
+    assert result.num_rows == expected.num_rows, f"{result.num_rows} rows instead of {expected.num_rows}"
+    for got, wanted in zip(_sorted_rows(result), _sorted_rows(expected), strict=True):
+        assert got == wanted or all(map(_same, got, wanted)), f"{got} instead of {wanted}"
