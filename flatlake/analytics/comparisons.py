@@ -1,45 +1,32 @@
-"""Each sale against others like it.
-
-Sales are never paired. They are summed up into cells, the comparison is made between cells, and its result
-is joined back with hot cells split.
-"""
+"""Each sale against others like it. Sales are never paired: they are compared with sums or medians of others."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatlake.analytics.sales import LIKE_FLAT, STREET, sized_sales
-from flatlake.frames import all_present
-from flatlake.functions.periods import month_gap, month_number
+from flatlake.analytics.sales import sized_sales
+from flatlake.frames import all_present, key_hash
+from flatlake.functions.periods import month_number
+from flatlake.operators.ordering import with_greatest_before
 from flatlake.operators.quantiles import exact_median
-from flatlake.operators.skew import salted_join
-from flatlake.storage import materialize
+from flatlake.operators.skew import lookup_join, salted_join
+from flatlake.schemas import LIKE_FLAT, STREET
 
 
 def change_since_like_sale(sales: DataFrame) -> DataFrame:
     """For each sale, the price change since the last sale of a like flat in an earlier month."""
-    flat_month = [*LIKE_FLAT, "month"]
-    counted = sized_sales(sales).where(all_present(LIKE_FLAT)).select(*flat_month, "record_id", "resale_price")
-    months = Window.partitionBy(*LIKE_FLAT).orderBy("month")
-    previous = (
-        counted.groupBy(*flat_month)
-        .agg(F.max("record_id").alias("last_id"), F.max_by("resale_price", "record_id").alias("last_price"))
-        .select(
-            *flat_month,
-            F.lag("last_id").over(months).alias("previous_record_id"),
-            F.lag("last_price").over(months).alias("previous_price"),
-            F.lag("month").over(months).alias("previous_month"),
-        )
-        .where(F.col("previous_month").isNotNull())
-    )
+    number = month_number(F.col("month")).alias("number")
+    counted = sized_sales(sales).where(all_present(LIKE_FLAT)).select(*LIKE_FLAT, number, "record_id", "resale_price")
+    sale = F.struct("number", "record_id", "resale_price")
     return (
-        salted_join(counted, previous, flat_month, spread_by="record_id")
+        with_greatest_before(counted, "previous", sale, LIKE_FLAT, "number", spread_by="record_id")
+        .where(F.col("previous").isNotNull())
         .select(
             "record_id",
-            "previous_record_id",
-            month_gap(F.col("month"), F.col("previous_month")).alias("months_between"),
-            (F.col("resale_price") / F.col("previous_price")).alias("price_ratio"),
+            F.col("previous.record_id").alias("previous_record_id"),
+            (F.col("number") - F.col("previous.number")).alias("months_between"),
+            (F.col("resale_price") / F.col("previous.resale_price")).alias("price_ratio"),
         )
         .withColumn("annual_ratio", F.pow("price_ratio", 12 / F.col("months_between")))
     )
@@ -60,11 +47,12 @@ def estimate_from_comparables(sales: DataFrame, months: int = 12, area_margin: i
         .withColumns({"number": month_number(F.col("month")), "area": size - size % 1})
     )
     # Each cell is copied to the similar areas that occur in its market; a window over months does the rest.
-    similar_areas = Window.partitionBy(*market).orderBy("area").rangeBetween(-area_margin, area_margin)
-    earlier = Window.partitionBy(*market, "for_area").orderBy("number").rangeBetween(-months, -1)
+    similar_areas = Window.partitionBy("_hash", *market).orderBy("area").rangeBetween(-area_margin, area_margin)
+    earlier = Window.partitionBy("_hash", *market, "for_area").orderBy("number").rangeBetween(-months, -1)
     comparables = (
         counted.groupBy(*cell)
         .agg(F.count("*").alias("n_sales"), F.sum("psm").alias("sum_psm"))
+        .select("*", key_hash(market))
         .withColumn("for_area", F.collect_set("area").over(similar_areas))
         .withColumn("for_area", F.explode("for_area"))
         .withColumns({"n_comparables": F.sum("n_sales").over(earlier), "sum_psm": F.sum("sum_psm").over(earlier)})
@@ -72,7 +60,9 @@ def estimate_from_comparables(sales: DataFrame, months: int = 12, area_margin: i
         .select(*cell, "n_comparables", (F.col("sum_psm") / F.col("n_comparables")).alias("mean_psm"))
     )
     return salted_join(counted, comparables, cell, spread_by="record_id", how="left").select(
-        "record_id", F.coalesce("n_comparables", F.lit(0)).alias("n_comparables"), (F.col("mean_psm") * size).alias("estimate")
+        "record_id",
+        F.coalesce("n_comparables", F.lit(0)).alias("n_comparables"),
+        (F.col("mean_psm") * size).alias("estimate"),
     )
 
 
@@ -81,13 +71,13 @@ def psm_outliers(sales: DataFrame, threshold: float = 6.0, min_sales: int = 10)
     group = ["town", "flat_type", "sale_year"]
     counted = sized_sales(sales).select(*group, "record_id", "psm")
     medians = exact_median(counted, group, F.col("psm"), "median_psm").where(F.col("n_sales") >= min_sales)
-    centred = materialize(salted_join(counted, medians.drop("n_sales"), group, spread_by="record_id"))
+    centred = lookup_join(counted, medians.drop("n_sales"), group, spread_by="record_id")
 
     deviation = F.abs(F.col("psm") - F.col("median_psm"))
     spreads = exact_median(centred, group, deviation, "mad").where(F.col("mad") > 0)
     direction = F.when(F.col("psm") > F.col("median_psm"), "high").otherwise("low")
     return (
-        salted_join(centred, spreads, group, spread_by="record_id")
+        lookup_join(centred, spreads, group, spread_by="record_id")
         .where(deviation > threshold * F.col("mad"))
         .select("record_id", "psm", "median_psm", "mad", direction.alias("direction"))
     )

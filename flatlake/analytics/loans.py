@@ -55,11 +55,12 @@ def _loan_rates(rates: DataFrame, terms: LoanTerms, last_month: Column) -> DataF
 
 def first_instalments(sales: DataFrame, rates: DataFrame, terms: LoanTerms = LoanTerms()) -> DataFrame:
     """Each sale's monthly payment at the rate last known before its month; null if none was known yet."""
-    loan_rates = _loan_rates(rates, terms, dated_sales(sales.select("month").distinct()).agg(F.max("month")).scalar())
-    instalment = _level_payment(terms.share_of_price * F.col("resale_price"), F.col("monthly_rate"), F.lit(terms.n_payments))
+    last_month = dated_sales(sales.select("month")).agg(F.max("month")).scalar()
+    borrowed = terms.share_of_price * F.col("resale_price")
+    instalment = _level_payment(borrowed, F.col("monthly_rate"), F.lit(terms.n_payments))
     return (
         priced_sales(sales)
-        .join(F.broadcast(loan_rates), "month", "left")
+        .join(F.broadcast(_loan_rates(rates, terms, last_month)), "month", "left")
         .select("record_id", "rate_day", "annual_rate", instalment.alias("instalment"))
     )
 
@@ -74,7 +75,8 @@ def loan_balances(sales: DataFrame, rates: DataFrame, last_month: date, terms: L
     def pay(loan: Column, index: Column) -> Column:
         resets = index % terms.payments_per_reset == 0
         rate = F.col("rates")[index - index % terms.payments_per_reset]
-        payment = F.when(resets, _level_payment(loan.balance, rate, terms.n_payments - index)).otherwise(loan.last_payment)
+        new_payment = _level_payment(loan.balance, rate, terms.n_payments - index)
+        payment = F.when(resets, new_payment).otherwise(loan.last_payment)
         interest = loan.balance * rate
         balance = F.when(index + 1 < terms.n_payments, loan.balance + interest - payment).otherwise(0.0)
         return _loan_state(payment, loan.interest_paid + interest, balance)
@@ -99,8 +101,10 @@ def _loan_state(last_payment: Column, interest_paid: Column, balance: Column) ->
     return F.struct(last_payment.alias("last_payment"), interest_paid.alias("interest_paid"), balance.alias("balance"))
 
 
-def rate_correlations(sales: DataFrame, rates: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY, max_lag: int = 12) -> DataFrame:
-    """Per known town and lag, how its monthly price and volume correlate with the three-month rate that much earlier."""
+def rate_correlations(
+    sales: DataFrame, rates: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY, max_lag: int = 12
+) -> DataFrame:
+    """Per known town and lag, how its monthly price and volume correlate with the earlier three-month rate."""
 
     def varies(name: str) -> Column:
         # Means of equal numbers can differ in their last bits, which is not variation.
@@ -121,7 +125,11 @@ def rate_correlations(sales: DataFrame, rates: DataFrame, taxonomy: Taxonomy = D
         monthly_town_psm(sales.where(taxonomy.knows(F.col("town"))))
         .join(lagged_rates, "month")
         .groupBy("town", "lag_months")
-        .agg(F.count("*").alias("n_months"), correlation("mean_psm").alias("price_corr"), correlation("n_sales").alias("volume_corr"))
+        .agg(
+            F.count("*").alias("n_months"),
+            correlation("mean_psm").alias("price_corr"),
+            correlation("n_sales").alias("volume_corr"),
+        )
     )
     cells = [(town, lag) for town in taxonomy.towns for lag in range(max_lag + 1)]
     grid = small_frame(sales.sparkSession, cells, "town string, lag_months int")

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatlake.analytics.sales import BLOCK, sized_sales
-from flatlake.frames import all_present
+from flatlake.analytics.sales import sized_sales
+from flatlake.frames import all_present, join_with_nulls, key_hash
 from flatlake.functions.flats import is_storey_range, lease_months_left
 from flatlake.operators.curation import classify_maturity, classify_region
 from flatlake.operators.quantiles import exact_median
+from flatlake.schemas import BLOCK
 from flatlake.taxonomy import DEFAULT_TAXONOMY, Taxonomy
 
 
@@ -41,13 +42,14 @@ def premium_by_storey(sales: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -
     range share their denominator, so they are summed up first and no sale is joined back to its peers.
     """
     peer_columns = [*BLOCK, "flat_type", "sale_year"]
-    peers = Window.partitionBy(*peer_columns)
+    peers = Window.partitionBy("_hash", *peer_columns)
     peer_psm = F.sum("sum_psm").over(peers) / F.sum("n_sales").over(peers)
     ranges = (
         sized_sales(sales)
         .where(all_present([*BLOCK, "flat_type"]) & is_storey_range(F.col("storey_range")))
         .groupBy(*peer_columns, "storey_range")
         .agg(F.count("*").alias("n_sales"), F.sum("psm").alias("sum_psm"))
+        .select("*", key_hash(peer_columns))
         .withColumns({"sum_ratio": F.try_divide("sum_psm", peer_psm), "n_ranges": F.count("*").over(peers)})
         .where(F.col("n_ranges") >= 2)
     )
@@ -61,16 +63,17 @@ def premium_by_storey(sales: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -
 def psm_by_lease(sales: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY, band_years: int = 5) -> DataFrame:
     """Per maturity and band of remaining lease, the exact median. Unreadable leases form a null band."""
     keys = ["maturity", "band_years"]
+    months_left = lease_months_left(F.col("remaining_lease"))
     band = (F.floor(F.col("months_left") / (12 * band_years)) * band_years).cast("int")
 
     def banded(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("months_left", lease_months_left(F.col("remaining_lease"))).withColumn("band_years", band)
+        return rows.withColumn("months_left", months_left).withColumn("band_years", band)
 
     counted = classify_maturity(sized_sales(sales), taxonomy)
     medians = exact_median(banded(counted), keys, F.col("psm"), "median_psm")
     means = (
         banded(counted.groupBy("maturity", "remaining_lease").count())
-        .groupBy(F.struct(*keys).alias("band"))
+        .groupBy(*keys)
         .agg((F.sum(F.col("months_left") * F.col("count")) / F.sum("count")).alias("mean_months_left"))
     )
-    return medians.join(means, F.struct(*keys) == F.col("band")).select(*keys, "n_sales", "mean_months_left", "median_psm")
+    return join_with_nulls(medians, means, keys).select(*keys, "n_sales", "mean_months_left", "median_psm")

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from flatlake.operators.rate_records import latest_rate_records, usable_rates
+from flatlake.operators.rate_records import usable_rates
 from flatlake.schemas import RATE_COLUMNS
 
 TREND_MEASURES = {
@@ -40,11 +40,6 @@ def rate_trend(rates: DataFrame, grain: str, first: date | None = None, last: da
     raise ValueError(f"A trend is by day or by month, not by {grain}.")
 
 
-def rate_series(pages: DataFrame) -> DataFrame:
-    """Each dataset's rates at full precision, one row per day: the last record of its latest readable page."""
-    return latest_rate_records(pages, ["page_id", "position"]).select("dataset", *RATE_COLUMNS)
-
-
 def _numbered(series: DataFrame) -> DataFrame:
     return series.withColumn("day_number", F.unix_date("end_of_day"))
 

@@ -10,13 +10,6 @@ from flatlake.functions.flats import is_lease_year
 from flatlake.functions.numbers import finite, is_positive
 from flatlake.functions.periods import is_month
 
-# A street name or a block number is an address only together with what encloses it.
-STREET = ("town", "street_name")
-BLOCK = (*STREET, "block")
-
-# The source does not identify flats. Those that are equal in these columns are as alike as can be told.
-LIKE_FLAT = (*BLOCK, "flat_type", "storey_range", "floor_area_sqm")
-
 
 def dated_sales(sales: DataFrame) -> DataFrame:
     """The sales of valid months, with ``month`` as a date and with ``sale_year``."""

@@ -7,11 +7,12 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatlake.analytics.sales import BLOCK, STREET, dated_sales, priced_sales
-from flatlake.frames import all_present
+from flatlake.analytics.sales import dated_sales, priced_sales
+from flatlake.frames import all_present, join_with_nulls
 from flatlake.functions.periods import month_number
 from flatlake.operators.curation import classify_region
 from flatlake.operators.ordering import first_per_group
+from flatlake.schemas import BLOCK, STREET
 from flatlake.taxonomy import DEFAULT_TAXONOMY, Taxonomy
 
 PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -81,17 +82,17 @@ def busiest_streets(sales: DataFrame, share: float = 0.005, error: float = 0.000
     )
 
 
-def stratified_sample(sales: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY, size: int = 200, seed: int = 0) -> DataFrame:
+def stratified_sample(
+    sales: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY, size: int = 200, seed: int = 0
+) -> DataFrame:
     """Up to ``size`` sales per region and flat type, each weighted by the number of sales that it stands for.
 
     The sales with the least hash of their id are drawn, so the same rows always give the same sample.
     """
+    stratum = ["region", "flat_type"]
     counted = classify_region(priced_sales(sales), taxonomy).withColumn("lot", F.xxhash64(F.lit(seed), "record_id"))
-    stratum = F.struct("region", "flat_type").alias("stratum")
-    drawn = first_per_group(counted, size, "draw_no", ["region", "flat_type"], ["lot", "record_id"])
-    return (
-        drawn.withColumn("draw_no", F.row_number().over(Window.partitionBy("region", "flat_type").orderBy("record_id")))
-        .select(stratum, "draw_no", "record_id", "resale_price")
-        .join(counted.groupBy("region", "flat_type").count().select(stratum, "count"), "stratum")
-        .select("stratum.*", "draw_no", "record_id", "resale_price", F.greatest(F.col("count") / size, F.lit(1.0)).alias("weight"))
-    )
+    drawn = first_per_group(counted, size, "draw_no", stratum, ["lot", "record_id"])
+    numbered = drawn.withColumn("draw_no", F.row_number().over(Window.partitionBy(*stratum).orderBy("record_id")))
+    weight = F.greatest(F.col("count") / size, F.lit(1.0))
+    weighted = join_with_nulls(numbered, counted.groupBy(*stratum).count(), stratum)
+    return weighted.select(*stratum, "draw_no", "record_id", "resale_price", weight.alias("weight"))

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatlake.analytics.sales import STREET, sized_sales
+from flatlake.analytics.sales import sized_sales
 from flatlake.frames import all_present
 from flatlake.functions.periods import month_from_number, month_number
 from flatlake.operators.curation import classify_region
 from flatlake.operators.ordering import with_position
 from flatlake.operators.quantiles import exact_median, rolling_median
+from flatlake.schemas import STREET
 from flatlake.taxonomy import DEFAULT_TAXONOMY, Taxonomy
 
 

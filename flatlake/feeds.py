@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +26,10 @@ class Feed:
     def is_monthly(self) -> bool:
         return self.grain == "month"
 
+    def period_of(self, day: date) -> str:
+        """The period in which a day lies."""
+        return day.isoformat()[:-3] if self.is_monthly else day.isoformat()
+
     def valid(self, period: Column) -> Column:
         """The text if it is a valid period of this feed's grain, else null."""
         return valid_month(period) if self.is_monthly else valid_day(period)

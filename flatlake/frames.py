@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -42,14 +42,38 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def key_hash(keys: Sequence[str]) -> Column:
+    """``_hash``, to put in front of ``keys``: the groups stay the same, but sorts compare a number, not texts."""
+    return F.xxhash64(*keys).alias("_hash")
+
+
+def window_by(keys: Sequence[str]) -> WindowSpec:
+    """A window over each group of ``keys`` that is quick to sort."""
+    return Window.partitionBy(F.xxhash64(*keys), *keys)
+
+
+def join_with_nulls(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with null equal to null. The keys come from ``rows``, so no right or full join is offered."""
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A join with a look-up cannot be of type {how}.")
+    matching = [key_hash(keys), F.struct(*keys).alias("_key")]
+    values = lookup.select("*", *matching).drop(*keys)
+    return rows.select("*", *matching).join(values, ["_hash", "_key"], how).drop("_hash", "_key")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of one or more conditions."""
     return reduce(operator.and_, conditions)
 
 
-def same_values(left: DataFrame, right: DataFrame, columns: Iterable[str]) -> Column:
-    """The join condition that ``columns`` are equal on both sides, with null equal to null."""
-    return all_of(left[name].eqNullSafe(right[name]) for name in columns)
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction of one or more conditions."""
+    return reduce(operator.or_, conditions)
+
+
+def sum_of(terms: Iterable[Column]) -> Column:
+    """The sum of one or more columns."""
+    return reduce(operator.add, terms)
 
 
 def all_present(columns: Iterable[str]) -> Column:

@@ -11,7 +11,13 @@ STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_unpa
 def parse_object(text: Column, schema: str) -> Column:
     """A JSON object as a struct; null if it is invalid or does not fit ``schema``.
 
-    ``from_json`` alone would return the part that it read before the fault.
+    ``from_json`` alone would return the part that it read before a fault, and overlook whatever follows the
+    object. So the text is read inside a wrapper, whose end the parser has to reach.
     """
-    parsed = F.from_json(text, f"{schema}, _unparsed string", STRICT_JSON)
-    return F.get(F.filter(F.array(parsed), lambda document: document["_unparsed"].isNull()), 0)
+
+    def is_whole(wrapper: Column) -> Column:
+        return wrapper["_unparsed"].isNull() & wrapper["ended"] & (F.size(wrapper["objects"]) == 1)
+
+    wrapped = F.concat(F.lit('{"objects":['), text, F.lit('],"ended":true}'))
+    parsed = F.from_json(wrapped, f"objects array<struct<{schema}>>, ended boolean, _unparsed string", STRICT_JSON)
+    return F.get(F.get(F.filter(F.array(parsed), is_whole), 0)["objects"], 0)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 STOREY_RANGE_PATTERN = r"\A[0-9]{2} TO [0-9]{2}\z"
 LEASE_PATTERN = r"(?i)\A *([0-9]{1,2})(?: years?(?: ([0-9]{1,2}) months?)?)? *\z"
 FIRST_LEASE_YEAR = 1900
+LEASE_YEARS = 99
 
 
 def _storey_ends(storey_range: Column) -> tuple[Column, Column]:

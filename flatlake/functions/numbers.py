@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # A cast also reads Java literals, which would turn the block number "28D" into 28.0.
 JAVA_LITERAL = "[0-9.][dDfFxX]"
 
+# Within this distance from zero, a logarithm stands for a finite double above zero.
+LARGEST_LOG = 700
+
 
 def is_finite(number: Column) -> Column:
     """Whether a number is neither NaN nor infinite. Spark orders NaN above infinity."""

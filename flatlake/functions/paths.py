@@ -16,6 +16,9 @@ RAW_BATCH_PATTERN = rf"\A([^/]+/raw/(?:{MONTH_PATTERN}_{MONTH_PATTERN}|{DAY_PATT
 # The name of a batch in which no row has a valid period.
 UNDATED = "undated"
 
+# A job that writes many batches at once keeps each batch's path in these two partition columns.
+BATCH_PARTITIONS = ("batch_folder", "batch_name")
+
 
 def batch_path(dataset: Column, lo: Column, hi: Column) -> Column:
     """The path of the raw batch that holds the periods ``lo`` to ``hi``."""
@@ -36,6 +39,17 @@ def raw_batch_of(object_path: Column) -> Column:
     return F.when((batch != "") & lo.isNotNull() & hi.isNotNull(), batch)
 
 
+def lake_path(file_uri: Column, root: str) -> Column:
+    """The path in the lake at ``root`` of a file that Spark names by its URI.
+
+    A file below the ``BATCH_PARTITIONS`` of a batch counts as lying in a folder with that batch's path.
+    """
+    partitions = r"\A{}=([^/]*)/{}=".format(*BATCH_PARTITIONS)
+    relative = F.substr(_unescape(file_uri), F.lit(len(root.rstrip("/")) + 2))
+    in_batch = _unescape(F.regexp_replace(relative, partitions, "$1"))
+    return F.when(relative.rlike(partitions), in_batch).otherwise(relative)
+
+
 def without_marker(object_path: Column) -> Column:
     """The folder that a ``_SUCCESS`` marker completes; any other path is unchanged."""
     return F.regexp_replace(object_path, r"/_SUCCESS\z", "")
@@ -56,5 +70,9 @@ def mark_from_path(batch: Column) -> Column:
     return F.substring_index(_bounds(batch), "_", -1)
 
 
+def _unescape(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def _bounds(batch: Column) -> Column:
     return F.substring_index(F.substring_index(batch, "/", -1), ".", 1)

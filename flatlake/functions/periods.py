@@ -91,6 +91,11 @@ def moment(time: datetime) -> Column:
     return F.lit(time.isoformat()).cast("timestamp_ntz")
 
 
+def in_utc(instant: Column) -> Column:
+    """The UTC clock time of a timestamp, whatever the session's time zone is."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(datetime(1970, 1, 1)))
+
+
 def load_time(month: Column) -> Column:
     """When the monthly job loads the month that starts on the date ``month``."""
     return F.add_months(month, 1).cast("timestamp_ntz") + F.expr(LOAD_DELAY)

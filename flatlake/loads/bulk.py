@@ -5,21 +5,22 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlake.feeds import Feed
 from flatlake.frames import with_computed
 from flatlake.functions.paths import batch_path, curated_path, mark_from_path, start_from_path
+from flatlake.functions.periods import in_utc
 from flatlake.operators.curation import curate_rates, curate_resale
 from flatlake.operators.ordering import first_per_group
-from flatlake.operators.skew import ROWS_PER_PIECE, salted_join
+from flatlake.operators.skew import ROWS_PER_PIECE, lookup_join
 from flatlake.schemas import RATE_COLUMNS, SALE_COLUMNS
 from flatlake.sinks.batches import write_curated_set, write_raw_set
 from flatlake.sinks.manifest import Manifest
 from flatlake.sinks.rates_table import RatesTable
 from flatlake.sources.batches import count_document_rows, document_rows, parse_documents, rejected_parts
-from flatlake.sources.pages import counted_pages
+from flatlake.sources.pages import ANY_FIELDS, counted_pages
 from flatlake.storage import cached, materialize
 from flatlake.taxonomy import DEFAULT_TAXONOMY, Taxonomy
 
@@ -33,31 +34,29 @@ def land_pulls(pages: DataFrame, feed: Feed, root: str) -> DataFrame:
     a large pull is never gathered in one place. Of pulls with the same name, the last one is landed.
     Returns the ``path, pull_id, lo, hi, n_rows, column_names`` of the landed batches.
     """
-    counted = materialize(counted_pages(pages).select(*PULL, "page_offset", "records").where(F.size("records") > 0))
+    counted = counted_pages(pages, ANY_FIELDS).where(F.size("records") > 0)
+    counted = materialize(counted.select(*PULL, "page_offset", "records"))
     batches = materialize(_describe_pulls(counted, feed))
 
-    # Cells are variants, which keep bare numbers bare and quoted ones quoted.
-    records = F.transform("records", lambda record: F.from_json(record, "map<string, variant>"))
-    data = F.transform(records, lambda record: F.transform("columns", lambda name: F.try_element_at(record, name)))
-    placed = salted_join(
-        counted,
-        batches.select(*PULL, "path", "columns"),
-        PULL,
-        spread_by="page_offset",
-        rows_per_piece=ROWS_PER_PIECE // feed.page_size,
-    )
+    pages_per_piece = max(ROWS_PER_PIECE // feed.page_size, 1)
+    placed = lookup_join(counted, batches, PULL, spread_by="page_offset", rows_per_piece=pages_per_piece)
+    data = F.transform("records", lambda record: F.transform("columns", lambda name: F.try_element_at(record, name)))
     write_raw_set(placed.withColumn("body", F.to_json(F.struct("columns", data.alias("data")))), root)
     return batches.select("path", "pull_id", "lo", "hi", "n_rows", F.array_join("columns", ",").alias("column_names"))
 
 
 def _describe_pulls(counted: DataFrame, feed: Feed) -> DataFrame:
-    records = F.transform("records", lambda record: F.from_json(record, "map<string, string>"))
-    periods = F.transform("fields", lambda record: feed.valid(F.try_element_at(record, F.lit(feed.period_field))))
-    names = F.array_distinct(F.flatten(F.transform(F.array_compact("fields"), F.map_keys)))
-    pages = with_computed(counted, "fields", records).select(
+    """The bounds, size, columns and path of each pull that is to be landed."""
+
+    def period_of(record: Column) -> Column:
+        return F.try_element_at(record, F.lit(feed.period_field)).try_cast("string")
+
+    periods = F.transform(F.array_distinct(F.transform("records", period_of)), lambda period: feed.valid(period))
+    names = F.array_distinct(F.flatten(F.transform(F.array_compact("records"), F.map_keys)))
+    pages = with_computed(counted, "periods", periods).select(
         *PULL,
-        F.array_min(periods).alias("lo"),
-        F.array_max(periods).alias("hi"),
+        F.array_min("periods").alias("lo"),
+        F.array_max("periods").alias("hi"),
         F.size("records").alias("n_rows"),
         names.alias("names"),
     )
@@ -100,7 +99,8 @@ def _transform(
 ) -> None:
     parsed = parse_documents(documents.select("path", "body"))
     with cached(parsed.withColumn("body", F.when(~F.col("readable"), F.col("body")))) as parsed:
-        rejected_parts(parsed).hint("rebalance").write.mode("overwrite").parquet(rejected_path)
+        rejected = rejected_parts(parsed).withColumn("rejected_at", in_utc(F.current_timestamp()))
+        rejected.hint("rebalance").write.mode("append").parquet(rejected_path)
         rows = document_rows(parsed.withColumn("curated_path", curated_path(F.col("path"))), fields, ["curated_path"])
         write_curated_set(curate(rows).hint("rebalance", "curated_path"), curated_root)
 

@@ -78,6 +78,8 @@ class DatasetLoad(ABC):
         report = self.write_table(source, as_of)
         self.record(report)
         logger.info("%s", report)
+        if report.mark is not None and report.mark > self.feed.period_of(as_of):
+            logger.warning("A future-dated record holds the mark of %s at %s.", self.dataset, report.mark)
         return report
 
     def write_table(self, source: Source | DataFrame, as_of: date) -> LoadReport:
@@ -87,8 +89,9 @@ class DatasetLoad(ABC):
         mark = self.manifest.mark(self.feed)
         if mark is None:
             return self._load_history(source, as_of)
-        latest = source.probe(self.feed)
-        if latest is None or not self._has_new(mark, latest, as_of):
+        # A source whose newest record has no valid period is asked for everything up to today.
+        latest = source.probe(self.feed) or self.feed.period_of(as_of)
+        if not self._has_new(mark, latest, as_of):
             return LoadReport(self.dataset, SKIPPED, mark)
         return self._load(source.extract(self.feed, mark, latest, as_of), mark)
 

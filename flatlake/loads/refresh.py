@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +18,7 @@ from flatlake.taxonomy import DEFAULT_TAXONOMY, Taxonomy
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class RefreshResult:
+class RefreshResult(NamedTuple):
     """A dataset's report with the number of rows in its table afterwards, or the error that stopped it."""
 
     report: LoadReport

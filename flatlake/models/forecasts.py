@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flatlake.analytics.sales import sized_sales
 from flatlake.frames import all_present
-from flatlake.functions.numbers import clamp
+from flatlake.functions.numbers import LARGEST_LOG, clamp
 from flatlake.functions.periods import month_gap
 from flatlake.operators.quantiles import exact_median
 from flatlake.storage import materialize
@@ -43,21 +43,12 @@ def forecast_town_prices(sales: DataFrame, first_month: date, months: int = 6, m
         exact_median(past, [*PRICE_SERIES, "month"], F.col("psm"), "median").select(
             *PRICE_SERIES,
             month_gap(F.col("month"), F.lit(first_month)).alias("time"),
-            clamp(F.log("median"), -700, 700).alias("value"),
+            clamp(F.log("median"), -LARGEST_LOG, LARGEST_LOG).alias("value"),
             F.least("n_sales", F.lit(FULL_WEIGHT_SALES)).alias("weight"),
         )
     )
     growth = _shared_growth(history.where(F.col("time") >= -TREND_MONTHS))
-
-    series = Window.partitionBy(*PRICE_SERIES)
-    age = F.row_number().over(series.orderBy(F.desc("time"))) - 1
-    levels = (
-        history.withColumns({"value": F.col("value") - growth * F.col("time"), "age": age, "n_history_months": F.count("*").over(series)})
-        .where((F.col("n_history_months") >= min_history) & (F.col("age") < TREND_MONTHS))
-        .withColumns({"value": _without_misprints(), "weight": F.col("weight") * F.pow(F.lit(0.5), F.col("age") / HALF_LIFE_MONTHS)})
-        .groupBy(*PRICE_SERIES, "n_history_months")
-        .agg((F.sum(F.col("weight") * F.col("value")) / F.sum("weight")).alias("level"))
-    )
+    levels = _levels(history.withColumn("value", F.col("value") - growth * F.col("time")), min_history)
     return levels.withColumn("time", F.explode(F.sequence(F.lit(0), F.lit(months - 1)))).select(
         *PRICE_SERIES,
         F.add_months(F.lit(first_month), "time").alias("month"),
@@ -66,6 +57,20 @@ def forecast_town_prices(sales: DataFrame, first_month: date, months: int = 6, m
     )
 
 
+def _levels(history: DataFrame, min_history: int) -> DataFrame:
+    """The weighted mean of each long enough series' last months, in which later months count more."""
+    series = Window.partitionBy(*PRICE_SERIES)
+    age = F.row_number().over(series.orderBy(F.desc("time"))) - 1
+    weight = F.col("weight") * F.pow(F.lit(0.5), F.col("age") / HALF_LIFE_MONTHS)
+    return (
+        history.withColumns({"age": age, "n_history_months": F.count("*").over(series)})
+        .where((F.col("n_history_months") >= min_history) & (F.col("age") < TREND_MONTHS))
+        .withColumn("value", _without_misprints())
+        .groupBy(*PRICE_SERIES, "n_history_months")
+        .agg((F.sum(weight * F.col("value")) / F.sum(weight)).alias("level"))
+    )
+
+
 def _without_misprints() -> Column:
     typical = F.median("value").over(Window.partitionBy(*PRICE_SERIES))
     return typical + clamp(F.col("value") - typical, -MAX_SWING, MAX_SWING)
@@ -98,14 +103,18 @@ def forecast_rates(series: DataFrame, horizon: int = 10, min_days: int = 60) ->
         earlier = F.slice(recent, index + 2, DRIFT_DAYS)
         return F.transform(earlier, lambda point: (later.rate - point.rate) / (later.day - point.day))
 
-    continued = F.transform(F.slice(recent, 1, LEVEL_DAYS), lambda point: point.rate + F.col("drift") * (day - point.day))
+    def continue_from(point: Column) -> Column:
+        return point.rate + F.col("drift") * (day - point.day)
+
+    known_point = F.when(back > horizon, F.struct(day.alias("day"), rate.alias("rate")))
+    forecast = _array_median(F.transform(F.slice(recent, 1, LEVEL_DAYS), continue_from))
     return (
         series.withColumns({"back": F.row_number().over(newest_first), "n_days": F.count("*").over(whole)})
         .where((F.col("n_days") >= min_days) & (back <= horizon + DRIFT_DAYS))
-        .withColumn("recent", F.collect_list(F.when(back > horizon, F.struct(day.alias("day"), rate.alias("rate")))).over(whole))
+        .withColumn("recent", F.collect_list(known_point).over(whole))
         .where(back <= horizon)
         .withColumn("drift", F.coalesce(_array_median(F.flatten(F.transform(recent, slopes_from))), F.lit(0.0)))
-        .select("dataset", "end_of_day", (horizon + 1 - back).alias("horizon"), _array_median(continued).alias("forecast_3m"))
+        .select("dataset", "end_of_day", (horizon + 1 - back).alias("horizon"), forecast.alias("forecast_3m"))
     )
 
 

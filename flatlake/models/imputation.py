@@ -11,10 +11,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatlake.analytics.sales import BLOCK
 from flatlake.frames import all_present
 from flatlake.functions.periods import moment
 from flatlake.operators.skew import salted_join
+from flatlake.schemas import BLOCK
 
 
 def _look_alikes() -> Column:

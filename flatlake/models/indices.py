@@ -11,12 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatlake.analytics.sales import BLOCK, LIKE_FLAT, sized_sales
-from flatlake.frames import all_present, collect_at_most, small_frame
+from flatlake.analytics.sales import sized_sales
+from flatlake.frames import all_present, collect_at_most, key_hash, small_frame, window_by
 from flatlake.functions.periods import month_from_number, month_number
+from flatlake.schemas import BLOCK, LIKE_FLAT
 from flatlake.storage import materialize
 
 # Two centuries of months, whose equations take 46 MB.
@@ -40,7 +41,10 @@ class MonthEquations:
             terms.groupBy("row", "column")
             .agg(F.sum("coefficient").alias("coefficient"), F.sum("target").alias("target"))
             .groupBy("row")
-            .agg(F.map_from_entries(F.collect_list(F.struct("column", "coefficient"))).alias("cells"), F.sum("target").alias("target"))
+            .agg(
+                F.map_from_entries(F.collect_list(F.struct("column", "coefficient"))).alias("cells"),
+                F.sum("target").alias("target"),
+            )
         )
         equations = sorted(collect_at_most(rows, MAX_MONTHS, "months with sales"), key=lambda equation: equation.row)
         months = np.array([equation.row for equation in equations], dtype=int)
@@ -56,13 +60,14 @@ def repeat_sales_index(sales: DataFrame) -> DataFrame:
     Comparing a flat only with its like keeps the changing mix of flats out of the index. It is 100 in the
     earliest paired month and covers the months that a chain of pairs links to that one.
     """
-    history = Window.partitionBy(*LIKE_FLAT).orderBy("later")
+    history = window_by(LIKE_FLAT).orderBy("later")
+    change = F.col("level") - F.lag("level").over(history)
     pairs = (
         sized_sales(sales)
         .where(all_present(LIKE_FLAT))
         .groupBy(*LIKE_FLAT, month_number(F.col("month")).alias("later"))
         .agg(F.avg(F.log("resale_price")).alias("level"))
-        .select("later", F.lag("later").over(history).alias("earlier"), (F.col("level") - F.lag("level").over(history)).alias("change"))
+        .select("later", F.lag("later").over(history).alias("earlier"), change.alias("change"))
         .where(F.col("earlier").isNotNull())
         .groupBy("earlier", "later")
         .agg(F.count("*").cast("double").alias("n"), F.sum("change").alias("change"))
@@ -106,7 +111,7 @@ def block_premiums(sales: DataFrame, shrinkage: float = 5.0) -> DataFrame:
         .where(all_present(BLOCK))
         .groupBy(*BLOCK, month_number(F.col("month")).alias("number"))
         .agg(F.count("*").alias("n"), F.sum(F.log("resale_price") - F.log("floor_area_sqm")).alias("total"))
-        .groupBy(*BLOCK)
+        .groupBy(key_hash(BLOCK), *BLOCK)
         .agg(F.sum("n").alias("n_sales"), F.collect_list(F.struct("number", "n", "total")).alias("months"))
         .withColumn("damped", F.col("n_sales") + shrinkage)
     )
@@ -114,7 +119,9 @@ def block_premiums(sales: DataFrame, shrinkage: float = 5.0) -> DataFrame:
     effects = np.linalg.solve(equations.matrix, equations.targets)
 
     effect_of = F.map_from_arrays(F.lit(equations.months.astype("int32")), F.lit(effects))
-    residual = F.aggregate("months", F.lit(0.0), lambda total, month: total + month.total - month.n * effect_of[month.number])
+    residual = F.aggregate(
+        "months", F.lit(0.0), lambda total, month: total + month.total - month.n * effect_of[month.number]
+    )
     return blocks.select(*BLOCK, "n_sales", F.exp(residual / F.col("damped")).alias("premium_ratio"))
 
 

@@ -52,7 +52,8 @@ def fit_town_prices(sales: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY, min
         )
         .where(F.col("n_sales") >= min_sales)
     )
-    return small_frame(sales.sparkSession, [(town.town, town.n_sales, *_solve(town)) for town in moments.collect()], FIT_SCHEMA)
+    fits = [(town.town, town.n_sales, *_solve(town)) for town in moments.collect()]
+    return small_frame(sales.sparkSession, fits, FIT_SCHEMA)
 
 
 def _solve(town: Row) -> list[float | None]:

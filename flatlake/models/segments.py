@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlake.analytics.sales import leased_sales
+from flatlake.frames import sum_of
 from flatlake.storage import cached
 
 AXES = ("level", "size", "age")
 
+# The fit ends when no centre moves by more than this many standard deviations, or after this many passes.
+SETTLED, MAX_PASSES = 0.02, 40
+
 
 def segment_sales(sales: DataFrame, n_segments: int = 8, seed: int = 1) -> DataFrame:
     """Give each sale a ``segment``. All are used if the sales have that many distinct points."""
@@ -29,8 +31,9 @@ def _standardized_points(sales: DataFrame) -> DataFrame:
     """Log price per square metre, log area and lease year, each with mean 0 and variance 1 (0 if constant)."""
     size = F.log("floor_area_sqm")
     measures = (F.log("resale_price") - size, size, F.col("lease_commence_date").cast("double"))
-    points = leased_sales(sales).select("record_id", *(value.alias(axis) for axis, value in zip(AXES, measures, strict=True)))
-    scales = points.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in AXES)).first()
+    points = leased_sales(sales).select("record_id", *measures).toDF("record_id", *AXES)
+    spreads = [F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in AXES]
+    scales = points.agg(*spreads).first()
     return points.withColumns(
         {
             axis: (F.col(axis) - mean) / deviation if varies else F.lit(0.0)
@@ -40,7 +43,8 @@ def _standardized_points(sales: DataFrame) -> DataFrame:
 
 
 def _fit_centres(points: DataFrame, count: int, seed: int) -> list[list[float]]:
-    model = KMeans(k=count, seed=seed, maxIter=40, tol=0.02).fit(points.select(array_to_vector(F.array(*AXES)).alias("features")))
+    features = points.select(array_to_vector(F.array(*AXES)).alias("features"))
+    model = KMeans(k=count, seed=seed, maxIter=MAX_PASSES, tol=SETTLED).fit(features)
     sizes = model.summary.clusterSizes
     centres = [centre.tolist() for centre, size in zip(model.clusterCenters(), sizes, strict=False) if size]
     # K-means can end with fewer centres than asked for. The point farthest from all then founds a new one.
@@ -59,7 +63,7 @@ def _nearest(centres: list[list[float]]) -> Column:
 
     def gap(centre: list[float]) -> Column:
         offsets = [F.col(axis) - position for axis, position in zip(AXES, centre, strict=True)]
-        return reduce(lambda a, b: a + b, (offset * offset for offset in offsets))
+        return sum_of(offset * offset for offset in offsets).alias("gap")
 
-    options = [F.struct(gap(centre).alias("gap"), F.lit(segment).alias("segment")) for segment, centre in enumerate(centres)]
+    options = [F.struct(gap(centre), F.lit(segment).alias("segment")) for segment, centre in enumerate(centres)]
     return F.array_min(F.array(*options))

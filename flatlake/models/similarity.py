@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatlake.analytics.sales import BLOCK, leased_sales
+from flatlake.analytics.sales import leased_sales
 from flatlake.frames import all_present
 from flatlake.operators.neighbours import nearest_neighbours
+from flatlake.schemas import BLOCK
 
 # Differences that count the same: 10 square metres, 5 lease years and 250 dollars per square metre.
 UNITS = {"floor_area_sqm": 10, "lease_commence_date": 5, "psm": 250}

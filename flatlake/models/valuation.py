@@ -5,22 +5,28 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatlake.analytics.sales import BLOCK, dated_sales, priced_sales
+from flatlake.analytics.sales import dated_sales, priced_sales
 from flatlake.frames import all_present
 from flatlake.functions.flats import is_lease_year, mid_storey
-from flatlake.functions.numbers import clamp
+from flatlake.functions.numbers import LARGEST_LOG, clamp
 from flatlake.functions.periods import month_gap
+from flatlake.models.regression import Category, fit_linear
+from flatlake.operators.ordering import first_per_group
 from flatlake.operators.skew import salted_join
-from flatlake.taxonomy import DEFAULT_TAXONOMY, UNCATEGORIZED, Taxonomy
+from flatlake.schemas import BLOCK
+
+# For each text feature, how many of its commonest values get an effect of their own. The rest share one.
+OWN_EFFECTS = {"town": 63, "flat_type": 15, "flat_model": 31}
 
 # Areas outside this range, in square metres, are typing errors or square feet.
 PLAUSIBLE_AREA = (15, 400)
 
+# Numbers are measured from a typical flat, so that zero is a fair stand-in for one that is missing.
+TYPICAL_AREA, TYPICAL_STOREY, TYPICAL_LEASE_AGE = 95, 8, 25
+
 # The recent trend is fitted over this many years and carried forward for at most one.
 RECENT_YEARS = 1.5
 
@@ -30,75 +36,73 @@ MAX_RESIDUAL = 0.35
 # A block's premium counts as much as the market's zero premium once it has this many sales.
 PRIOR_SALES = 1.0
 
+# A text needs this many sales for its effect to be more than noise.
+MIN_SALES = 10
+
 
 @dataclass(frozen=True)
 class ValuationModel:
-    """A fitted model. Its trend is anchored at ``cutoff``, the first month that it has not seen."""
+    """A fitted model: the expression of a sale's log price, and the blocks' premiums over it."""
 
-    regression: LinearRegressionModel
+    log_price: Column
     premiums: DataFrame
-    cutoff: date
-    taxonomy: Taxonomy
 
     @classmethod
-    def fit(cls, sales: DataFrame, cutoff: date, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> ValuationModel | None:
+    def fit(cls, sales: DataFrame, cutoff: date) -> ValuationModel | None:
         """Learn from the priced sales of the months before ``cutoff``; None if there are none."""
         past = priced_sales(sales).where(F.col("month") < cutoff)
-        if past.isEmpty():
+        paid = F.log("resale_price")
+        log_price = fit_linear(past, paid, _numbers(cutoff), _categories(past))
+        if log_price is None:
             return None
-        training = _with_features(past, cutoff, taxonomy).withColumn("label", F.log("resale_price"))
-        # The normal-equation solver needs a single pass. A trace of ridge makes overlapping features harmless.
-        regression = LinearRegression(solver="normal", regParam=1e-6, standardization=False).fit(training)
-        residual = clamp(F.col("label") - F.col("prediction"), -MAX_RESIDUAL, MAX_RESIDUAL)
-        premiums = (
-            regression.transform(training.where(all_present(BLOCK)))
-            .groupBy(*BLOCK)
-            .agg((F.sum(residual) / (F.count("*") + PRIOR_SALES)).alias("premium"))
-        )
-        return cls(regression, premiums, cutoff, taxonomy)
+        residual = clamp(paid - log_price, -MAX_RESIDUAL, MAX_RESIDUAL)
+        blocks = past.where(all_present(BLOCK)).select(*BLOCK, residual.alias("residual")).groupBy(*BLOCK)
+        return cls(log_price, blocks.agg((F.sum("residual") / (F.count("*") + PRIOR_SALES)).alias("premium")))
 
     def predict(self, sales: DataFrame) -> DataFrame:
         """The ``predicted_price`` of each sale with a valid month, whatever else it lacks. Its price is not read."""
-        described = _with_features(dated_sales(sales), self.cutoff, self.taxonomy)
-        scored = self.regression.transform(described).select("record_id", *BLOCK, "prediction")
-        log_price = F.col("prediction") + F.coalesce("premium", F.lit(0.0))
+        scored = dated_sales(sales).select("record_id", *BLOCK, self.log_price.alias("log_price"))
         located = salted_join(scored, self.premiums, BLOCK, spread_by="record_id", how="left")
-        return located.select("record_id", F.exp(clamp(log_price, -700, 700)).alias("predicted_price"))
+        log_price = clamp(F.col("log_price") + F.coalesce("premium", F.lit(0.0)), -LARGEST_LOG, LARGEST_LOG)
+        return located.select("record_id", F.exp(log_price).alias("predicted_price"))
 
 
-def value_later_sales(sales: DataFrame, cutoff: date, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
+def value_later_sales(sales: DataFrame, cutoff: date) -> DataFrame:
     """Value the sales from ``cutoff`` on with a model of those before. Without any, the result is empty."""
-    model = ValuationModel.fit(sales, cutoff, taxonomy)
+    model = ValuationModel.fit(sales, cutoff)
     if model is None:
-        return sales.select("record_id", F.lit(None).cast("double").alias("predicted_price")).limit(0)
+        return sales.select("record_id", F.lit(None).cast("double").alias("predicted_price")).where(F.lit(False))
     return model.predict(dated_sales(sales).where(F.col("month") >= cutoff))
 
 
-def _with_features(dated: DataFrame, cutoff: date, taxonomy: Taxonomy) -> DataFrame:
-    """Add hashed ``features``. Hashing needs no pass to list the categories and takes unseen ones in its stride."""
+def _has_area() -> Column:
+    return F.col("floor_area_sqm").between(*PLAUSIBLE_AREA)
 
-    def tidied(name: str) -> Column:
-        return F.coalesce(F.trim(F.upper(name)), F.lit(""))
 
-    area, lease_year = F.col("floor_area_sqm"), F.col("lease_commence_date")
-    has_area = area.between(*PLAUSIBLE_AREA)
-    # Numbers are measured from a typical flat, so that zero is a fair stand-in for one that is missing.
-    lease_age = F.when(is_lease_year(lease_year, F.col("sale_year")), clamp(F.col("sale_year") - lease_year, 0, 99) - 25) / 10
+def _numbers(cutoff: date) -> list[Column]:
+    """Size, height, age and a trend with two bends, which is anchored at the first month that is not seen."""
+    lease_year, sale_year = F.col("lease_commence_date"), F.col("sale_year")
+    age = F.when(is_lease_year(lease_year, sale_year), clamp(sale_year - lease_year, 0, 99) - TYPICAL_LEASE_AGE) / 10
     years = clamp(month_gap(F.col("month"), F.lit(cutoff)) / 12, -30, 1)
-    numbers = {
-        "log_area": F.when(has_area, F.log(area / 95)),
-        "storey": (mid_storey(F.col("storey_range")) - 8) / 10,
-        "lease_age": lease_age,
-        "lease_age_squared": lease_age * lease_age,
-        "years": years,
-        "years_middle": F.greatest(years, F.lit(-2 * RECENT_YEARS)),
-        "years_recent": F.greatest(years, F.lit(-RECENT_YEARS)),
-    }
-    categories = {
-        "place": F.when(taxonomy.knows(tidied("town")), tidied("town")).otherwise(UNCATEGORIZED),
-        # Without an area, the flat type alone has to tell the size, so it is a category of its own.
-        "kind": F.concat(tidied("flat_type"), F.when(has_area, "").otherwise(" of unknown area")),
-        "design": tidied("flat_model"),
-    }
-    described = dated.withColumns({name: F.coalesce(value, F.lit(0.0)) for name, value in numbers.items()} | categories)
-    return FeatureHasher(numFeatures=1024, inputCols=[*numbers, *categories], outputCol="features").transform(described)
+    flat = [
+        F.when(_has_area(), F.log(F.col("floor_area_sqm") / TYPICAL_AREA)),
+        (mid_storey(F.col("storey_range")) - TYPICAL_STOREY) / 10,
+        age,
+        F.pow(age, 2),
+    ]
+    trend = [years, F.greatest(years, F.lit(-2 * RECENT_YEARS)), F.greatest(years, F.lit(-RECENT_YEARS))]
+    return [*(F.coalesce(number, F.lit(0.0)) for number in flat), *trend]
+
+
+def _categories(past: DataFrame) -> list[Category]:
+    texts = past.unpivot([], list(OWN_EFFECTS), "feature", "text").groupBy("feature", "text").count()
+    frequent = texts.where(F.col("text").isNotNull() & (F.col("count") >= MIN_SALES))
+    ranked = first_per_group(frequent, max(OWN_EFFECTS.values()), "rank", ["feature"], [F.desc("count"), "text"])
+    commonest = sorted(ranked.collect(), key=lambda row: row.rank)
+    town, flat_type, flat_model = (
+        Category.listed(F.col(feature), [row.text for row in commonest if row.feature == feature][:count])
+        for feature, count in OWN_EFFECTS.items()
+    )
+    # Without an area, the flat type alone has to tell the size, so it has a second set of effects.
+    sized_type = flat_type.level + F.when(_has_area(), 0).otherwise(flat_type.n_levels)
+    return [town, Category(sized_type, 2 * flat_type.n_levels), flat_model]

@@ -1,4 +1,4 @@
-"""The stretches of periods that each dataset has loaded."""
+"""What the manifest says of each dataset: the stretches of periods it has loaded, and how full its batches were."""
 
 from __future__ import annotations
 
@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatlake.functions.periods import format_month, month_from_number, month_number, parse_day, parse_month
+from flatlake.operators.quantiles import exact_median
+from flatlake.operators.skew import lookup_join
+from flatlake.storage import materialize
 
 
 def covered_runs(manifest: DataFrame) -> DataFrame:
@@ -19,7 +22,7 @@ def covered_runs(manifest: DataFrame) -> DataFrame:
     point, depth = F.col("point"), F.col("depth")
     starts_run = depth == F.col("change")
     return (
-        _boundaries(_batches(manifest))
+        _boundaries(_numbered(manifest).select("dataset", "grain", "first", "last").distinct())
         .withColumns(
             {
                 "depth": F.sum("change").over(so_far),
@@ -40,17 +43,34 @@ def covered_runs(manifest: DataFrame) -> DataFrame:
     )
 
 
-def _batches(manifest: DataFrame) -> DataFrame:
-    """The distinct batches with valid bounds, whose periods are numbered so that neighbours differ by one."""
-    lo, hi = F.col("lo"), F.col("hi")
-    is_monthly = parse_month(lo).isNotNull()
+def load_volumes(manifest: DataFrame, factor: float = 2.0) -> DataFrame:
+    """Each load's rows per period against its dataset's median: usual, or over ``factor`` times too low or high.
+
+    Too few rows point to an extract that was cut short, too many to one that was doubled.
+    """
+    feed = ["dataset", "grain"]
+    density, usual = F.col("rows_per_period"), F.col("usual_rows_per_period")
+    loads = materialize(
+        _numbered(manifest.where(F.col("n_rows") >= 0))
+        .withColumn("rows_per_period", F.try_divide("n_rows", F.col("last") - F.col("first") + 1))
+        .select(*feed, "path", "n_rows", "rows_per_period")
+        .distinct()
+    )
+    verdict = F.when(density > factor * usual, "high").when(factor * density < usual, "low").otherwise("usual")
+    compared = lookup_join(loads, exact_median(loads, feed, density, "usual_rows_per_period"), feed, spread_by="path")
+    return compared.select("dataset", "path", "n_rows", density, usual, verdict.alias("verdict"))
+
+
+def _numbered(manifest: DataFrame) -> DataFrame:
+    """The entries with valid bounds, whose ``first`` and ``last`` period are numbered along the calendar."""
+    is_monthly = parse_month(F.col("lo")).isNotNull()
 
     def number(period: Column) -> Column:
         return F.when(is_monthly, month_number(parse_month(period))).otherwise(F.unix_date(parse_day(period)))
 
     grain = F.when(is_monthly, "month").otherwise("day")
-    numbered = manifest.select("dataset", grain.alias("grain"), number(lo).alias("first"), number(hi).alias("last"))
-    return numbered.distinct().where(F.col("first") <= F.col("last"))
+    numbered = manifest.withColumns({"grain": grain, "first": number(F.col("lo")), "last": number(F.col("hi"))})
+    return numbered.where(F.col("first") <= F.col("last"))
 
 
 def _boundaries(batches: DataFrame) -> DataFrame:

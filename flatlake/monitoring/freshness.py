@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlake.feeds import RATES, RESALE
@@ -21,12 +23,11 @@ def source_positions(probes: DataFrame, manifest: DataFrame) -> DataFrame:
     marks = manifest.groupBy("dataset").agg(*(F.max(feed.valid(F.col("hi"))).alias(feed.kind) for feed in FEEDS))
     records = parse_envelope(F.col("body"), [feed.period_field for feed in FEEDS]).records
     answers = with_computed(probes.where(F.col("grain").isin([feed.grain for feed in FEEDS])), "records", records)
-    is_monthly = F.col("grain") == RESALE.grain
-    latest = F.when(is_monthly, newest_period(F.col("records"), RESALE)).otherwise(newest_period(F.col("records"), RATES))
+    latest = _by_grain(newest_period(F.col("records"), RESALE), newest_period(F.col("records"), RATES))
     return (
         answers.select("dataset", "grain", "probed_at", latest.alias("latest"))
         .join(marks, "dataset", "left")
-        .withColumn("mark", F.when(is_monthly, F.col(RESALE.kind)).otherwise(F.col(RATES.kind)))
+        .withColumn("mark", _by_grain(F.col(RESALE.kind), F.col(RATES.kind)))
         .withColumns({"latest_date": F.col("latest").cast("date"), "mark_date": F.col("mark").cast("date")})
         .drop(RESALE.kind, RATES.kind)
     )
@@ -42,13 +43,6 @@ def has_new_days(probes: DataFrame, manifest: DataFrame) -> DataFrame:
     return _gate(probes.where(F.col("grain") == RATES.grain), manifest, "day_gap", day_gap)
 
 
-def _gate(probes: DataFrame, manifest: DataFrame, gap_name: str, measure_gap) -> DataFrame:
-    gap = measure_gap(F.col("latest_date"), F.col("mark_date"))
-    # When either side is unknown the gate opens: a needless run is cheaper than a missed period.
-    has_new = F.coalesce(gap >= 1, F.lit(True))
-    return source_positions(probes, manifest).select("dataset", "latest", "mark", gap.alias(gap_name), has_new.alias("has_new"))
-
-
 def plan_requests(probes: DataFrame, manifest: DataFrame) -> DataFrame:
     """Each dataset's next extract: full, incremental (with its periods and filter), skip or probe_failed.
 
@@ -56,11 +50,9 @@ def plan_requests(probes: DataFrame, manifest: DataFrame) -> DataFrame:
     from its mark on, the mark included.
     """
     mark, latest = F.col("mark_date"), F.col("latest_date")
-    is_monthly = F.col("grain") == RESALE.grain
     months = F.array_remove(missing_months(mark, latest), format_month(F.col("probed_at").cast("date")))
-    n_days = F.when(latest > mark, day_gap(latest, mark) + 1).otherwise(0)
-    n_periods = F.when(is_monthly, F.size("months")).otherwise(n_days)
-    request_filter = F.when(is_monthly, month_filter_json(F.col("months"))).otherwise(day_filter(F.col("mark"), F.col("latest")))
+    n_periods = _by_grain(F.size("months"), F.when(latest > mark, day_gap(latest, mark) + 1).otherwise(0))
+    request_filter = _by_grain(month_filter_json(F.col("months")), day_filter(F.col("mark"), F.col("latest")))
     action = (
         F.when(mark.isNull(), "full")
         .when(latest.isNull(), "probe_failed")
@@ -70,7 +62,7 @@ def plan_requests(probes: DataFrame, manifest: DataFrame) -> DataFrame:
     is_incremental = F.col("action") == "incremental"
     return (
         source_positions(probes, manifest)
-        .withColumn("months", F.when(is_monthly, months))
+        .withColumn("months", _by_grain(months, F.lit(None)))
         .withColumn("action", action)
         .select(
             "dataset",
@@ -79,3 +71,16 @@ def plan_requests(probes: DataFrame, manifest: DataFrame) -> DataFrame:
             F.when(is_incremental, request_filter).alias("request_filter"),
         )
     )
+
+
+def _gate(
+    probes: DataFrame, manifest: DataFrame, gap_name: str, measure_gap: Callable[[Column, Column], Column]
+) -> DataFrame:
+    gap = measure_gap(F.col("latest_date"), F.col("mark_date"))
+    gaps = source_positions(probes, manifest).select("dataset", "latest", "mark", gap.alias(gap_name))
+    # When either side is unknown the gate opens: a needless run is cheaper than a missed period.
+    return gaps.withColumn("has_new", F.coalesce(F.col(gap_name) >= 1, F.lit(True)))
+
+
+def _by_grain(monthly: Column, daily: Column) -> Column:
+    return F.when(F.col("grain") == RESALE.grain, monthly).otherwise(daily)

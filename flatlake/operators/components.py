@@ -6,12 +6,17 @@ even a long chain in a number of passes that is about the logarithm of its lengt
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from flatlake.operators.skew import salted_join
+from flatlake.operators import skew
 from flatlake.storage import materialize
 
+# Adds to each link the ``least`` neighbour of its node.
+AddLeast = Callable[[DataFrame], DataFrame]
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` to ``root``, the least node connected to it. Roots themselves get no row.
@@ -21,42 +26,52 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
     links = materialize(links.where(F.col("node") != F.col("other")).distinct())
-    while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+    while (shape := _shape(links)).has_chains:
+        add_least = _least_by_join if shape.max_degree > skew.ROWS_PER_PIECE else _least_by_window
+        links = materialize(_small_star(_large_star(links, add_least), add_least))
     return links.withColumnRenamed("other", "root")
 
 
-def _from_both_ends(links: DataFrame) -> DataFrame:
-    reverse = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
-    return links.select(F.inline(F.array(F.struct("node", "other"), reverse)))
-
-
-def _with_least_neighbour(links: DataFrame) -> DataFrame:
-    least = links.groupBy("node").agg(F.min("other").alias("least"))
-    return salted_join(links, least, ["node"], spread_by="other")
+def _shape(links: DataFrame) -> Row:
+    """The ``max_degree``, and whether a node with a lesser neighbour has another one too (``has_chains``)."""
+    return (
+        _from_both_ends(links)
+        .groupBy("node")
+        .agg(F.count("*").alias("degree"), F.bool_or(F.col("other") < F.col("node")).alias("has_lesser"))
+        .agg(
+            F.max("degree").alias("max_degree"),
+            F.bool_or(F.col("has_lesser") & (F.col("degree") > 1)).alias("has_chains"),
+        )
+        .first()
+    )
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, add_least: AddLeast) -> DataFrame:
     """Link each node's greater neighbours to the least of the node and its neighbours."""
     return (
-        _with_least_neighbour(_from_both_ends(links))
+        add_least(_from_both_ends(links))
         .where(F.col("other") > F.col("node"))
         .select(F.col("other").alias("node"), F.least("node", "least").alias("other"))
-        .distinct()
     )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, add_least: AddLeast) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-    return _with_least_neighbour(links).select(moved.alias("node"), F.col("least").alias("other")).distinct()
+    return add_least(links).select(moved.alias("node"), F.col("least").alias("other")).distinct()
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that has a lesser neighbour has no other neighbour."""
-    nodes = (
-        _from_both_ends(links)
-        .groupBy("node")
-        .agg(F.count("*").alias("degree"), F.bool_or(F.col("other") < F.col("node")).alias("has_lesser"))
-    )
-    return nodes.where(F.col("has_lesser") & (F.col("degree") > 1)).isEmpty()
+def _from_both_ends(links: DataFrame) -> DataFrame:
+    reverse = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
+    return links.select(F.inline(F.array(F.struct("node", "other"), reverse)))
+
+
+def _least_by_window(links: DataFrame) -> DataFrame:
+    return links.withColumn("least", F.min("other").over(Window.partitionBy("node")))
+
+
+def _least_by_join(links: DataFrame) -> DataFrame:
+    """For graphs with a hub, whose links must not meet in one task."""
+    stored = materialize(links)
+    least = stored.groupBy("node").agg(F.min("other").alias("least"))
+    return skew.salted_join(stored, least, ["node"], spread_by=F.xxhash64("other", F.spark_partition_id()))

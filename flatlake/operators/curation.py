@@ -36,7 +36,13 @@ def curate_rates(raw: DataFrame) -> DataFrame:
     and records that differ only beyond 32 bits both stay. Any further column, such as a dataset or a
     batch path, passes through and confines the removal of duplicates to rows that share it.
     """
-    return read_rate_numbers(drop_columns(raw)).transform(drop_incomplete).transform(distinct_rows).transform(type_rates)
+    return (
+        drop_columns(raw)
+        .transform(read_rate_numbers)
+        .transform(drop_incomplete)
+        .transform(distinct_rows)
+        .transform(type_rates)
+    )
 
 
 def type_rates(rates: DataFrame) -> DataFrame:

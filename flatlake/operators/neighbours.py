@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatlake.frames import sum_of
 from flatlake.functions.numbers import clamp
 from flatlake.operators.ordering import first_per_group
 from flatlake.operators.skew import salted_join
@@ -55,7 +56,8 @@ def nearest_neighbours(points: DataFrame, id_column: str, axes: Sequence[str], c
 
 def _sites(points: DataFrame, axes: Sequence[str], count: int) -> DataFrame:
     """Distinct positions, each with as many of its points as any answer can need."""
-    return first_per_group(points, count + 1, "rank", axes, ["id"]).groupBy(*axes).agg(F.collect_list("id").alias("ids"))
+    needed = first_per_group(points, count + 1, "rank", axes, ["id"])
+    return needed.groupBy(*axes).agg(F.collect_list("id").alias("ids"))
 
 
 def _extent(points: DataFrame, axes: Sequence[str]) -> list[tuple[float, float]]:
@@ -93,13 +95,16 @@ def _with_radius(sites: DataFrame, axes: Sequence[str], count: int, extent: list
 def _measure_radii(batches: Iterator[pa.RecordBatch], axes: list[str], count: int) -> Iterator[pa.RecordBatch]:
     """Add each site's distance to the ``count``-th closest of the sites around it on the curve."""
     reach = max(CURVE_REACH, count)
+    positions = np.empty((0, len(axes)))
     for batch in batches:
-        positions = np.column_stack([batch.column(axis).to_numpy() for axis in axes])
+        # The end of the previous batch stays in view, so that a short last batch finds enough sites too.
+        before = positions[-reach:]
+        positions = np.vstack([before, np.column_stack([batch.column(axis).to_numpy() for axis in axes])])
         squared = np.full((2 * reach, len(positions)), np.inf)
         for step in range(1, min(reach + 1, len(positions))):
             gaps = np.square(positions[step:] - positions[:-step]).sum(axis=1)
             squared[2 * step - 2, step:] = squared[2 * step - 1, :-step] = gaps
-        radii = np.sqrt(np.partition(squared, count - 1, axis=0)[count - 1])
+        radii = np.sqrt(np.partition(squared, count - 1, axis=0)[count - 1, len(before) :])
         # The margin keeps a neighbour at exactly that distance inside, whatever the last bit says.
         yield batch.append_column("radius", pa.array(radii * (1 + 1e-9)))
 
@@ -125,7 +130,7 @@ def _candidates(sites: DataFrame, axes: Sequence[str]) -> DataFrame:
         "ids",
     )
     gaps = [F.col(axis) - F.col(f"{axis}_other") for axis in axes]
-    distance = F.sqrt(reduce(lambda a, b: a + b, (gap * gap for gap in gaps)))
+    distance = F.sqrt(sum_of(gap * gap for gap in gaps))
     return (
         salted_join(residents, searches, ["cell"], spread_by="ids")
         .withColumn("distance", F.nanvl(distance, F.lit(math.inf)))

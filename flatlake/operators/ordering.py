@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flatlake.frames import window_by
+from flatlake.operators.skew import HotKeys
 from flatlake.storage import materialize
 
 
@@ -70,6 +72,32 @@ def with_position(
     return with_preceding(rows, name, F.sum, places, keys, order).withColumn(name, F.coalesce(name, F.lit(0)) + 1)
 
 
+def with_greatest_before(
+    rows: DataFrame, name: str, value: Column, keys: Sequence[str], step: str, spread_by: str
+) -> DataFrame:
+    """Add ``name``: the group's greatest ``value`` at any lesser whole-number ``step``; null if there is none.
+
+    The rows are shuffled once. A hot group is cut into pieces, and each piece gets one extra row per step,
+    which carries in that step's greatest value.
+    """
+
+    def greatest_before(group: Sequence[str]) -> Column:
+        return F.max(name).over(window_by(group).orderBy(step).rangeBetween(Window.unboundedPreceding, -1))
+
+    rows = rows.withColumn(name, value)
+    hot = HotKeys(rows, keys)
+    if not hot:
+        return rows.withColumn(name, greatest_before(keys))
+    carried = hot.only(rows).groupBy(*keys, step).agg(F.max(name).alias(name), F.lit(True).alias("_carried"))
+    return (
+        hot.split(rows, spread_by)
+        .unionByName(hot.repeat(carried), allowMissingColumns=True)
+        .withColumn(name, greatest_before([*keys, "_piece"]))
+        .where(F.col("_carried").isNull())
+        .drop("_piece", "_carried")
+    )
+
+
 def first_per_group(
     rows: DataFrame, count: int, name: str, keys: Sequence[str], order: Sequence[str | Column]
 ) -> DataFrame:

@@ -1,128 +1,146 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` gathers all distinct values of a group in one task. Here a group only ever meets as
-a histogram, which tells in which narrow bucket each wanted rank lies. Only those buckets are sorted.
+Spark's ``percentile`` gathers all distinct values of a group in one task. Here a group meets only as a
+histogram, which tells in which narrow bucket each wanted rank lies. Only those buckets are sorted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from flatlake.frames import any_of, join_with_nulls, key_hash, window_by
+from flatlake.operators.skew import by_group_size
+
 # A bucket spans 0.07% of its values, and all positive doubles together fill about two million buckets.
 BUCKETS_PER_DOUBLING = 1024
 
 # Rolling histograms are copied once per step of the span, so they use fewer buckets, each spanning 1%.
 ROLLING_BUCKETS_PER_DOUBLING = 64
 
+# The binary logarithm of every finite double other than zero lies within this distance from zero.
+LARGEST_EXPONENT = 1075
+
+MEDIAN = {"median": 0.5}
+
 
 def exact_quantiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: Column,
-    fractions: Mapping[str, float],
-    weight: Column | None = None,
-    count_name: str = "n_sales",
+    rows: DataFrame, keys: Sequence[str], value: Column, fractions: Mapping[str, float], count_name: str = "n_sales"
 ) -> DataFrame:
     """One row per group, with its number of values and a column for each named fraction.
 
     With the n values in order, the quantile p lies at position 1 + p * (n - 1), interpolated linearly.
-    Values must not be null. Null keys form groups. With ``weight``, a row stands for that many values.
+    Values must not be null. Null keys form groups.
     """
-    values = _distinct_values(rows, keys, value, BUCKETS_PER_DOUBLING, weight)
-    wanted = _wanted_buckets(values.groupBy("group", "bucket").agg(F.sum("n").alias("n")), fractions)
-    quantiles = _pick(values.join(wanted, ["group", "bucket"]), fractions)
-    return quantiles.select("group.*", F.col("total").alias(count_name), *fractions)
-
-
-def exact_median(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: Column,
-    name: str,
-    weight: Column | None = None,
-    count_name: str = "n_sales",
-) -> DataFrame:
-    """One row per group, with its number of values and their median: for an even count, the middle two's mean."""
-    return exact_quantiles(rows, keys, value, {name: 0.5}, weight, count_name)
+    values = _distinct_values(rows.withColumn("value", value.cast("double")), keys, BUCKETS_PER_DOUBLING)
+    wanted = _wanted_buckets(values.groupBy(*keys, "bucket").agg(F.sum("count").alias("count")), keys, fractions)
+    candidates = join_with_nulls(values, wanted, [*keys, "bucket"])
+    return _pick(candidates, keys, fractions).withColumnRenamed("total", count_name)
+
+
+def exact_median(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
+    """One row per group, with ``n_sales`` and the median: for an even count, the mean of the middle two."""
+    return exact_quantiles(rows, keys, value, {name: 0.5})
 
 
 def rolling_median(rows: DataFrame, keys: Sequence[str], step: Column, value: Column, span: int) -> DataFrame:
     """For each group and whole-number ``step`` with a row, the ``median`` over the last ``span`` steps.
 
-    ``n_step`` counts the step's own rows and ``n_span`` those of the span. Only histograms are copied into
-    the spans that they belong to; a value is copied only into spans whose median lies in its bucket.
+    ``n_step`` counts the step's own rows and ``n_span`` those of the span. A small group's histograms would
+    be no smaller than the group, so its spans are simply sorted.
     """
-    values = _distinct_values(rows.withColumn("step", step), [*keys, "step"], value, ROLLING_BUCKETS_PER_DOUBLING)
-    offset = F.explode(F.sequence(F.lit(0), F.lit(span - 1)))
+    medians = by_group_size(
+        rows.select(*keys, step.alias("step"), value.cast("double").alias("value")),
+        keys,
+        small=partial(_sorted_rolling_medians, keys=keys, span=span),
+        large=partial(_histogram_rolling_medians, keys=keys, span=span),
+    )
+    return medians.withColumnRenamed("total", "n_span")
 
-    def shifted(direction: int) -> Column:
-        return F.col("group").withField("step", F.col("group.step") + direction * F.col("offset"))
 
+def _sorted_rolling_medians(rows: DataFrame, keys: Sequence[str], span: int) -> DataFrame:
+    trailing = window_by(keys).orderBy("step").rangeBetween(1 - span, 0)
+    middle_two = (F.get("ordered", rank.cast("int")) for rank in _ranks(0.5))
+    return (
+        rows.groupBy(key_hash([*keys, "step"]), *keys, "step")
+        .agg(F.count("*").alias("n_step"), F.collect_list("value").alias("values"))
+        .withColumn("ordered", F.sort_array(F.flatten(F.collect_list("values").over(trailing))))
+        .withColumn("total", F.size("ordered").cast("bigint"))
+        .select(*keys, "step", "n_step", "total", _interpolate(0.5, *middle_two).alias("median"))
+    )
+
+
+def _histogram_rolling_medians(rows: DataFrame, keys: Sequence[str], span: int) -> DataFrame:
+    """Only histograms are copied into their spans. A value is copied only where its bucket holds the median."""
+    values = _distinct_values(rows.withColumnRenamed("step", "source"), [*keys, "source"], ROLLING_BUCKETS_PER_DOUBLING)
+    source, step, source_bucket = F.col("source"), F.col("step"), [*keys, "source", "bucket"]
     histograms = (
-        values.groupBy("group", "bucket")
-        .agg(F.sum("n").alias("n"))
-        .withColumn("offset", offset)
-        .groupBy(shifted(1).alias("group"), "bucket")
-        .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("offset") == 0, F.col("n"))).alias("n_step"))
-        .withColumn("n_step", F.sum("n_step").over(Window.partitionBy("group")))
+        values.groupBy(*source_bucket)
+        .agg(F.sum("count").alias("count"))
+        .withColumn("step", F.explode(F.sequence(source, source + span - 1)))
+        .groupBy(*keys, "step", "bucket")
+        .agg(F.sum("count").alias("count"), F.sum(F.when(source == step, F.col("count"))).alias("n_step"))
+        .withColumn("n_step", F.sum("n_step").over(Window.partitionBy(*keys, "step")))
         .where(F.col("n_step").isNotNull())
     )
-    sources = _wanted_buckets(histograms, {"median": 0.5}).withColumn("offset", offset).withColumn("source", shifted(-1))
-    candidates = sources.join(values.withColumnRenamed("group", "source"), ["source", "bucket"])
-    medians = _pick(candidates, {"median": 0.5}, keep=["n_step"])
-    return medians.select("group.*", "n_step", F.col("total").alias("n_span"), "median")
+    wanted = _wanted_buckets(histograms, [*keys, "step"], MEDIAN)
+    sources = wanted.withColumn("source", F.explode(F.sequence(step - span + 1, step)))
+    return _pick(join_with_nulls(values, sources, source_bucket), [*keys, "step", "n_step"], MEDIAN)
 
 
-def _distinct_values(
-    rows: DataFrame, keys: Sequence[str], value: Column, buckets_per_doubling: int, weight: Column | None = None
-) -> DataFrame:
-    """Each group's distinct values, with their number ``n`` and a ``bucket`` that never falls as they rise."""
-    magnitude = F.floor((F.log2(F.abs("value")) + 1075) * buckets_per_doubling)
-    bucket = F.coalesce(F.signum("value").cast("bigint") * magnitude, F.lit(0))
-    return (
-        rows.groupBy(*keys, value.cast("double").alias("value"))
-        .agg(F.sum(F.lit(1) if weight is None else weight).alias("n"))
-        .select(F.struct(*keys).alias("group"), bucket.alias("bucket"), "value", "n")
-    )
+def _distinct_values(rows: DataFrame, keys: Sequence[str], buckets_per_doubling: int) -> DataFrame:
+    """Each group's distinct values, with their ``count`` and a ``bucket`` that never falls as they rise."""
+    value = F.col("value")
+    exponent = F.least(F.log2(F.abs(value)), F.lit(LARGEST_EXPONENT))
+    magnitude = F.floor((exponent + LARGEST_EXPONENT) * buckets_per_doubling)
+    bucket = F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)
+    return rows.groupBy(*keys, "value").count().withColumn("bucket", bucket)
 
 
-def _wanted_buckets(histograms: DataFrame, fractions: Mapping[str, float]) -> DataFrame:
+def _wanted_buckets(histograms: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
     """The buckets that hold a wanted rank, with the group's ``total`` and its number of values ``below`` them."""
-    buckets = Window.partitionBy("group").orderBy("bucket")
-    total = F.sum("n").over(buckets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    ranks = [nearest(_position(fraction)) for fraction in fractions.values() for nearest in (F.floor, F.ceil)]
-    located = histograms.withColumns({"below": _count_before(buckets), "total": total})
-    return located.where(reduce(lambda a, b: a | b, map(_holds, ranks))).drop("n")
+    buckets = Window.partitionBy(*keys).orderBy("bucket")
+    total = F.sum("count").over(buckets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    is_wanted = any_of(_holds(rank) for fraction in fractions.values() for rank in _ranks(fraction))
+    return histograms.withColumns({"below": _count_before(buckets), "total": total}).where(is_wanted).drop("count")
 
 
-def _pick(candidates: DataFrame, fractions: Mapping[str, float], keep: Sequence[str] = ()) -> DataFrame:
+def _pick(candidates: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
     """Sort the values of each wanted bucket and read the quantiles off them."""
-    within_bucket = Window.partitionBy("group", "bucket").orderBy("value")
+
+    def quantile(fraction: float) -> Column:
+        return _interpolate(fraction, *(F.max(F.when(_holds(rank), F.col("value"))) for rank in _ranks(fraction)))
+
+    within_bucket = Window.partitionBy(*keys, "bucket").orderBy("value")
     return (
         candidates.withColumn("below", F.col("below") + _count_before(within_bucket))
-        .groupBy("group", "total", *keep)
-        .agg(*(_value_at(_position(fraction)).alias(name) for name, fraction in fractions.items()))
+        .groupBy(*keys, "total")
+        .agg(*(quantile(fraction).alias(name) for name, fraction in fractions.items()))
     )
 
 
-def _position(fraction: float) -> Column:
-    return fraction * (F.col("total") - 1)
-
-
 def _count_before(window: WindowSpec) -> Column:
-    return F.sum("n").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")
+    return F.sum("count").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("count")
 
 
 def _holds(rank: Column) -> Column:
-    """Whether the row's ``n`` values include the group's value of that rank, counted from 0."""
-    return (F.col("below") <= rank) & (rank < F.col("below") + F.col("n"))
+    """Whether the row's ``count`` values include the group's value of that rank."""
+    return (F.col("below") <= rank) & (rank < F.col("below") + F.col("count"))
+
+
+def _position(fraction: float) -> Column:
+    return fraction * (F.col("total") - 1)
+
+
+def _ranks(fraction: float) -> tuple[Column, Column]:
+    """The ranks, counted from 0, of the two values between which a quantile lies."""
+    position = _position(fraction)
+    return F.floor(position), F.ceil(position)
 
 
-def _value_at(position: Column) -> Column:
-    lower, upper = (F.max(F.when(_holds(rank), F.col("value"))) for rank in (F.floor(position), F.ceil(position)))
-    share = position - F.floor(position)
+def _interpolate(fraction: float, lower: Column, upper: Column) -> Column:
+    share = _position(fraction) % 1
     return F.when(lower == upper, lower).otherwise(lower * (1 - share) + upper * share)

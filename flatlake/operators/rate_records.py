@@ -31,10 +31,15 @@ def latest_rate_records(pages: DataFrame, order: Sequence[str]) -> DataFrame:
     return first_per_group(usable, 1, "_rank", DATASET_DAY, [F.desc(name) for name in order]).drop("_rank")
 
 
+def rate_series(pages: DataFrame) -> DataFrame:
+    """Each dataset's rates at full precision, one row per day: the last record of its latest readable page."""
+    return latest_rate_records(pages, ["page_id", "position"]).select("dataset", *RATE_COLUMNS)
+
+
 def rates_in_range(pages: DataFrame, first: str, last: str) -> DataFrame:
     """Each dataset's uncleaned records from day ``first`` to ``last``, numbered by day and order of delivery."""
     delivery = ["page_id", "position"]
-    records = read_rate_numbers(filter_date_range(counted_records(pages, RATE_COLUMNS, ["dataset", *delivery]), first, last))
-    return with_position(records, "row_no", ["dataset"], ["end_of_day", *delivery]).select(
-        "dataset", "row_no", F.col("end_of_day").cast("date"), *(finite(F.col(name)).alias(name) for name in RATE_NUMBERS)
-    )
+    records = filter_date_range(counted_records(pages, RATE_COLUMNS, ["dataset", *delivery]), first, last)
+    numbered = with_position(read_rate_numbers(records), "row_no", ["dataset"], ["end_of_day", *delivery])
+    numbers = [finite(F.col(name)).alias(name) for name in RATE_NUMBERS]
+    return numbered.select("dataset", "row_no", F.col("end_of_day").cast("date"), *numbers)

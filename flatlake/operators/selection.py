@@ -8,13 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatlake.feeds import RATES, Feed
+from flatlake.feeds import RATES, RESALE, Feed
 from flatlake.operators.ordering import sort_in_ranges
 
 
 def month_of(day: date) -> str:
     """The ``yyyy-MM`` month of a day."""
-    return f"{day.year:04d}-{day.month:02d}"
+    return RESALE.period_of(day)
 
 
 def closed_months_after(mark: str, latest: str, as_of: date) -> list[str]:
@@ -55,11 +55,8 @@ def select_increment(records: DataFrame, feed: Feed, mark: str | None, as_of: da
 
 def batch_bounds(records: DataFrame, feed: Feed, by: Sequence[str] = ()) -> DataFrame:
     """The least and greatest valid period (``lo``, ``hi``) and the number of all records (``n_rows``)."""
-    periods = records.groupBy(*by, feed.period_field).count()
-    period = feed.record_period()
-    return periods.groupBy(*by).agg(
-        F.min(period).alias("lo"), F.max(period).alias("hi"), F.coalesce(F.sum("count"), F.lit(0)).alias("n_rows")
-    )
+    periods = records.select(*by, feed.record_period().alias("period")).groupBy(*by)
+    return periods.agg(F.min("period").alias("lo"), F.max("period").alias("hi"), F.count("*").alias("n_rows"))
 
 
 def latest_period(records: DataFrame, feed: Feed, by: Sequence[str] = ()) -> DataFrame:

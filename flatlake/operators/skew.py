@@ -1,50 +1,141 @@
-"""Joining rows to per-key values when one key may hold a large share of the rows."""
+"""Joining and grouping when one key may hold a large share of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_PIECE = 100_000
+from flatlake.frames import join_with_nulls, key_hash, small_frame
+from flatlake.storage import materialize
+
+ROWS_PER_PIECE = 25_000
 MAX_PIECES = 16_384
 
-# A key outside the heaviest 10,000 holds at most a ten-thousandth of the rows and is joined whole.
+# A key outside the heaviest 10,000 holds at most a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
 
+# Counting about this many rows of each piece tells a hot key's size to within a tenth.
+COUNTED_PER_PIECE = 100
+
+# The most rows of one group that a task may hold in memory.
+SMALL_GROUP_ROWS = 100_000
+
+BROADCAST_BYTES = 32 * 2**20
+
+
+class HotKeys:
+    """The keys that hold more than ``rows_per_piece`` rows, and into how many pieces each is cut.
+
+    Sizes are estimated from a sample, as Spark's own range bounds are. They only steer where a row goes, so
+    they never change a result. The list that is broadcast has ``MAX_HOT_KEYS`` pairs of numbers at most.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_piece: int | None = None):
+        rows_per_piece = rows_per_piece or ROWS_PER_PIECE
+        fraction = min(COUNTED_PER_PIECE / rows_per_piece, 1.0)
+        pieces = F.ceil(F.col("count") / (fraction * rows_per_piece))
+        self.keys = list(keys)
+        self._heaviest = (
+            rows.select(*keys)
+            .sample(fraction, seed=0)
+            .groupBy(key_hash(keys))
+            .count()
+            .where(pieces > 1)
+            .orderBy(F.desc("count"))
+            .limit(MAX_HOT_KEYS)
+            .select("_hash", F.least(pieces, F.lit(MAX_PIECES)))
+            .collect()
+        )
+
+    def __len__(self) -> int:
+        return len(self._heaviest)
+
+    def only(self, rows: DataFrame) -> DataFrame:
+        """The rows of the hot keys."""
+        return self._join(rows, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows of all other keys."""
+        return self._join(rows, "left_anti")
+
+    def split(self, rows: DataFrame, spread_by: str | Column) -> DataFrame:
+        """Put each row into one ``_piece`` of its key, by a hash of ``spread_by``."""
+        piece = F.pmod(F.xxhash64(spread_by), "_pieces")
+        return self._with_pieces(rows).withColumn("_piece", piece).drop("_pieces")
+
+    def repeat(self, rows: DataFrame) -> DataFrame:
+        """Copy each row into every ``_piece`` of its key."""
+        piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+        return self._with_pieces(rows).withColumn("_piece", piece).drop("_pieces")
+
+    def _with_pieces(self, rows: DataFrame) -> DataFrame:
+        return self._join(rows, "left").fillna({"_pieces": 1})
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        heaviest = small_frame(rows.sparkSession, self._heaviest, "_hash bigint, _pieces bigint")
+        return rows.select("*", key_hash(self.keys)).join(F.broadcast(heaviest), "_hash", how).drop("_hash")
+
 
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    spread_by: str,
+    spread_by: str | Column,
     how: str = "inner",
-    rows_per_piece: int = ROWS_PER_PIECE,
+    rows_per_piece: int | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has few rows per key but is too large to broadcast.
+    """Join ``rows`` to a ``lookup`` that has few rows per key but grows with the data.
 
-    Each hot key is cut into pieces by a hash of ``spread_by``, and only its look-up rows are repeated,
-    once per piece. The only broadcast is the list of hot keys: ``MAX_HOT_KEYS`` pairs of numbers at most.
+    Each hot key is cut into pieces by ``spread_by``, and only its look-up rows are repeated, once per piece.
     ``how`` is "inner" or "left". Null keys match each other.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"A salted join is inner or left, not {how}.")
-    key = F.struct(*keys)
-    hot_keys = (
-        rows.groupBy(F.xxhash64(key).alias("_hash"))
-        .count()
-        .where(F.col("count") > rows_per_piece)
-        .orderBy(F.desc("count"), "_hash")
-        .limit(MAX_HOT_KEYS)
-        .select("_hash", F.least(F.ceil(F.col("count") / rows_per_piece), F.lit(MAX_PIECES)).alias("_pieces"))
-    )
-
-    def with_pieces(side: DataFrame) -> DataFrame:
-        return side.withColumns({"_key": key, "_hash": F.xxhash64(key)}).join(F.broadcast(hot_keys), "_hash", "left")
-
-    pieces = F.coalesce("_pieces", F.lit(1))
-    values = [name for name in lookup.columns if name not in keys]
-    salted = with_pieces(rows).select(*rows.columns, "_key", F.pmod(F.xxhash64(spread_by), pieces).alias("_salt"))
-    repeated = with_pieces(lookup).select(*values, "_key", F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_salt"))
-    return salted.join(repeated, ["_key", "_salt"], how).drop("_key", "_salt")
+    hot = HotKeys(rows, keys, rows_per_piece)
+    if not hot:
+        return join_with_nulls(rows, lookup, keys, how)
+    return join_with_nulls(hot.split(rows, spread_by), hot.repeat(lookup), [*keys, "_piece"], how).drop("_piece")
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str | Column,
+    how: str = "inner",
+    rows_per_piece: int | None = None,
+) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` that is usually small, but need not be.
+
+    The look-up is stored and measured. Within ``BROADCAST_BYTES`` it is broadcast and ``rows`` are not
+    shuffled at all; beyond that, this is a ``salted_join``.
+    """
+    stored = materialize(lookup)
+    if _estimated_bytes(stored) <= BROADCAST_BYTES:
+        return join_with_nulls(rows, F.broadcast(stored), keys, how)
+    return salted_join(rows, stored, keys, spread_by, how, rows_per_piece)
+
+
+def by_group_size(
+    rows: DataFrame,
+    keys: Sequence[str],
+    small: Callable[[DataFrame], DataFrame],
+    large: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Unite the results of two equivalent methods, each applied to the groups that suit it.
+
+    ``small`` may hold a group in memory. ``large`` must work for groups of any size, and gets all of them
+    if there are too many large ones to list.
+    """
+    hot = HotKeys(rows, keys, SMALL_GROUP_ROWS)
+    if not hot:
+        return small(rows)
+    if len(hot) == MAX_HOT_KEYS:
+        return large(rows)
+    return small(hot.others(rows)).unionByName(large(hot.only(rows)))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The rows' length as text, plus what a hash table adds per row and per column."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 64 + 16 * len(rows.columns)
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0

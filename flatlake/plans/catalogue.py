@@ -1,12 +1,17 @@
-"""Finding plans by name, and the SQL that states what they return."""
+"""Finding plans by name, and the SQL that states what they return.
+
+A plan's statement is ``sql/<topic>/<plan>.sql``. It is written for DuckDB, in the plainest way and without
+regard to scale, so that the tests can hold the plan against a second engine.
+"""
 
 from __future__ import annotations
 
 import inspect
 import re
 from collections.abc import Callable
+from functools import cache
 from importlib import resources
-from importlib.resources.abc import Traversable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,27 +20,34 @@ from flatlake.plans import loads, models, monitoring, prices, quality, rates, st
 Plan = Callable[[SparkSession, str], DataFrame]
 
 TOPICS = (loads, monitoring, quality, prices, rates, models, streams, steps)
-SQL_FOLDER = resources.files(__package__) / "sql"
 
 
-def all_plans() -> dict[str, Plan]:
-    """Every plan by its name, grouped by topic."""
+def topic_name(topic: ModuleType) -> str:
+    return topic.__name__.rpartition(".")[2]
+
+
+def plans_of(topic: ModuleType) -> dict[str, Plan]:
+    """The public functions that a topic's module defines."""
     return {
         name: member
-        for topic in TOPICS
         for name, member in vars(topic).items()
         if inspect.isfunction(member) and member.__module__ == topic.__name__ and not name.startswith("_")
     }
 
 
+def all_plans() -> dict[str, Plan]:
+    """Every plan by its name, grouped by topic."""
+    return {name: plan for topic in TOPICS for name, plan in plans_of(topic).items()}
+
+
 def sql_statements() -> dict[str, str]:
-    """For each plan whose result SQL can state, one self-contained DuckDB statement over the input tables."""
-    return {name: with_shared_views(statement) for name, statement in _read_sql(SQL_FOLDER).items()}
+    """For each plan whose result SQL can state, one self-contained statement over the input tables."""
+    return {name: with_shared_views(sql) for topic in TOPICS for name, sql in _read_sql(topic_name(topic)).items()}
 
 
 def with_shared_views(statement: str) -> str:
     """Put the views of ``sql/shared`` that a statement uses, directly or not, in front of it."""
-    views, used = _read_sql(SQL_FOLDER / "shared"), {}
+    views, used = _read_sql("shared"), {}
 
     def include_views_of(sql: str) -> None:
         for name in re.findall(r"\w+", re.sub("--.*", "", sql)):
@@ -48,6 +60,8 @@ def with_shared_views(statement: str) -> str:
     return f"WITH {definitions}\nSELECT * FROM (\n{statement})" if used else statement
 
 
-def _read_sql(folder: Traversable) -> dict[str, str]:
-    files = sorted((file for file in folder.iterdir() if file.name.endswith(".sql")), key=lambda file: file.name)
+@cache
+def _read_sql(folder_name: str) -> dict[str, str]:
+    folder = resources.files(__package__) / "sql" / folder_name
+    files = sorted(folder.iterdir(), key=lambda file: file.name) if folder.is_dir() else []
     return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files}

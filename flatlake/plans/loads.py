@@ -107,8 +107,12 @@ def resale_scheduled_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     times = [datetime(*day, 12) for day in [(2022, 11, 2), (2022, 11, 3), (2023, 1, 2), (2023, 2, 2), (2023, 3, 2)]]
     load = ResaleLoad(spark, scratch_folder(spark, "lake"), taxonomy=read_taxonomy(spark, data_dir))
     runs = _run_on_schedule(load, partial(inputs.sales_seen_at, inputs.sales(spark, data_dir)), times)
-    rows = [(day, run.action if run.path else SKIPPED, run.lo, run.hi, run.n_extracted, after) for day, run, _, after in runs]
-    return small_frame(spark, rows, "run_day date, action string, lo string, hi string, n_loaded bigint, n_table bigint")
+    rows = [
+        (day, run.action if run.path else SKIPPED, run.lo, run.hi, run.n_extracted, n_after)
+        for day, run, _, n_after in runs
+    ]
+    schema = "run_day date, action string, lo string, hi string, n_loaded bigint, n_table bigint"
+    return small_frame(spark, rows, schema)
 
 
 def rates_scheduled_loads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,9 +151,9 @@ def refresh_both_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, taxonomy = scratch_folder(spark, "lake"), read_taxonomy(spark, data_dir)
     sources = inputs.sales(spark, data_dir), read_table(spark, data_dir, "rates_raw")
     rows = [
-        (call_no, result.report.dataset, result.report.action, result.report.mark, result.report.n_extracted, result.n_table)
+        (call_no, report.dataset, report.action, report.mark, report.n_extracted, n_table)
         for call_no in (1, 2)
-        for result in refresh(spark, *sources, lake, TODAY, taxonomy)
+        for report, n_table, _ in refresh(spark, *sources, lake, TODAY, taxonomy)
     ]
     schema = "call_no int, dataset string, action string, mark string, n_extracted bigint, n_table bigint"
     return small_frame(spark, rows, schema)

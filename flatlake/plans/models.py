@@ -6,8 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatlake.analytics.rates import rate_series
 from flatlake.models import forecasts, imputation, indices, price_factors, segments, similarity, valuation
+from flatlake.operators.rate_records import rate_series
 from flatlake.plans.inputs import sales
 from flatlake.sources.tables import read_table, read_taxonomy
 
@@ -32,7 +32,7 @@ def town_price_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flat_valuation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn flat prices from the sales before 2022-09 and value the later ones."""
-    return valuation.value_later_sales(sales(spark, data_dir), HELD_OUT_FROM.date(), read_taxonomy(spark, data_dir))
+    return valuation.value_later_sales(sales(spark, data_dir), HELD_OUT_FROM.date())
 
 
 def market_segments(spark: SparkSession, data_dir: str) -> DataFrame:

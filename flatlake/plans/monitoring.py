@@ -54,6 +54,11 @@ def manifest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.covered_runs(read_table(spark, data_dir, "load_manifest"))
 
 
+def load_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each load's rows per period against its dataset's usual number, to catch cut and doubled extracts."""
+    return coverage.load_volumes(read_table(spark, data_dir, "load_manifest"))
+
+
 def lake_expiry_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What 30 days' retention removes before the next monthly run, and who loses the mark in their file names."""
     return lake.expiry_report(read_table(spark, data_dir, "lake_objects"), NEXT_MONTHLY_RUN)

@@ -6,9 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlake.plans.inputs import all_pages, sales
-from flatlake.quality.deliveries import cleaning_report, field_drift, reconcile_with_source
+from flatlake.quality.deliveries import (
+    cleaning_report,
+    field_drift,
+    reconcile_rates,
+    reconcile_with_source,
+    request_outcomes,
+)
 from flatlake.quality.narrowing import narrowing_loss
-from flatlake.quality.sales import column_profile, identical_sales, late_arrivals, snapshot_changes, unknown_towns
+from flatlake.quality.sales import (
+    column_profile,
+    identical_sales,
+    late_arrivals,
+    lease_contradictions,
+    snapshot_changes,
+    unknown_towns,
+)
 from flatlake.quality.spellings import spelling_groups
 from flatlake.quality.validation import quarantine_sales
 from flatlake.schemas import RATE_NUMBERS, SALE_NUMBERS
@@ -48,6 +61,11 @@ def resale_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_arrivals(sales(spark, data_dir))
 
 
+def resale_lease_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales whose stated remaining lease is over two years from what their lease year implies."""
+    return lease_contradictions(sales(spark, data_dir))
+
+
 def resale_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that appeared, vanished or changed between the oldest and the newest snapshot."""
     return snapshot_changes(read_table(spark, data_dir, "snapshot_lines"))
@@ -58,6 +76,16 @@ def resale_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     return reconcile_with_source(sales(spark, data_dir), read_table(spark, data_dir, "resale_pages"))
 
 
+def rates_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dataset, the days that it holds as the source now has them, in an outdated version, or not at all."""
+    return reconcile_rates(read_table(spark, data_dir, "rates_raw"), read_table(spark, data_dir, "rate_pages"))
+
+
+def source_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dataset, its timeouts, errors and garbled answers, and the pages that a retry saved or that were lost."""
+    return request_outcomes(all_pages(spark, data_dir), by=["kind", "dataset"])
+
+
 def rates_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dataset, the fetched rate records that are incomplete, duplicate or kept, and the conflicting days."""
     return cleaning_report(read_table(spark, data_dir, "rate_pages"))

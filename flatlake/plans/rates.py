@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from flatlake.analytics import loans, rates
-from flatlake.operators.rate_records import rates_in_range
+from flatlake.operators.rate_records import rate_series, rates_in_range
 from flatlake.plans.inputs import sales
 from flatlake.sources.tables import read_table, read_taxonomy
 
@@ -29,17 +29,17 @@ def rate_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rates_calendar_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dataset's rates for every calendar day, carried over weekends and gaps."""
-    return rates.fill_calendar(rates.rate_series(read_table(spark, data_dir, "rate_pages")))
+    return rates.fill_calendar(rate_series(read_table(spark, data_dir, "rate_pages")))
 
 
 def rates_rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirty-day mean, range and volatility of the overnight rate in each dataset."""
-    return rates.rolling_volatility(rates.rate_series(read_table(spark, data_dir, "rate_pages")))
+    return rates.rolling_volatility(rate_series(read_table(spark, data_dir, "rate_pages")))
 
 
 def rates_compounding_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published three-month rate against the one that the compounding index implies."""
-    return rates.check_compounding(rates.rate_series(read_table(spark, data_dir, "rate_pages")))
+    return rates.check_compounding(rate_series(read_table(spark, data_dir, "rate_pages")))
 
 
 def price_rate_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,8 @@ from flatlake.operators import curation, selection
 from flatlake.plans import inputs
 from flatlake.plans.inputs import NEW_YEAR, TODAY, curated_sales, sales
 from flatlake.schemas import CURATED_SALE_TYPES, RATE_COLUMNS, SALE_NUMBERS, SALE_TYPES
-from flatlake.sinks import batches as batch_sinks
 from flatlake.sinks import rates_table, sales_table
+from flatlake.sinks import batches as batch_sinks
 from flatlake.sources import batches, listing, pages, snapshots
 from flatlake.sources.tables import read_table, read_taxonomy
 from flatlake.storage import cached, scratch_folder
@@ -161,12 +161,14 @@ def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maturity of every sale's town."""
-    return curation.classify_maturity(sales(spark, data_dir).select("record_id", "town"), read_taxonomy(spark, data_dir))
+    towns = sales(spark, data_dir).select("record_id", "town")
+    return curation.classify_maturity(towns, read_taxonomy(spark, data_dir))
 
 
 def classify_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region of every sale's town."""
-    return curation.classify_region(sales(spark, data_dir).select("record_id", "town"), read_taxonomy(spark, data_dir))
+    towns = sales(spark, data_dir).select("record_id", "town")
+    return curation.classify_region(towns, read_taxonomy(spark, data_dir))
 
 
 def narrow_numerics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,7 +288,8 @@ def load_resale(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rates table after one load of the records in all landed rates documents."""
     lake = scratch_folder(spark, "lake")
-    with cached(batches.document_rows(batches.parse_documents(inputs.documents(spark, data_dir, RATES)), RATES.fields)) as records:
+    landed = batches.parse_documents(inputs.documents(spark, data_dir, RATES))
+    with cached(batches.document_rows(landed, RATES.fields)) as records:
         incremental.load_rates(spark, records, lake, TODAY)
     return incremental.RatesLoad(spark, lake).table.read()
 

@@ -11,8 +11,19 @@ from flatlake.frames import all_of, all_present
 from flatlake.functions.numbers import parse_whole
 from flatlake.functions.periods import parse_day, parse_month
 from flatlake.operators.curation import read_rate_numbers
+from flatlake.operators.rate_records import rate_series, usable_rates
+from flatlake.operators.skew import lookup_join
 from flatlake.schemas import RATE_COLUMNS, RATE_NUMBERS
-from flatlake.sources.pages import counted_records, readable_pages
+from flatlake.sources.pages import ANY_FIELDS, PAGE_SLOT, counted_records, parse_pages, readable_pages
+from flatlake.storage import materialize
+
+# For each count of a field's values, the variant types that it covers.
+JSON_TYPES = {
+    "n_null": "VOID",
+    "n_string": "STRING",
+    "n_number": "BIGINT|DECIMAL|DOUBLE",
+    "n_other": "BOOLEAN|ARRAY|OBJECT",
+}
 
 
 def field_drift(pages: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -20,25 +31,24 @@ def field_drift(pages: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Every readable attempt counts, and no schema is assumed.
     """
-    records = readable_pages(pages).select(*by, F.explode("records").alias("record")).where(F.col("record").startswith("{"))
-    fields = F.posexplode_outer(F.from_json("record", "map<string, variant>")).alias("index", "field_name", "value")
-    # A JSON value's first character tells its type.
-    initials = {"n_null": "n", "n_string": '"', "n_number": "[-0-9]", "n_other": r"[tf{\[]"}
-    initial = F.coalesce(F.substring(F.to_json("value"), 1, 1), F.lit("n"))
-    n_records = F.sum("n_leading").over(Window.partitionBy(*by))
-    return (
-        records.select(*by, fields)
-        .groupBy(*by, "field_name", initial.alias("initial"))
+    records = readable_pages(pages, ANY_FIELDS).select(*by, F.explode("records").alias("record"))
+    # A record without fields gets a row too, so that each record has exactly one leading row.
+    fields = F.posexplode_outer("record").alias("index", "field_name", "value")
+    counts = [
+        F.sum(F.when(F.col("type").rlike(f"^({types})"), F.col("n")).otherwise(0)).alias(name)
+        for name, types in JSON_TYPES.items()
+    ]
+    present = materialize(
+        records.where(F.col("record").isNotNull())
+        .select(*by, fields)
+        .groupBy(*by, "field_name", F.coalesce(F.schema_of_variant("value"), F.lit("VOID")).alias("type"))
         .agg(F.count("*").alias("n"), F.count_if(F.coalesce("index", F.lit(0)) == 0).alias("n_leading"))
         .groupBy(*by, "field_name")
-        .agg(
-            F.sum("n").alias("n_present"),
-            F.sum("n_leading").alias("n_leading"),
-            *(F.sum(F.when(F.col("initial").rlike(start), F.col("n")).otherwise(0)).alias(name) for name, start in initials.items()),
-        )
-        .select(*by, "field_name", (n_records - F.col("n_present")).alias("n_absent"), *initials)
-        .where(F.col("field_name").isNotNull())
+        .agg(F.sum("n").alias("n_present"), F.sum("n_leading").alias("n_leading"), *counts)
     )
+    totals = present.groupBy(*by).agg(F.sum("n_leading").alias("n_records"))
+    drift = lookup_join(present.where(F.col("field_name").isNotNull()), totals, by, spread_by="field_name")
+    return drift.select(*by, "field_name", (F.col("n_records") - F.col("n_present")).alias("n_absent"), *JSON_TYPES)
 
 
 def cleaning_report(pages: DataFrame) -> DataFrame:
@@ -87,3 +97,62 @@ def reconcile_with_source(sales: DataFrame, pages: DataFrame) -> DataFrame:
         .withColumn("month", parse_month(F.col("month")))
         .where(F.col("month").isNotNull())
     )
+
+
+def reconcile_rates(rates: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per dataset, the source's days within its series that it holds as they now stand, outdated, or not at all.
+
+    The source revises days weeks later, but a daily load never looks back beyond its mark. A day stands as
+    its usable version with the latest ``timestamp``.
+    """
+    numbers = F.struct(*RATE_NUMBERS)
+    version = F.struct(parse_whole(F.col("timestamp")), numbers.alias("numbers"))
+    current = usable_rates(rates).groupBy("end_of_day").agg(F.max(version).numbers.alias("current"))
+
+    day, held = F.col("end_of_day"), F.col("held")
+    before_next = F.date_sub(F.lead(day).over(Window.partitionBy("dataset").orderBy(day)), 1)
+    calendar = (
+        rate_series(pages)
+        .withColumn("until", F.coalesce(before_next, day))
+        .withColumn("calendar_day", F.explode(F.sequence(day, "until")))
+        .withColumn("held", F.when(F.col("calendar_day") == day, numbers))
+        .select("dataset", F.col("calendar_day").alias("end_of_day"), "held")
+    )
+    return (
+        lookup_join(calendar, current, ["end_of_day"], spread_by="dataset")
+        .groupBy("dataset")
+        .agg(
+            F.count("*").alias("n_source_days"),
+            F.count_if(held == F.col("current")).alias("n_current"),
+            F.count_if(held != F.col("current")).alias("n_outdated"),
+            F.count_if(held.isNull()).alias("n_missing"),
+            F.max(F.abs(held.sora - F.col("current.sora"))).alias("max_sora_error"),
+        )
+    )
+
+
+def request_outcomes(pages: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group of pages: how its requests failed, and how many pages a retry saved or could not save."""
+    status, is_readable = F.col("http_status"), F.col("records").isNotNull()
+    failures = {
+        "n_timeouts": status.isNull(),
+        "n_http_errors": status != 200,
+        "n_garbled": (status == 200) & ~is_readable,
+    }
+    return (
+        parse_pages(pages, ["_id"])
+        .groupBy(*by, *PAGE_SLOT)
+        .agg(
+            F.count("*").alias("n_requests"),
+            *(F.count_if(failed).alias(name) for name, failed in failures.items()),
+            F.min("page_id").alias("first_attempt"),
+            F.min(F.when(is_readable, F.col("page_id"))).alias("first_readable"),
+        )
+        .groupBy(*by)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("n_requests", *failures)),
+            F.count("*").alias("n_pages"),
+            F.count_if(F.col("first_readable") > F.col("first_attempt")).alias("n_pages_saved"),
+            F.count_if(F.col("first_readable").isNull()).alias("n_pages_lost"),
+        )
+    )

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatlake.functions.periods import load_time, parse_month
+from flatlake.analytics.sales import dated_sales
+from flatlake.frames import small_frame
+from flatlake.functions.flats import LEASE_YEARS, is_lease_year, lease_months_left
+from flatlake.functions.periods import load_time, month_number, parse_month
+from flatlake.operators.skew import lookup_join
 from flatlake.schemas import SALE_COLUMNS, SALE_TYPES
 from flatlake.sources.snapshots import parse_archived_lines, snapshot_dates
 from flatlake.taxonomy import DEFAULT_TAXONOMY, Taxonomy
@@ -25,18 +29,19 @@ def column_profile(sales: DataFrame) -> DataFrame:
             fraction.cast("double").alias("fraction"),
         )
 
-    values = sales.select(F.inline(F.array(*map(cell, SALE_COLUMNS)))).groupBy("column_name", "text", "whole", "fraction")
+    cells = sales.select(F.inline(F.array(*map(cell, SALE_COLUMNS))))
+    values = cells.groupBy(*cells.columns).count()
     is_null = F.col("text").isNull() & F.col("whole").isNull() & F.col("fraction").isNull()
     is_blank = (F.trim("text") == "") | F.isnan("fraction")
     n_rows = F.col("count")
-    profile = values.count().groupBy("column_name").agg(
+    profile = values.groupBy("column_name").agg(
         F.sum(F.when(is_null, n_rows)).alias("n_null"),
         F.sum(F.when(is_blank, n_rows)).alias("n_blank"),
         F.count_if(~is_null).alias("n_distinct"),
         F.max(F.when(~is_null, n_rows)).alias("top_count"),
         F.max(F.length("text")).alias("max_length"),
     )
-    names = sales.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(SALE_COLUMNS))).alias("column_name"))
+    names = small_frame(sales.sparkSession, zip(SALE_COLUMNS), "column_name string")
     return names.join(profile, "column_name", "left").fillna(0, ["n_null", "n_blank", "n_distinct", "top_count"])
 
 
@@ -57,9 +62,15 @@ def unknown_towns(sales: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY, max_e
 
 
 def identical_sales(sales: DataFrame) -> DataFrame:
-    """The groups of rows that are equal in all sale columns. They may be separate sales or a doubled load."""
+    """The groups of rows that are equal in all sale columns. They may be separate sales or a doubled load.
+
+    Few sales have a twin, so hashes are counted first and only rows with a repeated hash are compared in full.
+    """
+    hashed = sales.withColumn("digest", F.xxhash64(*SALE_COLUMNS))
+    repeated = hashed.groupBy("digest").count().where(F.col("count") >= 2).select("digest")
     return (
-        sales.groupBy(*SALE_COLUMNS)
+        lookup_join(hashed, repeated, ["digest"], spread_by="record_id")
+        .groupBy(*SALE_COLUMNS)
         .agg(
             F.min("record_id").alias("first_record_id"),
             F.count("*").alias("n_copies"),
@@ -83,6 +94,28 @@ def late_arrivals(sales: DataFrame) -> DataFrame:
     )
 
 
+def lease_contradictions(sales: DataFrame, tolerance_months: int = 24) -> DataFrame:
+    """Per month, the sales whose stated remaining lease can be checked, and those that contradict their lease year.
+
+    The lease is taken to start in January. Its true month is unknown and some texts give whole years only,
+    which the default tolerance allows for.
+    """
+    lease_year = F.col("lease_commence_date")
+    lease_end = F.when(is_lease_year(lease_year, F.col("sale_year")), (lease_year + LEASE_YEARS) * 12)
+    stated_end = month_number(F.col("month")) + lease_months_left(F.col("remaining_lease"))
+    return (
+        dated_sales(sales)
+        .withColumn("months_off", F.abs(stated_end - lease_end).cast("int"))
+        .groupBy("month")
+        .agg(
+            F.count("*").alias("n_sales"),
+            F.count("months_off").alias("n_checked"),
+            F.count_if(F.col("months_off") > tolerance_months).alias("n_contradicting"),
+            F.max("months_off").alias("max_months_off"),
+        )
+    )
+
+
 def snapshot_changes(archive: DataFrame) -> DataFrame:
     """The sales whose number of lines differs between the oldest and the newest archived snapshot.
 

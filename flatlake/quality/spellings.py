@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatlake.frames import all_present
 from flatlake.operators.components import connected_components
 from flatlake.operators.skew import salted_join
+from flatlake.schemas import BLOCK, STREET
 from flatlake.storage import materialize
 
 
@@ -16,28 +17,32 @@ def spelling_groups(sales: DataFrame) -> DataFrame:
 
     Two spellings are linked if they share a block and, in upper case and trimmed, are at most one edit
     apart. A group is all spellings that a chain of links joins. No two names are ever compared: names that
-    are one edit apart meet in a shared key, and each is linked to the least name with that key.
+    are one edit apart meet in a shared key, and each is linked to one name with that key.
     """
-    addresses = materialize(sales.where(all_present(["town", "street_name"])).groupBy("town", "street_name", "block").count())
-    # The least spelling is the one with most sales, which makes a group's root its canonical name.
-    spellings = (
-        addresses.groupBy("town", "street_name")
+    addresses = materialize(sales.where(all_present(STREET)).groupBy(*BLOCK).count())
+    # Names can be long, so the graph is built on numbers. Storing them keeps them the same for every reader.
+    spellings = materialize(
+        addresses.groupBy(*STREET)
         .agg(F.sum("count").alias("n_sales"))
-        .withColumn("node", F.struct((-F.col("n_sales")).alias("rarity"), "street_name", "town"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    members = salted_join(addresses.where(F.col("block").isNotNull()), spellings, ["town", "street_name"], spread_by="block")
+    members = salted_join(addresses.where(F.col("block").isNotNull()), spellings, STREET, spread_by="block")
     names = members.select("town", "block", "node", F.trim(F.upper("street_name")).alias("name"))
-    roots = connected_components(_links(_with_similar_name(names)))
+    roots = connected_components(_links(materialize(names)))
+
+    grouped = materialize(spellings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    commonest = F.min(F.struct(-F.col("n_sales"), "street_name")).street_name
+    groups = grouped.groupBy("root").agg(F.count("*").alias("group_size"), commonest.alias("canonical_name"))
+    return salted_join(grouped, groups, ["root"], spread_by="node").drop("node", "root")
 
-    grouped = spellings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("group_size"))
-    return salted_join(grouped, sizes, ["root"], spread_by="street_name", how="left").select(
-        "town",
-        "street_name",
-        "n_sales",
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        F.col("root.street_name").alias("canonical_name"),
-    )
+
+def _links(names: DataFrame) -> DataFrame:
+    """Enough links to connect the nodes whose names in one block are equal or one edit apart."""
+    form = ["town", "block", "name"]
+    forms = materialize(names.groupBy(*form).agg(F.min("node").alias("least"), F.count("*").alias("n_nodes")))
+    equal = salted_join(names, forms.where(F.col("n_nodes") > 1), form, spread_by="node")
+    near = _one_edit_apart(_with_similar_name(forms.select(*form, F.col("least").alias("node"))))
+    return near.unionByName(equal.select("node", "least"))
 
 
 def _with_similar_name(names: DataFrame) -> DataFrame:
@@ -47,27 +52,27 @@ def _with_similar_name(names: DataFrame) -> DataFrame:
     """
     length = F.length("name")
     halves = [
-        F.xxhash64("town", "block", shorter, F.lit(side), end("name", F.floor(shorter / 2).cast("int")))
+        F.xxhash64("town", "block", shorter, F.lit(side), end("name", F.shiftright(shorter, 1)))
         for shorter in (length, length - 1)
         for side, end in enumerate((F.left, F.right))
     ]
-    keyed = materialize(names.withColumn("key", F.explode(F.array(*halves))))
+    keyed = names.withColumn("key", F.explode(F.array(*halves)))
     shared = keyed.groupBy("key").count().where(F.col("count") > 1).select("key")
     return salted_join(keyed, shared, ["key"], spread_by="node").drop("key").distinct()
 
 
-def _links(names: DataFrame) -> DataFrame:
-    """Link names that are at most one edit apart.
+def _one_edit_apart(names: DataFrame) -> DataFrame:
+    """Link distinct names that are one edit apart.
 
     A key is a name's text before and after a hole, where the hole replaces one character or lies between
-    two. Two names have a key in common exactly if they are at most one edit apart. Keys are 128-bit
-    digests, so that those of a long name stay small.
+    two. Two names have a key in common exactly if they are one edit apart, so a key has at most one name per
+    character there is. Keys are 128-bit digests, so that those of a long name stay small.
     """
     name, hole = F.col("name"), F.col("hole")
     before, after = F.left(name, F.shiftright(hole, 1)), F.substr(name, F.shiftright(hole + 1, 1) + 1)
-    key = F.struct(*(F.xxhash64(F.lit(seed), "town", "block", before, after).alias(f"half_{seed}") for seed in (1, 2)))
-    keyed = materialize(
-        names.withColumn("hole", F.explode(F.sequence(F.lit(0), F.length(name) * 2))).select(key.alias("key"), "node")
+    key = {f"key_{seed}": F.xxhash64(F.lit(seed), "town", "block", before, after) for seed in (1, 2)}
+    return (
+        names.withColumn("hole", F.explode(F.sequence(F.lit(0), F.length(name) * 2)))
+        .withColumns(key)
+        .select("node", F.min("node").over(Window.partitionBy(*key)).alias("least"))
     )
-    shared = keyed.groupBy("key").agg(F.min("node").alias("least"), F.count("*").alias("n")).where(F.col("n") > 1)
-    return salted_join(keyed, shared, ["key"], spread_by="node").select("node", "least")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatlake.frames import with_computed
 from flatlake.functions.flats import is_lease_year, is_storey_range
 from flatlake.functions.numbers import is_positive
 from flatlake.functions.periods import is_month, parse_month
@@ -16,7 +15,7 @@ LAST_LEASE_YEAR = 2100
 
 
 def broken_rules(taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> Column:
-    """The names of the rules that an uncurated sale breaks. A null breaks its column's rule."""
+    """The names of the rules that an uncurated sale breaks, joined by commas. A null breaks its column's rule."""
     sale_year = F.coalesce(F.year(parse_month(F.col("month"))), F.lit(LAST_LEASE_YEAR))
     passes = {
         "bad_month": is_month(F.col("month")),
@@ -26,17 +25,22 @@ def broken_rules(taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> Column:
         "bad_price": is_positive(F.col("resale_price")),
         "bad_lease_year": is_lease_year(F.col("lease_commence_date"), sale_year),
     }
-    return F.array_compact(F.array(*(F.when(ok, None).otherwise(rule) for rule, ok in passes.items())))
+    return F.concat_ws(",", *(F.when(ok, None).otherwise(rule) for rule, ok in passes.items()))
 
 
 def quarantine_sales(sales: DataFrame, path: str, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
-    """Write every sale once, unchanged, to ``verdict=accepted`` or ``verdict=quarantined`` under ``path``.
+    """Write every sale once, unchanged, to ``verdict=accepted`` or ``verdict=quarantined`` in a new folder.
 
-    It is one pass and one commit, so the two folders together are always exactly the input. Returns the
-    stored quarantined rows, which carry their ``broken_rules``.
+    It is one pass and one commit, so the two together are always exactly the input. Returns the stored
+    quarantined rows, which carry the list of their ``broken_rules``.
     """
-    verdict = F.when(F.size("broken_rules") == 0, "accepted").otherwise("quarantined")
-    judged = with_computed(sales, "broken_rules", broken_rules(taxonomy)).withColumn("verdict", verdict)
-    judged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("verdict").parquet(path)
+    is_quarantined = F.col("broken_rules") != ""
+    judged = sales.withColumn("broken_rules", broken_rules(taxonomy)).withColumns(
+        {
+            "broken_rules": F.when(is_quarantined, F.split("broken_rules", ",")),
+            "verdict": F.when(is_quarantined, "quarantined").otherwise("accepted"),
+        }
+    )
+    judged.write.mode("errorifexists").partitionBy("verdict").parquet(path)
     stored = sales.sparkSession.read.schema(judged.schema).parquet(path)
     return stored.where(F.col("verdict") == "quarantined").drop("verdict")

@@ -41,6 +41,13 @@ CURATED_SALE_TYPES = SALE_TYPES | {
     "region": "string",
 }
 
+# A street name or a block number is an address only together with what encloses it.
+STREET = ("town", "street_name")
+BLOCK = (*STREET, "block")
+
+# The source does not identify flats. Those that are equal in these columns are as alike as can be told.
+LIKE_FLAT = (*BLOCK, "flat_type", "storey_range", "floor_area_sqm")
+
 # The order of the rows within a month of the sales table.
 CLUSTER_COLUMNS = ("town", "flat_model", "flat_type")
 
@@ -77,4 +84,6 @@ RATE_FIELDS = (*RATE_COLUMNS, *UNUSED_RATE_FIELDS)
 RATE_TYPES = dict.fromkeys(RATE_FIELDS, "string") | dict.fromkeys(RATE_NUMBERS, "double")
 CURATED_RATE_TYPES = {"end_of_day": "date"} | dict.fromkeys(RATE_NUMBERS, "float")
 
+LISTING_SCHEMA = "path string, modification_time timestamp_ntz, size_bytes bigint"
+DOCUMENT_SCHEMA = "path string, dataset string, landed_at timestamp_ntz, body string"
 MANIFEST_SCHEMA = "dataset string, lo string, hi string, path string, n_rows bigint, loaded_at timestamp_ntz"

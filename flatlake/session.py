@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Otherwise a stream that runs for months would keep every intermediate result that it ever stored.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Sketch aggregates fall back to sorting their input beyond this many groups per task.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Recording the Python call site of every expression makes building a plan several times slower.

@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from flatlake.sources.batches import BATCH_SET_PARTITIONS
+from flatlake.functions.paths import BATCH_PARTITIONS
+from flatlake.storage import partition_writer
 
 ROWS_PER_DOCUMENT = 2_000
 
@@ -25,20 +26,24 @@ def write_raw_batch(rows: DataFrame, path: str, rows_per_document: int = ROWS_PE
 
     Numbers stay bare and text stays quoted. JSON has no NaN or infinity, so those are quoted.
     """
-    cells = F.to_json(F.array(*(F.col(name).cast("variant") for name in rows.columns)))
+    # An array cannot mix types, so a row is encoded as an object whose keys are empty.
+    cells = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    encoded = rows.toDF(*[""] * len(rows.columns)).select(cells.alias("cells"))
     pack = partial(_pack_documents, columns=rows.columns, rows_per_document=rows_per_document)
-    rows.select(cells.alias("cells")).mapInArrow(pack, "body string").write.mode("overwrite").text(path)
+    encoded.mapInArrow(pack, "body string").write.mode("overwrite").text(path)
 
 
 def _pack_documents(
     batches: Iterator[pa.RecordBatch], columns: list[str], rows_per_document: int
 ) -> Iterator[pa.RecordBatch]:
-    """Wrap runs of JSON rows into documents. Grouping rows in Spark itself would shuffle all of them."""
-    header = json.dumps(columns, separators=(",", ":"))
+    """Wrap runs of encoded rows into documents. Grouping rows in Spark itself would shuffle all of them."""
+    opening = f'{{"columns":{json.dumps(columns, separators=(",", ":"))},"data":[['
     for batch in batches:
+        # Quotes within text are escaped, so only a key can look like this.
+        objects = pc.replace_substring(batch.column(0).cast(pa.string()), '"":', "")
         offsets = [*range(0, batch.num_rows, rows_per_document), batch.num_rows]
-        data = pc.binary_join(pa.ListArray.from_arrays(offsets, batch.column(0).cast(pa.string())), ",")
-        yield pa.record_batch({"body": pc.binary_join_element_wise(f'{{"columns":{header},"data":[', data, "]}", "")})
+        data = pc.binary_join(pa.ListArray.from_arrays(offsets, pc.utf8_slice_codeunits(objects, 1, -1)), "],[")
+        yield pa.record_batch({"body": pc.binary_join_element_wise(opening, data, "]]}", "")})
 
 
 def write_curated_batch(rows: DataFrame, path: str) -> None:
@@ -48,19 +53,18 @@ def write_curated_batch(rows: DataFrame, path: str) -> None:
 
 def write_raw_set(documents: DataFrame, root: str) -> None:
     """Write each document's ``body`` as one line of the batch that its ``path`` names."""
-    _set_writer(documents.select("path", "body"), "path").text(root)
+    _set_writer(documents.select("path", "body"), "path", root).text(root)
 
 
 def write_curated_set(rows: DataFrame, root: str) -> None:
     """Write each row to the Parquet batch that its ``curated_path`` names."""
-    _set_writer(rows, "curated_path").parquet(root)
+    _set_writer(rows, "curated_path", root).parquet(root)
 
 
-def _set_writer(rows: DataFrame, path_column: str) -> DataFrameWriter:
+def _set_writer(rows: DataFrame, path_column: str, root: str) -> DataFrameWriter:
     """Replace the batches that ``rows`` hold and leave the others. A large batch is written by many tasks."""
-    folder, name = BATCH_SET_PARTITIONS
+    folder, name = BATCH_PARTITIONS
     located = rows.withColumns(
         {folder: F.regexp_extract(path_column, r"(?s)\A.*/", 0), name: F.substring_index(path_column, "/", -1)}
     )
-    writer = located.drop(path_column).write.partitionBy(folder, name)
-    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return partition_writer(located.drop(path_column), root, BATCH_PARTITIONS)

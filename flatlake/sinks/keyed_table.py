@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flatlake.frames import same_values, small_frame
+from flatlake.frames import join_with_nulls, small_frame
 from flatlake.operators.ordering import first_per_group
 from flatlake.storage import MARK_SUCCESS, child_names, exists
 
@@ -74,7 +74,7 @@ class KeyedTable:
             return full
         changes = self.spark.read.schema(f"{self.schema}, _removed boolean, _version bigint").parquet(*change_paths)
         newest = first_per_group(changes, 1, "_rank", self.keys, [F.desc("_version"), "_removed"])
-        unchanged = full.join(changes, same_values(full, changes, self.keys), "left_anti")
+        unchanged = join_with_nulls(full, changes, self.keys, "left_anti")
         return unchanged.unionByName(newest.where(~F.col("_removed")).select(*self.columns))
 
     def _write(self, rows: DataFrame, version: int, content: str) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flatlake.feeds import Feed
 from flatlake.frames import small_frame
+from flatlake.functions.periods import in_utc
 from flatlake.schemas import MANIFEST_SCHEMA
 from flatlake.storage import exists
 
@@ -34,6 +35,6 @@ class Manifest:
 
     def record(self, batches: DataFrame) -> None:
         """Add an entry, stamped with the time in UTC, for each ``dataset, lo, hi, path, n_rows``."""
-        now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+        now = in_utc(F.current_timestamp())
         entries = batches.select("dataset", "lo", "hi", "path", F.col("n_rows").cast("bigint"), now.alias("loaded_at"))
         entries.write.mode("append").parquet(self.path)

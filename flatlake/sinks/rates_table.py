@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatlake.frames import same_values, small_frame
+from flatlake.frames import join_with_nulls, small_frame
 from flatlake.schemas import CURATED_RATE_TYPES, ddl
 from flatlake.storage import exists
 
@@ -31,6 +31,12 @@ class RatesTable:
             return small_frame(self.spark, [], ddl(self.types))
         return self.spark.read.schema(ddl(self.types)).parquet(self.path)
 
+    def register(self, name: str) -> None:
+        """Make the table known to SQL clients as ``name``, with the files that it holds now."""
+        definition = f"({ddl(self.types)}) USING parquet LOCATION :path"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) {definition}", {"name": name, "path": self.path})
+        self.spark.catalog.refreshTable(name)
+
     def append_new(self, rows: DataFrame, scope: Sequence[str] = (), since: str | None = None) -> None:
         """Append the rows that equal no stored row, so that doing it twice changes nothing.
 
@@ -40,5 +46,5 @@ class RatesTable:
         stored = self.read()
         if since is not None:
             stored = stored.where(F.col("end_of_day") >= F.lit(since).cast("date"))
-        unseen = rows.join(stored, same_values(rows, stored, [*scope, *CURATED_RATE_TYPES]), "left_anti")
+        unseen = join_with_nulls(rows, stored, [*scope, *CURATED_RATE_TYPES], "left_anti")
         append_table(unseen.select(*self.types), self.path)

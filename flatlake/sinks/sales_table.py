@@ -11,31 +11,25 @@ from pyspark.sql import functions as F
 from flatlake.frames import small_frame
 from flatlake.operators.ordering import sort_in_ranges
 from flatlake.schemas import CLUSTER_COLUMNS, CURATED_SALE_TYPES, ddl
-from flatlake.storage import MARK_SUCCESS, NewFolder, child_names, exists, touch
+from flatlake.storage import MARK_SUCCESS, NewFolder, child_names, exists, partition_writer, touch
 
 # Spark's folder name for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# For each way of writing: the save mode, and how much of the table an overwrite replaces.
-WRITE_MODES = {
-    "append": ("append", "static"),
-    "replace_months": ("overwrite", "dynamic"),
-    "replace_all": ("overwrite", "static"),
-}
 
+def write_month_partitioned(rows: DataFrame, path: str, replace: bool = False) -> None:
+    """Add to, or ``replace``, the folder of each ``month`` in ``rows``. Null months have a folder of their own."""
+    partition_writer(rows, path, ["month"], replace).parquet(path)
 
-def write_month_partitioned(rows: DataFrame, path: str, mode: str = "append") -> None:
-    """Write one folder per ``month``; null months form a folder of their own."""
-    save_mode, extent = WRITE_MODES[mode]
-    rows.write.mode(save_mode).option("partitionOverwriteMode", extent).partitionBy("month").parquet(path)
 
-
-def write_clustered(rows: DataFrame, path: str, mode: str = "append", columns: Sequence[str] = CLUSTER_COLUMNS) -> None:
+def write_clustered(
+    rows: DataFrame, path: str, replace: bool = False, columns: Sequence[str] = CLUSTER_COLUMNS
+) -> None:
     """Write month folders whose files are sorted by ``columns`` and cover separate ranges of them.
 
     Parquet statistics then let a filtered read skip most of a month. A large month is written by many tasks.
     """
-    write_month_partitioned(sort_in_ranges(rows, ["month", *columns]), path, mode)
+    write_month_partitioned(sort_in_ranges(rows, ["month", *columns]), path, replace)
 
 
 def in_months(months: Collection[date | None]) -> Column:
@@ -64,17 +58,19 @@ class SalesTable:
             return small_frame(self.spark, [], ddl(self.types))
         return self.spark.read.schema(ddl(self.types)).parquet(self.path).select(*self.types)
 
+    def register(self, name: str) -> None:
+        """Make the table known to SQL clients as ``name``, with the months that it holds now."""
+        definition = f"({ddl(self.types)}) USING parquet PARTITIONED BY (month) LOCATION :path"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) {definition}", {"name": name, "path": self.path})
+        self.spark.catalog.recoverPartitions(name)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows without any key check, creating the table if it is missing."""
-        self._write(rows, "append")
+        self._write(rows, replace=False)
 
     def replace_months(self, rows: DataFrame) -> None:
         """Replace the months that occur in ``rows`` and leave the files of all other months untouched."""
-        self._write(rows, "replace_months")
-
-    def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, "replace_all")
+        self._write(rows, replace=True)
 
     def compact(self, months: Collection[date | None] | None = None) -> None:
         """Rewrite ``months`` (default: all) into few files in clustering order, changing no row."""
@@ -101,9 +97,9 @@ class SalesTable:
             if exists(self.spark, f"{copy}/_SUCCESS") and not exists(self.spark, f"{copy}.applied"):
                 self._apply(copy)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, replace: bool) -> None:
         self.recover()
-        write_clustered(rows.select(*self.types), self.path, mode)
+        write_clustered(rows.select(*self.types), self.path, replace)
 
     def _rewrite(self, rows: DataFrame) -> None:
         copy = NewFolder(self.spark, self._rewrites, "months")
@@ -114,7 +110,7 @@ class SalesTable:
     def _apply(self, copy: str) -> None:
         rows = self.spark.read.schema(ddl(self.types | {"_kept": "boolean"})).parquet(copy)
         kept = rows.where("_kept").drop("_kept")
-        write_clustered(kept, self.path, "replace_months")
+        write_clustered(kept, self.path, replace=True)
         # Replacing months cannot leave one empty, so such a month is overwritten on its own.
         for emptied in rows.groupBy("month").agg(F.bool_or("_kept").alias("any")).where(~F.col("any")).collect():
             folder = f"{self.path}/month={emptied.month or NULL_PARTITION}"

@@ -17,7 +17,7 @@ class Source(ABC):
 
     @abstractmethod
     def probe(self, feed: Feed) -> str | None:
-        """The newest valid period that the source holds."""
+        """The newest period that the source holds; None if it cannot name a valid one."""
 
     @abstractmethod
     def extract(self, feed: Feed, mark: str | None, latest: str | None, as_of: date) -> DataFrame:

@@ -8,15 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flatlake.frames import with_computed
+from flatlake.frames import small_frame, with_computed
 from flatlake.functions.documents import parse_object
-
-# A batch set stores a batch's path in these two partition columns.
-BATCH_SET_PARTITIONS = ("batch_folder", "batch_name")
+from flatlake.functions.paths import BATCH_PARTITIONS, dataset_from_path, lake_path
+from flatlake.functions.periods import in_utc
+from flatlake.schemas import DOCUMENT_SCHEMA, text_ddl
+from flatlake.storage import exists, qualified
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
@@ -45,12 +46,13 @@ def document_rows(parsed: DataFrame, fields: Sequence[str], keep: Sequence[str]
 
     Fields that a document lacks are null, and its other columns are ignored.
     """
-    places = F.array(*(F.array_position("columns", name).cast("int") - 1 for name in fields))
-    located = parsed.where("readable").select(*keep, "data", places.alias("_places"), F.size("columns").alias("_width"))
+    places = F.transform(F.lit(list(fields)), lambda name: F.array_position("columns", name).cast("int") - 1)
     return (
-        located.withColumn("_cells", F.explode("data"))
+        parsed.where("readable")
+        .select(*keep, "data", places.alias("_places"), F.size("columns").alias("_width"))
+        .withColumn("_cells", F.explode("data"))
         .where(_fits(F.col("_cells"), F.col("_width")))
-        .select(*keep, *(F.get("_cells", F.col("_places")[index]).alias(name) for index, name in enumerate(fields)))
+        .selectExpr(*keep, *(f"get(_cells, _places[{index}]) AS `{name}`" for index, name in enumerate(fields)))
     )
 
 
@@ -82,6 +84,24 @@ def scan_parquet_batch(spark: SparkSession, path: str, schema: StructType | None
     return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
 
 
+def scan_raw_zone(spark: SparkSession, lake: str, dataset: str) -> DataFrame:
+    """The ``path, dataset, landed_at, body`` of each document that a dataset has landed.
+
+    A batch may be a folder, as a load writes it, or a single one-line file, as pandas does.
+    """
+    folder = f"{lake}/{dataset}/raw"
+    if not exists(spark, folder):
+        return small_frame(spark, [], DOCUMENT_SCHEMA)
+    file = lake_path(F.col("_metadata.file_path"), qualified(spark, lake))
+    documents = spark.read.text(folder, recursiveFileLookup=True).select(
+        F.substring_index(file, "/", 3).alias("path"),
+        dataset_from_path(file).alias("dataset"),
+        in_utc(F.col("_metadata.file_modification_time")).alias("landed_at"),
+        F.col("value").alias("body"),
+    )
+    return documents.where(F.col("path").endswith(".json"))
+
+
 def scan_raw_set(spark: SparkSession, root: str, whole_files: bool = False) -> DataFrame:
     """The ``path`` and ``body`` of every document in a set of raw batches: one per line, or one per file."""
     reader = spark.read.format("text").option("wholetext", whole_files)
@@ -93,7 +113,6 @@ def scan_curated_set(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return _scan_set(spark.read.format("parquet"), root, schema, "curated_path")
 
 
-def _scan_set(reader, root: str, schema: str, path_name: str) -> DataFrame:
-    partitions = ", ".join(f"{name} string" for name in BATCH_SET_PARTITIONS)
-    rows = reader.schema(f"{schema}, {partitions}").load(root)
-    return rows.select(F.concat_ws("", *BATCH_SET_PARTITIONS).alias(path_name), "*").drop(*BATCH_SET_PARTITIONS)
+def _scan_set(reader: DataFrameReader, root: str, schema: str, path_name: str) -> DataFrame:
+    rows = reader.schema(f"{schema}, {text_ddl(BATCH_PARTITIONS)}").load(root)
+    return rows.select(F.concat_ws("", *BATCH_PARTITIONS).alias(path_name), "*").drop(*BATCH_PARTITIONS)

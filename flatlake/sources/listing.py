@@ -6,29 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlake.frames import small_frame
-from flatlake.functions.paths import dataset_from_path, mark_from_path, raw_batch_of, start_from_path
-from flatlake.sources.batches import BATCH_SET_PARTITIONS
-from flatlake.sources.tables import TABLE_SCHEMAS
+from flatlake.functions.paths import dataset_from_path, lake_path, mark_from_path, raw_batch_of, start_from_path
+from flatlake.functions.periods import in_utc
+from flatlake.schemas import LISTING_SCHEMA
 from flatlake.storage import exists, qualified
 
-BATCH_SET_PATTERN = r"\A{}=([^/]*)/{}=".format(*BATCH_SET_PARTITIONS)
 
+def list_objects(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
+    """The data files of a lake, or of one ``folder`` in it, in the form of the ``lake_objects`` table.
 
-def list_objects(spark: SparkSession, root: str) -> DataFrame:
-    """The data files under ``root``, in the form of the ``lake_objects`` table. No file is opened.
-
-    Files of a batch set are listed under their batch's path. Spark leaves out empty and hidden files, so
-    there are no ``_SUCCESS`` markers. Only a missing root counts as an empty lake; other failures raise.
+    No file is opened. Spark leaves out empty and hidden files, so there are no ``_SUCCESS`` markers. Only a
+    missing folder counts as empty; other failures raise.
     """
-    if not exists(spark, root):
-        return small_frame(spark, [], TABLE_SCHEMAS["lake_objects"])
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    relative = F.substr("path", F.lit(len(qualified(spark, root).rstrip("/")) + 2))
-    unescaped = F.url_decode(F.replace(F.regexp_replace(relative, BATCH_SET_PATTERN, "$1"), F.lit("+"), F.lit("%2B")))
-    in_utc = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
+    listed = f"{root}/{folder}"
+    if not exists(spark, listed):
+        return small_frame(spark, [], LISTING_SCHEMA)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(listed)
     return files.select(
-        F.when(relative.rlike(BATCH_SET_PATTERN), unescaped).otherwise(relative).alias("path"),
-        in_utc.alias("modification_time"),
+        lake_path(F.col("_metadata.file_path"), qualified(spark, root)).alias("path"),
+        in_utc(F.col("modificationTime")).alias("modification_time"),
         F.col("length").alias("size_bytes"),
     )
 

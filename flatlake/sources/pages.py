@@ -22,22 +22,28 @@ from flatlake.schemas import text_ddl
 # The attempts at one page share these columns.
 PAGE_SLOT = ("pull_id", "page_offset")
 
+# How a record is read: as a struct of the listed fields, or in one of the two forms below.
+RecordForm = Sequence[str] | str
 
-def parse_envelope(body: Column, fields: Sequence[str] | None = None) -> Column:
-    """A page body as a struct of ``total`` and ``records``; ``records`` is null if the body is unreadable.
+# The record's own JSON text.
+AS_JSON = "string"
 
-    A record is a struct of ``fields``, or its own JSON text if no fields are given.
-    """
+# A map of whatever fields the record has. Variants keep bare numbers bare and quoted ones quoted.
+ANY_FIELDS = "map<string, variant>"
+
+
+def parse_envelope(body: Column, form: RecordForm) -> Column:
+    """A page body as a struct of ``total`` and ``records``; ``records`` is null if the body is unreadable."""
 
     def parse(record_type: str) -> Column:
         return parse_object(body, f"result struct<total: string, records: array<{record_type}>>").result
 
-    as_text = parse("string")
-    if fields is None:
+    as_text = parse(AS_JSON)
+    if form == AS_JSON:
         return as_text
     # One pass reads a regular page. Only if that fails, as it does on a record that is not an object, are
     # the records parsed one by one.
-    record_type = f"struct<{text_ddl(fields)}>"
+    record_type = form if isinstance(form, str) else f"struct<{text_ddl(form)}>"
     one_by_one = F.transform(as_text.records, lambda record: F.from_json(record, record_type))
     return F.coalesce(parse(record_type), F.struct(as_text.total.alias("total"), one_by_one.alias("records")))
 
@@ -47,12 +53,12 @@ def newest_period(records: Column, feed: Feed) -> Column:
     return feed.valid(F.get(records, 0)[feed.period_field])
 
 
-def parse_pages(pages: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+def parse_pages(pages: DataFrame, form: RecordForm) -> DataFrame:
     """Add ``total`` and ``records`` to every attempt. ``records`` is null unless the page is readable.
 
     A page is readable if its status is 200 and its body is valid JSON with a ``result.records`` list.
     """
-    envelope = F.when(F.col("http_status") == 200, parse_envelope(F.col("body"), fields))
+    envelope = F.when(F.col("http_status") == 200, parse_envelope(F.col("body"), form))
     total = parse_whole(F.col("_page.total"))
     return (
         with_computed(pages, "_page", envelope)
@@ -61,9 +67,9 @@ def parse_pages(pages: DataFrame, fields: Sequence[str] | None = None) -> DataFr
     )
 
 
-def readable_pages(pages: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+def readable_pages(pages: DataFrame, form: RecordForm) -> DataFrame:
     """Every readable attempt, parsed."""
-    return parse_pages(pages, fields).where(F.col("records").isNotNull()).drop("body")
+    return parse_pages(pages, form).where(F.col("records").isNotNull()).drop("body")
 
 
 def last_attempts(readable: DataFrame) -> DataFrame:
@@ -71,9 +77,9 @@ def last_attempts(readable: DataFrame) -> DataFrame:
     return first_per_group(readable, 1, "_attempt", PAGE_SLOT, [F.desc("page_id")]).drop("_attempt")
 
 
-def counted_pages(pages: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+def counted_pages(pages: DataFrame, form: RecordForm) -> DataFrame:
     """The attempts that count, parsed: a page fetched twice is read once."""
-    return last_attempts(readable_pages(pages, fields))
+    return last_attempts(readable_pages(pages, form))
 
 
 def unnest_records(parsed: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:

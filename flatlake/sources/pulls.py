@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatlake.operators.skew import salted_join
+from flatlake.operators.skew import lookup_join
 from flatlake.sources.pages import parse_pages
 from flatlake.storage import materialize
 
@@ -21,7 +21,7 @@ def audit_pulls(pages: DataFrame, keys: Sequence[str] = ("pull_id",)) -> DataFra
     offset, size, total, length = (F.col(name) for name in ("page_offset", "page_size", "total", "length"))
     readable_id = F.when(F.col("records").isNotNull(), F.col("page_id"))
     slots = materialize(
-        parse_pages(pages, fields=["_id"])
+        parse_pages(pages, ["_id"])
         .groupBy(*keys, "page_size", "page_offset")
         .agg(
             F.count("*").alias("n_requests"),
@@ -32,15 +32,16 @@ def audit_pulls(pages: DataFrame, keys: Sequence[str] = ("pull_id",)) -> DataFra
     totals = slots.where(offset == 0).select(*keys, "total")
 
     is_expected = (offset == 0) | ((offset > 0) & (offset < total) & (offset % size == 0))
+    has_wrong_length = total.isNotNull() & (length != F.least(size, total - offset))
     n_expected = F.greatest(F.expr("(total - 1) div page_size + 1"), F.lit(1))
     return (
-        salted_join(slots.drop("total"), totals, keys, spread_by="page_offset", how="left")
+        lookup_join(slots.drop("total"), totals, keys, spread_by="page_offset", how="left")
         .groupBy(*keys, "page_size", "total")
         .agg(
             F.sum("n_requests").alias("n_requests"),
             F.coalesce(F.sum(length), F.lit(0)).alias("n_records"),
             (n_expected - F.count_if(is_expected & length.isNotNull())).alias("n_missing_pages"),
-            F.count_if(is_expected & total.isNotNull() & (length != F.least(size, total - offset))).alias("n_wrong_length"),
+            F.count_if(is_expected & has_wrong_length).alias("n_wrong_length"),
         )
         .withColumn("complete", total.isNotNull() & (F.col("n_missing_pages") + F.col("n_wrong_length") == 0))
         .drop("page_size")

@@ -12,7 +12,7 @@ import json
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import partial
@@ -28,9 +28,17 @@ from flatlake.feeds import Feed
 from flatlake.frames import small_frame
 from flatlake.functions.periods import day_filter, month_filter_json
 from flatlake.operators.selection import closed_months_after, select_increment
-from flatlake.operators.skew import salted_join
+from flatlake.operators.skew import lookup_join
 from flatlake.sources.base import Source
-from flatlake.sources.pages import counted_pages, counted_records, newest_period, readable_pages, unnest_records
+from flatlake.sources.pages import (
+    AS_JSON,
+    RecordForm,
+    counted_pages,
+    counted_records,
+    newest_period,
+    readable_pages,
+    unnest_records,
+)
 from flatlake.sources.pulls import audit_pulls
 from flatlake.storage import materialize
 
@@ -112,7 +120,7 @@ def fetch_pulls(pulls: DataFrame, client: PageClient) -> DataFrame:
     last_page = F.expr("(total - 1) div page_size")
     last_of_run = F.least(F.col("run_start") + PAGES_PER_RUN - 1, last_page)
     later_pages = (
-        counted_pages(first_pages, fields=["_id"])
+        counted_pages(first_pages, ["_id"])
         .where(last_page >= 1)
         .withColumn("run_start", F.explode(F.sequence(F.lit(1), last_page, F.lit(PAGES_PER_RUN))))
         .select(*pulls.columns, F.explode(F.sequence("run_start", last_of_run)).alias("page"))
@@ -140,15 +148,15 @@ def _answer_requests(
                 yield pa.RecordBatch.from_pylist([request | answer], schema)
 
 
-def scan_paged(pulls: DataFrame, client: PageClient, fields: Sequence[str] | None = None) -> DataFrame:
-    """Fetch many pulls and return their records, as JSON text or as the given ``fields``.
+def scan_paged(pulls: DataFrame, client: PageClient, form: RecordForm = AS_JSON) -> DataFrame:
+    """Fetch many pulls and return their records, as JSON text or as the fields that ``form`` lists.
 
     A record keeps its pull's columns and has its ``row_no`` in the pull. One failed pull does not stop the
     others: ``complete`` tells whether all of a record's pull arrived.
     """
     pages = fetch_pulls(pulls, client)
     verdicts = audit_pulls(pages).select("pull_id", "complete")
-    judged = salted_join(counted_pages(pages, fields), verdicts, ["pull_id"], "page_offset", rows_per_piece=PAGES_PER_RUN)
+    judged = lookup_join(counted_pages(pages, form), verdicts, ["pull_id"], "page_offset", rows_per_piece=PAGES_PER_RUN)
     labels = [name for name in pulls.columns if name not in ("url", "page_size")]
     row_no = F.col("page_offset") + F.col("position") + 1
     return unnest_records(judged, [*labels, "complete", row_no.alias("row_no")])
@@ -167,9 +175,9 @@ class RemoteSource(Source):
     def probe(self, feed: Feed) -> str | None:
         request = self._pull(feed, F.lit(None), page_size=1, order=f"{feed.period_field} desc")
         answers = readable_pages(_fetch(request, F.lit(0), self.client), [feed.period_field])
-        answer = answers.select("records", newest_period(F.col("records"), feed).alias("latest")).first()
-        if answer is None or (answer.records and answer.latest is None):
-            raise IncompleteExtract(f"{self.endpoint} did not name the newest {feed.grain} of {self.resource}.")
+        answer = answers.select(newest_period(F.col("records"), feed).alias("latest")).first()
+        if answer is None:
+            raise IncompleteExtract(f"{self.endpoint} gave no readable answer for {self.resource}.")
         return answer.latest
 
     def extract(self, feed: Feed, mark: str | None, latest: str | None, as_of: date) -> DataFrame:

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from flatlake.frames import use_all_cores
-from flatlake.schemas import MANIFEST_SCHEMA, RATE_TYPES, SALE_TYPES, ddl
+from flatlake.schemas import DOCUMENT_SCHEMA, LISTING_SCHEMA, MANIFEST_SCHEMA, RATE_TYPES, SALE_TYPES, ddl
 from flatlake.taxonomy import Taxonomy
 
 _PULL = "page_id bigint, pull_id bigint, dataset string"
@@ -20,8 +20,8 @@ TABLE_SCHEMAS = {
     "snapshot_lines": "file_id bigint, taken_on date, line_no bigint, line string",
     "resale_pages": f"{_PULL}, asked_months array<string>, {_ANSWER}",
     "rate_pages": f"{_PULL}, asked_from string, asked_to string, {_ANSWER}",
-    "raw_batches": "path string, dataset string, kind string, landed_at timestamp_ntz, body string",
-    "lake_objects": "path string, modification_time timestamp_ntz, size_bytes bigint",
+    "raw_batches": f"{DOCUMENT_SCHEMA}, kind string",
+    "lake_objects": LISTING_SCHEMA,
     "load_manifest": MANIFEST_SCHEMA,
     "feed_probes": "dataset string, grain string, probed_at timestamp_ntz, body string",
 }

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -47,6 +47,19 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def partition_writer(rows: DataFrame, path: str, columns: Sequence[str], replace: bool = True) -> DataFrameWriter:
+    """A writer that replaces the partitions of ``path`` that ``rows`` hold, or adds to them. Others stay.
+
+    Replacing stages all files and then moves them, which an object store does by copying. An empty target is
+    therefore written directly.
+    """
+    file_system, location = _locate(rows.sparkSession, path)
+    writer = rows.write.partitionBy(*columns)
+    if replace and file_system.exists(location) and file_system.listStatusIterator(location).hasNext():
+        return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return writer.mode("append")
+
+
 class NewFolder:
     """A uniquely named folder made by this run: the only kind of path that the library ever removes."""
 

@@ -19,13 +19,13 @@ class DatasetMarks(StreamJob):
     """Each dataset's mark and loaded volume. A batch that is entered again counts once, as last entered."""
 
     output_mode = "update"
+    batch_schema = "dataset string, path string, mark string, loaded_at timestamp_ntz, n_rows bigint"
+    mark_schema = "dataset string, mark string, last_loaded_at timestamp_ntz, n_batches bigint, n_rows_loaded bigint"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        batch_schema = "dataset string, path string, mark string, loaded_at timestamp_ntz, n_rows bigint"
-        mark_schema = "dataset string, mark string, last_loaded_at timestamp_ntz, n_batches bigint, n_rows_loaded bigint"
-        self._batches = KeyedTable(spark, f"{self.folder}/batches", batch_schema, ["dataset", "path"])
-        self._marks = KeyedTable(spark, f"{self.folder}/marks", mark_schema, ["dataset"])
+        self._batches = KeyedTable(spark, f"{self.folder}/batches", self.batch_schema, ["dataset", "path"])
+        self._marks = KeyedTable(spark, f"{self.folder}/marks", self.mark_schema, ["dataset"])
 
     def prepare(self, manifest: DataFrame) -> DataFrame:
         return (
@@ -37,7 +37,8 @@ class DatasetMarks(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changed = materialize(batch)
         self._batches.upsert(changed)
-        marks = self._batches.read().groupBy("dataset").agg(
+        datasets = self._batches.read().groupBy("dataset")
+        marks = datasets.agg(
             F.max("mark").alias("mark"),
             F.max("loaded_at").alias("last_loaded_at"),
             F.count("*").alias("n_batches"),
@@ -56,12 +57,14 @@ class LoadDelays(StreamJob):
     are stored, and a landing is matched again whenever it, or an entry for its batch, arrives.
     """
 
+    entry_schema = "path string, loaded_at timestamp_ntz"
+    delay_schema = "object_path string, landed_at timestamp_ntz, delay_seconds bigint, path string"
+
     def __init__(self, spark: SparkSession, folder: str, deadline: timedelta = timedelta(hours=1)):
         super().__init__(spark, folder)
         self.deadline = deadline
-        delay_schema = "object_path string, landed_at timestamp_ntz, delay_seconds bigint, path string"
-        self._entries = KeyedTable(spark, f"{self.folder}/entries", "path string, loaded_at timestamp_ntz", ["path", "loaded_at"])
-        self._delays = KeyedTable(spark, f"{self.folder}/delays", delay_schema, ["object_path"])
+        self._entries = KeyedTable(spark, f"{self.folder}/entries", self.entry_schema, ["path", "loaded_at"])
+        self._delays = KeyedTable(spark, f"{self.folder}/delays", self.delay_schema, ["object_path"])
 
     def prepare(self, objects: DataFrame, manifest: DataFrame) -> DataFrame:
         path = F.col("path")

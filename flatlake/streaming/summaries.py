@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatlake.analytics.sales import STREET, price_measures, priced_sales
+from flatlake.analytics.sales import price_measures, priced_sales
 from flatlake.frames import all_present
 from flatlake.functions.periods import load_time, parse_month
 from flatlake.operators.curation import classify_region
 from flatlake.operators.ordering import with_preceding
 from flatlake.operators.skew import salted_join
+from flatlake.schemas import STREET
 from flatlake.sinks.keyed_table import KeyedTable
 from flatlake.storage import cached
 from flatlake.streaming.job import StreamJob
@@ -89,6 +90,7 @@ class RecordPrices(StreamJob):
     """
 
     group = (*STREET, "flat_type")
+    order = ("published_at", "record_id")
     schema = (
         "record_id bigint, town string, street_name string, flat_type string, "
         "resale_price double, previous_high double, published_at timestamp_ntz"
@@ -107,7 +109,7 @@ class RecordPrices(StreamJob):
         with cached(salted_join(self._table.read(), touched, self.group, spread_by="record_id")) as stored:
             contenders = batch.unionByName(stored.drop("previous_high"))
             price, high = F.col("resale_price"), F.col("previous_high")
-            ordered = with_preceding(contenders, "previous_high", F.max, price, self.group, ["published_at", "record_id"])
+            ordered = with_preceding(contenders, "previous_high", F.max, price, self.group, self.order)
             # A sale that is given again after a stop is not above its own twin, so it stays listed once.
             self._table.upsert(ordered.where(high.isNull() | (price > high)), removed=stored)
 
