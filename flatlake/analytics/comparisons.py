@@ -13,6 +13,11 @@ from flatlake.operators.quantiles import exact_median
 from flatlake.operators.skew import lookup_join, salted_join
 from flatlake.schemas import LIKE_FLAT, STREET
 
+# Sales are compared within a market. Those of one cell, a month and whole area in it, share their comparables.
+MARKET = (*STREET, "flat_type")
+CELL = (*MARKET, "number", "area")
+AREA_BAND = 256
+
 
 def change_since_like_sale(sales: DataFrame) -> DataFrame:
     """For each sale, the price change since the last sale of a like flat in an earlier month."""
@@ -38,34 +43,43 @@ def estimate_from_comparables(sales: DataFrame, months: int = 12, area_margin: i
     These are the sales of its street and flat type in the ``months`` before its own month whose area, in
     whole square metres, differs by at most ``area_margin``.
     """
-    market = [*STREET, "flat_type"]
-    cell = [*market, "number", "area"]
     size = F.col("floor_area_sqm")
     counted = (
         sized_sales(sales)
-        .where(all_present(market))
+        .where(all_present(MARKET))
         .withColumns({"number": month_number(F.col("month")), "area": size - size % 1})
     )
-    # Each cell is copied to the similar areas that occur in its market; a window over months does the rest.
-    similar_areas = Window.partitionBy("_hash", *market).orderBy("area").rangeBetween(-area_margin, area_margin)
-    earlier = Window.partitionBy("_hash", *market, "for_area").orderBy("number").rangeBetween(-months, -1)
-    comparables = (
-        counted.groupBy(*cell)
-        .agg(F.count("*").alias("n_sales"), F.sum("psm").alias("sum_psm"))
-        .select("*", key_hash(market))
-        .withColumn("for_area", F.collect_set("area").over(similar_areas))
-        .withColumn("for_area", F.explode("for_area"))
-        .withColumns({"n_comparables": F.sum("n_sales").over(earlier), "sum_psm": F.sum("sum_psm").over(earlier)})
-        .where((F.col("area") == F.col("for_area")) & F.col("n_comparables").isNotNull())
-        .select(*cell, "n_comparables", (F.col("sum_psm") / F.col("n_comparables")).alias("mean_psm"))
-    )
-    return salted_join(counted, comparables, cell, spread_by="record_id", how="left").select(
+    cells = counted.groupBy(*CELL).agg(F.count("*").alias("n_sales"), F.sum("psm").alias("sum_psm"))
+    valued = salted_join(counted, _comparables(cells, months, area_margin), CELL, spread_by="record_id", how="left")
+    return valued.select(
         "record_id",
         F.coalesce("n_comparables", F.lit(0)).alias("n_comparables"),
         (F.col("mean_psm") * size).alias("estimate"),
     )
 
 
+def _comparables(cells: DataFrame, months: int, margin: int) -> DataFrame:
+    """For each cell that has comparables, their number and their mean price per square metre.
+
+    A cell is copied to the similar areas that occur in its market, and a window over months does the rest.
+    Areas are cut into bands, which bounds each window; a cell near a band's edge joins the next band too.
+    """
+    area, band = F.col("area"), [*MARKET, "band"]
+    reached_bands = F.sequence(F.floor((area - margin) / AREA_BAND), F.floor((area + margin) / AREA_BAND))
+    is_original = (area == F.col("for_area")) & (F.col("band") == F.floor(area / AREA_BAND))
+    similar_areas = Window.partitionBy("_hash", *band).orderBy("area").rangeBetween(-margin, margin)
+    earlier = Window.partitionBy("_hash", "for_area", *band).orderBy("number").rangeBetween(-months, -1)
+    return (
+        cells.withColumn("band", F.explode(reached_bands))
+        .select("*", key_hash(band))
+        .withColumn("for_area", F.collect_set("area").over(similar_areas))
+        .withColumn("for_area", F.explode("for_area"))
+        .withColumns({"n_comparables": F.sum("n_sales").over(earlier), "sum_psm": F.sum("sum_psm").over(earlier)})
+        .where(is_original & F.col("n_comparables").isNotNull())
+        .select(*CELL, "n_comparables", (F.col("sum_psm") / F.col("n_comparables")).alias("mean_psm"))
+    )
+
+
 def psm_outliers(sales: DataFrame, threshold: float = 6.0, min_sales: int = 10) -> DataFrame:
     """The sales more than ``threshold`` median absolute deviations from their town, flat type and year."""
     group = ["town", "flat_type", "sale_year"]

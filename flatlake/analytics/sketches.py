@@ -69,8 +69,9 @@ def busiest_streets(sales: DataFrame, share: float = 0.005, error: float = 0.000
         .select(street.alias("street"), F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("merge_group"))
         .groupBy("merge_group")
         .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(street, {tracked})").alias("sketch"))
+        # Combining no sketches at all is an error, and a constant key makes no group of no rows.
+        .groupBy(F.lit("all"))
         .agg(F.sum("n").alias("total_sales"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
-        .where(F.col("total_sales") > 0)
         .select("total_sales", F.inline(F.expr(f"approx_top_k_estimate(sketch, {candidates})")))
         .where(F.col("count") >= (share - error) * F.col("total_sales"))
         .select(

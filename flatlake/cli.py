@@ -61,6 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
     rules.add_argument("--taxonomy", help="Parquet rules of town, maturity and region (default: built in)")
     day.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
     extract.add_argument("--snapshot", help="CSV files of the whole sales history, read by a first load")
+    extract.add_argument("--defer-future", action="store_true", help="leave future-dated records until their time")
     extract.add_argument("--max-parallel", type=int, help="the most simultaneous requests to a service")
 
     both = add("refresh", _refresh, lake, rules, day, extract)
@@ -84,7 +85,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Bring both tables up to date. Fails if either load does, after trying both."""
     sources = (_source(spark, address, options) for address in (options.resale, options.rates))
     taxonomy, snapshot = _taxonomy(spark, options), _snapshot(spark, options)
-    results = refresh(spark, *sources, options.lake, options.as_of, taxonomy, snapshot)
+    results = refresh(spark, *sources, options.lake, options.as_of, taxonomy, snapshot, options.defer_future)
     for result in results:
         print(json.dumps(asdict(result.report) | {"n_table": result.n_table}))
     return int(any(result.error is not None for result in results))
@@ -97,7 +98,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
         load = ResaleLoad(spark, options.lake, options.dataset, taxonomy=taxonomy, snapshot=snapshot)
     else:
         load = RatesLoad(spark, options.lake, options.dataset)
-    print(json.dumps(asdict(load.run(_source(spark, options.source, options), options.as_of))))
+    report = load.run(_source(spark, options.source, options), options.as_of, options.defer_future)
+    print(json.dumps(asdict(report)))
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:

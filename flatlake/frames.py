@@ -37,7 +37,7 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan of large, well-compressed documents if it has too few splits to keep the cores busy."""
+    """Spread a scan whose rows take much work, if it has too few splits to keep the cores busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # A cast also reads Java literals, which would turn the block number "28D" into 28.0.
 JAVA_LITERAL = "[0-9.][dDfFxX]"
 
+# When Spark reads a bare NaN or Infinity in JSON as text, it puts quotes around it.
+QUOTED_TOKENS = ('"NaN"', '"Infinity"', '"-Infinity"')
+
 # Within this distance from zero, a logarithm stands for a finite double above zero.
 LARGEST_LOG = 700
 
@@ -36,7 +39,8 @@ def clamp(number: Column, lowest: float, highest: float) -> Column:
 
 def parse_number(text: Column) -> Column:
     """Text as a double, which may be NaN or infinite; null if it is unreadable."""
-    return F.when(~text.rlike(JAVA_LITERAL), text.try_cast("double"))
+    unquoted = F.when(text.isin(*QUOTED_TOKENS), F.btrim(text, F.lit('"')))
+    return unquoted.when(~text.rlike(JAVA_LITERAL), text).try_cast("double")
 
 
 def parse_whole(text: Column) -> Column:

@@ -16,8 +16,8 @@ RAW_BATCH_PATTERN = rf"\A([^/]+/raw/(?:{MONTH_PATTERN}_{MONTH_PATTERN}|{DAY_PATT
 # The name of a batch in which no row has a valid period.
 UNDATED = "undated"
 
-# A job that writes many batches at once keeps each batch's path in these two partition columns.
-BATCH_PARTITIONS = ("batch_folder", "batch_name")
+# A job that writes many batches at once makes the three parts of a batch's path these partition columns.
+BATCH_PARTITIONS = ("dataset", "zone", "batch")
 
 
 def batch_path(dataset: Column, lo: Column, hi: Column) -> Column:
@@ -44,9 +44,9 @@ def lake_path(file_uri: Column, root: str) -> Column:
 
     A file below the ``BATCH_PARTITIONS`` of a batch counts as lying in a folder with that batch's path.
     """
-    partitions = r"\A{}=([^/]*)/{}=".format(*BATCH_PARTITIONS)
+    partitions = r"\A{}=([^/]*)/{}=([^/]*)/{}=".format(*BATCH_PARTITIONS)
     relative = F.substr(_unescape(file_uri), F.lit(len(root.rstrip("/")) + 2))
-    in_batch = _unescape(F.regexp_replace(relative, partitions, "$1"))
+    in_batch = _unescape(F.regexp_replace(relative, partitions, "$1/$2/"))
     return F.when(relative.rlike(partitions), in_batch).otherwise(relative)
 
 

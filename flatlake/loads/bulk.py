@@ -16,7 +16,7 @@ from flatlake.operators.curation import curate_rates, curate_resale
 from flatlake.operators.ordering import first_per_group
 from flatlake.operators.skew import ROWS_PER_PIECE, lookup_join
 from flatlake.schemas import RATE_COLUMNS, SALE_COLUMNS
-from flatlake.sinks.batches import write_curated_set, write_raw_set
+from flatlake.sinks.batches import gather_batches, write_curated_set, write_raw_set
 from flatlake.sinks.manifest import Manifest
 from flatlake.sinks.rates_table import RatesTable
 from flatlake.sources.batches import count_document_rows, document_rows, parse_documents, rejected_parts
@@ -41,7 +41,8 @@ def land_pulls(pages: DataFrame, feed: Feed, root: str) -> DataFrame:
     pages_per_piece = max(ROWS_PER_PIECE // feed.page_size, 1)
     placed = lookup_join(counted, batches, PULL, spread_by="page_offset", rows_per_piece=pages_per_piece)
     data = F.transform("records", lambda record: F.transform("columns", lambda name: F.try_element_at(record, name)))
-    write_raw_set(placed.withColumn("body", F.to_json(F.struct("columns", data.alias("data")))), root)
+    body = F.to_json(F.struct("columns", data.alias("data")))
+    write_raw_set(gather_batches(placed, "path", "page_offset").withColumn("body", body), root)
     return batches.select("path", "pull_id", "lo", "hi", "n_rows", F.array_join("columns", ",").alias("column_names"))
 
 
@@ -87,7 +88,11 @@ def transform_rate_batches(documents: DataFrame, curated_root: str, rejected_pat
 
     Duplicates are removed within a batch only, so a boundary day shows in both of its batches.
     """
-    _transform(documents, RATE_COLUMNS, curate_rates, curated_root, rejected_path)
+
+    def curate(rates: DataFrame) -> DataFrame:
+        return gather_batches(curate_rates(rates), "curated_path", "end_of_day")
+
+    _transform(documents, RATE_COLUMNS, curate, curated_root, rejected_path)
 
 
 def _transform(
@@ -102,7 +107,7 @@ def _transform(
         rejected = rejected_parts(parsed).withColumn("rejected_at", in_utc(F.current_timestamp()))
         rejected.hint("rebalance").write.mode("append").parquet(rejected_path)
         rows = document_rows(parsed.withColumn("curated_path", curated_path(F.col("path"))), fields, ["curated_path"])
-        write_curated_set(curate(rows).hint("rebalance", "curated_path"), curated_root)
+        write_curated_set(curate(rows), curated_root)
 
 
 class LandedRatesLoad:

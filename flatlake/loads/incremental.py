@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from typing import ClassVar
@@ -27,7 +29,13 @@ from flatlake.feeds import RATES, RESALE, Feed
 from flatlake.frames import small_frame
 from flatlake.functions.paths import batch_path, curated_path
 from flatlake.operators.curation import curate_rates, curate_resale
-from flatlake.operators.selection import batch_bounds, closed_months_after, order_by_period
+from flatlake.operators.selection import (
+    batch_bounds,
+    closed_months_after,
+    drop_future,
+    drop_open_month,
+    order_by_period,
+)
 from flatlake.sinks.batches import write_curated_batch, write_raw_batch
 from flatlake.sinks.manifest import Manifest
 from flatlake.sinks.rates_table import RatesTable
@@ -73,27 +81,36 @@ class DatasetLoad(ABC):
         self.manifest = Manifest(spark, f"{self.folder}/manifest")
         self._labels = {} if run_no is None else {"run_no": F.lit(run_no)}
 
-    def run(self, source: Source | DataFrame, as_of: date) -> LoadReport:
-        """Bring the table up to date. A run that finds nothing new writes nothing."""
-        report = self.write_table(source, as_of)
+    def run(self, source: Source | DataFrame, as_of: date, defer_future: bool = False) -> LoadReport:
+        """Bring the table up to date. A run that finds nothing new writes nothing.
+
+        A record dated after ``as_of`` moves the mark past periods that are still to come. With ``defer_future``
+        it is left at the source until its time.
+        """
+        report = self.write_table(source, as_of, defer_future)
         self.record(report)
         logger.info("%s", report)
         if report.mark is not None and report.mark > self.feed.period_of(as_of):
             logger.warning("A future-dated record holds the mark of %s at %s.", self.dataset, report.mark)
         return report
 
-    def write_table(self, source: Source | DataFrame, as_of: date) -> LoadReport:
+    def write_table(self, source: Source | DataFrame, as_of: date, defer_future: bool = False) -> LoadReport:
         """Do all of a run except its manifest entry."""
         if isinstance(source, DataFrame):
             source = FrameSource(source)
         mark = self.manifest.mark(self.feed)
+
+        def load(extract: DataFrame) -> LoadReport:
+            return self._load(drop_future(extract, self.feed, as_of) if defer_future else extract, mark)
+
         if mark is None:
-            return self._load_history(source, as_of)
+            with self._history(source, as_of) as history:
+                return load(history)
         # A source whose newest record has no valid period is asked for everything up to today.
         latest = source.probe(self.feed) or self.feed.period_of(as_of)
         if not self._has_new(mark, latest, as_of):
             return LoadReport(self.dataset, SKIPPED, mark)
-        return self._load(source.extract(self.feed, mark, latest, as_of), mark)
+        return load(source.extract(self.feed, mark, latest, as_of))
 
     def record(self, report: LoadReport) -> None:
         """Enter a run's batch in the manifest, which moves the mark."""
@@ -108,8 +125,10 @@ class DatasetLoad(ABC):
         n_rows = self.table.read().count()
         self.record(LoadReport(self.dataset, FULL, mark, hi=mark, path=f"{self.dataset}/table", n_extracted=n_rows))
 
-    def _load_history(self, source: Source, as_of: date) -> LoadReport:
-        return self._load(source.extract(self.feed, None, None, as_of), None)
+    @contextmanager
+    def _history(self, source: Source, as_of: date) -> Iterator[DataFrame]:
+        """The extract of a first load, for as long as it is being loaded."""
+        yield source.extract(self.feed, None, None, as_of)
 
     def _load(self, extract: DataFrame, mark: str | None) -> LoadReport:
         path = batch_path(F.lit(self.dataset), F.col("lo"), F.col("hi"))
@@ -161,12 +180,14 @@ class ResaleLoad(DatasetLoad):
         self.taxonomy = taxonomy
         self.snapshot = snapshot
 
-    def _load_history(self, source: Source, as_of: date) -> LoadReport:
+    @contextmanager
+    def _history(self, source: Source, as_of: date) -> Iterator[DataFrame]:
         if self.snapshot is None:
-            return super()._load_history(source, as_of)
+            yield source.extract(self.feed, None, None, as_of)
+            return
         with cached(self.snapshot.lines):
             self.snapshot.rejected.write.mode("overwrite").parquet(f"{self.folder}/rejected/{as_of}")
-            return super()._load_history(FrameSource(self.snapshot.sales), as_of)
+            yield drop_open_month(self.snapshot.sales, as_of)
 
     def _has_new(self, mark: str, latest: str, as_of: date) -> bool:
         return bool(closed_months_after(mark, latest, as_of))

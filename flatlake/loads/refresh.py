@@ -34,13 +34,14 @@ def refresh(
     as_of: date,
     taxonomy: Taxonomy = DEFAULT_TAXONOMY,
     snapshot: Snapshot | None = None,
+    defer_future: bool = False,
 ) -> list[RefreshResult]:
     """Run both loads side by side. A dataset that fails is reported as failed and does not stop the other."""
 
     @inheritable_thread_target(spark)
     def attempt(load: DatasetLoad, source: Source | DataFrame) -> RefreshResult:
         try:
-            return RefreshResult(load.run(source, as_of), load.table.read().count())
+            return RefreshResult(load.run(source, as_of, defer_future), load.table.read().count())
         except Exception as error:
             logger.exception("The load of %s failed.", load.dataset)
             return RefreshResult(LoadReport(load.dataset, FAILED), error=error)

@@ -102,7 +102,7 @@ def _distinct_values(rows: DataFrame, keys: Sequence[str], buckets_per_doubling:
 
 def _wanted_buckets(histograms: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
     """The buckets that hold a wanted rank, with the group's ``total`` and its number of values ``below`` them."""
-    buckets = Window.partitionBy(*keys).orderBy("bucket")
+    buckets = window_by(keys).orderBy("bucket")
     total = F.sum("count").over(buckets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     is_wanted = any_of(_holds(rank) for fraction in fractions.values() for rank in _ranks(fraction))
     return histograms.withColumns({"below": _count_before(buckets), "total": total}).where(is_wanted).drop("count")
@@ -114,7 +114,7 @@ def _pick(candidates: DataFrame, keys: Sequence[str], fractions: Mapping[str, fl
     def quantile(fraction: float) -> Column:
         return _interpolate(fraction, *(F.max(F.when(_holds(rank), F.col("value"))) for rank in _ranks(fraction)))
 
-    within_bucket = Window.partitionBy(*keys, "bucket").orderBy("value")
+    within_bucket = window_by([*keys, "bucket"]).orderBy("value")
     return (
         candidates.withColumn("below", F.col("below") + _count_before(within_bucket))
         .groupBy(*keys, "total")

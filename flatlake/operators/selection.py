@@ -29,6 +29,11 @@ def drop_open_month(sales: DataFrame, as_of: date) -> DataFrame:
     return sales.where(~F.col("month").eqNullSafe(month_of(as_of)))
 
 
+def drop_future(records: DataFrame, feed: Feed, as_of: date) -> DataFrame:
+    """Remove the periods that have not begun on ``as_of``. Null and invalid periods stay."""
+    return records.where(F.coalesce(feed.record_period() <= feed.period_of(as_of), F.lit(True)))
+
+
 def filter_months(sales: DataFrame, months: Iterable[str]) -> DataFrame:
     """Keep the sales of the listed ``yyyy-MM`` months."""
     return sales.where(F.col("month").isin(list(months)))

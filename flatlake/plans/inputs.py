@@ -11,10 +11,11 @@ from flatlake.feeds import RATES, RESALE, Feed
 from flatlake.functions.numbers import parse_whole
 from flatlake.functions.periods import moment
 from flatlake.operators.curation import curate_resale
-from flatlake.sinks.batches import write_raw_set
+from flatlake.sinks.batches import gather_batches, write_raw_set
 from flatlake.sources.batches import scan_raw_set
 from flatlake.sources.pages import union_pages
 from flatlake.sources.tables import read_table, read_taxonomy
+from flatlake.storage import scratch_folder
 
 # The day on which the input tables end. Its month is the open one.
 TODAY = date(2023, 3, 20)
@@ -56,7 +57,13 @@ def documents(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return read_table(spark, data_dir, "raw_batches").where(F.col("kind") == feed.kind)
 
 
-def restored_documents(spark: SparkSession, data_dir: str, feed: Feed, root: str) -> DataFrame:
-    """Write the archived documents back to files under ``root``, one each, and read those."""
-    write_raw_set(documents(spark, data_dir, feed).hint("rebalance", "dataset"), root)
-    return scan_raw_set(spark, root, whole_files=True)
+def restore_documents(spark: SparkSession, data_dir: str, feed: Feed) -> str:
+    """Write the archived documents back to files, one each, and return the root of that set of batches."""
+    root = scratch_folder(spark, "raw")
+    write_raw_set(gather_batches(documents(spark, data_dir, feed), "path"), root)
+    return root
+
+
+def landed_files(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """The archived documents, read from files as they were landed."""
+    return scan_raw_set(spark, restore_documents(spark, data_dir, feed), whole_files=True)

@@ -167,7 +167,7 @@ def land_raw_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def resale_transform_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every landed sales batch into a curated Parquet batch and return their rows."""
     lake = scratch_folder(spark, "lake")
-    landed = inputs.restored_documents(spark, data_dir, RESALE, f"{lake}/raw")
+    landed = inputs.landed_files(spark, data_dir, RESALE)
     bulk.transform_resale_batches(landed, f"{lake}/curated", f"{lake}/rejected", read_taxonomy(spark, data_dir))
     return scan_curated_set(spark, f"{lake}/curated", ddl(CURATED_SALE_TYPES))
 
@@ -175,7 +175,7 @@ def resale_transform_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def rates_transform_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every landed rates batch into a curated Parquet batch and return their rows."""
     lake = scratch_folder(spark, "lake")
-    landed = inputs.restored_documents(spark, data_dir, RATES, f"{lake}/raw")
+    landed = inputs.landed_files(spark, data_dir, RATES)
     bulk.transform_rate_batches(landed, f"{lake}/curated", f"{lake}/rejected")
     return scan_curated_set(spark, f"{lake}/curated", ddl(CURATED_RATE_TYPES))
 

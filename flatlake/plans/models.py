@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flatlake.frames import use_all_cores
 from flatlake.models import forecasts, imputation, indices, price_factors, segments, similarity, valuation
 from flatlake.operators.rate_records import rate_series
 from flatlake.plans.inputs import sales
@@ -37,7 +38,7 @@ def flat_valuation_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale's place among eight market segments by price level, size and age."""
-    return segments.segment_sales(sales(spark, data_dir))
+    return segments.segment_sales(use_all_cores(sales(spark, data_dir)))
 
 
 def similar_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,7 @@ def resale_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resale_lease_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales whose stated remaining lease is over two years from what their lease year implies."""
+    """Per month, the sales whose stated remaining lease is over two years from what their lease year implies."""
     return lease_contradictions(sales(spark, data_dir))
 
 

@@ -9,6 +9,9 @@ WITH cells AS (
         FROM resale_raw
     ) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     GROUP BY column_name, value
+    UNION ALL
+    -- Every column has a row, also in an empty table.
+    SELECT column_name, NULL, 0, NULL FROM (DESCRIBE SELECT * EXCLUDE (record_id, published_at) FROM resale_raw)
 )
 SELECT column_name, sum(if(value IS NULL, n, 0))::BIGINT AS n_null,
        sum(if(if(is_text, trim(value, ' ') = '', value LIKE '%nan'), n, 0))::BIGINT AS n_blank,

@@ -65,14 +65,13 @@ def union_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_split_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uncleaned rows of every landed rates file."""
-    landed = inputs.restored_documents(spark, data_dir, RATES, scratch_folder(spark, "lake"))
+    landed = inputs.landed_files(spark, data_dir, RATES)
     return curation.read_rate_numbers(batches.document_rows(batches.parse_documents(landed), RATE_COLUMNS, ["path"]))
 
 
 def list_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rates batches that a listing of the lake's files finds, with their bounds."""
-    lake = scratch_folder(spark, "lake")
-    batch_sinks.write_raw_set(inputs.documents(spark, data_dir, RATES).hint("rebalance", "dataset"), lake)
+    lake = inputs.restore_documents(spark, data_dir, RATES)
     return listing.list_batches(spark, lake).select("batch_path", "dataset", "lo", "hi", "n_objects")
 
 

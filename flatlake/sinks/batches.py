@@ -1,7 +1,8 @@
 """Writing batches to the raw and curated zones. Writing a batch replaces one of the same name.
 
 A load writes its one batch to a folder at the batch's path. Jobs that write thousands of batches at once
-write a *batch set*: one Spark write, partitioned by the folder and the name in each batch's path.
+write a *batch set*: one Spark write with one commit, in which the parts of the path are partitions, as in
+``dataset=north/zone=raw/batch=2022-01_2022-06.json``.
 """
 
 from __future__ import annotations
@@ -51,6 +52,16 @@ def write_curated_batch(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").parquet(path)
 
 
+def gather_batches(rows: DataFrame, path_column: str, *within_batch: str) -> DataFrame:
+    """Bring scattered rows of a batch together, so that it becomes few files. A large batch is still split.
+
+    Writing a set costs per file rather than per byte, so the number of tasks is fixed: adaptive execution
+    would give thousands of small batches to one task.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(tasks, path_column, *within_batch)
+
+
 def write_raw_set(documents: DataFrame, root: str) -> None:
     """Write each document's ``body`` as one line of the batch that its ``path`` names."""
     _set_writer(documents.select("path", "body"), "path", root).text(root)
@@ -63,8 +74,8 @@ def write_curated_set(rows: DataFrame, root: str) -> None:
 
 def _set_writer(rows: DataFrame, path_column: str, root: str) -> DataFrameWriter:
     """Replace the batches that ``rows`` hold and leave the others. A large batch is written by many tasks."""
-    folder, name = BATCH_PARTITIONS
-    located = rows.withColumns(
-        {folder: F.regexp_extract(path_column, r"(?s)\A.*/", 0), name: F.substring_index(path_column, "/", -1)}
-    )
-    return partition_writer(located.drop(path_column), root, BATCH_PARTITIONS)
+    in_dataset = F.substring_index(path_column, "/", -2)
+    dataset = F.left(path_column, F.length(path_column) - F.length(in_dataset) - 1)
+    zone, batch = (F.substring_index(in_dataset, "/", side) for side in (1, -1))
+    parts = dict(zip(BATCH_PARTITIONS, (dataset, zone, batch), strict=True))
+    return partition_writer(rows.withColumns(parts).drop(path_column), root, BATCH_PARTITIONS)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,7 +17,7 @@ from flatlake.functions.documents import parse_object
 from flatlake.functions.paths import BATCH_PARTITIONS, dataset_from_path, lake_path
 from flatlake.functions.periods import in_utc
 from flatlake.schemas import DOCUMENT_SCHEMA, text_ddl
-from flatlake.storage import exists, qualified
+from flatlake.storage import exists, has_partitions, qualified
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
@@ -74,8 +74,9 @@ def rejected_parts(parsed: DataFrame) -> DataFrame:
 def scan_split_json(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """Read one raw batch with the given column types. An unreadable document fails the read."""
     parsed = parse_documents(spark.read.text(path).withColumnRenamed("value", "body"))
-    checked = parsed.withColumn("readable", F.assert_true("readable", f"{path} is not split JSON").isNull())
-    rows = document_rows(checked, list(types))
+    # The check is part of the data itself. A separate filter could be moved behind one that drops the document.
+    data = F.when(F.col("readable"), F.col("data")).otherwise(F.raise_error(f"{path} is not split JSON"))
+    rows = document_rows(parsed.withColumns({"data": data, "readable": F.lit(True)}), list(types))
     return rows.withColumns({name: F.col(name).try_cast(kind) for name, kind in types.items() if kind != "string"})
 
 
@@ -104,15 +105,16 @@ def scan_raw_zone(spark: SparkSession, lake: str, dataset: str) -> DataFrame:
 
 def scan_raw_set(spark: SparkSession, root: str, whole_files: bool = False) -> DataFrame:
     """The ``path`` and ``body`` of every document in a set of raw batches: one per line, or one per file."""
-    reader = spark.read.format("text").option("wholetext", whole_files)
-    return _scan_set(reader, root, "body string", "path")
+    return _scan_set(spark, root, "path", "body string", format="text", wholetext=whole_files)
 
 
 def scan_curated_set(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """The ``curated_path`` and the columns of every row in a set of curated batches."""
-    return _scan_set(spark.read.format("parquet"), root, schema, "curated_path")
+    return _scan_set(spark, root, "curated_path", schema, format="parquet")
 
 
-def _scan_set(reader: DataFrameReader, root: str, schema: str, path_name: str) -> DataFrame:
-    rows = reader.schema(f"{schema}, {text_ddl(BATCH_PARTITIONS)}").load(root)
-    return rows.select(F.concat_ws("", *BATCH_PARTITIONS).alias(path_name), "*").drop(*BATCH_PARTITIONS)
+def _scan_set(spark: SparkSession, root: str, path_name: str, schema: str, **options: str | bool) -> DataFrame:
+    if not has_partitions(spark, root):
+        return small_frame(spark, [], f"{path_name} string, {schema}")
+    rows = spark.read.load(root, schema=f"{schema}, {text_ddl(BATCH_PARTITIONS)}", **options)
+    return rows.select(F.concat_ws("/", *BATCH_PARTITIONS).alias(path_name), "*").drop(*BATCH_PARTITIONS)

@@ -6,7 +6,7 @@ ones are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -22,12 +22,9 @@ from flatlake.schemas import text_ddl
 # The attempts at one page share these columns.
 PAGE_SLOT = ("pull_id", "page_offset")
 
-# How a record is read: as a struct of the listed fields, or in one of the two forms below.
+# How a record is read: as a struct of the listed fields, or as ``ANY_FIELDS``.
 RecordForm = Sequence[str] | str
 
-# The record's own JSON text.
-AS_JSON = "string"
-
 # A map of whatever fields the record has. Variants keep bare numbers bare and quoted ones quoted.
 ANY_FIELDS = "map<string, variant>"
 
@@ -38,14 +35,16 @@ def parse_envelope(body: Column, form: RecordForm) -> Column:
     def parse(record_type: str) -> Column:
         return parse_object(body, f"result struct<total: string, records: array<{record_type}>>").result
 
-    as_text = parse(AS_JSON)
-    if form == AS_JSON:
-        return as_text
+    def one_by_one(page: Column, convert: Callable[[Column], Column]) -> Column:
+        return page.withField("records", F.transform(page.records, convert))
+
     # One pass reads a regular page. Only if that fails, as it does on a record that is not an object, are
-    # the records parsed one by one.
-    record_type = form if isinstance(form, str) else f"struct<{text_ddl(form)}>"
-    one_by_one = F.transform(as_text.records, lambda record: F.from_json(record, record_type))
-    return F.coalesce(parse(record_type), F.struct(as_text.total.alias("total"), one_by_one.alias("records")))
+    # the records converted one by one.
+    record_type = ANY_FIELDS if form == ANY_FIELDS else f"struct<{text_ddl(form)}>"
+    readings = [parse(record_type)]
+    if form == ANY_FIELDS:
+        readings.append(one_by_one(parse("variant"), lambda record: record.try_cast(record_type)))
+    return F.coalesce(*readings, one_by_one(parse("string"), lambda record: F.from_json(record, record_type)))
 
 
 def newest_period(records: Column, feed: Feed) -> Column:
@@ -83,12 +82,11 @@ def counted_pages(pages: DataFrame, form: RecordForm) -> DataFrame:
 
 
 def unnest_records(parsed: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
-    """One row per record of parsed pages: ``keep``, then the record's fields, or ``record`` if it is JSON text.
+    """One row per record of parsed pages: ``keep``, then the record's fields.
 
     Besides the page's columns, ``keep`` may use ``position``, the record's place in its page from 0.
     """
-    records = parsed.select("*", F.posexplode("records").alias("position", "record"))
-    return records.select(*keep, "record" if dict(records.dtypes)["record"] == "string" else "record.*")
+    return parsed.select("*", F.posexplode("records").alias("position", "record")).select(*keep, "record.*")
 
 
 def counted_records(pages: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -31,8 +31,7 @@ from flatlake.operators.selection import closed_months_after, select_increment
 from flatlake.operators.skew import lookup_join
 from flatlake.sources.base import Source
 from flatlake.sources.pages import (
-    AS_JSON,
-    RecordForm,
+    PAGE_SLOT,
     counted_pages,
     counted_records,
     newest_period,
@@ -133,7 +132,8 @@ def _fetch(pulls: DataFrame, offset: Column, client: PageClient) -> DataFrame:
     schema = StructType([*requests.schema, *StructType.fromDDL(ANSWER_SCHEMA)])
     answer = partial(_answer_requests, client=client, schema=to_arrow_schema(schema))
     tasks = client.max_parallel or pulls.sparkSession.sparkContext.defaultParallelism
-    return materialize(requests.repartition(tasks).mapInArrow(answer, schema))
+    in_order = requests.repartition(tasks).sortWithinPartitions(*PAGE_SLOT)
+    return materialize(in_order.mapInArrow(answer, schema))
 
 
 def _answer_requests(
@@ -148,15 +148,16 @@ def _answer_requests(
                 yield pa.RecordBatch.from_pylist([request | answer], schema)
 
 
-def scan_paged(pulls: DataFrame, client: PageClient, form: RecordForm = AS_JSON) -> DataFrame:
-    """Fetch many pulls and return their records, as JSON text or as the fields that ``form`` lists.
+def scan_paged(pulls: DataFrame, client: PageClient, fields: Sequence[str]) -> DataFrame:
+    """Fetch many pulls and return the ``fields`` of their records, as text.
 
     A record keeps its pull's columns and has its ``row_no`` in the pull. One failed pull does not stop the
     others: ``complete`` tells whether all of a record's pull arrived.
     """
     pages = fetch_pulls(pulls, client)
     verdicts = audit_pulls(pages).select("pull_id", "complete")
-    judged = lookup_join(counted_pages(pages, form), verdicts, ["pull_id"], "page_offset", rows_per_piece=PAGES_PER_RUN)
+    counted = counted_pages(pages, fields)
+    judged = lookup_join(counted, verdicts, ["pull_id"], spread_by="page_offset", rows_per_piece=PAGES_PER_RUN)
     labels = [name for name in pulls.columns if name not in ("url", "page_size")]
     row_no = F.col("page_offset") + F.col("position") + 1
     return unnest_records(judged, [*labels, "complete", row_no.alias("row_no")])

@@ -41,6 +41,18 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def has_partitions(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder, which may be missing, holds a ``column=value`` folder."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return False
+    children = file_system.listStatusIterator(location)
+    while children.hasNext():
+        if "=" in children.next().getPath().getName():
+            return True
+    return False
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _locate(spark, path)
@@ -53,9 +65,8 @@ def partition_writer(rows: DataFrame, path: str, columns: Sequence[str], replace
     Replacing stages all files and then moves them, which an object store does by copying. An empty target is
     therefore written directly.
     """
-    file_system, location = _locate(rows.sparkSession, path)
     writer = rows.write.partitionBy(*columns)
-    if replace and file_system.exists(location) and file_system.listStatusIterator(location).hasNext():
+    if replace and has_partitions(rows.sparkSession, path):
         return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     return writer.mode("append")
 

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatlake.analytics.sales import price_measures, priced_sales
-from flatlake.frames import all_present
+from flatlake.frames import all_present, window_by
 from flatlake.functions.periods import load_time, parse_month
 from flatlake.operators.curation import classify_region
 from flatlake.operators.ordering import with_preceding
-from flatlake.operators.skew import salted_join
+from flatlake.operators.skew import by_group_size, salted_join
 from flatlake.schemas import STREET
 from flatlake.sinks.keyed_table import KeyedTable
 from flatlake.storage import cached
@@ -105,13 +105,22 @@ class RecordPrices(StreamJob):
         return counted.select("record_id", *self.group, "resale_price", "published_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        price, high = F.col("resale_price"), F.col("previous_high")
         touched = batch.select(*self.group).distinct()
         with cached(salted_join(self._table.read(), touched, self.group, spread_by="record_id")) as stored:
-            contenders = batch.unionByName(stored.drop("previous_high"))
-            price, high = F.col("resale_price"), F.col("previous_high")
-            ordered = with_preceding(contenders, "previous_high", F.max, price, self.group, self.order)
+            ordered = self._with_previous_high(batch.unionByName(stored.drop("previous_high")))
             # A sale that is given again after a stop is not above its own twin, so it stays listed once.
             self._table.upsert(ordered.where(high.isNull() | (price > high)), removed=stored)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("published_at")
+
+    def _with_previous_high(self, sales: DataFrame) -> DataFrame:
+        price = F.col("resale_price")
+        earlier = window_by(self.group).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, -1)
+        return by_group_size(
+            sales,
+            self.group,
+            small=lambda rows: rows.withColumn("previous_high", F.max(price).over(earlier)),
+            large=lambda rows: with_preceding(rows, "previous_high", F.max, price, self.group, self.order),
+        )

@@ -1,11 +1,13 @@
-"""Comparing a Spark result with the result of SQL over the same tables."""
+"""Comparing Spark results with expected rows, and with the result of SQL over the same tables."""
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -18,14 +20,13 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLE_SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         return connection.sql(statement).to_arrow_table()
 
 
-def select(data_dir: str, statement: str):
+def select(data_dir: str, statement: str) -> pd.DataFrame:
     """A statement over the shared views, as a pandas frame."""
-    return run_sql(data_dir, with_shared_views(statement)).to_pandas()
+    return run_sql(data_dir, with_shared_views(statement)).to_pandas(date_as_object=False)
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
@@ -45,10 +46,28 @@ def _same(actual, expected) -> bool:
     return actual == expected
 
 
-def assert_same_result(actual: DataFrame, expected: pa.Table) -> None:
+def _columns(table: pa.Table) -> list[tuple]:
+    return [(field.name, field.type) for field in table.schema]
+
+
+def assert_same_result(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any order and with repeats counted."""
-    result = actual.toArrow()
-    assert [(field.name, field.type) for field in result.schema] == [(field.name, field.type) for field in expected.schema]
-    assert result.num_rows == expected.num_rows, f"{result.num_rows} rows instead of {expected.num_rows}"
-    for got, wanted in zip(_sorted_rows(result), _sorted_rows(expected), strict=True):
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} instead of {_columns(expected)}"
+    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=False):
         assert got == wanted or all(map(_same, got, wanted)), f"{got} instead of {wanted}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
+
+
+def rows_of(rows: DataFrame, *columns: str) -> Counter:
+    """How often each row occurs, as a tuple of ``columns`` (default: all)."""
+    return Counter(map(tuple, rows.select(*columns or ["*"]).collect()))
+
+
+def values_of(rows: DataFrame, column: str) -> Counter:
+    """How often each value of a column occurs."""
+    return Counter(value for (value,) in rows.select(column).collect())
+
+
+def files_of(folder: Path) -> dict[Path, int]:
+    """Every file below a folder, with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
