@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from flatlake.feeds import RATES, RESALE
 from flatlake.loads.incremental import DatasetLoad, RatesLoad, ResaleLoad
-from flatlake.loads.maintenance import backfill_months, rebuild_from_raw
+from flatlake.loads.maintenance import backfill_months, backfill_rates, rebuild_from_raw, restore_rates
 from flatlake.loads.refresh import refresh
 from flatlake.monitoring.lake import compare_marks
 from flatlake.plans import catalogue
@@ -24,6 +24,9 @@ from flatlake.sources.batches import scan_raw_zone
 from flatlake.sources.listing import list_objects
 from flatlake.sources.remote import PageClient, RemoteSource
 from flatlake.sources.snapshots import Snapshot, scan_csv_snapshot
+from flatlake.streaming.ingest import RatesAppend, SalesIngest
+from flatlake.streaming.loads import DatasetMarks, LoadDelays
+from flatlake.streaming.summaries import PriceSummary, PublicationVolume, RecordPrices
 from flatlake.taxonomy import DEFAULT_TAXONOMY, Taxonomy
 
 # A command returns the exit status; None means success.
@@ -32,6 +35,16 @@ Command = Callable[[SparkSession, argparse.Namespace], int | None]
 SOURCE_HELP = "a Parquet path, or a paged service as http(s)://<endpoint>#<resource id>"
 ROWS_SHOWN = 100
 
+STREAM_JOBS = {
+    "resale_ingest": SalesIngest,
+    "rates_append": RatesAppend,
+    "price_summary": PriceSummary,
+    "publication_volume": PublicationVolume,
+    "record_prices": RecordPrices,
+    "dataset_marks": DatasetMarks,
+    "landing_to_load": LoadDelays,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -68,11 +81,16 @@ def build_parser() -> argparse.ArgumentParser:
     both.add_argument("--resale", required=True, help=SOURCE_HELP)
     both.add_argument("--rates", required=True, help=SOURCE_HELP)
     add("load", _load, kind, lake, dataset, rules, day, extract).add_argument("source", help=SOURCE_HELP)
-    add("backfill", _backfill, lake, dataset, rules, day).add_argument("source", help="all sales, as Parquet")
-    add("rebuild", _rebuild, lake, dataset, rules)
+    add("backfill", _backfill, kind, lake, dataset, rules, day).add_argument("source", help="all records, as Parquet")
+    add("rebuild", _rebuild, kind, lake, dataset, rules)
     add("compact", _compact, lake, dataset).add_argument("--months", nargs="+", type=_month, help="default: all")
     add("status", _status, kind, lake, dataset)
     add("publish", _publish, kind, lake, dataset).add_argument("name", help="the table's name in the catalog")
+    stream = add("stream", _stream)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("--data-dir", required=True, help="the folder of the input tables, where files arrive")
+    stream.add_argument("--folder", required=True, help="the job's own folder, for its checkpoint and result")
+    stream.add_argument("--every", help="the pause between micro-batches, as in '1 minute' (default: catch up and end)")
     run = add("run", _run)
     run.add_argument("plan", choices=catalogue.all_plans(), metavar="PLAN", help="a name that 'list' prints")
     run.add_argument("--data-dir", required=True, help="the folder of the input tables")
@@ -103,17 +121,24 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Reload the months of the sales table whose row counts no longer match the source."""
-    table = ResaleLoad(spark, options.lake, options.dataset).table
-    months = backfill_months(table, spark.read.parquet(options.source), options.as_of, _taxonomy(spark, options))
-    months.where("action <> 'kept'").orderBy("month").show(ROWS_SHOWN)
+    """Bring in what appeared behind the mark: reload the months that gained sales, or append revised rates."""
+    table, source = _open(spark, options).table, spark.read.parquet(options.source)
+    if options.kind == RESALE.kind:
+        months = backfill_months(table, source, options.as_of, _taxonomy(spark, options))
+        months.where("action <> 'kept'").orderBy("month").show(ROWS_SHOWN)
+    else:
+        backfill_rates(table, source)
 
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite the months of the sales table that the raw zone holds."""
-    load = ResaleLoad(spark, options.lake, options.dataset)
-    months = rebuild_from_raw(load.table, scan_raw_zone(spark, load.lake, load.dataset), _taxonomy(spark, options))
-    months.orderBy("month").show(ROWS_SHOWN, truncate=False)
+    """Restore a table from the raw zone: rewrite the months of sales it holds, or append the missing rates."""
+    load = _open(spark, options)
+    documents = scan_raw_zone(spark, load.lake, load.dataset)
+    if options.kind == RESALE.kind:
+        months = rebuild_from_raw(load.table, documents, _taxonomy(spark, options))
+        months.orderBy("month").show(ROWS_SHOWN, truncate=False)
+    else:
+        restore_rates(load.table, documents)
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -132,6 +157,13 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     _open(spark, options).table.register(options.name)
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a streaming job, or resume it from its folder."""
+    job = STREAM_JOBS[options.job](spark, options.folder)
+    job.start(*job.open_inputs(options.data_dir), every=options.every).awaitTermination()
+    job.read().show(ROWS_SHOWN)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made job or report on a folder of input tables."""
     result = catalogue.all_plans()[options.plan](spark, options.data_dir)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlake.functions.periods import valid_day, valid_month
-from flatlake.schemas import RATE_FIELDS, SALE_COLUMNS
+from flatlake.schemas import RATE_FIELDS, SALE_COLUMNS, UNUSED_RATE_FIELDS
 
 
 @dataclass(frozen=True)
@@ -21,6 +21,8 @@ class Feed:
     period_field: str
     fields: tuple[str, ...]
     page_size: int
+    # Fields that are landed if the source has them, but that no later step needs.
+    optional_fields: tuple[str, ...] = ()
 
     @property
     def is_monthly(self) -> bool:
@@ -38,6 +40,20 @@ class Feed:
         """A record's period, or null if it is not valid."""
         return self.valid(F.col(self.period_field))
 
+    def select_fields(self, records: DataFrame) -> DataFrame:
+        """The feed's fields of some records. A period that is not text is refused, since none would be valid."""
+        if dict(records.dtypes).get(self.period_field) != "string":
+            raise ValueError(f"A {self.kind} source needs the text column {self.period_field}.")
+        absent = set(self.optional_fields) - set(records.columns)
+        return records.select(*(name for name in self.fields if name not in absent))
+
 
 RESALE = Feed(kind="resale", grain="month", period_field="month", fields=SALE_COLUMNS, page_size=500)
-RATES = Feed(kind="rates", grain="day", period_field="end_of_day", fields=RATE_FIELDS, page_size=100)
+RATES = Feed(
+    kind="rates",
+    grain="day",
+    period_field="end_of_day",
+    fields=RATE_FIELDS,
+    page_size=100,
+    optional_fields=UNUSED_RATE_FIELDS,
+)

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STOREY_RANGE_PATTERN = r"\A[0-9]{2} TO [0-9]{2}\z"
-LEASE_PATTERN = r"(?i)\A *([0-9]{1,2})(?: years?(?: ([0-9]{1,2}) months?)?)? *\z"
+LEASE_PATTERN = r"(?i)\A *[0-9]{1,2}(?: years?(?: [0-9]{1,2} months?)?)? *\z"
 FIRST_LEASE_YEAR = 1900
 LEASE_YEARS = 99
 
@@ -29,8 +29,9 @@ def mid_storey(storey_range: Column) -> Column:
 
 def lease_months_left(remaining_lease: Column) -> Column:
     """The months in "61", "61 years" or "61 years 04 months", ignoring case and outer spaces; else null."""
-    years, months = (F.regexp_extract(remaining_lease, LEASE_PATTERN, group) for group in (1, 2))
-    return F.when(years != "", years.try_cast("int") * 12 + F.lpad(months, 2, "0").try_cast("int"))
+    years, months = (F.split_part(F.trim(remaining_lease), F.lit(" "), F.lit(word)) for word in (1, 3))
+    total = years.try_cast("int") * 12 + F.lpad(months, 2, "0").try_cast("int")
+    return F.when(remaining_lease.rlike(LEASE_PATTERN), total)
 
 
 def is_lease_year(lease_year: Column, sale_year: Column) -> Column:

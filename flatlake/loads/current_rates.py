@@ -9,6 +9,7 @@ from flatlake.operators.curation import narrow_numerics
 from flatlake.operators.rate_records import DATASET_DAY, latest_rate_records
 from flatlake.schemas import CURATED_RATE_TYPES, RATE_NUMBERS, ddl
 from flatlake.sinks.keyed_table import KeyedTable
+from flatlake.storage import materialize
 
 # Of two records for one day, the one that is greater in these columns is the revision.
 REVISION_ORDER = ("fetched_at", "page_id", "position")
@@ -27,8 +28,9 @@ class CurrentRates:
 
     def merge(self, pages: DataFrame) -> None:
         """Insert the new days in ``pages`` and update the revised ones. Incomplete records replace nothing."""
-        arrived = narrow_numerics(latest_rate_records(pages, REVISION_ORDER), RATE_NUMBERS)
-        revision = F.struct(*REVISION_ORDER)
-        stored = self._table.read().select(*DATASET_DAY, revision.alias("stored"))
+        arrived = materialize(narrow_numerics(latest_rate_records(pages, REVISION_ORDER), RATE_NUMBERS))
+        day, revision = F.col("end_of_day"), F.struct(*REVISION_ORDER)
+        first_day = arrived.agg(F.min(day)).first()[0]
+        stored = self._table.read().where(day >= first_day).select(*DATASET_DAY, revision.alias("stored"))
         compared = arrived.join(stored, list(DATASET_DAY), "left")
         self._table.upsert(compared.where(F.col("stored").isNull() | (revision > F.col("stored"))))

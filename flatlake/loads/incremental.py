@@ -121,7 +121,7 @@ class DatasetLoad(ABC):
 
     def adopt(self, records: DataFrame, mark: str) -> None:
         """Start the dataset from records that were extracted elsewhere and are complete up to ``mark``."""
-        self._store(self._curate(records.select(*self.feed.fields)).withColumns(self._labels), None)
+        self._store(self._curate(self.feed.select_fields(records)).withColumns(self._labels), None)
         n_rows = self.table.read().count()
         self.record(LoadReport(self.dataset, FULL, mark, hi=mark, path=f"{self.dataset}/table", n_extracted=n_rows))
 
@@ -219,7 +219,7 @@ class RatesLoad(DatasetLoad):
         return curate_rates(raw)
 
     def _store(self, curated: DataFrame, mark: str | None) -> None:
-        self.table.append_new(curated, since=mark)
+        self.table.append_new(curated, since=None if mark is None else date.fromisoformat(mark))
 
 
 def load_resale(

@@ -19,8 +19,8 @@ from flatlake.frames import sum_of
 
 MAX_MIXES = 250_000
 
-# A trace of ridge makes the solution unique although every category's effects overlap with the others'.
-RIDGE = 1e-3
+# A trace of ridge per row makes the solution unique although the categories' effects overlap.
+RIDGE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -89,4 +89,4 @@ def _solve(products: np.ndarray, unknowns: np.ndarray, size: int) -> np.ndarray:
         for other in unknowns.T:
             np.add.at(matrix, (unknown, other), products[:, 0, 0])
     matrix[:n_terms, n_terms:] = matrix[n_terms:, :n_terms].T
-    return np.linalg.solve(matrix + RIDGE * np.diag(np.arange(size) > 0), targets)
+    return np.linalg.solve(matrix + RIDGE * overall[0, 0] * np.diag(np.arange(size) > 0), targets)

@@ -1,4 +1,4 @@
-"""Exact nearest neighbours in a few dimensions, without comparing all pairs.
+"""Exact nearest neighbours in up to five dimensions, without comparing all pairs.
 
 1. Equal points are merged into one site, so a crowd of copies costs no more than one point.
 2. Sites that follow each other on a Z-order curve are mostly close, which gives each site a radius that
@@ -67,24 +67,26 @@ def _extent(points: DataFrame, axes: Sequence[str]) -> list[tuple[float, float]]
     return [((low + high) / 2, half_width) for low, high in spans]
 
 
-def _curve_position(axes: Sequence[str], bits: int) -> Column:
-    """Interleave the bits of the whole-number coordinates ``<axis>_step``."""
-    return F.expr(
-        " | ".join(
-            f"shiftleft(shiftright(`{axis}_step`, {bit}) & 1, {bit * len(axes) + index})"
-            for bit in range(bits)
-            for index, axis in enumerate(axes)
-        )
-    )
+def _curve_position(shares: Sequence[Column]) -> list[Column]:
+    """The Z-order of coordinates between 0 and 1, as a coarse and a fine number, so that it also orders a crowd."""
+    bits = min(62 // len(shares), 24)
+
+    def interleave(precision: int) -> Column:
+        steps = [F.floor(share * 2**precision) % 2**bits for share in shares]
+        # Reading binary digits in a higher base leaves room between them for those of the other axes.
+        spaced = [F.conv(F.bin(step), 2 ** len(shares), 10).cast("bigint") for step in steps]
+        return sum_of(F.shiftleft(digits, index) for index, digits in enumerate(spaced))
+
+    return [interleave(bits).alias("coarse"), interleave(2 * bits).alias("fine")]
 
 
 def _with_radius(sites: DataFrame, axes: Sequence[str], count: int, extent: list[tuple[float, float]]) -> DataFrame:
-    bits = 48 // len(axes)
-    steps = {}
-    for axis, (centre, half_width) in zip(axes, extent, strict=True):
-        step = F.floor(((F.col(axis) - centre) / half_width + 2 / 3) * 2 ** (bits - 1))
-        steps[f"{axis}_step"] = clamp(step, 0, 2**bits - 1)
-    along_curve = sites.withColumns(steps).withColumn("curve", _curve_position(axes, bits)).orderBy("curve", *axes)
+    # The centre lies at a third, away from the curve's long jumps at the halves and quarters.
+    shares = [
+        clamp((F.col(axis) - centre) / (2 * half_width) + 1 / 3, 0.0, math.nextafter(1, 0))
+        for axis, (centre, half_width) in zip(axes, extent, strict=True)
+    ]
+    along_curve = sites.select("*", *_curve_position(shares)).orderBy("coarse", "fine", *axes)
     measured = along_curve.select(*sites.columns).mapInArrow(
         partial(_measure_radii, axes=list(axes), count=count), sites.withColumn("radius", F.lit(0.0)).schema
     )

@@ -1,7 +1,8 @@
 SELECT dataset,
        CASE WHEN mark IS NULL THEN 'full' WHEN latest IS NULL THEN 'probe_failed'
             WHEN latest <= mark OR len(wanted) = 0 THEN 'skip' ELSE 'incremental' END AS action,
-       CASE WHEN action = 'incremental' THEN coalesce(len(wanted), latest_date - mark_date + 1)::INTEGER END AS n_periods,
+       CASE WHEN action = 'incremental' THEN coalesce(len(wanted), latest_date - mark_date + 1)::INTEGER END
+           AS n_periods,
        CASE WHEN action <> 'incremental' THEN NULL
             WHEN grain = 'month' THEN json_object('month', wanted)::VARCHAR
             ELSE mark || ',' || latest END AS request_filter

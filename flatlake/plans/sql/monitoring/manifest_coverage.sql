@@ -3,7 +3,8 @@ WITH batches AS (
     FROM manifest_entries
     WHERE length(lo) = length(hi) AND lo_date <= hi_date
 ), periods AS (
-    SELECT dataset, grain, left(period::VARCHAR, length(lo)) AS name, date_diff(grain, DATE '2000-01-01', period) AS number,
+    SELECT dataset, grain, left(period::VARCHAR, length(lo)) AS name,
+           date_diff(grain, DATE '2000-01-01', period) AS number,
            count(*) AS n_covering, count(*) FILTER (period = lo_date) AS n_starting
     FROM (SELECT *, unnest(generate_series(lo_date, hi_date, ('1 ' || grain)::INTERVAL))::DATE AS period FROM batches)
     GROUP BY ALL

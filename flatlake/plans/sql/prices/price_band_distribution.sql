@@ -1,5 +1,6 @@
 WITH bands AS (
-    SELECT *, unnest(range(0, 1000001, 50000))::INTEGER AS band_start FROM (SELECT DISTINCT sale_year, region FROM priced_sales)
+    SELECT *, unnest(range(0, 1000001, 50000))::INTEGER AS band_start
+    FROM (SELECT DISTINCT sale_year, region FROM priced_sales)
 ), counts AS (
     SELECT sale_year, region, least(floor(resale_price / 50000), 20)::INTEGER * 50000 AS band_start, count(*) AS n
     FROM priced_sales

@@ -1,4 +1,5 @@
-SELECT *, (row_number() OVER (PARTITION BY town ORDER BY round(growth_ratio, 9) DESC, street_name))::INTEGER AS town_rank
+SELECT *, (row_number() OVER (PARTITION BY town ORDER BY round(growth_ratio, 9) DESC, street_name))::INTEGER
+       AS town_rank
 FROM (
     SELECT town, street_name, median(psm) FILTER (sale_year = 2017) AS median_psm_2017,
            median(psm) FILTER (sale_year = 2022) AS median_psm_2022, median_psm_2022 / median_psm_2017 AS growth_ratio

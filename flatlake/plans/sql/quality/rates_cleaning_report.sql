@@ -6,6 +6,7 @@ WITH kept AS (
 SELECT dataset, n_records, n_incomplete, (n_records - n_incomplete - coalesce(sum(n), 0))::BIGINT AS n_duplicate,
        coalesce(sum(n), 0)::BIGINT AS n_kept, coalesce(sum(n) FILTER (day IS NULL), 0)::BIGINT AS n_bad_day,
        count(day) FILTER (n > 1) AS n_conflict_days
-FROM (SELECT dataset, count(*) AS n_records, count(*) FILTER (NOT is_complete) AS n_incomplete FROM fetched_rates GROUP BY ALL)
+FROM (SELECT dataset, count(*) AS n_records, count(*) FILTER (NOT is_complete) AS n_incomplete FROM fetched_rates
+GROUP BY ALL)
 LEFT JOIN kept USING (dataset)
 GROUP BY dataset, n_records, n_incomplete

@@ -1,5 +1,6 @@
 WITH texts AS (
-    SELECT *, regexp_extract(lower(remaining_lease), '^ *(\d\d?)(?: years?(?: (\d\d?) months?)?)? *$', ['y', 'm']) AS lease
+    SELECT *, regexp_extract(lower(remaining_lease), '^ *(\d\d?)(?: years?(?: (\d\d?) months?)?)? *$', ['y', 'm'])
+           AS lease
     FROM typed_sales
     WHERE month IS NOT NULL
 ), leases AS (

@@ -1,7 +1,8 @@
 WITH RECURSIVE months AS (
     SELECT month, r
     FROM (
-        SELECT unnest(generate_series(date_trunc('month', min(day)), DATE '2023-02-01', INTERVAL 1 MONTH))::DATE AS month
+        SELECT unnest(generate_series(date_trunc('month', min(day)), DATE '2023-02-01', INTERVAL 1 MONTH))::DATE
+               AS month
         FROM daily_loan_rates
     )
     ASOF JOIN daily_loan_rates ON month > day

@@ -8,6 +8,7 @@ WITH cells AS (
 )
 SELECT town, cells.lag_months, count(rate) AS n_months,
        CASE WHEN n_months >= 3 AND min(rate) < max(rate) AND min(psm) < max(psm) THEN corr(rate, psm) END AS price_corr,
-       CASE WHEN n_months >= 3 AND min(rate) < max(rate) AND min(volume) < max(volume) THEN corr(rate, volume) END AS volume_corr
+       CASE WHEN n_months >= 3 AND min(rate) < max(rate) AND min(volume) < max(volume) THEN corr(rate, volume) END
+           AS volume_corr
 FROM cells LEFT JOIN pairs USING (town, lag_months)
 GROUP BY town, cells.lag_months

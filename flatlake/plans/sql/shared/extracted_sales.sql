@@ -8,12 +8,14 @@ SELECT e.* EXCLUDE (record),
        record ->> 'block' AS block,
        record ->> 'street_name' AS street_name,
        record ->> 'storey_range' AS storey_range,
-       [x::FLOAT FOR x IN [try_cast(record ->> 'floor_area_sqm' AS DOUBLE)] IF isfinite(x)][1] AS floor_area_sqm,
+       [coalesce(try_cast(x AS FLOAT), sign(x) * 'inf'::FLOAT)
+        FOR x IN [try_cast(record ->> 'floor_area_sqm' AS DOUBLE)] IF isfinite(x)][1] AS floor_area_sqm,
        record ->> 'flat_model' AS flat_model,
        [try_cast(x AS INTEGER) FOR x IN [try_cast(record ->> 'lease_commence_date' AS DOUBLE)] IF x = floor(x)][1]
            AS lease_commence_date,
        record ->> 'remaining_lease' AS remaining_lease,
-       [x::FLOAT FOR x IN [try_cast(record ->> 'resale_price' AS DOUBLE)] IF isfinite(x)][1] AS resale_price,
+       [coalesce(try_cast(x AS FLOAT), sign(x) * 'inf'::FLOAT)
+        FOR x IN [try_cast(record ->> 'resale_price' AS DOUBLE)] IF isfinite(x)][1] AS resale_price,
        coalesce(t.maturity, 'Uncategorized') AS maturity,
        coalesce(t.region, 'Uncategorized') AS region
 FROM (

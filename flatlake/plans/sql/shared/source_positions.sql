@@ -8,7 +8,8 @@ SELECT dataset, grain, probed_at,
 FROM (
     SELECT *, CASE grain WHEN 'month' THEN 7 ELSE 10 END AS width,
            json_extract_string(CASE WHEN json_valid(body) THEN body END,
-                               '$.result.records[0].' || CASE grain WHEN 'month' THEN 'month' ELSE 'end_of_day' END) AS newest
+                               '$.result.records[0].' || CASE grain WHEN 'month' THEN 'month' ELSE 'end_of_day' END)
+                                   AS newest
     FROM feed_probes
     WHERE grain IN ('month', 'day')
 )

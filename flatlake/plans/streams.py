@@ -3,52 +3,53 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from flatlake.feeds import RATES
 from flatlake.schemas import CURATED_SALE_TYPES, RATE_COLUMNS
-from flatlake.sources.tables import read_taxonomy, stream_table
+from flatlake.sources.tables import read_taxonomy
 from flatlake.storage import scratch_folder
 from flatlake.streaming.ingest import RatesAppend, SalesIngest
+from flatlake.streaming.job import StreamJob
 from flatlake.streaming.loads import DatasetMarks, LoadDelays
 from flatlake.streaming.summaries import PriceSummary, PublicationVolume, RecordPrices
 
 
+def _caught_up(job: StreamJob, data_dir: str) -> DataFrame:
+    return job.catch_up(*job.open_inputs(data_dir))
+
+
 def stream_resale_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn arriving sales pages into the curated table, so that a page fetched twice is stored once."""
     job = SalesIngest(spark, scratch_folder(spark, "stream"), read_taxonomy(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "resale_pages")).select("page_id", *CURATED_SALE_TYPES)
+    return _caught_up(job, data_dir).select("page_id", *CURATED_SALE_TYPES)
 
 
 def stream_rates_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append newly landed rates to the table, dropping the records that an earlier batch delivered."""
-    documents = stream_table(spark, data_dir, "raw_batches").where(F.col("kind") == RATES.kind)
-    return RatesAppend(spark, scratch_folder(spark, "stream")).catch_up(documents).select("dataset", *RATE_COLUMNS)
+    return _caught_up(RatesAppend(spark, scratch_folder(spark, "stream")), data_dir).select("dataset", *RATE_COLUMNS)
 
 
 def stream_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the price measures per month, town and flat type current as sales arrive, late ones included."""
     job = PriceSummary(spark, scratch_folder(spark, "stream"), read_taxonomy(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "resale_raw"))
+    return _caught_up(job, data_dir)
 
 
 def stream_publication_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the sales published per region in sliding weekly windows, and how many of them are late."""
     job = PublicationVolume(spark, scratch_folder(spark, "stream"), read_taxonomy(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "resale_raw"))
+    return _caught_up(job, data_dir)
 
 
 def stream_record_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the list of sales that set a new highest price for their street and flat type."""
-    return RecordPrices(spark, scratch_folder(spark, "stream")).catch_up(stream_table(spark, data_dir, "resale_raw"))
+    return _caught_up(RecordPrices(spark, scratch_folder(spark, "stream")), data_dir)
 
 
 def stream_dataset_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each dataset's mark and loaded volume from the stream of manifest entries."""
-    return DatasetMarks(spark, scratch_folder(spark, "stream")).catch_up(stream_table(spark, data_dir, "load_manifest"))
+    return _caught_up(DatasetMarks(spark, scratch_folder(spark, "stream")), data_dir)
 
 
 def stream_landing_to_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match landed batches with their manifest entries as both arrive, to show which took over an hour to load."""
-    objects, manifest = (stream_table(spark, data_dir, table) for table in ("lake_objects", "load_manifest"))
-    return LoadDelays(spark, scratch_folder(spark, "stream")).catch_up(objects, manifest)
+    return _caught_up(LoadDelays(spark, scratch_folder(spark, "stream")), data_dir)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from flatlake.frames import join_with_nulls, small_frame
 from flatlake.operators.ordering import first_per_group
-from flatlake.storage import MARK_SUCCESS, child_names, exists
+from flatlake.storage import MARK_SUCCESS, NewFolder, child_names, exists
 
 FULL, CHANGES = "full", "changes"
 
@@ -20,7 +20,8 @@ class KeyedTable:
 
     An upsert writes only what changed and touches no earlier file. Its folder counts once it has a
     ``_SUCCESS`` marker, so a stopped write changes nothing. After ``max_changes`` upserts the next one
-    writes a full copy, which keeps reads cheap; folders before the last full copy are no longer read.
+    writes a full copy, which keeps reads cheap. Folders that this object wrote are removed two full copies
+    later, which leaves time for readers that are under way.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_changes: int = 16):
@@ -30,6 +31,8 @@ class KeyedTable:
         self.keys = list(keys)
         self.max_changes = max_changes
         self.columns = StructType.fromDDL(schema).names
+        self._written: list[NewFolder] = []
+        self._superseded: list[NewFolder] = []
 
     def read(self) -> DataFrame:
         """The current row of every key. Null keys are keys like any other."""
@@ -61,7 +64,7 @@ class KeyedTable:
         for name in reversed(child_names(self.spark, self.path)):
             if exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
                 live.insert(0, name)
-                if name.endswith(FULL):
+                if name.split("-")[1] == FULL:
                     break
         return live
 
@@ -78,9 +81,14 @@ class KeyedTable:
         return unchanged.unionByName(newest.where(~F.col("_removed")).select(*self.columns))
 
     def _write(self, rows: DataFrame, version: int, content: str) -> str:
-        name = f"{version:012d}-{content}"
-        rows.write.mode("overwrite").options(**MARK_SUCCESS).parquet(f"{self.path}/{name}")
-        return name
+        folder = NewFolder(self.spark, self.path, f"{version:012d}-{content}")
+        rows.write.mode("append").options(**MARK_SUCCESS).parquet(folder.path)
+        if content == FULL:
+            for old in self._superseded:
+                old.remove()
+            self._superseded, self._written = self._written, []
+        self._written.append(folder)
+        return folder.name
 
 
 def _next_version(folders: list[str]) -> int:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlake.frames import join_with_nulls, small_frame
 from flatlake.schemas import CURATED_RATE_TYPES, ddl
-from flatlake.storage import exists
+from flatlake.storage import exists, materialize
 
 
 def append_table(rows: DataFrame, path: str) -> None:
@@ -37,14 +38,17 @@ class RatesTable:
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) {definition}", {"name": name, "path": self.path})
         self.spark.catalog.refreshTable(name)
 
-    def append_new(self, rows: DataFrame, scope: Sequence[str] = (), since: str | None = None) -> None:
+    def append_new(self, rows: DataFrame, scope: Sequence[str] = (), since: date | None = None) -> None:
         """Append the rows that equal no stored row, so that doing it twice changes nothing.
 
-        Rows are compared in the rate columns and ``scope``, with null equal to null. If all rows are known
-        to lie on or after the day ``since``, older files are skipped.
+        Rows are compared in the rate columns and ``scope``, with null equal to null. Stored days before the
+        rows' first are not read. A caller who knows that day passes it as ``since``, which saves a pass.
         """
-        stored = self.read()
-        if since is not None:
-            stored = stored.where(F.col("end_of_day") >= F.lit(since).cast("date"))
-        unseen = join_with_nulls(rows, stored, [*scope, *CURATED_RATE_TYPES], "left_anti")
-        append_table(unseen.select(*self.types), self.path)
+        if exists(self.spark, self.path):
+            day = F.col("end_of_day")
+            if since is None:
+                rows = materialize(rows)
+                since = rows.agg(F.min(day)).first()[0]
+            stored = self.read().where((day >= since) | day.isNull())
+            rows = join_with_nulls(rows, stored, [*scope, *CURATED_RATE_TYPES], "left_anti")
+        append_table(rows.select(*self.types), self.path)

@@ -16,6 +16,9 @@ from flatlake.storage import MARK_SUCCESS, NewFolder, child_names, exists, parti
 # Spark's folder name for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The marker beside a rewrite's copy, once the table holds its rows.
+APPLIED = "_APPLIED"
+
 
 def write_month_partitioned(rows: DataFrame, path: str, replace: bool = False) -> None:
     """Add to, or ``replace``, the folder of each ``month`` in ``rows``. Null months have a folder of their own."""
@@ -93,26 +96,30 @@ class SalesTable:
     def recover(self) -> None:
         """Finish a rewrite that stopped after its copy was complete. An incomplete copy changed nothing."""
         for name in child_names(self.spark, self._rewrites):
-            copy = f"{self._rewrites}/{name}"
-            if exists(self.spark, f"{copy}/_SUCCESS") and not exists(self.spark, f"{copy}.applied"):
-                self._apply(copy)
+            rewrite = f"{self._rewrites}/{name}"
+            contents = child_names(self.spark, rewrite)
+            if contents and APPLIED not in contents and exists(self.spark, f"{rewrite}/{contents[0]}/_SUCCESS"):
+                self._apply(rewrite, contents[0])
 
     def _write(self, rows: DataFrame, replace: bool) -> None:
         self.recover()
         write_clustered(rows.select(*self.types), self.path, replace)
 
     def _rewrite(self, rows: DataFrame) -> None:
-        copy = NewFolder(self.spark, self._rewrites, "months")
+        rewrite = NewFolder(self.spark, self._rewrites, "rewrite")
+        copy = NewFolder(self.spark, rewrite.path, "copy")
         rows.write.mode("append").options(**MARK_SUCCESS).parquet(copy.path)
-        self._apply(copy.path)
+        self._apply(rewrite.path, copy.name)
+        # The marker must outlast the copy, or a half-removed copy could be applied again.
         copy.remove()
+        rewrite.remove()
 
-    def _apply(self, copy: str) -> None:
-        rows = self.spark.read.schema(ddl(self.types | {"_kept": "boolean"})).parquet(copy)
+    def _apply(self, rewrite: str, copy_name: str) -> None:
+        rows = self.spark.read.schema(ddl(self.types | {"_kept": "boolean"})).parquet(f"{rewrite}/{copy_name}")
         kept = rows.where("_kept").drop("_kept")
         write_clustered(kept, self.path, replace=True)
         # Replacing months cannot leave one empty, so such a month is overwritten on its own.
         for emptied in rows.groupBy("month").agg(F.bool_or("_kept").alias("any")).where(~F.col("any")).collect():
             folder = f"{self.path}/month={emptied.month or NULL_PARTITION}"
             kept.drop("month").limit(0).write.mode("overwrite").parquet(folder)
-        touch(self.spark, f"{copy}.applied")
+        touch(self.spark, f"{rewrite}/{APPLIED}")

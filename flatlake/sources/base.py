@@ -26,15 +26,15 @@ class Source(ABC):
 
 @dataclass(frozen=True)
 class FrameSource(Source):
-    """Records in a DataFrame, as text or typed."""
+    """Records in a DataFrame, whose numbers may be text or typed."""
 
     records: DataFrame
 
     def probe(self, feed: Feed) -> str | None:
-        return latest_period(self.records, feed).first().latest
+        return latest_period(feed.select_fields(self.records), feed).first().latest
 
     def extract(self, feed: Feed, mark: str | None, latest: str | None, as_of: date) -> DataFrame:
-        return select_increment(self.records, feed, mark, as_of).select(*feed.fields)
+        return select_increment(feed.select_fields(self.records), feed, mark, as_of)
 
 
 @dataclass(frozen=True)

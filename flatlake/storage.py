@@ -75,14 +75,17 @@ class NewFolder:
     """A uniquely named folder made by this run: the only kind of path that the library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
         self._file_system, self._location = _locate(spark, self.path)
         self._file_system.mkdirs(self._location)
 
     def remove(self) -> None:
+        """Remove the folder and all that it holds."""
         self._file_system.delete(self._location, True)
 
     def remove_on_exit(self) -> None:
+        """Have the folder removed when the application ends."""
         self._file_system.deleteOnExit(self._location)
 
 

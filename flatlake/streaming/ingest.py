@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatlake.feeds import RATES
 from flatlake.functions.periods import parse_month
 from flatlake.operators.curation import curate_resale, drop_incomplete, read_rate_numbers, type_rates
 from flatlake.schemas import RATE_COLUMNS, SALE_COLUMNS
@@ -25,6 +26,8 @@ class SalesIngest(StreamJob):
     only months that hold rows of a replaced page are rewritten. Unreadable pages go to ``rejected``.
     """
 
+    inputs = ("resale_pages",)
+
     def __init__(self, spark: SparkSession, folder: str, taxonomy: Taxonomy = DEFAULT_TAXONOMY):
         super().__init__(spark, folder)
         self.taxonomy = taxonomy
@@ -72,12 +75,15 @@ class RatesAppend(StreamJob):
     The table itself is the memory of what was delivered, so no state grows beside it.
     """
 
+    inputs = ("raw_batches",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = RatesTable(spark, f"{self.folder}/table", {"dataset": "string"})
 
     def prepare(self, documents: DataFrame) -> DataFrame:
-        records = document_rows(parse_documents(documents), RATE_COLUMNS, ["dataset"])
+        parsed = parse_documents(documents.where(F.col("kind") == RATES.kind))
+        records = document_rows(parsed, RATE_COLUMNS, ["dataset"])
         return type_rates(drop_incomplete(read_rate_numbers(records)))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

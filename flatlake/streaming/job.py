@@ -8,16 +8,24 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from flatlake.sources.tables import stream_table
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and results live in one ``folder`` on shared storage."""
 
+    # The input tables whose streams the job takes, in that order.
+    inputs: ClassVar[tuple[str, ...]]
     output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
 
+    def open_inputs(self, data_dir: str) -> list[DataFrame]:
+        """The job's input tables in a data folder, as streams of the files that arrive there."""
+        return [stream_table(self.spark, data_dir, name) for name in self.inputs]
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a micro-batch ``every`` so often, as in "1 minute", or else only until all input is read."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}

@@ -18,6 +18,7 @@ from flatlake.streaming.job import StreamJob
 class DatasetMarks(StreamJob):
     """Each dataset's mark and loaded volume. A batch that is entered again counts once, as last entered."""
 
+    inputs = ("load_manifest",)
     output_mode = "update"
     batch_schema = "dataset string, path string, mark string, loaded_at timestamp_ntz, n_rows bigint"
     mark_schema = "dataset string, mark string, last_loaded_at timestamp_ntz, n_batches bigint, n_rows_loaded bigint"
@@ -57,6 +58,7 @@ class LoadDelays(StreamJob):
     are stored, and a landing is matched again whenever it, or an entry for its batch, arrives.
     """
 
+    inputs = ("lake_objects", "load_manifest")
     entry_schema = "path string, loaded_at timestamp_ntz"
     delay_schema = "object_path string, landed_at timestamp_ntz, delay_seconds bigint, path string"
 

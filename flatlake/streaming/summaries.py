@@ -21,6 +21,7 @@ from flatlake.taxonomy import DEFAULT_TAXONOMY, Taxonomy
 class PriceSummary(StreamJob):
     """The price measures per month, town and flat type. A micro-batch stores only the groups that it changed."""
 
+    inputs = ("resale_raw",)
     output_mode = "update"
     keys = ("month", "town", "flat_type")
     schema = (
@@ -51,6 +52,7 @@ class PublicationVolume(StreamJob):
     into every window. The calendar bounds the result, so it is stored whole each time.
     """
 
+    inputs = ("resale_raw",)
     output_mode = "complete"
     counts = ("n_published", "n_bad_month", "n_late")
     schema = "window_start date, region string, n_published bigint, n_bad_month bigint, n_late bigint"
@@ -89,6 +91,7 @@ class RecordPrices(StreamJob):
     the stored list is all the state there is: new sales are merged with the records of their own groups.
     """
 
+    inputs = ("resale_raw",)
     group = (*STREET, "flat_type")
     order = ("published_at", "record_id")
     schema = (

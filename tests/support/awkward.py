@@ -35,9 +35,9 @@ AWKWARD_VALUES = {
     "block": [None, "", "531"],
     "street_name": [None, "", "E", "ELM S", "ELN S", "ALN S", " elm st", "ÉLM ST", "😀LM ST", 'A, "":B\\', "N" * 300],
     "storey_range": [None, "07-09", "09 TO 07", "GROUND", "07 TO 09\n", "٠٧ TO ٠٩"],
-    "floor_area_sqm": [None, nan, inf, 0.0, -0.0, -5.0, 968.75],
+    "floor_area_sqm": [None, nan, inf, 0.0, -0.0, -5.0, 0.25, 253.0, 257.0, 968.75, 1e39],
     "flat_model": [None, "", "IMPROVED"],
-    "lease_commence_date": [None, 0, 79, 1900, 2050, 2101, 2**31, -(2**62)],
+    "lease_commence_date": [None, 0, 79, 1900, 2050, 2101, 2**31, 2**63 - 1, -(2**63)],
     "remaining_lease": [None, "", "tbc", " 61 YEARS ", "61 year 4 month", "100 years", "61 years\n", "0"],
     "resale_price": [None, nan, inf, -inf, 0.0, -1.0, 1234567.89, 1_000_000.0, 4_500_000.0],
 }

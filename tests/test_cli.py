@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 
+import pandas as pd
 import pytest
 
 from flatlake.cli import main
 from flatlake.plans.catalogue import all_plans
+from tests.support.compare import files_of
 from tests.support.rows import numbered, rate, sale, write_tables
 
 
@@ -31,8 +33,8 @@ def test_a_lake_is_loaded_maintained_and_published(spark, tmp_path, run):
 
     write_tables(tmp_path, {"resale_raw": numbered(map(sale, ["2022-11", "2022-11", "2022-12", "2023-01"]))})
     assert json.loads(run("load", "resale", sales, *lake, "--as-of", "2023-01-02"))["n_extracted"] == 1
-    assert "resale/raw/2022-12_2022-12.json" in run("rebuild", *lake)
-    assert "replaced" in run("backfill", sales, *lake, "--as-of", "2023-01-02")
+    assert "resale/raw/2022-12_2022-12.json" in run("rebuild", "resale", *lake)
+    assert "replaced" in run("backfill", "resale", sales, *lake, "--as-of", "2023-01-02")
     run("compact", *lake, "--months", "2022-11")
     assert "true" in run("status", "resale", *lake)
     run("publish", "resale", "published_sales", *lake)
@@ -46,6 +48,27 @@ def test_a_refresh_fails_if_one_source_does(tmp_path, run):
     assert [json.loads(line)["action"] for line in printed.splitlines()] == ["failed", "full"]
 
 
+def test_rates_are_restored_from_files_that_pandas_landed_and_then_backfilled(spark, tmp_path, run):
+    (tmp_path / "overnight/raw").mkdir(parents=True)
+    for days in (["2022-12-29", "2022-12-30"], ["2022-12-30", "2023-01-03"]):
+        path = tmp_path / f"overnight/raw/{'_'.join(days)}.json"
+        pd.DataFrame(map(rate, days)).to_json(path, orient="split", index=False)
+    run("rebuild", "rates", "--lake", tmp_path, "--dataset", "overnight")
+    assert spark.read.parquet(f"{tmp_path}/overnight/table").count() == 3
+
+    write_tables(tmp_path, {"rates_raw": [rate("2022-12-29"), rate("2022-12-29", sora=2.0)]})
+    run("backfill", "rates", tmp_path / "rates_raw.parquet", "--lake", tmp_path, "--dataset", "overnight")
+    assert spark.read.parquet(f"{tmp_path}/overnight/table").count() == 4
+
+
+def test_a_stream_resumes_from_its_folder(awkward_dir, tmp_path, run):
+    arguments = ("stream", "dataset_marks", "--data-dir", awkward_dir, "--folder", tmp_path)
+    assert "raw_json-1" in run(*arguments)
+    before = files_of(tmp_path / "marks")
+    assert "raw_json-1" in run(*arguments)
+    assert files_of(tmp_path / "marks") == before
+
+
 def test_plans_are_listed_and_run_by_name(spark, awkward_dir, tmp_path, run):
     assert set(all_plans()) <= set(run("list").split())
     assert "n_null" in run("run", "resale_column_profile", "--data-dir", awkward_dir)

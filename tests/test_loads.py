@@ -1,4 +1,4 @@
-"""The loads, run again, out of step and after a stop at each of their writes."""
+"""The loads, run again, out of step and after a stop at each of their writes. Damaged input is made up."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
 
 from flatlake.feeds import RESALE
 from flatlake.loads import bulk, incremental
@@ -16,6 +17,7 @@ from flatlake.loads.current_rates import CurrentRates
 from flatlake.loads.incremental import RatesLoad, ResaleLoad
 from flatlake.loads.maintenance import backfill_months, rebuild_from_raw
 from flatlake.loads.refresh import refresh
+from flatlake.schemas import RATE_COLUMNS
 from flatlake.sinks.manifest import Manifest
 from flatlake.sources.batches import scan_curated_set, scan_raw_set
 from flatlake.sources.snapshots import scan_csv_snapshot
@@ -76,6 +78,19 @@ def test_the_next_run_puts_a_stopped_one_right(spark, tmp_path, monkeypatch, sal
     assert values_of(ResaleLoad(spark, lake).manifest.read(), "hi") == Counter(["2022-11", "2023-01"])
 
 
+def test_tasks_that_are_lost_halfway_neither_lose_nor_double_rows(spark, tmp_path):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError
+
+    source = sales_frame(spark, [sale("2022-11", block=str(number % 3)) for number in range(9_000)])
+    load = ResaleLoad(spark, str(tmp_path))
+    report = load.run(source.mapInArrow(fail_first_attempt, source.schema), date(2022, 12, 2))
+    assert report.n_extracted == 9_000
+    assert values_of(load.table.read(), "block") == dict.fromkeys("012", 3_000)
+
+
 @pytest.mark.parametrize(("defer_future", "action"), [(False, "skipped"), (True, "incremental")])
 def test_a_future_dated_sale_stalls_the_load_unless_it_is_deferred(spark, tmp_path, caplog, defer_future, action):
     load, published = ResaleLoad(spark, str(tmp_path)), [sale("2022-11"), sale("2030-01")]
@@ -94,6 +109,13 @@ def test_a_damaged_manifest_fails_its_own_dataset_only(spark, tmp_path, sales, r
     assert (loaded.report.action, loaded.n_table) == ("full", 3)
 
 
+def test_a_source_may_lack_the_unused_fields_but_its_period_must_be_text(spark, tmp_path, rates):
+    load = RatesLoad(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="end_of_day"):
+        load.run(rates.withColumn("end_of_day", rates.end_of_day.cast("date")), date(2023, 1, 4))
+    assert load.run(rates.select(*RATE_COLUMNS), date(2023, 1, 4)).n_extracted == 3
+
+
 def test_a_day_that_was_first_seen_incomplete_is_recovered(spark, tmp_path, rates):
     load = RatesLoad(spark, str(tmp_path))
     first = load.run(frame(spark, "rates_raw", [rate("2022-12-29"), rate("2022-12-30", sora=None)]), date(2022, 12, 31))
@@ -124,13 +146,15 @@ def test_a_backfill_replaces_only_the_months_that_changed(spark, tmp_path, sales
     assert values_of(backfill_months(load.table, sales, date(2023, 2, 2)), "action") == {"kept": 3}
 
 
-def test_a_rebuild_takes_each_month_from_the_batch_that_landed_last(spark, tmp_path, sales):
+def test_a_rebuild_takes_each_month_from_the_last_undamaged_batch(spark, tmp_path, sales):
     load = ResaleLoad(spark, str(tmp_path))
     load.run(sales, date(2023, 2, 2))
     landed = [
         document("resale/raw/b.json", split_json([sale("2022-11", block="old"), sale("2022-12", block="old")])),
         document("resale/raw/a.json", split_json([sale("2022-12", block="new")]), landed_at=datetime(2023, 1, 1)),
         document("resale/raw/a.json", split_json([sale("2022-12", block="new")]), landed_at=datetime(2023, 1, 2)),
+        document("resale/raw/cut.json", split_json([sale("2022-12")]), landed_at=datetime(2023, 1, 3)),
+        document("resale/raw/cut.json", '{"columns": [', landed_at=datetime(2023, 1, 3)),
     ]
     for _ in range(2):
         months = rebuild_from_raw(load.table, frame(spark, "raw_batches", landed))

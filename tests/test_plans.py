@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +12,7 @@ from tests.support.compare import assert_same_result, run_sql
 
 PLANS = all_plans()
 STATEMENTS = sql_statements()
+DOCUMENTED = (Path(__file__).parents[1] / "docs/plans.md").read_text(encoding="utf-8").splitlines()
 
 PLANS_WITH_SIZE_LIMITS = [
     "comparable_sales_estimate",
@@ -42,7 +44,7 @@ def results(request, spark, data_dir):
     def run(name):
         return PLANS[name](spark, data_dir).toArrow()
 
-    selected = {item.callspec.params["name"] for item in request.session.items if item.cls is TestEveryPlan}
+    selected = {item.callspec.params.get("name") for item in request.session.items if item.cls is TestEveryPlan}
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(run, name) for name in PLANS if name in selected}
     pool.shutdown(cancel_futures=True)
@@ -57,6 +59,10 @@ class TestEveryPlan:
     def test_has_rows_unless_the_tables_are_empty(self, results, data_dir, empty_dir, name):
         assert (results[name].result().num_rows == 0) == (data_dir == empty_dir)
 
+    def test_is_documented_with_its_columns(self, results):
+        for name, result in results.items():
+            assert f"| `{name}` | {PLANS[name].__doc__} | {', '.join(result.result().column_names)} |" in DOCUMENTED
+
 
 @pytest.mark.parametrize("name", PLANS_WITH_SIZE_LIMITS)
 def test_the_routes_for_large_data_give_the_same_result(spark, awkward_dir, large_data_paths, name):

@@ -9,25 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from flatlake.cli import STREAM_JOBS
 from flatlake.plans.catalogue import sql_statements
 from flatlake.sinks.keyed_table import KeyedTable
 from flatlake.sources.tables import stream_table
-from flatlake.streaming.ingest import RatesAppend, SalesIngest
-from flatlake.streaming.loads import DatasetMarks, LoadDelays
-from flatlake.streaming.summaries import PriceSummary, PublicationVolume, RecordPrices
+from flatlake.streaming.ingest import SalesIngest
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_result, rows_of, run_sql, values_of
 from tests.support.rows import arrow_table, page, sale
 
-JOBS = {
-    "stream_resale_ingest": (SalesIngest, ["resale_pages"]),
-    "stream_rates_append": (RatesAppend, ["raw_batches"]),
-    "stream_price_summary": (PriceSummary, ["resale_raw"]),
-    "stream_publication_volume": (PublicationVolume, ["resale_raw"]),
-    "stream_record_prices": (RecordPrices, ["resale_raw"]),
-    "stream_dataset_marks": (DatasetMarks, ["load_manifest"]),
-    "stream_landing_to_load": (LoadDelays, ["lake_objects", "load_manifest"]),
-}
 N_PARTS = 3
 
 
@@ -42,9 +32,9 @@ def stop(*args, **kwargs):
     raise InterruptedError
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", STREAM_JOBS)
 def test_order_parts_and_stops_do_not_change_the_result(spark, awkward_dir, tmp_path, name):
-    job_class, tables = JOBS[name]
+    job_class = STREAM_JOBS[name]
     shuffled = {table: Random(5).sample(rows, len(rows)) for table, rows in awkward_tables().items()}
 
     class StopsBeforeItsCommit(job_class):
@@ -52,12 +42,12 @@ def test_order_parts_and_stops_do_not_change_the_result(spark, awkward_dir, tmp_
             super().apply(batch, batch_id)
             stop()
 
-    def catch_up(job_class):
-        streams = [stream_table(spark, str(tmp_path), table) for table in tables]
-        return job_class(spark, f"{tmp_path}/job").catch_up(*streams)
+    def catch_up(variant):
+        job = variant(spark, f"{tmp_path}/job")
+        return job.catch_up(*job.open_inputs(str(tmp_path)))
 
     for part in range(N_PARTS):
-        for table in tables:
+        for table in job_class.inputs:
             deliver(tmp_path, table, shuffled[table][part::N_PARTS])
         if part == 1:
             with pytest.raises(StreamingQueryException, match="InterruptedError"):
@@ -65,7 +55,7 @@ def test_order_parts_and_stops_do_not_change_the_result(spark, awkward_dir, tmp_
         else:
             result = catch_up(job_class)
 
-    expected = run_sql(awkward_dir, sql_statements()[name])
+    expected = run_sql(awkward_dir, sql_statements()[f"stream_{name}"])
     assert_same_result(result.select(expected.column_names).toArrow(), expected)
 
 

@@ -51,6 +51,7 @@ def test_compaction_leaves_one_sorted_file_in_a_small_month(table, curated):
     table.compact()
 
     assert rows_of(table.read()) == before
+    assert not list(Path(f"{table.path}.rewrites").iterdir())
     for month in Path(table.path).glob("month=*"):
         (file,) = month.glob("*.parquet")
         clusters = pq.ParquetFile(file).read(CLUSTER_COLUMNS).to_pydict()
@@ -101,6 +102,7 @@ def test_a_keyed_table_keeps_the_last_row_of_each_key(spark, tmp_path):
         table.upsert(small_frame(spark, changed.items(), schema), small_frame(spark, zip(removed), "key string"))
         expected = {key: value for key, value in expected.items() if key not in removed} | changed
         assert rows_of(table.read()) == Counter(expected.items())
+    assert len(list(tmp_path.glob("*-full-*"))) == 2
 
 
 def test_an_unfinished_upsert_does_not_count(spark, tmp_path):
