@@ -29,7 +29,9 @@ def mid_storey(storey_range: Column) -> Column:
 
 def lease_months_left(remaining_lease: Column) -> Column:
     """The months in "61", "61 years" or "61 years 04 months", ignoring case and outer spaces; else null."""
-    years, months = (F.split_part(F.trim(remaining_lease), F.lit(" "), F.lit(word)) for word in (1, 3))
+    # The padding gives a text without months an empty third word.
+    words = F.concat(F.trim(remaining_lease), F.lit("  "))
+    years, months = (F.substring_index(F.substring_index(words, " ", word), " ", -1) for word in (1, 3))
     total = years.try_cast("int") * 12 + F.lpad(months, 2, "0").try_cast("int")
     return F.when(remaining_lease.rlike(LEASE_PATTERN), total)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flatlake.functions.periods import DAY_PATTERN, MONTH_PATTERN
 
-RAW_BATCH_PATTERN = rf"\A([^/]+/raw/(?:{MONTH_PATTERN}_{MONTH_PATTERN}|{DAY_PATTERN}_{DAY_PATTERN})\.json)(?:/|\z)"
+RAW_BATCH_PATTERN = rf"\A[^/]+/raw/(?:{MONTH_PATTERN}_{MONTH_PATTERN}|{DAY_PATTERN}_{DAY_PATTERN})\.json(?:/|\z)"
 
 # The name of a batch in which no row has a valid period.
 UNDATED = "undated"
@@ -34,9 +34,9 @@ def curated_path(raw_path: Column) -> Column:
 
 def raw_batch_of(object_path: Column) -> Column:
     """The raw batch that an object is or lies in; null unless its bounds are two valid months or days."""
-    batch = F.regexp_extract(object_path, RAW_BATCH_PATTERN, 1)
+    batch = F.substring_index(object_path, "/", 3)
     lo, hi = start_from_path(batch).try_cast("date"), mark_from_path(batch).try_cast("date")
-    return F.when((batch != "") & lo.isNotNull() & hi.isNotNull(), batch)
+    return F.when(object_path.rlike(RAW_BATCH_PATTERN) & lo.isNotNull() & hi.isNotNull(), batch)
 
 
 def lake_path(file_uri: Column, root: str) -> Column:

@@ -10,7 +10,7 @@ from flatlake.frames import all_present, window_by
 from flatlake.functions.periods import load_time, parse_month
 from flatlake.operators.curation import classify_region
 from flatlake.operators.ordering import with_preceding
-from flatlake.operators.skew import by_group_size, salted_join
+from flatlake.operators.skew import HotKeys, salted_join
 from flatlake.schemas import STREET
 from flatlake.sinks.keyed_table import KeyedTable
 from flatlake.storage import cached
@@ -120,10 +120,7 @@ class RecordPrices(StreamJob):
 
     def _with_previous_high(self, sales: DataFrame) -> DataFrame:
         price = F.col("resale_price")
+        if HotKeys(sales, self.group):
+            return with_preceding(sales, "previous_high", F.max, price, self.group, self.order)
         earlier = window_by(self.group).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, -1)
-        return by_group_size(
-            sales,
-            self.group,
-            small=lambda rows: rows.withColumn("previous_high", F.max(price).over(earlier)),
-            large=lambda rows: with_preceding(rows, "previous_high", F.max, price, self.group, self.order),
-        )
+        return sales.withColumn("previous_high", F.max(price).over(earlier))
