@@ -10,8 +10,9 @@ import pytest
 
 from flatlake.frames import collect_at_most
 from flatlake.operators.skew import lookup_join
-from flatlake.plans.catalogue import all_plans
+from flatlake.plans.catalogue import all_plans, sql_statements
 from flatlake.storage import materialize, scratch_folder, shared_folder
+from tests.support.compare import assert_same_result, run_sql
 
 
 @pytest.fixture
@@ -88,6 +89,17 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert stored.count() == 3
 
 
+@pytest.mark.parametrize("name", ["street_growth_ranking", "street_spelling_groups", "resale_rebuild_from_raw"])
+def test_a_result_needs_nothing_that_an_executor_held(spark, awkward_dir, name):
+    result = all_plans()[name](spark, awkward_dir)
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in list(context.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(rdd_id, True)
+    assert_same_result(result.toArrow(), run_sql(awkward_dir, sql_statements()[name]))
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
