@@ -68,7 +68,7 @@ def write_raw_set(documents: DataFrame, root: str) -> None:
 
 
 def write_curated_set(rows: DataFrame, root: str) -> None:
-    """Write each row to the Parquet batch that its ``curated_path`` names."""
+    """Write each row to the Parquet batch that its ``curated_path`` names. A batch without rows is not touched."""
     _set_writer(rows, "curated_path", root).parquet(root)
 
 

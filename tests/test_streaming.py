@@ -14,18 +14,20 @@ from flatlake.plans.catalogue import sql_statements
 from flatlake.sinks.keyed_table import KeyedTable
 from flatlake.sources.tables import stream_table
 from flatlake.streaming.ingest import SalesIngest
+from flatlake.streaming.summaries import PublicationVolume
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_result, rows_of, run_sql, values_of
-from tests.support.rows import arrow_table, page, sale
+from tests.support.rows import arrow_table, numbered, page, sale
 
 N_PARTS = 3
 
 
 def deliver(folder: Path, table: str, rows: list[dict]) -> None:
-    """Add a file to an input table."""
+    """Add a file to an input table. It stays hidden until it is whole."""
     files = folder / f"{table}.parquet"
     files.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(table, rows), files / f"{len(list(files.iterdir()))}.parquet")
+    pq.write_table(arrow_table(table, rows), files / "_arriving")
+    (files / "_arriving").rename(files / f"{len(list(files.iterdir()))}.parquet")
 
 
 def stop(*args, **kwargs):
@@ -59,6 +61,22 @@ def test_order_parts_and_stops_do_not_change_the_result(spark, awkward_dir, tmp_
     assert_same_result(result.select(expected.column_names).toArrow(), expected)
 
 
+def test_a_running_job_follows_arriving_files_and_keeps_few_folders(spark, tmp_path):
+    job, sales = PublicationVolume(spark, f"{tmp_path}/job"), numbered([sale()] * 4)
+    deliver(tmp_path, "resale_raw", [])
+    query = job.start(*job.open_inputs(str(tmp_path)), every="100 milliseconds")
+    try:
+        for n_published, row in enumerate(sales, start=1):
+            deliver(tmp_path, "resale_raw", [row])
+            # The first wait can end on a listing that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert values_of(job.read(), "n_published") == {n_published: job.window_days}
+    finally:
+        query.stop()
+    assert len(list((tmp_path / "job/windows").iterdir())) == 2
+
+
 def test_a_page_that_was_stored_but_not_indexed_is_not_stored_twice(spark, tmp_path, monkeypatch):
     def catch_up():
         return SalesIngest(spark, f"{tmp_path}/job").catch_up(stream_table(spark, str(tmp_path), "resale_pages"))
