@@ -111,7 +111,7 @@ def lookup_join(
     shuffled at all; beyond that, this is a ``salted_join``.
     """
     stored = materialize(lookup)
-    if _estimated_bytes(stored) <= BROADCAST_BYTES:
+    if fits_broadcast(stored):
         return join_with_nulls(rows, F.broadcast(stored), keys, how)
     return salted_join(rows, stored, keys, spread_by, how, rows_per_piece)
 
@@ -135,7 +135,7 @@ def by_group_size(
     return small(hot.others(rows)).unionByName(large(hot.only(rows)))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The rows' length as text, plus what a hash table adds per row and per column."""
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows' length as text, plus what a hash table adds to them, is within ``BROADCAST_BYTES``."""
     row_bytes = F.octet_length(F.struct("*").cast("string")) + 64 + 16 * len(rows.columns)
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
