@@ -199,7 +199,8 @@ def _run(order: TurnOrder, start: str) -> Column:
 
 
 def _outcome(state: Column, n_accepted: Column) -> Column:
-    return F.struct(state.alias("state"), n_accepted.cast("bigint").alias("n_accepted"))
+    """The cast also tells Spark that the state can become null, which it would not infer from a literal start."""
+    return F.struct(state, n_accepted).cast("struct<state: string, n_accepted: bigint>")
 
 
 def _segments(turn: Column, template: ChatTemplate) -> Column:
