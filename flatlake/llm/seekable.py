@@ -3,8 +3,9 @@
     frame per document | directory (skippable frame) | seek table (skippable frame)
 
 Every frame is compressed on its own. The seek table lists each frame's compressed size, plain size and checksum
-(the low 32 bits of its XXH64). The directory has the bytes per id, the documents' ids and a checksum of both. An
-ordinary ``zstd -d`` skips the last two frames and gives all ids in order. Numbers are little-endian.
+(the low 32 bits of its XXH64). The directory has the bytes per id, the documents' ids, and a checksum of these and of
+the documents' entries in the seek table. An ordinary ``zstd -d`` skips the last two frames and gives all ids in order.
+Numbers are little-endian.
 """
 
 from __future__ import annotations
@@ -60,7 +61,8 @@ class FrameWriter:
 
     def finish(self) -> None:
         """Append the directory and the seek table."""
-        header = struct.pack(DIRECTORY_HEADER, _checksum(bytes([self._id_bytes]) + self._doc_ids), self._id_bytes)
+        checksum = _checksum(bytes([self._id_bytes]) + self._doc_ids + self._entries)
+        header = struct.pack(DIRECTORY_HEADER, checksum, self._id_bytes)
         self._write_frame(_skippable(DIRECTORY_MAGIC, header + self._doc_ids), b"")
         footer = struct.pack(FOOTER, len(self._entries) // struct.calcsize(ENTRY), HAS_CHECKSUMS, SEEKABLE_MAGIC)
         self._stream.write(_skippable(SEEK_TABLE_MAGIC, bytes(self._entries) + footer))
@@ -88,8 +90,8 @@ class FrameReader:
         directory = self._read(*self._offsets[-2:])[struct.calcsize(SKIPPABLE_HEADER) :]
         checksum, self._id_bytes = struct.unpack_from(DIRECTORY_HEADER, directory)
         doc_ids = directory[struct.calcsize(DIRECTORY_HEADER) :]
-        if checksum != _checksum(bytes([self._id_bytes]) + doc_ids):
-            raise DamagedFile("The directory does not match its checksum.")
+        if checksum != _checksum(bytes([self._id_bytes]) + doc_ids + entries[:-3].tobytes()):
+            raise DamagedFile("The directory or the seek table does not match its checksum.")
         self.doc_ids = np.frombuffer(doc_ids, "<i8")
         self.starts = bounds_of(entries[1::3])[:-1] // self._id_bytes
 
