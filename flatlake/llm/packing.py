@@ -19,7 +19,7 @@ from flatlake.llm.arrays import text_slices, utf8_texts
 from flatlake.llm.cutting_stock import Pattern, cover_demand
 from flatlake.llm.documents import identified_texts
 from flatlake.llm.tokens import ID_TYPE, Vocabulary
-from flatlake.llm.workspace import broadcast_if_small, keep
+from flatlake.llm.workspace import keep
 from flatlake.operators.ordering import with_position
 
 SEQUENCE_TOKENS = 2048
@@ -91,7 +91,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, step: int =
         "places",
     )
     piece = F.col("piece").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
-    return stored.join(broadcast_if_small(places), "number").select(piece.alias("piece")).select("piece.*")
+    return stored.join(places.hint("shuffle_hash"), "number").select(piece.alias("piece")).select("piece.*")
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
