@@ -17,7 +17,6 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flatlake.frames import small_frame, use_all_cores
 from flatlake.llm.arrays import decoded_texts, enumerate_lists, merge_spans, text_slices
