@@ -37,7 +37,7 @@ from flatlake.llm.words import (
     split_words,
     words_left,
 )
-from flatlake.llm.workspace import Workspace, broadcast_if_small, keep, spread_join
+from flatlake.llm.workspace import Workspace, keep, spread_join
 
 # What tells rows apart, also those that share an id.
 ROW = ["doc_id", "text_hash"]
@@ -88,7 +88,7 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
             _later_excerpts(space, units.where(~F.col("is_paragraph")))
         )
         removals = keep(repeats.groupBy(*ROW).agg(F.collect_list(F.array("start", "end")).alias("spans")), "repeats")
-    return texts.join(broadcast_if_small(removals), ROW, "left").mapInArrow(
+    return texts.join(removals.hint("shuffle_hash"), ROW, "left").mapInArrow(
         _cut_out, "doc_id bigint, text string, n_removed bigint, removed_chars bigint"
     )
 
@@ -184,7 +184,7 @@ def _later_paragraphs(space: Workspace, texts: DataFrame, paragraphs: DataFrame,
     )
     roots = linked.union(linked.select("root").distinct().select("root", "root")).toDF("set_id", "root")
     clusters = space.store(
-        distinct.join(broadcast_if_small(roots), "set_id", "left")
+        distinct.join(roots, "set_id", "left")
         .where((F.col("copies") > 1) | F.col("root").isNotNull())
         .select(*FINGERPRINT, F.coalesce("root", "set_id").alias("cluster"))
     )
@@ -206,7 +206,7 @@ def _paragraph_sets(space: Workspace, texts: DataFrame, paragraphs: DataFrame, s
             yield pa.record_batch({"set_id": ids, "node": ids, "tokens": to_lists(tokens.view(np.int64), bounds)})
 
     by_text = paragraphs.groupBy(*ROW).agg(F.collect_list(F.array("set_id", "start", "end")).alias("wanted"))
-    chosen = texts.join(broadcast_if_small(space.store(by_text)), ROW)
+    chosen = texts.join(by_text.hint("shuffle_hash"), ROW)
     return space.store(chosen.mapInArrow(build, "set_id bigint, node bigint, tokens array<bigint>"))
 
 

@@ -6,7 +6,6 @@ import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flatlake.operators.skew import HotKeys, fits_broadcast
 from flatlake.storage import NewFolder, scratch_folder, shared_folder
@@ -53,8 +52,11 @@ def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Measure a stored table and mark it for broadcast if it is small. Meant for joins without hot keys."""
-    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
+    """Prepare a stored table of ids for a join to wide rows, such as texts, that have no hot keys.
+
+    If it is measured to be small, it is broadcast. Otherwise the wide rows are shuffled, but need not be sorted.
+    """
+    return lookup.hint("broadcast" if fits_broadcast(lookup) else "shuffle_hash")
 
 
 def spread_join(
@@ -62,10 +64,8 @@ def spread_join(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a stored ``lookup`` with few rows per key. Null keys match nothing.
 
-    A look-up that is measured to be small is broadcast. Otherwise each hot key is cut into pieces by ``spread_by``.
+    Such look-ups grow with the corpus, so both sides are shuffled. Each hot key is cut into pieces by ``spread_by``.
     """
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
     hot = HotKeys(rows, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
