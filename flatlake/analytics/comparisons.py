@@ -10,8 +10,9 @@ from flatlake.frames import all_present, key_hash
 from flatlake.functions.periods import month_number
 from flatlake.operators.ordering import with_greatest_before
 from flatlake.operators.quantiles import exact_median
-from flatlake.operators.skew import lookup_join, salted_join
+from flatlake.operators.skew import HotKeys, lookup_join
 from flatlake.schemas import LIKE_FLAT, STREET
+from flatlake.storage import materialize
 
 # Sales are compared within a market. Those of one cell, a month and whole area in it, share their comparables.
 MARKET = (*STREET, "flat_type")
@@ -49,8 +50,9 @@ def estimate_from_comparables(sales: DataFrame, months: int = 12, area_margin: i
         .where(all_present(MARKET))
         .withColumns({"number": month_number(F.col("month")), "area": size - size % 1})
     )
-    cells = counted.groupBy(*CELL).agg(F.count("*").alias("n_sales"), F.sum("psm").alias("sum_psm"))
-    valued = salted_join(counted, _comparables(cells, months, area_margin), CELL, spread_by="record_id", how="left")
+    cells = materialize(counted.groupBy(*CELL).agg(F.count("*").alias("n_sales"), F.sum("psm").alias("sum_psm")))
+    hot = HotKeys(cells, CELL, count="n_sales")
+    valued = hot.join(counted, _comparables(cells, months, area_margin), spread_by="record_id", how="left")
     return valued.select(
         "record_id",
         F.coalesce("n_comparables", F.lit(0)).alias("n_comparables"),

@@ -2,9 +2,10 @@
 
 1. Equal points are merged into one site, so a crowd of copies costs no more than one point.
 2. Sites that follow each other on a Z-order curve are mostly close, which gives each site a radius that
-   is sure to hold enough neighbours.
+   is sure to hold enough neighbours. A second, shifted curve tightens the radii at the first one's jumps.
 3. Each site searches that radius on a grid whose cells are about as wide, so dense and sparse areas both
-   meet only a few candidates.
+   meet only a few candidates. Few sites search the very fine and the very wide grids. Those searches are
+   broadcast, so sites are shuffled only to the grids that many use.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,12 @@ from flatlake.storage import materialize
 # How far along the curve a site looks for its radius. A longer reach only makes radii tighter.
 CURVE_REACH = 48
 
+# Where the centre lies on each curve: at thirds, away from the long jumps at the halves and quarters.
+CURVE_CENTRES = (1 / 3, 2 / 3)
+
+# The searches of at most this many sites are broadcast, each in up to two cells per axis.
+BROADCAST_SITES = 20_000
+
 # Cells are 2 ** level wide, so there are at most 2,001 levels. The top level is one cell for everything.
 TOP_LEVEL = 1000
 
@@ -81,21 +89,21 @@ def _curve_position(shares: Sequence[Column]) -> list[Column]:
 
 
 def _with_radius(sites: DataFrame, axes: Sequence[str], count: int, extent: list[tuple[float, float]]) -> DataFrame:
-    # The centre lies at a third, away from the curve's long jumps at the halves and quarters.
-    shares = [
-        clamp((F.col(axis) - centre) / (2 * half_width) + 1 / 3, 0.0, math.nextafter(1, 0))
-        for axis, (centre, half_width) in zip(axes, extent, strict=True)
-    ]
-    along_curve = sites.select("*", *_curve_position(shares)).orderBy("coarse", "fine", *axes)
-    measured = along_curve.select(*sites.columns).mapInArrow(
-        partial(_measure_radii, axes=list(axes), count=count), sites.withColumn("radius", F.lit(0.0)).schema
-    )
+    sites = sites.withColumn("radius", F.lit(math.inf))
+    for place in CURVE_CENTRES:
+        shares = [
+            clamp((F.col(axis) - centre) / (2 * half_width) + place, 0.0, math.nextafter(1, 0))
+            for axis, (centre, half_width) in zip(axes, extent, strict=True)
+        ]
+        along_curve = sites.select("*", *_curve_position(shares)).orderBy("coarse", "fine", *axes)
+        measure = partial(_measure_radii, axes=list(axes), count=count)
+        sites = along_curve.select(*sites.columns).mapInArrow(measure, sites.schema)
     level = F.floor(F.log2("radius") + 1 + 1e-9)
-    return measured.withColumn("level", clamp(level, -TOP_LEVEL, TOP_LEVEL).cast("int"))
+    return sites.withColumn("level", clamp(level, -TOP_LEVEL, TOP_LEVEL).cast("int"))
 
 
 def _measure_radii(batches: Iterator[pa.RecordBatch], axes: list[str], count: int) -> Iterator[pa.RecordBatch]:
-    """Add each site's distance to the ``count``-th closest of the sites around it on the curve."""
+    """Lower each site's radius to its distance from the ``count``-th closest of the sites around it on the curve."""
     reach = max(CURVE_REACH, count)
     positions = np.empty((0, len(axes)))
     for batch in batches:
@@ -108,7 +116,8 @@ def _measure_radii(batches: Iterator[pa.RecordBatch], axes: list[str], count: in
             squared[2 * step - 2, step:] = squared[2 * step - 1, :-step] = gaps
         radii = np.sqrt(np.partition(squared, count - 1, axis=0)[count - 1, len(before) :])
         # The margin keeps a neighbour at exactly that distance inside, whatever the last bit says.
-        yield batch.append_column("radius", pa.array(radii * (1 + 1e-9)))
+        tighter = np.fmin(batch.column("radius").to_numpy(), radii * (1 + 1e-9))
+        yield batch.drop_columns("radius").append_column("radius", pa.array(tighter))
 
 
 def _cell_along(position: Column) -> Column:
@@ -117,25 +126,34 @@ def _cell_along(position: Column) -> Column:
 
 def _candidates(sites: DataFrame, axes: Sequence[str]) -> DataFrame:
     """For each site, the points within its radius, its own among them."""
-    searches = sites.drop("ids")
+    usage = sorted(sites.groupBy("level").count().collect(), key=lambda row: row["count"])
+    n_rare = sum(total <= BROADCAST_SITES for total in accumulate(row["count"] for row in usage))
+    rare, busy = [row.level for row in usage[:n_rare]], [row.level for row in usage[n_rare:]]
+    met = _residents(sites, axes, rare).join(F.broadcast(_searches(sites, axes, rare)), "cell")
+    if busy:
+        met = met.unionByName(salted_join(_residents(sites, axes, busy), _searches(sites, axes, busy), ["cell"], "ids"))
+    gaps = [F.col(axis) - F.col(f"{axis}_other") for axis in axes]
+    distance = F.sqrt(sum_of(gap * gap for gap in gaps))
+    return (
+        met.withColumn("distance", F.nanvl(distance, F.lit(math.inf)))
+        .where(F.col("distance") <= F.col("radius"))
+        .select(*axes, "distance", F.explode("ids").alias("neighbour_id"))
+    )
+
+
+def _searches(sites: DataFrame, axes: Sequence[str], levels: list[int]) -> DataFrame:
+    """Each site of ``levels``, once for every ``cell`` that its radius reaches."""
+    searches = sites.where(F.col("level").isin(levels))
     for axis in axes:
         reached = F.array(*(_cell_along(F.col(axis) + side * F.col("radius")) for side in (-1, 0, 1)))
         searches = searches.withColumn(f"{axis}_cell", F.explode(F.array_distinct(reached)))
-    cell_columns = [f"{axis}_cell" for axis in axes]
-    searches = searches.select(F.xxhash64("level", *cell_columns).alias("cell"), *axes, "radius")
+    return searches.select(F.xxhash64("level", *(f"{axis}_cell" for axis in axes)).alias("cell"), *axes, "radius")
+
 
-    levels = sites.agg(F.collect_set("level")).scalar()
-    residents = sites.withColumn("level", levels).withColumn("level", F.explode("level"))
-    residents = residents.select(
+def _residents(sites: DataFrame, axes: Sequence[str], levels: list[int]) -> DataFrame:
+    """Every site, in the ``cell`` that holds it at each of ``levels``."""
+    return sites.withColumn("level", F.explode(F.lit(levels).cast("array<int>"))).select(
         F.xxhash64("level", *(_cell_along(F.col(axis)) for axis in axes)).alias("cell"),
         *(F.col(axis).alias(f"{axis}_other") for axis in axes),
         "ids",
     )
-    gaps = [F.col(axis) - F.col(f"{axis}_other") for axis in axes]
-    distance = F.sqrt(sum_of(gap * gap for gap in gaps))
-    return (
-        salted_join(residents, searches, ["cell"], spread_by="ids")
-        .withColumn("distance", F.nanvl(distance, F.lit(math.inf)))
-        .where(F.col("distance") <= F.col("radius"))
-        .select(*axes, "distance", F.explode("ids").alias("neighbour_id"))
-    )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flatlake.frames import any_of, join_with_nulls, key_hash, window_by
-from flatlake.operators.skew import by_group_size
+from flatlake.operators.skew import by_group_size, lookup_join
 
 # A bucket spans 0.07% of its values, and all positive doubles together fill about two million buckets.
 BUCKETS_PER_DOUBLING = 1024
@@ -37,7 +37,7 @@ def exact_quantiles(
     """
     values = _distinct_values(rows.withColumn("value", value.cast("double")), keys, BUCKETS_PER_DOUBLING)
     wanted = _wanted_buckets(values.groupBy(*keys, "bucket").agg(F.sum("count").alias("count")), keys, fractions)
-    candidates = join_with_nulls(values, wanted, [*keys, "bucket"])
+    candidates = lookup_join(values, wanted, [*keys, "bucket"], spread_by="value")
     return _pick(candidates, keys, fractions).withColumnRenamed("total", count_name)
 
 

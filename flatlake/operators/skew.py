@@ -11,9 +11,11 @@ from flatlake.frames import join_with_nulls, key_hash, small_frame
 from flatlake.storage import materialize
 
 ROWS_PER_PIECE = 25_000
-MAX_PIECES = 16_384
 
-# A key outside the heaviest 10,000 holds at most a ten-thousandth of the rows.
+# With this many pieces for each shuffle partition, a key is spread as evenly as it can be.
+PIECES_PER_PARTITION = 16
+
+# The most hot keys that are broadcast. Further ones are joined.
 MAX_HOT_KEYS = 10_000
 
 # Counting about this many rows of each piece tells a hot key's size to within a tenth.
@@ -28,37 +30,42 @@ BROADCAST_BYTES = 32 * 2**20
 class HotKeys:
     """The keys that hold more than ``rows_per_piece`` rows, and into how many pieces each is cut.
 
-    Sizes are estimated from a sample, as Spark's own range bounds are. They only steer where a row goes, so
-    they never change a result. The list that is broadcast has ``MAX_HOT_KEYS`` pairs of numbers at most.
+    Sizes are estimated from a sample, as Spark's own range bounds are, unless ``rows`` are already one per key with
+    a ``count`` column. They only steer where a row goes, so they never change a result. The heaviest
+    ``MAX_HOT_KEYS`` are broadcast as pairs of numbers, and any others are kept in a DataFrame.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_piece: int | None = None):
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], rows_per_piece: int | None = None, count: str | None = None
+    ):
         rows_per_piece = rows_per_piece or ROWS_PER_PIECE
-        fraction = min(COUNTED_PER_PIECE / rows_per_piece, 1.0)
-        pieces = F.ceil(F.col("count") / (fraction * rows_per_piece))
+        if count is None:
+            fraction = min(COUNTED_PER_PIECE / rows_per_piece, 1.0)
+            sample = rows.select(*keys).sample(fraction, seed=0)
+            sizes = sample.groupBy(key_hash(keys)).agg((F.count("*") / fraction).alias("size"))
+        else:
+            large = rows.where(F.col(count) > rows_per_piece)
+            sizes = large.groupBy(key_hash(keys)).agg(F.sum(count).alias("size"))
+        useful = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        pieces = F.least(F.ceil(F.col("size") / rows_per_piece), F.lit(useful)).alias("_pieces")
+        hot = sizes.select("_hash", pieces).where(F.col("_pieces") > 1)
         self.keys = list(keys)
-        self._heaviest = (
-            rows.select(*keys)
-            .sample(fraction, seed=0)
-            .groupBy(key_hash(keys))
-            .count()
-            .where(pieces > 1)
-            .orderBy(F.desc("count"))
-            .limit(MAX_HOT_KEYS)
-            .select("_hash", F.least(pieces, F.lit(MAX_PIECES)))
-            .collect()
-        )
+        self._heaviest = hot.orderBy(F.desc("_pieces")).limit(MAX_HOT_KEYS).collect()
+        self._all = materialize(hot) if len(self._heaviest) == MAX_HOT_KEYS else None
+
+    def __bool__(self) -> bool:
+        return bool(self._heaviest)
 
     def __len__(self) -> int:
-        return len(self._heaviest)
+        return len(self._heaviest) if self._all is None else self._all.count()
 
     def only(self, rows: DataFrame) -> DataFrame:
         """The rows of the hot keys."""
-        return self._join(rows, "left_semi")
+        return self._with_pieces(rows).where(F.col("_pieces") > 1).drop("_pieces")
 
     def others(self, rows: DataFrame) -> DataFrame:
         """The rows of all other keys."""
-        return self._join(rows, "left_anti")
+        return self._with_pieces(rows).where(F.col("_pieces") == 1).drop("_pieces")
 
     def split(self, rows: DataFrame, spread_by: str | Column) -> DataFrame:
         """Put each row into one ``_piece`` of its key, by a hash of ``spread_by``."""
@@ -70,12 +77,27 @@ class HotKeys:
         piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
         return self._with_pieces(rows).withColumn("_piece", piece).drop("_pieces")
 
-    def _with_pieces(self, rows: DataFrame) -> DataFrame:
-        return self._join(rows, "left").fillna({"_pieces": 1})
+    def join(self, rows: DataFrame, lookup: DataFrame, spread_by: str | Column, how: str) -> DataFrame:
+        """The ``salted_join`` on these keys."""
+        if not self:
+            return join_with_nulls(rows, lookup, self.keys, how)
+        joined = join_with_nulls(self.split(rows, spread_by), self.repeat(lookup), [*self.keys, "_piece"], how)
+        return joined.drop("_piece")
 
-    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+    def _with_pieces(self, rows: DataFrame) -> DataFrame:
         heaviest = small_frame(rows.sparkSession, self._heaviest, "_hash bigint, _pieces bigint")
-        return rows.select("*", key_hash(self.keys)).join(F.broadcast(heaviest), "_hash", how).drop("_hash")
+        marked = rows.select("*", key_hash(self.keys)).join(F.broadcast(heaviest), "_hash", "left")
+        if self._all is not None:
+            # This join must not gather a key either. None that is unlisted needs more lanes than the last listed one.
+            n_lanes = F.lit(self._heaviest[-1]["_pieces"])
+            lanes = F.explode(F.sequence(F.lit(0), n_lanes - 1)).alias("_lane")
+            marked = (
+                marked.withColumn("_lane", F.pmod(F.spark_partition_id(), F.coalesce("_pieces", n_lanes)))
+                .join(self._all.select("_hash", lanes, F.col("_pieces").alias("_all")), ["_hash", "_lane"], "left")
+                .withColumn("_pieces", F.coalesce("_pieces", "_all"))
+                .drop("_lane", "_all")
+            )
+        return marked.drop("_hash").fillna({"_pieces": 1})
 
 
 def salted_join(
@@ -91,10 +113,7 @@ def salted_join(
     Each hot key is cut into pieces by ``spread_by``, and only its look-up rows are repeated, once per piece.
     ``how`` is "inner" or "left". Null keys match each other.
     """
-    hot = HotKeys(rows, keys, rows_per_piece)
-    if not hot:
-        return join_with_nulls(rows, lookup, keys, how)
-    return join_with_nulls(hot.split(rows, spread_by), hot.repeat(lookup), [*keys, "_piece"], how).drop("_piece")
+    return HotKeys(rows, keys, rows_per_piece).join(rows, lookup, spread_by, how)
 
 
 def lookup_join(
@@ -124,14 +143,11 @@ def by_group_size(
 ) -> DataFrame:
     """Unite the results of two equivalent methods, each applied to the groups that suit it.
 
-    ``small`` may hold a group in memory. ``large`` must work for groups of any size, and gets all of them
-    if there are too many large ones to list.
+    ``small`` may hold a group in memory. ``large`` must work for groups of any size.
     """
     hot = HotKeys(rows, keys, SMALL_GROUP_ROWS)
     if not hot:
         return small(rows)
-    if len(hot) == MAX_HOT_KEYS:
-        return large(rows)
     return small(hot.others(rows)).unionByName(large(hot.only(rows)))
 
 

@@ -58,6 +58,16 @@ def test_only_hot_keys_are_cut_into_pieces(spark):
     assert sizes.agg(F.sum("count")).first()[0] == 300_000
 
 
+def test_hot_keys_beyond_the_broadcast_list_are_cut_too(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
+    rows = spark.range(6_000).withColumn("key", F.when(F.col("id") < 5_000, F.col("id") % 5).otherwise(F.col("id")))
+    hot = skew.HotKeys(rows, ["key"], rows_per_piece=100)
+    assert len(hot) == 5
+    assert hot.split(rows, "id").groupBy("key", "_piece").count().agg(F.max("count")).first()[0] < 150
+    joined = hot.join(rows, rows.groupBy("key").count(), "id", "inner")
+    assert values_of(joined, "count") == {1_000: 5_000, 1: 1_000}
+
+
 @pytest.mark.parametrize("join", [skew.salted_join, skew.lookup_join])
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_joins_match_null_keys_and_lose_no_row(spark, rows, either_path, join, how):
@@ -138,7 +148,7 @@ def test_components_follow_long_chains_and_hubs(spark, either_path):
 
 
 @pytest.mark.parametrize("size", [1, 4, 450])
-def test_nearest_neighbours_are_exact(spark, size):
+def test_nearest_neighbours_are_exact(spark, either_path, size):
     random = np.random.default_rng(3)
     copies, cloud, dense = np.ones((150, 3)), random.normal(0, 5, (200, 3)), random.normal(2, 1e-4, (97, 3))
     points = random.permutation(np.vstack([copies, cloud, dense, random.normal(0, 1e7, (3, 3))]))[:size]
