@@ -25,11 +25,12 @@ def clean_rates(rates: DataFrame) -> DataFrame:
 
 def rate_trend(rates: DataFrame, grain: str, first: date | None = None, last: date | None = None) -> DataFrame:
     """The means of the stored 32-bit rates per "day" or "month", over records, between two days inclusive."""
-    records = clean_rates(rates)
+    # Valid days sort as text, so bounds that are text reach the scan of raw records and of the table alike.
     if first is not None:
-        records = records.where(F.col("end_of_day") >= first)
+        rates = rates.where(F.col("end_of_day") >= first.isoformat())
     if last is not None:
-        records = records.where(F.col("end_of_day") <= last)
+        rates = rates.where(F.col("end_of_day") <= last.isoformat())
+    records = clean_rates(rates)
     means = [F.avg(F.col(rate).cast("float")).alias(name) for name, rate in TREND_MEASURES.items()]
     n_records = F.count("*").alias("n_records")
     if grain == "day":

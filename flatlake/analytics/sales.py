@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
@@ -11,6 +13,13 @@ from flatlake.functions.numbers import finite, is_positive
 from flatlake.functions.periods import is_month
 
 
+def months_before(sales: DataFrame, day: date) -> Column:
+    """Whether a valid month begins before ``day``, in a form that reaches the scan whether months are text or dates."""
+    if isinstance(sales.schema["month"].dataType, DateType):
+        return F.col("month") < day
+    return F.col("month") <= (day - timedelta(days=1)).isoformat()[:7]
+
+
 def dated_sales(sales: DataFrame) -> DataFrame:
     """The sales of valid months, with ``month`` as a date and with ``sale_year``."""
     month = F.col("month")

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatlake.analytics.sales import sized_sales
+from flatlake.analytics.sales import months_before, sized_sales
 from flatlake.frames import all_present
 from flatlake.functions.numbers import LARGEST_LOG, clamp
 from flatlake.functions.periods import month_gap
@@ -16,9 +16,6 @@ from flatlake.storage import materialize
 
 PRICE_SERIES = ("town", "flat_type")
 
-# The market's growth is measured over this many months.
-TREND_MONTHS = 18
-
 # In a series' level, a month counts half as much as one this many months later.
 HALF_LIFE_MONTHS = 6
 
@@ -28,17 +25,19 @@ MAX_SWING = 0.25
 # A month's median counts in proportion to its sales, up to this many.
 FULL_WEIGHT_SALES = 30
 
-# A rate's drift is measured over this many published days, and its level over the last few of them.
-DRIFT_DAYS, LEVEL_DAYS = 10, 3
+# A rate's level is measured over this many published days.
+LEVEL_DAYS = 3
 
 
-def forecast_town_prices(sales: DataFrame, first_month: date, months: int = 6, min_history: int = 24) -> DataFrame:
+def forecast_town_prices(
+    sales: DataFrame, first_month: date, months: int = 6, min_history: int = 24, trend_months: int = 18
+) -> DataFrame:
     """Forecast each town and flat type's median price per square metre from its months before ``first_month``.
 
-    Single series are too noisy to show a trend, so all share the market's recent growth. Each continues from
-    its own level: a mean of its recent months, with that growth taken out.
+    Single series are too noisy to show a trend, so all share the market's growth over ``trend_months``. Each
+    continues from its own level: a mean of as many of its latest months, with that growth taken out.
     """
-    past = sized_sales(sales).where(all_present(PRICE_SERIES) & (F.col("month") < first_month))
+    past = sized_sales(sales.where(months_before(sales, first_month))).where(all_present(PRICE_SERIES))
     history = materialize(
         exact_median(past, [*PRICE_SERIES, "month"], F.col("psm"), "median").select(
             *PRICE_SERIES,
@@ -47,8 +46,8 @@ def forecast_town_prices(sales: DataFrame, first_month: date, months: int = 6, m
             F.least("n_sales", F.lit(FULL_WEIGHT_SALES)).alias("weight"),
         )
     )
-    growth = _shared_growth(history.where(F.col("time") >= -TREND_MONTHS))
-    levels = _levels(history.withColumn("value", F.col("value") - growth * F.col("time")), min_history)
+    growth = _shared_growth(history.where(F.col("time") >= -trend_months))
+    levels = _levels(history.withColumn("value", F.col("value") - growth * F.col("time")), min_history, trend_months)
     return levels.withColumn("time", F.explode(F.sequence(F.lit(0), F.lit(months - 1)))).select(
         *PRICE_SERIES,
         F.add_months(F.lit(first_month), "time").alias("month"),
@@ -57,14 +56,14 @@ def forecast_town_prices(sales: DataFrame, first_month: date, months: int = 6, m
     )
 
 
-def _levels(history: DataFrame, min_history: int) -> DataFrame:
+def _levels(history: DataFrame, min_history: int, n_months: int) -> DataFrame:
     """The weighted mean of each long enough series' last months, in which later months count more."""
     series = Window.partitionBy(*PRICE_SERIES)
     age = F.row_number().over(series.orderBy(F.desc("time"))) - 1
     weight = F.col("weight") * F.pow(F.lit(0.5), F.col("age") / HALF_LIFE_MONTHS)
     return (
         history.withColumns({"age": age, "n_history_months": F.count("*").over(series)})
-        .where((F.col("n_history_months") >= min_history) & (F.col("age") < TREND_MONTHS))
+        .where((F.col("n_history_months") >= min_history) & (F.col("age") < n_months))
         .withColumn("value", _without_misprints())
         .groupBy(*PRICE_SERIES, "n_history_months")
         .agg((F.sum(weight * F.col("value")) / F.sum(weight)).alias("level"))
@@ -88,11 +87,11 @@ def _shared_growth(recent: DataFrame) -> float:
     return moments.agg(F.sum("rise") / F.sum("run")).first()[0] or 0.0
 
 
-def forecast_rates(series: DataFrame, horizon: int = 10, min_days: int = 60) -> DataFrame:
+def forecast_rates(series: DataFrame, horizon: int = 10, min_days: int = 60, drift_days: int = 10) -> DataFrame:
     """Forecast the three-month rate of each series' last ``horizon`` days from the days before them.
 
     A compounded rate is a moving average and so keeps its direction for a while. The forecast continues the
-    median slope between its recent days (a Theil-Sen line), which a misprint or two cannot tilt.
+    median slope between its last ``drift_days`` (a Theil-Sen line), which a misprint or two cannot tilt.
     """
     newest_first = Window.partitionBy("dataset").orderBy(F.desc("end_of_day"))
     whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -100,7 +99,7 @@ def forecast_rates(series: DataFrame, horizon: int = 10, min_days: int = 60) ->
     recent = F.col("recent")
 
     def slopes_from(later: Column, index: Column) -> Column:
-        earlier = F.slice(recent, index + 2, DRIFT_DAYS)
+        earlier = F.slice(recent, index + 2, drift_days)
         return F.transform(earlier, lambda point: (later.rate - point.rate) / (later.day - point.day))
 
     def continue_from(point: Column) -> Column:
@@ -110,7 +109,7 @@ def forecast_rates(series: DataFrame, horizon: int = 10, min_days: int = 60) ->
     forecast = _array_median(F.transform(F.slice(recent, 1, LEVEL_DAYS), continue_from))
     return (
         series.withColumns({"back": F.row_number().over(newest_first), "n_days": F.count("*").over(whole)})
-        .where((F.col("n_days") >= min_days) & (back <= horizon + DRIFT_DAYS))
+        .where((F.col("n_days") >= min_days) & (back <= horizon + drift_days))
         .withColumn("recent", F.collect_list(known_point).over(whole))
         .where(back <= horizon)
         .withColumn("drift", F.coalesce(_array_median(F.flatten(F.transform(recent, slopes_from))), F.lit(0.0)))

@@ -13,19 +13,19 @@ from pyspark.sql import functions as F
 
 from flatlake.frames import all_present
 from flatlake.functions.periods import moment
-from flatlake.operators.skew import salted_join
+from flatlake.operators.skew import lookup_join, salted_join
 from flatlake.schemas import BLOCK
+from flatlake.storage import materialize
 
 
-def _look_alikes() -> Column:
-    """A key for each set of look-alikes that a sale is in, from the most specific to all sales."""
+def _circles() -> dict[str, Column]:
+    """A key for each set of look-alikes that a sale is in, from the most specific to the widest."""
     era = F.floor(F.col("lease_commence_date") / 5)
-    return F.array(
-        F.when(all_present(BLOCK), F.xxhash64(*BLOCK, "flat_type")),
-        F.xxhash64("flat_type", F.floor("floor_area_sqm"), era),
-        F.xxhash64("flat_type", era),
-        F.lit(0),
-    )
+    return {
+        "same_block": F.when(all_present(BLOCK), F.xxhash64(*BLOCK, "flat_type")),
+        "same_size": F.xxhash64("flat_type", F.floor("floor_area_sqm"), era),
+        "same_era": F.xxhash64("flat_type", era),
+    }
 
 
 def predict_flat_models(training: DataFrame, sales: DataFrame) -> DataFrame:
@@ -33,21 +33,25 @@ def predict_flat_models(training: DataFrame, sales: DataFrame) -> DataFrame:
 
     ``is_missing`` tells whether the sale had none of its own. Without labelled rows the result is empty.
     """
-    circles = F.posexplode(_look_alikes()).alias("breadth", "circle")
-    votes = (
-        training.where(F.col("flat_model").isNotNull())
-        .select(F.upper("flat_model").alias("label"), circles)
-        .where(F.col("circle").isNotNull())
-        .groupBy("breadth", "circle", "label")
-        .count()
-    )
-    winners = votes.groupBy("breadth", "circle").agg(F.max(F.struct("count", "label")).label.alias("label"))
-    asked = sales.select("record_id", F.col("flat_model").isNull().alias("is_missing"), circles)
-    return (
-        salted_join(asked, winners, ["breadth", "circle"], spread_by="record_id")
-        .groupBy("record_id", "is_missing")
-        .agg(F.min_by("label", "breadth").alias("predicted_model"))
-    )
+    circles = _circles()
+    labelled = training.where(F.col("flat_model").isNotNull()).withColumns(circles | {"label": F.upper("flat_model")})
+    block_votes = labelled.where(F.col("same_block").isNotNull()).withColumn("count", F.lit(1))
+    wider_votes = materialize(labelled.groupBy("same_size", "same_era", "label").count())
+    commonest = _winners(wider_votes, [], "label").first().label
+
+    # Only the blocks grow with the data, so that is the one join that shuffles the sales.
+    asked = sales.withColumns(circles).select("record_id", F.col("flat_model").isNull().alias("is_missing"), *circles)
+    asked = salted_join(asked, _winners(block_votes, ["same_block"], "by_block"), ["same_block"], "record_id", "left")
+    for circle, name in (("same_size", "by_size"), ("same_era", "by_era")):
+        asked = lookup_join(asked, _winners(wider_votes, [circle], name), [circle], "record_id", "left")
+    label = F.coalesce("by_block", "by_size", "by_era", F.lit(commonest))
+    return asked.select("record_id", "is_missing", label.alias("predicted_model")).where(F.lit(commonest is not None))
+
+
+def _winners(votes: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Each group's label with the most votes; ties go to the last in the alphabet."""
+    totals = votes.groupBy(*keys, "label").agg(F.sum("count").alias("count"))
+    return totals.groupBy(*keys).agg(F.max(F.struct("count", "label")).label.alias(name))
 
 
 def impute_flat_models(sales: DataFrame, held_out_from: datetime) -> DataFrame:

@@ -1,58 +1,18 @@
-"""Least-squares models with one effect per month.
-
-Spark reduces the sales to normal equations with one unknown per month. Their size depends on the calendar
-alone, so they are solved directly, with no iterations over the data.
-"""
+"""Least-squares models with one effect per month. Spark reduces the sales to sparse equations in the months."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlake.analytics.sales import sized_sales
-from flatlake.frames import all_present, collect_at_most, key_hash, small_frame, window_by
+from flatlake.frames import all_present, key_hash, small_frame, window_by
 from flatlake.functions.periods import month_from_number, month_number
+from flatlake.models.month_equations import Product, gram_product, solve
 from flatlake.schemas import BLOCK, LIKE_FLAT
 from flatlake.storage import materialize
 
-# Two centuries of months, whose equations take 46 MB.
-MAX_MONTHS = 2_400
-
-TERM_SCHEMA = "row int, column int, coefficient double, target double"
-
-
-@dataclass(frozen=True)
-class MonthEquations:
-    """``matrix @ effects = targets`` for the ascending month numbers in ``months``."""
-
-    months: np.ndarray
-    matrix: np.ndarray
-    targets: np.ndarray
-
-    @classmethod
-    def from_terms(cls, terms: DataFrame) -> MonthEquations:
-        """Add up terms, each of which adds a ``coefficient`` to one cell and a ``target`` to its row."""
-        rows = (
-            terms.groupBy("row", "column")
-            .agg(F.sum("coefficient").alias("coefficient"), F.sum("target").alias("target"))
-            .groupBy("row")
-            .agg(
-                F.map_from_entries(F.collect_list(F.struct("column", "coefficient"))).alias("cells"),
-                F.sum("target").alias("target"),
-            )
-        )
-        equations = sorted(collect_at_most(rows, MAX_MONTHS, "months with sales"), key=lambda equation: equation.row)
-        months = np.array([equation.row for equation in equations], dtype=int)
-        matrix = np.zeros((len(months), len(months)))
-        for index, equation in enumerate(equations):
-            matrix[index, np.searchsorted(months, list(equation.cells))] = list(equation.cells.values())
-        return cls(months, matrix, np.array([equation.target for equation in equations]))
-
 
 def repeat_sales_index(sales: DataFrame) -> DataFrame:
     """A monthly index fitted to the changes in log price between successive sales of like flats.
@@ -60,9 +20,14 @@ def repeat_sales_index(sales: DataFrame) -> DataFrame:
     Comparing a flat only with its like keeps the changing mix of flats out of the index. It is 100 in the
     earliest paired month and covers the months that a chain of pairs links to that one.
     """
+
+    def end(month: str, sign: int) -> Column:
+        weight, target = sign * F.sqrt("n"), sign * F.col("change")
+        return F.struct(F.col(month).alias("number"), weight.alias("weight"), "n", target.alias("target"))
+
     history = window_by(LIKE_FLAT).orderBy("later")
     change = F.col("level") - F.lag("level").over(history)
-    pairs = (
+    pairs = materialize(
         sized_sales(sales)
         .where(all_present(LIKE_FLAT))
         .groupBy(*LIKE_FLAT, month_number(F.col("month")).alias("later"))
@@ -70,33 +35,27 @@ def repeat_sales_index(sales: DataFrame) -> DataFrame:
         .select("later", F.lag("later").over(history).alias("earlier"), change.alias("change"))
         .where(F.col("earlier").isNotNull())
         .groupBy("earlier", "later")
-        .agg(F.count("*").cast("double").alias("n"), F.sum("change").alias("change"))
-    )
-    equations = MonthEquations.from_terms(
-        pairs.selectExpr(
-            """stack(4, earlier, earlier, n, -change,
-                        later, later, n, change,
-                        earlier, later, -n, 0D,
-                        later, earlier, -n, 0D) AS (row, column, coefficient, target)"""
-        )
+        .agg(F.count("*").alias("n"), F.sum("change").alias("change"))
+        .select(F.array(end("earlier", -1), end("later", 1)).alias("cells"))
     )
-    linked = _linked_to_first(equations.matrix)
-    free = linked[1:]
-    effects = np.zeros(len(equations.months))
-    effects[free] = np.linalg.solve(equations.matrix[np.ix_(free, free)], equations.targets[free])
-    rows = [(int(equations.months[i]), int(equations.matrix[i, i]), float(100 * np.exp(effects[i]))) for i in linked]
+    months, n_cells, n_pairs, targets = _sums_by_month(pairs, F.col("n"), F.col("target"))
+    multiply = gram_product(pairs, months, n_cells.sum())
+    is_base = np.arange(len(months)) == 0
+    linked = _linked_to(is_base, multiply)
+    free = linked & ~is_base
+    effects = solve(lambda vector: free * multiply(vector), n_pairs, free * targets)
+    rows = zip(*(values[linked].tolist() for values in (months, n_pairs, 100 * np.exp(effects))), strict=True)
     index = small_frame(sales.sparkSession, rows, "month int, n_pairs bigint, price_index double")
     return index.withColumn("month", month_from_number(F.col("month")))
 
 
-def _linked_to_first(matrix: np.ndarray) -> np.ndarray:
-    """The positions that a chain of non-zero cells connects to position 0."""
-    reached = np.arange(len(matrix)) == 0
-    frontier = reached
+def _linked_to(start: np.ndarray, multiply: Product) -> np.ndarray:
+    """The months that a chain of pairs connects to ``start``. A product is negative in the neighbouring months."""
+    reached = frontier = start
     while frontier.any():
-        frontier = matrix[frontier].any(axis=0) & ~reached
+        frontier = (multiply(frontier * 1.0) < 0) & ~reached
         reached = reached | frontier
-    return np.flatnonzero(reached)
+    return reached
 
 
 def block_premiums(sales: DataFrame, shrinkage: float = 5.0) -> DataFrame:
@@ -106,44 +65,33 @@ def block_premiums(sales: DataFrame, shrinkage: float = 5.0) -> DataFrame:
     block effects, which pulls blocks with few sales towards no premium. Given the month effects, a block's
     effect has a closed form; putting that in leaves equations in the months alone.
     """
+    damped, n = F.col("n_sales") + shrinkage, F.col("n")
     blocks = materialize(
         sized_sales(sales)
         .where(all_present(BLOCK))
         .groupBy(*BLOCK, month_number(F.col("month")).alias("number"))
         .agg(F.count("*").alias("n"), F.sum(F.log("resale_price") - F.log("floor_area_sqm")).alias("total"))
         .groupBy(key_hash(BLOCK), *BLOCK)
-        .agg(F.sum("n").alias("n_sales"), F.collect_list(F.struct("number", "n", "total")).alias("months"))
-        .withColumn("damped", F.col("n_sales") + shrinkage)
+        .agg(
+            F.sum("n").alias("n_sales"),
+            F.sum("total").alias("block_total"),
+            F.collect_list(F.struct("number", "n", "total")).alias("cells"),
+        )
+        .withColumn("cells", F.transform("cells", lambda cell: cell.withField("weight", cell.n / F.sqrt(damped))))
     )
-    equations = MonthEquations.from_terms(blocks.select("months", "damped").mapInArrow(_eliminate_blocks, TERM_SCHEMA))
-    effects = np.linalg.solve(equations.matrix, equations.targets)
-
-    effect_of = F.map_from_arrays(F.lit(equations.months.astype("int32")), F.lit(effects))
-    residual = F.aggregate(
-        "months", F.lit(0.0), lambda total, month: total + month.total - month.n * effect_of[month.number]
+    months, n_cells, n_sales, absorbed, targets = _sums_by_month(
+        blocks, n, n * n / damped, F.col("total") - n * F.col("block_total") / damped
     )
-    return blocks.select(*BLOCK, "n_sales", F.exp(residual / F.col("damped")).alias("premium_ratio"))
-
-
-def _eliminate_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What a batch of blocks adds to the month equations, by one matrix product for the whole batch."""
-    for batch in batches:
-        cells = batch.column("months").flatten()
-        block = batch.column("months").value_parent_indices().to_numpy()
-        damped = batch.column("damped").to_numpy()
-        totals = cells.field("total").to_numpy()
-        months, month = np.unique(cells.field("number").to_numpy(), return_inverse=True)
-
-        counts = np.zeros((batch.num_rows, len(months)))
-        counts[block, month] = cells.field("n").to_numpy()
-        matrix = np.diag(counts.sum(axis=0)) - counts.T @ (counts / damped[:, None])
-        targets = np.bincount(month, totals) - counts.T @ (np.bincount(block, totals) / damped)
-        rows, columns = np.nonzero(matrix)
-        yield pa.record_batch(
-            {
-                "row": months[rows],
-                "column": months[columns],
-                "coefficient": matrix[rows, columns],
-                "target": np.where(rows == columns, targets[rows], 0.0),
-            }
-        )
+    multiply = gram_product(blocks, months, n_cells.sum())
+    effects = solve(lambda vector: n_sales * vector - multiply(vector), n_sales - absorbed, targets)
+
+    first = int(months[0]) if len(months) else 0
+    effect_of = F.lit(np.bincount(months - first, effects, 1).astype(float))
+    explained = F.aggregate("cells", F.lit(0.0), lambda total, cell: total + cell.n * effect_of[cell.number - first])
+    return blocks.select(*BLOCK, "n_sales", F.exp((F.col("block_total") - explained) / damped).alias("premium_ratio"))
+
+
+def _sums_by_month(rows: DataFrame, *values: Column) -> list[np.ndarray]:
+    """The ascending month numbers in the rows' ``cells``, how many cells each has, and its sums of ``values``."""
+    sums = rows.select("*", F.inline("cells")).groupBy("number").agg(F.count("*"), *map(F.sum, values))
+    return [column.to_numpy() for column in sums.toArrow().sort_by("number").columns]

@@ -1,14 +1,12 @@
-"""A linear model of numbers and categories, fitted in one pass and applied as a plain column expression.
+"""A linear model whose slopes are fitted within groups, in one pass, and applied as a plain column expression.
 
-One aggregation sums up the products of the numbers for each mix of categories. Those sums are all that least
-squares needs, and their size does not depend on the number of rows.
+Each group has a level of its own, which drops out once its rows are measured from their means. What least squares
+needs is then one small matrix, however many rows and groups there are.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -17,76 +15,31 @@ from pyspark.sql import functions as F
 
 from flatlake.frames import sum_of
 
-MAX_MIXES = 250_000
-
-# A trace of ridge per row makes the solution unique although the categories' effects overlap.
+# A trace of ridge per row gives a number that never varies the slope 0.
 RIDGE = 1e-6
 
 
-@dataclass(frozen=True)
-class Category:
-    """A feature whose ``level`` is a whole number from 0 to below ``n_levels``. Each level has an effect."""
-
-    level: Column
-    n_levels: int
-
-    @classmethod
-    def listed(cls, text: Column, known: Sequence[str]) -> Category:
-        """A level for each known text, and one for all others."""
-        place = F.array_position(F.lit(list(known)).cast("array<string>"), text)
-        return cls(F.coalesce(place, F.lit(0)).cast("int"), len(known) + 1)
-
+def fit_linear(rows: DataFrame, target: Column, numbers: Sequence[Column], groups: Sequence[str]) -> Column | None:
+    """What finite ``numbers`` tell of ``target``, for any rows that have the same columns; None without rows.
 
-def fit_linear(
-    rows: DataFrame, target: Column, numbers: Sequence[Column], categories: Sequence[Category]
-) -> Column | None:
-    """The least-squares prediction of ``target``, for any rows that have the same columns; None without rows.
-
-    Numbers must be finite. A level that no row has gets no effect.
+    Differences between ``groups`` do not bend the slopes. They are left in the residuals, whose overall mean is 0.
     """
-    if math.prod(category.n_levels for category in categories) > MAX_MIXES:
-        raise ValueError(f"The categories have more than {MAX_MIXES:,} mixes.")
-    terms = [F.lit(1.0), *numbers]
-    levels, products = _sum_products(rows, [*terms, target], categories)
-    if len(levels) == 0:
-        return None
-    ends = np.cumsum([len(terms), *(category.n_levels for category in categories)])
-    slopes, *effects = np.split(_solve(products, levels + ends[:-1], ends[-1]), ends[:-1])
-    parts = [term * float(slope) for term, slope in zip(terms, slopes, strict=True)]
-    parts += [F.get(F.lit(effect), category.level) for category, effect in zip(categories, effects, strict=True)]
-    return sum_of(parts)
-
-
-def _sum_products(
-    rows: DataFrame, variables: Sequence[Column], categories: Sequence[Category]
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each mix that occurs, its levels and the matrix of the summed products of ``variables``."""
+    variables = [variable.cast("double").alias(f"x{index}") for index, variable in enumerate([*numbers, target])]
     size = len(variables)
-    values = [variable.cast("double").alias(f"x{index}") for index, variable in enumerate(variables)]
-    levels = {f"level{index}": category.level for index, category in enumerate(categories)}
-    sums = [F.expr(f"sum(x{row} * x{column})") for row, column in combinations_with_replacement(range(size), 2)]
-    mixes = rows.withColumns(levels).select(*levels, *values).groupBy(*levels).agg(*sums).toArrow()
-    table = np.column_stack([column.to_numpy() for column in mixes.columns])
-
-    products = np.zeros((len(table), size, size))
-    row, column = np.triu_indices(size)
-    products[:, row, column] = products[:, column, row] = table[:, len(levels) :]
-    return table[:, : len(levels)].astype(int), products
-
-
-def _solve(products: np.ndarray, unknowns: np.ndarray, size: int) -> np.ndarray:
-    """Solve the normal equations. ``unknowns`` tells where the effect of each mix's levels stands in them.
-
-    The first variable of ``products`` is the constant 1 and the last is the target.
-    """
-    n_terms = products.shape[1] - 1
-    matrix, targets = np.zeros((size, size)), np.zeros(size)
-    overall = products.sum(axis=0)
-    matrix[:n_terms, :n_terms], targets[:n_terms] = overall[:-1, :-1], overall[:-1, -1]
-    for unknown in unknowns.T:
-        np.add.at(matrix[:, :n_terms], unknown, products[:, 0, :-1])
-        np.add.at(targets, unknown, products[:, 0, -1])
-        for other in unknowns.T:
-            np.add.at(matrix, (unknown, other), products[:, 0, 0])
-    matrix[:n_terms, n_terms:] = matrix[n_terms:, :n_terms].T
-    return np.linalg.solve(matrix + RIDGE * overall[0, 0] * np.diag(np.arange(size) > 0), targets)
+    cells = list(combinations_with_replacement(range(size), 2))
+    measures = [
+        "count(*)",
+        *(f"sum(x{index})" for index in range(size)),
+        *(f"sum(x{row} * x{column}) - sum(x{row}) * avg(x{column})" for row, column in cells),
+    ]
+    named = [F.expr(measure).alias(f"m{index}") for index, measure in enumerate(measures)]
+    by_group = rows.select(*groups, *variables).groupBy(*groups).agg(*named)
+    n_rows, *sums = by_group.agg(*(F.sum(f"m{index}") for index in range(len(measures)))).first()
+    if not n_rows:
+        return None
+    means, scatter = np.array(sums[:size]) / n_rows, np.zeros((size, size))
+    row, column = np.transpose(cells)
+    scatter[row, column] = scatter[column, row] = sums[size:]
+    slopes = np.linalg.solve(scatter[:-1, :-1] + RIDGE * n_rows * np.eye(size - 1), scatter[:-1, -1])
+    terms = (number * float(slope) for number, slope in zip(numbers, slopes, strict=True))
+    return sum_of(terms) + float(means[-1] - slopes @ means[:-1])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flatlake.analytics.sales import leased_sales
@@ -13,8 +13,8 @@ from flatlake.storage import cached
 
 AXES = ("level", "size", "age")
 
-# The fit ends when no centre moves by more than this many standard deviations, or after this many passes.
-SETTLED, MAX_PASSES = 0.02, 40
+# The fit ends when this share of the sales is no nearer to another segment's mean than to that of its own.
+SETTLED_SHARE = 0.98
 
 
 def segment_sales(sales: DataFrame, n_segments: int = 8, seed: int = 1) -> DataFrame:
@@ -43,19 +43,35 @@ def _standardized_points(sales: DataFrame) -> DataFrame:
 
 
 def _fit_centres(points: DataFrame, count: int, seed: int) -> list[list[float]]:
+    """Lloyd's passes from k-means|| seeds. Each pass that moves a sale lowers the error, so they come to an end."""
     features = points.select(array_to_vector(F.array(*AXES)).alias("features"))
-    model = KMeans(k=count, seed=seed, maxIter=MAX_PASSES, tol=SETTLED).fit(features)
-    sizes = model.summary.clusterSizes
-    centres = [centre.tolist() for centre, size in zip(model.clusterCenters(), sizes, strict=False) if size]
-    # K-means can end with fewer centres than asked for. The point farthest from all then founds a new one.
-    while len(centres) < count:
-        farthest = points.withColumn("gap", _nearest(centres).gap).orderBy(F.desc("gap"), *AXES).first()
-        if farthest.gap == 0:
-            break
-        centres.append([farthest[axis] for axis in AXES])
-        used = {row.segment for row in points.select(_nearest(centres).segment.alias("segment")).distinct().collect()}
-        centres = [centre for segment, centre in enumerate(centres) if segment in used]
-    return centres
+    centres = [centre.tolist() for centre in KMeans(k=count, seed=seed, maxIter=0).fit(features).clusterCenters()]
+    segments = _describe(points, centres, centres)
+    while True:
+        if len(segments) < count:
+            # Too few centres have sales, so the point farthest from all founds a new segment.
+            centres = [row.mean for row in segments]
+            farthest = points.withColumn("gap", _nearest(centres).gap).orderBy(F.desc("gap"), *AXES).first()
+            if farthest.gap == 0:
+                return centres
+            centres.append([farthest[axis] for axis in AXES])
+            segments = _describe(points, centres, centres)
+            continue
+        means = [row.mean for row in segments]
+        segments = _describe(points, means, centres)
+        if sum(row.n_stayed for row in segments) >= SETTLED_SHARE * sum(row.n for row in segments):
+            return centres
+        centres = means
+
+
+def _describe(points: DataFrame, centres: list[list[float]], before: list[list[float]]) -> list[Row]:
+    """Each ``segment`` that has points: their ``mean``, their number, and how many the centres ``before`` gave it."""
+    stayed = _nearest(before).segment == F.col("segment")
+    segments = points.withColumn("segment", _nearest(centres).segment).groupBy("segment")
+    # The mean of equal numbers must be that number, whatever the sum's rounding does.
+    mean = F.array(*(F.least(F.greatest(F.avg(axis), F.min(axis)), F.max(axis)) for axis in AXES))
+    described = segments.agg(mean.alias("mean"), F.count("*").alias("n"), F.count_if(stayed).alias("n_stayed"))
+    return sorted(described.collect())
 
 
 def _nearest(centres: list[list[float]]) -> Column:

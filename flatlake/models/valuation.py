@@ -1,25 +1,30 @@
-"""Valuing flats from past sales: a regression on what a flat is, plus a premium for where it stands."""
+"""Valuing flats from past sales: a regression on a flat's numbers, plus effects of its type, design and place.
+
+Every town, type, design and block that was sold has an effect of its own. The effects stay in DataFrames.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatlake.analytics.sales import dated_sales, priced_sales
+from flatlake.analytics.sales import dated_sales, months_before, priced_sales
 from flatlake.frames import all_present
 from flatlake.functions.flats import is_lease_year, mid_storey
 from flatlake.functions.numbers import LARGEST_LOG, clamp
 from flatlake.functions.periods import month_gap
-from flatlake.models.regression import Category, fit_linear
-from flatlake.operators.ordering import first_per_group
-from flatlake.operators.skew import salted_join
+from flatlake.models.regression import fit_linear
+from flatlake.operators.skew import lookup_join, salted_join
 from flatlake.schemas import BLOCK
+from flatlake.storage import materialize
 
-# For each text feature, how many of its commonest values get an effect of their own. The rest share one.
-OWN_EFFECTS = {"town": 63, "flat_type": 15, "flat_model": 31}
+# The features, in the order in which they explain what is left. Without an area, the type alone has to tell the size.
+FEATURES = (("flat_type", "has_area"), ("town",), ("flat_model",))
+MIX = [name for feature in FEATURES for name in feature]
 
 # Areas outside this range, in square metres, are typing errors or square feet.
 PLAUSIBLE_AREA = (15, 400)
@@ -36,32 +41,34 @@ MAX_RESIDUAL = 0.35
 # A block's premium counts as much as the market's zero premium once it has this many sales.
 PRIOR_SALES = 1.0
 
-# A text needs this many sales for its effect to be more than noise.
-MIN_SALES = 10
+# The same for a feature's value. Rare ones are mostly misspellings, so they need more.
+PRIOR_FEATURE_SALES = 5.0
 
 
 @dataclass(frozen=True)
 class ValuationModel:
-    """A fitted model: the expression of a sale's log price, and the blocks' premiums over it."""
+    """A fitted model: a sale's log price by its numbers, each feature's ``effects`` and the blocks' ``premiums``."""
 
     log_price: Column
+    effects: Mapping[tuple[str, ...], DataFrame]
     premiums: DataFrame
 
     @classmethod
     def fit(cls, sales: DataFrame, cutoff: date) -> ValuationModel | None:
         """Learn from the priced sales of the months before ``cutoff``; None if there are none."""
-        past = priced_sales(sales).where(F.col("month") < cutoff)
+        past = priced_sales(sales.where(months_before(sales, cutoff))).withColumn("has_area", _has_area())
         paid = F.log("resale_price")
-        log_price = fit_linear(past, paid, _numbers(cutoff), _categories(past))
+        log_price = fit_linear(past, paid, _numbers(cutoff), MIX)
         if log_price is None:
             return None
-        residual = clamp(paid - log_price, -MAX_RESIDUAL, MAX_RESIDUAL)
-        blocks = past.where(all_present(BLOCK)).select(*BLOCK, residual.alias("residual")).groupBy(*BLOCK)
-        return cls(log_price, blocks.agg((F.sum("residual") / (F.count("*") + PRIOR_SALES)).alias("premium")))
+        effects = _fit_effects(past.withColumn("residual", paid - log_price))
+        residual = clamp(paid - F.col("log_price"), -MAX_RESIDUAL, MAX_RESIDUAL)
+        blocks = _with_effects(past.where(all_present(BLOCK)), log_price, effects).groupBy(*BLOCK)
+        return cls(log_price, effects, blocks.agg((F.sum(residual) / (F.count("*") + PRIOR_SALES)).alias("premium")))
 
     def predict(self, sales: DataFrame) -> DataFrame:
         """The ``predicted_price`` of each sale with a valid month, whatever else it lacks. Its price is not read."""
-        scored = dated_sales(sales).select("record_id", *BLOCK, self.log_price.alias("log_price"))
+        scored = _with_effects(dated_sales(sales).withColumn("has_area", _has_area()), self.log_price, self.effects)
         located = salted_join(scored, self.premiums, BLOCK, spread_by="record_id", how="left")
         log_price = clamp(F.col("log_price") + F.coalesce("premium", F.lit(0.0)), -LARGEST_LOG, LARGEST_LOG)
         return located.select("record_id", F.exp(log_price).alias("predicted_price"))
@@ -72,11 +79,31 @@ def value_later_sales(sales: DataFrame, cutoff: date) -> DataFrame:
     model = ValuationModel.fit(sales, cutoff)
     if model is None:
         return sales.select("record_id", F.lit(None).cast("double").alias("predicted_price")).where(F.lit(False))
-    return model.predict(dated_sales(sales).where(F.col("month") >= cutoff))
+    return model.predict(sales.where(~months_before(sales, cutoff)))
+
+
+def _fit_effects(past: DataFrame) -> dict[tuple[str, ...], DataFrame]:
+    """For each feature in turn, the shrunken mean of what the ones before it left of the ``residual``."""
+    mixes = materialize(past.groupBy(*MIX).agg(F.count("*").alias("n"), F.avg("residual").alias("residual")))
+    left = F.sum(F.col("n") * (F.col("residual") - F.col("log_price")))
+    effects = {}
+    for feature in FEATURES:
+        values = _with_effects(mixes, F.lit(0.0), effects).groupBy(*feature)
+        effects[feature] = materialize(values.agg((left / (F.sum("n") + PRIOR_FEATURE_SALES)).alias("effect")))
+    return effects
+
+
+def _with_effects(rows: DataFrame, start: Column, effects: Mapping[tuple[str, ...], DataFrame]) -> DataFrame:
+    """Add ``log_price``: ``start`` plus the effects of the row's features. A value that was never seen has none."""
+    rows = rows.withColumn("log_price", start)
+    for feature, values in effects.items():
+        joined = lookup_join(rows, values, feature, F.spark_partition_id(), how="left")
+        rows = joined.withColumn("log_price", F.col("log_price") + F.coalesce("effect", F.lit(0.0))).drop("effect")
+    return rows
 
 
 def _has_area() -> Column:
-    return F.col("floor_area_sqm").between(*PLAUSIBLE_AREA)
+    return F.coalesce(F.col("floor_area_sqm").between(*PLAUSIBLE_AREA), F.lit(False))
 
 
 def _numbers(cutoff: date) -> list[Column]:
@@ -92,17 +119,3 @@ def _numbers(cutoff: date) -> list[Column]:
     ]
     trend = [years, F.greatest(years, F.lit(-2 * RECENT_YEARS)), F.greatest(years, F.lit(-RECENT_YEARS))]
     return [*(F.coalesce(number, F.lit(0.0)) for number in flat), *trend]
-
-
-def _categories(past: DataFrame) -> list[Category]:
-    texts = past.unpivot([], list(OWN_EFFECTS), "feature", "text").groupBy("feature", "text").count()
-    frequent = texts.where(F.col("text").isNotNull() & (F.col("count") >= MIN_SALES))
-    ranked = first_per_group(frequent, max(OWN_EFFECTS.values()), "rank", ["feature"], [F.desc("count"), "text"])
-    commonest = sorted(ranked.collect(), key=lambda row: row.rank)
-    town, flat_type, flat_model = (
-        Category.listed(F.col(feature), [row.text for row in commonest if row.feature == feature][:count])
-        for feature, count in OWN_EFFECTS.items()
-    )
-    # Without an area, the flat type alone has to tell the size, so it has a second set of effects.
-    sized_type = flat_type.level + F.when(_has_area(), 0).otherwise(flat_type.n_levels)
-    return [town, Category(sized_type, 2 * flat_type.n_levels), flat_model]

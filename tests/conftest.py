@@ -6,7 +6,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from flatlake.operators import skew
+from flatlake.models import month_equations
+from flatlake.operators import neighbours, skew
 from flatlake.session import create_session
 from tests.support.awkward import awkward_tables
 from tests.support.rows import write_tables
@@ -51,3 +52,5 @@ def large_data_paths(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(skew, "ROWS_PER_PIECE", 3)
     monkeypatch.setattr(skew, "SMALL_GROUP_ROWS", 20)
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(neighbours, "BROADCAST_SITES", 10)
+    monkeypatch.setattr(month_equations, "LOCAL_CELLS", 0)

@@ -10,14 +10,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from flatlake.models import segments
 from flatlake.models.forecasts import forecast_rates, forecast_town_prices
 from flatlake.models.imputation import impute_flat_models
 from flatlake.models.indices import block_premiums, repeat_sales_index
 from flatlake.models.price_factors import fit_town_prices
-from flatlake.models.regression import Category, fit_linear
+from flatlake.models.regression import fit_linear
 from flatlake.models.segments import segment_sales
 from flatlake.models.similarity import nearest_blocks
-from flatlake.models.valuation import value_later_sales
+from flatlake.models.valuation import ValuationModel, value_later_sales
 from flatlake.operators.rate_records import rate_series
 from flatlake.schemas import BLOCK, LIKE_FLAT
 from flatlake.sources.tables import read_table
@@ -51,11 +52,45 @@ def median_error(predicted: pd.Series, actual: pd.Series) -> float:
     return (predicted / actual - 1).abs().median()
 
 
-def test_a_linear_fit_recovers_known_effects(spark):
-    rows = spark.range(600).selectExpr("id % 7 AS x", "id % 11 AS y", "nullif(string(id % 3), '2') AS kind")
-    target = F.expr("3 + 2 * x - y + CASE kind WHEN '0' THEN 5 WHEN '1' THEN -1 ELSE 0 END")
-    prediction = fit_linear(rows, target, [F.col("x"), F.col("y")], [Category.listed(F.col("kind"), ["0", "1"])])
-    assert rows.agg(F.max(F.abs(prediction - target))).first()[0] < 1e-3
+def test_group_levels_do_not_bend_the_slopes(spark):
+    rows = spark.range(600).selectExpr("id % 7 + 9 * (id % 3) AS x", "id % 11 AS y", "nullif(id % 3, 2) AS kind")
+    level = F.expr("CASE kind WHEN 0 THEN 5 WHEN 1 THEN -1 ELSE -4 END")
+    target = F.expr("3 + 2 * x - y") + level
+    prediction = fit_linear(rows, target, [F.col("x"), F.col("y")], ["kind"])
+    assert rows.agg(F.max(F.abs(prediction + level - target))).first()[0] < 1e-3
+
+
+def test_every_town_has_an_effect_of_its_own(spark):
+    def price(number):
+        return 900_000.0 if number == 99 else 450_000.0
+
+    past = [sale(town=f"TOWN {n}", resale_price=price(n)) for n in range(120) for _ in range(200 - n)]
+    model = ValuationModel.fit(sales_frame(spark, past), CUTOFF.date())
+    later = sales_frame(spark, [sale("2022-10", town=f"TOWN {n}", block="never sold") for n in (99, 100)])
+    values = [row.predicted_price for row in model.predict(later).orderBy("record_id").collect()]
+    assert values == pytest.approx([price(99), price(100)], rel=0.05)
+
+
+def test_both_indices_answer_on_three_thousand_months(spark):
+    months = [f"{1800 + number // 12}-{number % 12 + 1:02d}" for number in range(3000)]
+    rows = [
+        sale(month, block=block, resale_price=factor * 1.001**number)
+        for number, month in enumerate(months)
+        for block, factor in (("cheap", 1.0), ("dear", 4.0))
+    ]
+    index = pandas_of(repeat_sales_index(sales_frame(spark, rows))).sort_values("month")
+    assert index.price_index.to_numpy() == pytest.approx(100 * 1.001 ** np.arange(3000))
+    premium = 2 ** (3000 / 3005)
+    premiums = dict(block_premiums(sales_frame(spark, rows)).select("block", "premium_ratio").collect())
+    assert premiums == pytest.approx({"cheap": 1 / premium, "dear": premium})
+
+
+@pytest.mark.parametrize("fit", [repeat_sales_index, block_premiums])
+def test_equations_that_stay_on_the_executors_give_the_same_fit(request, spark, fit):
+    rows = [sale(f"2022-0{1 + n % 5}", block=str(n % 7), resale_price=1e5 + n * n) for n in range(25)]
+    expected = fit(sales_frame(spark, rows)).toArrow()
+    request.getfixturevalue("large_data_paths")
+    assert_same_result(fit(sales_frame(spark, rows)).toArrow(), expected)
 
 
 def test_the_repeat_sales_index_is_the_least_squares_fit(sales, data_dir):
@@ -125,7 +160,9 @@ def test_similar_blocks_are_the_nearest(sales, data_dir):
     assert found.loc[counted.record_id.min()].to_numpy() == pytest.approx(nearest, abs=1e-9)
 
 
-def test_segments_are_compact_and_settled(sales, data_dir):
+@pytest.mark.parametrize("share", [segments.SETTLED_SHARE, 0.998])
+def test_segments_are_compact_and_settled(monkeypatch, sales, data_dir, share):
+    monkeypatch.setattr(segments, "SETTLED_SHARE", share)
     counted = select(data_dir, LEASED_SALES)
     rows = counted.merge(pandas_of(segment_sales(sales)), on="record_id", how="outer")
     points = np.log(rows[["psm", "floor_area_sqm"]]).assign(lease=rows.lease_commence_date)
@@ -133,7 +170,7 @@ def test_segments_are_compact_and_settled(sales, data_dir):
     centres = points.groupby(rows.segment).mean()
     gaps = np.square(points.to_numpy()[:, None] - centres.to_numpy()).sum(axis=2)
     assert len(rows) == len(counted) and centres.index.tolist() == list(range(8))
-    assert (gaps.argmin(axis=1) == rows.segment).mean() >= 0.95
+    assert (gaps.argmin(axis=1) == rows.segment).mean() >= share >= 0.95
     assert gaps[rows.index, rows.segment].sum() <= 0.45 * points.size
 
 
