@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +14,14 @@ from flatlake.storage import MARK_SUCCESS, NewFolder, child_names, exists
 
 FULL, CHANGES = "full", "changes"
 
+# Part of the stored layout: a table must be read with the number that it was written with.
+N_BUCKETS = 64
+
+
+def bucket_of(*values: str | Column) -> Column:
+    """The bucket for rows that are looked up together, because they are equal in ``values``."""
+    return F.pmod(F.hash(*values), F.lit(N_BUCKETS))
+
 
 class KeyedTable:
     """A table kept as numbered folders: a full copy, then the changes since. One job at a time may write.
@@ -22,14 +30,25 @@ class KeyedTable:
     ``_SUCCESS`` marker, so a stopped write changes nothing. After ``max_changes`` upserts the next one
     writes a full copy, which keeps reads cheap. Folders that this object wrote are removed two full copies
     later, which leaves time for readers that are under way.
+
+    With a ``bucket`` expression, the full copy is partitioned by it, and a look-up opens only the buckets it needs.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_changes: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        max_changes: int = 16,
+        bucket: Column | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
         self.max_changes = max_changes
+        self.bucket = bucket
         self.columns = StructType.fromDDL(schema).names
         self._written: list[NewFolder] = []
         self._superseded: list[NewFolder] = []
@@ -38,6 +57,11 @@ class KeyedTable:
         """The current row of every key. Null keys are keys like any other."""
         return self._current(self._live_folders())
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows in the buckets of ``rows``, which need only the columns that ``bucket`` uses."""
+        buckets = [bucket for (bucket,) in rows.select(self.bucket).distinct().collect()]
+        return self._current(self._live_folders(), buckets)
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows.select(*self.columns), _next_version(self._live_folders()), FULL)
@@ -68,11 +92,15 @@ class KeyedTable:
                     break
         return live
 
-    def _current(self, folders: list[str]) -> DataFrame:
+    def _current(self, folders: list[str], buckets: list[int] | None = None) -> DataFrame:
         if not folders:
             return small_frame(self.spark, [], self.schema)
         full_path, *change_paths = (f"{self.path}/{name}" for name in folders)
-        full = self.spark.read.schema(self.schema).parquet(full_path)
+        full = self.spark.read.schema(f"{self.schema}, _bucket int").parquet(full_path)
+        if buckets is not None:
+            # A copy that was written without buckets is read whole.
+            full = full.where(F.col("_bucket").isin(buckets) | F.col("_bucket").isNull())
+        full = full.drop("_bucket")
         if not change_paths:
             return full
         changes = self.spark.read.schema(f"{self.schema}, _removed boolean, _version bigint").parquet(*change_paths)
@@ -82,7 +110,10 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, version: int, content: str) -> str:
         folder = NewFolder(self.spark, self.path, f"{version:012d}-{content}")
-        rows.write.mode("append").options(**MARK_SUCCESS).parquet(folder.path)
+        writer = rows.write
+        if content == FULL and self.bucket is not None:
+            writer = rows.withColumn("_bucket", self.bucket).hint("rebalance", "_bucket").write.partitionBy("_bucket")
+        writer.mode("append").options(**MARK_SUCCESS).parquet(folder.path)
         if content == FULL:
             for old in self._superseded:
                 old.remove()

@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from flatlake.frames import join_with_nulls, small_frame
+from flatlake.frames import all_of, any_of, join_with_nulls, small_frame
 from flatlake.schemas import CURATED_RATE_TYPES, ddl
 from flatlake.storage import exists, materialize
 
+FILTERED_SCOPES = 100
+
 
 def append_table(rows: DataFrame, path: str) -> None:
     """Add rows without any key check, creating the table if it is missing."""
@@ -41,14 +43,33 @@ class RatesTable:
     def append_new(self, rows: DataFrame, scope: Sequence[str] = (), since: date | None = None) -> None:
         """Append the rows that equal no stored row, so that doing it twice changes nothing.
 
-        Rows are compared in the rate columns and ``scope``, with null equal to null. Stored days before the
-        rows' first are not read. A caller who knows that day passes it as ``since``, which saves a pass.
+        Rows are compared in the rate columns and ``scope``, with null equal to null. Only the stored rows near them
+        are read. A caller who knows the rows' first day passes it as ``since``, which saves a pass.
         """
         if exists(self.spark, self.path):
-            day = F.col("end_of_day")
             if since is None:
                 rows = materialize(rows)
-                since = rows.agg(F.min(day)).first()[0]
-            stored = self.read().where((day >= since) | day.isNull())
+                stored = self.read_near(rows, scope)
+            else:
+                stored = self.read().where((F.col("end_of_day") >= since) | F.col("end_of_day").isNull())
             rows = join_with_nulls(rows, stored, [*scope, *CURATED_RATE_TYPES], "left_anti")
-        append_table(rows.select(*self.types), self.path)
+        # Sorted files have narrow statistics, by which later reads skip them.
+        append_table(rows.select(*self.types).sortWithinPartitions(*scope, "end_of_day"), self.path)
+
+    def read_near(self, rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+        """The stored rows in the ``scope`` and between the days of ``rows``, by filters that reach the scan.
+
+        Each scope has days of its own, so one old record does not bring in the history of all. With too many scopes
+        for a filter, all get the widest bounds.
+        """
+        day = F.col("end_of_day")
+        bounds = [F.min(day).alias("_first"), F.max(day).alias("_last"), F.bool_or(day.isNull()).alias("_undated")]
+        spans = rows.groupBy(*scope).agg(*bounds).limit(FILTERED_SCOPES + 1).collect()
+        if len(spans) > FILTERED_SCOPES:
+            return self.read_near(rows)
+
+        def is_within(span: Row) -> Column:
+            days = day.between(span["_first"], span["_last"]) | (day.isNull() & F.lit(span["_undated"]))
+            return all_of([*(F.col(name).eqNullSafe(span[name]) for name in scope), days])
+
+        return self.read().where(any_of([F.lit(False), *map(is_within, spans)]))

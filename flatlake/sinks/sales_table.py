@@ -20,19 +20,26 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 APPLIED = "_APPLIED"
 
 
-def write_month_partitioned(rows: DataFrame, path: str, replace: bool = False) -> None:
-    """Add to, or ``replace``, the folder of each ``month`` in ``rows``. Null months have a folder of their own."""
-    partition_writer(rows, path, ["month"], replace).parquet(path)
+def write_month_partitioned(rows: DataFrame, path: str, replace: bool = False, below: Sequence[str] = ()) -> None:
+    """Add to, or ``replace``, the folder of each ``month`` in ``rows``. Null months have a folder of their own.
+
+    With further partition columns ``below`` the month, only their folders are replaced.
+    """
+    partition_writer(rows, path, ["month", *below], replace).parquet(path)
 
 
 def write_clustered(
-    rows: DataFrame, path: str, replace: bool = False, columns: Sequence[str] = CLUSTER_COLUMNS
+    rows: DataFrame,
+    path: str,
+    replace: bool = False,
+    columns: Sequence[str] = CLUSTER_COLUMNS,
+    below: Sequence[str] = (),
 ) -> None:
     """Write month folders whose files are sorted by ``columns`` and cover separate ranges of them.
 
     Parquet statistics then let a filtered read skip most of a month. A large month is written by many tasks.
     """
-    write_month_partitioned(sort_in_ranges(rows, ["month", *columns]), path, replace)
+    write_month_partitioned(sort_in_ranges(rows, ["month", *below, *columns]), path, replace, below)
 
 
 def in_months(months: Collection[date | None]) -> Column:
@@ -47,12 +54,22 @@ class SalesTable:
     Appending and replacing take their rows from elsewhere, so they can simply be run again. Compacting and
     removing rewrite months from the table's own rows. These are first copied beside the table, and the
     next write finishes an interrupted rewrite from that copy.
+
+    ``sub_partitions`` are whole-number extra columns that cut each month into folders, so that removing a few rows
+    rewrites less. A table that has them is meant to be appended to: replacing affects only the folders written.
     """
 
-    def __init__(self, spark: SparkSession, path: str, extra_columns: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        extra_columns: Mapping[str, str] | None = None,
+        sub_partitions: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.types = CURATED_SALE_TYPES | dict(extra_columns or {})
+        self.sub_partitions = list(sub_partitions)
         self._rewrites = f"{self.path}.rewrites"
 
     def read(self) -> DataFrame:
@@ -63,7 +80,8 @@ class SalesTable:
 
     def register(self, name: str) -> None:
         """Make the table known to SQL clients as ``name``, with the months that it holds now."""
-        definition = f"({ddl(self.types)}) USING parquet PARTITIONED BY (month) LOCATION :path"
+        partitions = ", ".join(["month", *self.sub_partitions])
+        definition = f"({ddl(self.types)}) USING parquet PARTITIONED BY ({partitions}) LOCATION :path"
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) {definition}", {"name": name, "path": self.path})
         self.spark.catalog.recoverPartitions(name)
 
@@ -81,17 +99,17 @@ class SalesTable:
         rows = self.read() if months is None else self.read().where(in_months(months))
         self._rewrite(rows.withColumn("_kept", F.lit(True)))
 
-    def remove(self, unwanted: DataFrame, months: Collection[date | None]) -> None:
-        """Remove the rows of ``months`` that match a row of ``unwanted`` in all its columns.
+    def remove(self, unwanted: DataFrame, within: Column) -> None:
+        """Remove the rows that pass the partition filter ``within`` and match a row of ``unwanted`` in all its columns.
 
-        Only the months that hold such a row are rewritten.
+        Only the folders that hold such a row are rewritten.
         """
         self.recover()
         flags = unwanted.distinct().withColumn("_kept", F.lit(False))
-        rows = self.read().where(in_months(months)).join(flags, unwanted.columns, "left").fillna({"_kept": True})
-        affected = [row.month for row in rows.where(~F.col("_kept")).select("month").distinct().collect()]
+        rows = self.read().where(within).join(flags, unwanted.columns, "left").fillna({"_kept": True})
+        affected = [row.folder for row in rows.where(~F.col("_kept")).select(self._folder()).distinct().collect()]
         if affected:
-            self._rewrite(rows.where(in_months(affected)))
+            self._rewrite(rows.where(self._folder().isin(affected)))
 
     def recover(self) -> None:
         """Finish a rewrite that stopped after its copy was complete. An incomplete copy changed nothing."""
@@ -103,7 +121,13 @@ class SalesTable:
 
     def _write(self, rows: DataFrame, replace: bool) -> None:
         self.recover()
-        write_clustered(rows.select(*self.types), self.path, replace)
+        write_clustered(rows.select(*self.types), self.path, replace, below=self.sub_partitions)
+
+    def _folder(self) -> Column:
+        """The path of a row's ``folder`` in the table."""
+        values = {name: F.col(name).cast("string") for name in ("month", *self.sub_partitions)}
+        parts = (F.concat(F.lit(f"{name}="), F.ifnull(value, F.lit(NULL_PARTITION))) for name, value in values.items())
+        return F.concat_ws("/", *parts).alias("folder")
 
     def _rewrite(self, rows: DataFrame) -> None:
         rewrite = NewFolder(self.spark, self._rewrites, "rewrite")
@@ -117,9 +141,10 @@ class SalesTable:
     def _apply(self, rewrite: str, copy_name: str) -> None:
         rows = self.spark.read.schema(ddl(self.types | {"_kept": "boolean"})).parquet(f"{rewrite}/{copy_name}")
         kept = rows.where("_kept").drop("_kept")
-        write_clustered(kept, self.path, replace=True)
-        # Replacing months cannot leave one empty, so such a month is overwritten on its own.
-        for emptied in rows.groupBy("month").agg(F.bool_or("_kept").alias("any")).where(~F.col("any")).collect():
-            folder = f"{self.path}/month={emptied.month or NULL_PARTITION}"
-            kept.drop("month").limit(0).write.mode("overwrite").parquet(folder)
+        write_clustered(kept, self.path, replace=True, below=self.sub_partitions)
+        # Replacing folders cannot leave one empty, so such a folder is overwritten on its own.
+        folders = rows.groupBy(self._folder()).agg(F.bool_or("_kept").alias("any"))
+        no_rows = kept.drop("month", *self.sub_partitions).limit(0)
+        for emptied in folders.where(~F.col("any")).collect():
+            no_rows.write.mode("overwrite").parquet(f"{self.path}/{emptied.folder}")
         touch(self.spark, f"{rewrite}/{APPLIED}")

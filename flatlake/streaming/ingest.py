@@ -2,28 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlake.feeds import RATES
 from flatlake.functions.periods import parse_month
 from flatlake.operators.curation import curate_resale, drop_incomplete, read_rate_numbers, type_rates
 from flatlake.schemas import RATE_COLUMNS, SALE_COLUMNS
-from flatlake.sinks.keyed_table import KeyedTable
+from flatlake.sinks.keyed_table import KeyedTable, bucket_of
 from flatlake.sinks.rates_table import RatesTable
-from flatlake.sinks.sales_table import SalesTable
+from flatlake.sinks.sales_table import SalesTable, in_months
 from flatlake.sources.batches import document_rows, parse_documents
 from flatlake.sources.pages import PAGE_SLOT, last_attempts, parse_pages, unnest_records
-from flatlake.storage import cached, exists
+from flatlake.storage import cached, exists, touch
 from flatlake.streaming.job import StreamJob
 from flatlake.taxonomy import DEFAULT_TAXONOMY, Taxonomy
 
+# A folder of the table holds one month of this many neighbouring pages, about half a million sales.
+PAGES_PER_GROUP = 1024
+
 
 class SalesIngest(StreamJob):
     """Curates arriving pages into the sales table. A later attempt at a page replaces the rows of earlier ones.
 
-    An index holds the stored attempt of each page and the months that it went to. New pages are appended;
-    only months that hold rows of a replaced page are rewritten. Unreadable pages go to ``rejected``.
+    An index holds the stored attempt of each page and the months that it went to. New pages are appended
+    without a look at the table. Each month is cut into groups of pages, and only the folders that hold rows of a
+    replaced page are read and rewritten. Unreadable pages go to ``rejected``.
     """
 
     inputs = ("resale_pages",)
@@ -31,9 +35,10 @@ class SalesIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, taxonomy: Taxonomy = DEFAULT_TAXONOMY):
         super().__init__(spark, folder)
         self.taxonomy = taxonomy
-        self.table = SalesTable(spark, f"{self.folder}/table", {"page_id": "bigint"})
-        index_schema = "pull_id bigint, page_offset bigint, page_id bigint, months array<date>"
-        self._index = KeyedTable(spark, f"{self.folder}/stored_pages", index_schema, PAGE_SLOT)
+        origin = {"page_id": "bigint", "page_group": "bigint"}
+        self.table = SalesTable(spark, f"{self.folder}/table", origin, sub_partitions=["page_group"])
+        schema = "pull_id bigint, page_offset bigint, page_id bigint, months array<date>"
+        self._index = KeyedTable(spark, f"{self.folder}/stored_pages", schema, PAGE_SLOT, bucket=bucket_of("pull_id"))
 
     def prepare(self, pages: DataFrame) -> DataFrame:
         parsed = parse_pages(pages, SALE_COLUMNS)
@@ -41,32 +46,42 @@ class SalesIngest(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         is_readable = F.col("records").isNotNull()
+        begun = f"{self.folder}/begun/{batch_id}"
+        is_repeat = exists(self.spark, begun)
+        touch(self.spark, begun)
         with cached(batch):
             rejected = batch.where(~is_readable).drop("records", "total")
             rejected.write.mode("overwrite").parquet(f"{self.folder}/rejected/batch_id={batch_id}")
-            with cached(self._newer_than_stored(last_attempts(batch.where(is_readable)))) as accepted:
-                if exists(self.spark, self.table.path):
-                    self._remove_earlier_rows(accepted)
-                self.table.append(curate_resale(unnest_records(accepted, ["page_id"]), self.taxonomy))
+            with cached(self._newer_than_stored(batch.where(is_readable))) as accepted:
+                self._remove_earlier_rows(accepted, is_repeat)
+                sales = unnest_records(accepted, ["page_id", _page_group()])
+                self.table.append(curate_resale(sales, self.taxonomy))
                 self._index.upsert(accepted)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("page_group")
 
     def _newer_than_stored(self, pages: DataFrame) -> DataFrame:
-        stored = self._index.read().select(*PAGE_SLOT, F.struct("page_id", "months").alias("stored"))
+        stored = self._index.read_near(pages).select(*PAGE_SLOT, F.struct("page_id", "months").alias("stored"))
         return (
-            pages.select(*PAGE_SLOT, "page_id", "records")
+            last_attempts(pages.select(*PAGE_SLOT, "page_id", "records"))
             .join(stored, list(PAGE_SLOT), "left")
             .where(F.col("stored").isNull() | (F.col("page_id") > F.col("stored.page_id")))
             .withColumn("months", F.array_distinct(F.transform(F.array_distinct("records.month"), parse_month)))
         )
 
-    def _remove_earlier_rows(self, accepted: DataFrame) -> None:
+    def _remove_earlier_rows(self, accepted: DataFrame, is_repeat: bool) -> None:
         """Remove the attempts being replaced, and what a stopped try at this micro-batch already appended."""
-        attempts = accepted.select(F.inline(F.array_compact(F.array("stored", F.struct("page_id", "months")))))
-        months = [row.month for row in attempts.select(F.explode("months").alias("month")).distinct().collect()]
-        self.table.remove(attempts.select("page_id"), months)
+        attempts = accepted.where(F.col("stored").isNotNull()).select("stored.*")
+        if is_repeat:
+            attempts = attempts.unionByName(accepted.select("page_id", "months"))
+        if folders := attempts.select(F.explode("months"), _page_group()).distinct().collect():
+            months, groups = map(set, zip(*folders, strict=True))
+            self.table.remove(attempts.select("page_id"), in_months(months) & F.col("page_group").isin(groups))
+
+
+def _page_group() -> Column:
+    return F.expr(f"page_id div {PAGES_PER_GROUP}").alias("page_group")
 
 
 class RatesAppend(StreamJob):

@@ -4,58 +4,82 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatlake.functions.paths import raw_batch_of, without_marker
-from flatlake.functions.periods import valid_period
+from flatlake.functions.paths import mark_from_path, raw_batch_of, without_marker
+from flatlake.functions.periods import month_number, valid_period
 from flatlake.operators.skew import salted_join
-from flatlake.sinks.keyed_table import KeyedTable
+from flatlake.sinks.keyed_table import KeyedTable, bucket_of
 from flatlake.storage import cached, materialize
 from flatlake.streaming.job import StreamJob
 
 
 class DatasetMarks(StreamJob):
-    """Each dataset's mark and loaded volume. A batch that is entered again counts once, as last entered."""
+    """Each dataset's mark and loaded volume. A batch that is entered again counts once, as last entered.
+
+    A micro-batch looks up only the batches that it names, and adds the difference to their datasets' totals. Batches
+    are stored by the month in their name, so new entries meet only the recent ones.
+    """
 
     inputs = ("load_manifest",)
-    output_mode = "update"
-    batch_schema = "dataset string, path string, mark string, loaded_at timestamp_ntz, n_rows bigint"
-    mark_schema = "dataset string, mark string, last_loaded_at timestamp_ntz, n_batches bigint, n_rows_loaded bigint"
+    batch_schema = "dataset string, path string, loaded_at timestamp_ntz, n_rows bigint"
+    mark_schema = (
+        "dataset string, mark string, last_loaded_at timestamp_ntz, n_batches bigint, n_rows_loaded bigint, "
+        "batch_id bigint"
+    )
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._batches = KeyedTable(spark, f"{self.folder}/batches", self.batch_schema, ["dataset", "path"])
-        self._marks = KeyedTable(spark, f"{self.folder}/marks", self.mark_schema, ["dataset"])
+        month = bucket_of(F.substring(mark_from_path(F.col("path")), 1, len("yyyy-MM")))
+        keys, by_name = ["dataset", "path"], bucket_of("dataset")
+        self._batches = KeyedTable(spark, f"{self.folder}/batches", self.batch_schema, keys, bucket=month)
+        self._marks = KeyedTable(spark, f"{self.folder}/marks", self.mark_schema, ["dataset"], bucket=by_name)
 
     def prepare(self, manifest: DataFrame) -> DataFrame:
-        return (
-            manifest.groupBy("dataset", "path")
-            .agg(F.max(valid_period(F.col("hi"))).alias("mark"), F.max(F.struct("loaded_at", "n_rows")).alias("last"))
-            .select("dataset", "path", "mark", "last.loaded_at", "last.n_rows")
-        )
+        return manifest.select("dataset", "path", valid_period(F.col("hi")).alias("mark"), "loaded_at", "n_rows")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch)
-        self._batches.upsert(changed)
-        datasets = self._batches.read().groupBy("dataset")
-        marks = datasets.agg(
-            F.max("mark").alias("mark"),
-            F.max("loaded_at").alias("last_loaded_at"),
-            F.count("*").alias("n_batches"),
-            F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows_loaded"),
-        )
-        self._marks.upsert(marks.join(changed.select("dataset").distinct(), "dataset", "left_semi"))
+        entry = F.struct("loaded_at", "n_rows")
+        entered = batch.groupBy("dataset", "path").agg(F.max("mark").alias("mark"), F.max(entry).alias("new"))
+        stored = self._batches.read_near(batch).select("dataset", "path", entry.alias("old"))
+        compared = entered.join(stored, ["dataset", "path"], "left")
+        merged = materialize(compared.withColumn("new", F.greatest("new", "old")))
+        # The totals come first. Until the batches are stored too, a repeat of this micro-batch finds the same changes.
+        self._add_to_totals(merged, batch_id)
+        self._batches.upsert(merged.select("dataset", "path", "new.*"))
 
     def read(self) -> DataFrame:
-        return self._marks.read()
+        return self._marks.read().drop("batch_id")
+
+    def _add_to_totals(self, merged: DataFrame, batch_id: int) -> None:
+        """Add each batch's change to its dataset, unless this micro-batch was already added there."""
+        changes = merged.select(
+            "dataset",
+            "mark",
+            F.col("new.loaded_at").alias("last_loaded_at"),
+            F.col("old").isNull().cast("bigint").alias("n_batches"),
+            (F.coalesce("new.n_rows", F.lit(0)) - F.coalesce("old.n_rows", F.lit(0))).alias("n_rows_loaded"),
+        )
+        totals = self._marks.read_near(merged).join(merged.select("dataset").distinct(), "dataset", "left_semi")
+        self._marks.upsert(
+            totals.unionByName(changes, allowMissingColumns=True)
+            .groupBy("dataset")
+            .agg(
+                *(F.max(name).alias(name) for name in ("mark", "last_loaded_at", "batch_id")),
+                *(F.sum(name).alias(name) for name in ("n_batches", "n_rows_loaded")),
+            )
+            .where(~F.col("batch_id").eqNullSafe(batch_id))
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        )
 
 
 class LoadDelays(StreamJob):
     """For each landed raw batch, the seconds until it was loaded; null if that took longer than ``deadline``.
 
     Spark's outer join of two streams needs a watermark, which would drop late entries. Instead both sides
-    are stored, and a landing is matched again whenever it, or an entry for its batch, arrives.
+    are stored, and a landing is matched again whenever it, or an entry for its batch, arrives. They are stored by
+    month, and the deadline tells in which months a match can lie.
     """
 
     inputs = ("lake_objects", "load_manifest")
@@ -65,8 +89,10 @@ class LoadDelays(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, deadline: timedelta = timedelta(hours=1)):
         super().__init__(spark, folder)
         self.deadline = deadline
-        self._entries = KeyedTable(spark, f"{self.folder}/entries", self.entry_schema, ["path", "loaded_at"])
-        self._delays = KeyedTable(spark, f"{self.folder}/delays", self.delay_schema, ["object_path"])
+        loaded, landed = (bucket_of(month_number(F.col(time))) for time in ("loaded_at", "landed_at"))
+        entry = ["path", "loaded_at"]
+        self._entries = KeyedTable(spark, f"{self.folder}/entries", self.entry_schema, entry, bucket=loaded)
+        self._delays = KeyedTable(spark, f"{self.folder}/delays", self.delay_schema, ["object_path"], bucket=landed)
 
     def prepare(self, objects: DataFrame, manifest: DataFrame) -> DataFrame:
         path = F.col("path")
@@ -76,21 +102,33 @@ class LoadDelays(StreamJob):
         return landings.unionByName(manifest.select("path", "loaded_at"), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        landing = ["path", "object_path", "landed_at"]
+        landed_at, loaded_at = F.col("landed_at"), F.col("loaded_at")
         is_landing = F.col("object_path").isNotNull()
         with cached(batch):
             entered = batch.where(~is_landing).select("path", "loaded_at").distinct()
             self._entries.upsert(entered)
-            revisited = self._delays.read().join(entered.select("path").distinct(), "path", "left_semi")
-            landings = batch.where(is_landing).select(*landing).unionByName(revisited.select(*landing))
-            matches = salted_join(self._entries.read(), landings, ["path"], spread_by="loaded_at")
-            delay = F.col("loaded_at") - F.col("landed_at")
+            waiting = self._delays.read_near(entered.select(_days(loaded_at - self.deadline, loaded_at, "landed_at")))
+            revisited = waiting.join(entered.select("path").distinct(), "path", "left_semi")
+            landings = materialize(
+                batch.where(is_landing)
+                .unionByName(revisited, allowMissingColumns=True)
+                .groupBy("path", "object_path")
+                .agg(F.max("landed_at").alias("landed_at"))
+            )
+            entries = self._entries.read_near(landings.select(_days(landed_at, landed_at + self.deadline, "loaded_at")))
+            matches = salted_join(entries, landings, ["path"], spread_by="loaded_at")
+            delay = loaded_at - landed_at
             self._delays.upsert(
                 matches.where(delay.between(timedelta(0), self.deadline))
                 .unionByName(landings, allowMissingColumns=True)
-                .groupBy(*landing)
+                .groupBy(*landings.columns)
                 .agg(F.min(delay).cast("bigint").alias("delay_seconds"))
             )
 
     def read(self) -> DataFrame:
         return self._delays.read().drop("path")
+
+
+def _days(first: Column, last: Column, name: str) -> Column:
+    """One row for each day from that of ``first`` to that of ``last``."""
+    return F.explode(F.sequence(first.cast("date"), last.cast("date"))).alias(name)

@@ -12,7 +12,7 @@ from flatlake.operators.curation import classify_region
 from flatlake.operators.ordering import with_preceding
 from flatlake.operators.skew import HotKeys, salted_join
 from flatlake.schemas import STREET
-from flatlake.sinks.keyed_table import KeyedTable
+from flatlake.sinks.keyed_table import KeyedTable, bucket_of
 from flatlake.storage import cached
 from flatlake.streaming.job import StreamJob
 from flatlake.taxonomy import DEFAULT_TAXONOMY, Taxonomy
@@ -88,7 +88,8 @@ class RecordPrices(StreamJob):
     """The sales that set a new highest price for their street and flat type when they were published.
 
     A sale that was no record can never become one, and cancels nothing that the sale above it does not. So
-    the stored list is all the state there is: new sales are merged with the records of their own groups.
+    the stored list is all the state there is: new sales are merged with the records of their own groups, and only
+    the partitions that hold those groups are read.
     """
 
     inputs = ("resale_raw",)
@@ -101,7 +102,8 @@ class RecordPrices(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._table = KeyedTable(spark, f"{self.folder}/records", self.schema, ["record_id"])
+        by_group = bucket_of(*self.group)
+        self._table = KeyedTable(spark, f"{self.folder}/records", self.schema, ["record_id"], bucket=by_group)
 
     def prepare(self, sales: DataFrame) -> DataFrame:
         counted = priced_sales(sales).where(all_present(self.group))
@@ -110,7 +112,7 @@ class RecordPrices(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         price, high = F.col("resale_price"), F.col("previous_high")
         touched = batch.select(*self.group).distinct()
-        with cached(salted_join(self._table.read(), touched, self.group, spread_by="record_id")) as stored:
+        with cached(salted_join(self._table.read_near(batch), touched, self.group, spread_by="record_id")) as stored:
             ordered = self._with_previous_high(batch.unionByName(stored.drop("previous_high")))
             # A sale that is given again after a stop is not above its own twin, so it stays listed once.
             self._table.upsert(ordered.where(high.isNull() | (price > high)), removed=stored)

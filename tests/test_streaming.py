@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
 from pathlib import Path
 from random import Random
 
@@ -10,14 +11,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from flatlake.cli import STREAM_JOBS
+from flatlake.operators.curation import curate_rates
 from flatlake.plans.catalogue import sql_statements
 from flatlake.sinks.keyed_table import KeyedTable
 from flatlake.sources.tables import stream_table
-from flatlake.streaming.ingest import SalesIngest
-from flatlake.streaming.summaries import PublicationVolume
+from flatlake.streaming.ingest import PAGES_PER_GROUP, RatesAppend, SalesIngest
+from flatlake.streaming.loads import DatasetMarks, LoadDelays
+from flatlake.streaming.summaries import PublicationVolume, RecordPrices
 from tests.support.awkward import awkward_tables
-from tests.support.compare import assert_same_result, rows_of, run_sql, values_of
-from tests.support.rows import arrow_table, numbered, page, sale
+from tests.support.compare import assert_same_result, files_of, rows_of, run_sql, values_of
+from tests.support.rows import arrow_table, document, frame, numbered, page, rate, sale, split_json
 
 N_PARTS = 3
 
@@ -92,3 +95,101 @@ def test_a_page_that_was_stored_but_not_indexed_is_not_stored_twice(spark, tmp_p
     deliver(tmp_path, "resale_pages", [page(1, [sale("2022-08")])])
     assert values_of(catch_up(), "page_id") == {3: 1}
     assert rows_of(spark.read.parquet(f"{tmp_path}/job/rejected"), "page_id", "http_status") == {(4, 503): 1}
+
+
+def entry(month: int, minutes: int = 0, n_rows: int = 10) -> dict:
+    """A manifest entry for a month of 2022, some minutes into that month."""
+    period, loaded_at = f"2022-{month:02d}", datetime(2022, month, 1) + timedelta(minutes=minutes)
+    path = f"north/raw/{period}_{period}.json"
+    return {"dataset": "north", "hi": period, "path": path, "n_rows": n_rows, "loaded_at": loaded_at}
+
+
+def landing(month: int) -> dict:
+    """That entry's batch, landed a minute before the month began."""
+    return {"path": entry(month)["path"], "modification_time": entry(month, -1)["loaded_at"], "size_bytes": 1}
+
+
+MONTHS = range(1, 13)
+
+# For each job: a history, one small delivery, and how often each value of a column occurs afterwards.
+SMALL_DELIVERIES = {
+    SalesIngest: (
+        {"resale_pages": [page(number * PAGES_PER_GROUP, [sale()], pull_id=number) for number in MONTHS]},
+        {"resale_pages": [page(7 * PAGES_PER_GROUP + 1, [sale(block="new")], pull_id=7)]},
+        ("block", {"1": 11, "new": 1}),
+    ),
+    DatasetMarks: (
+        {"load_manifest": list(map(entry, MONTHS))},
+        {"load_manifest": [entry(7, minutes=1, n_rows=15)]},
+        ("n_rows_loaded", {125: 1}),
+    ),
+    LoadDelays: (
+        {"lake_objects": list(map(landing, MONTHS)), "load_manifest": [entry(month, 9) for month in MONTHS]},
+        {"load_manifest": [entry(7, 4)]},
+        ("delay_seconds", {600: 11, 300: 1}),
+    ),
+    RecordPrices: (
+        {"resale_raw": numbered(sale(street_name=f"STREET {number}") for number in MONTHS)},
+        {"resale_raw": numbered([sale(street_name="STREET 7", resale_price=5e5, record_id=99)])},
+        ("previous_high", {None: 12, 450_000: 1}),
+    ),
+}
+
+
+def is_about_the_seventh(file: Path) -> bool:
+    """Whether a stored file is about the pull, street, time or dataset's totals that the small deliveries name."""
+    rows = pq.ParquetFile(file).read().to_pylist()
+    times = [row.get("loaded_at") or row.get("landed_at") for row in rows]
+    marks = {7, 7 * PAGES_PER_GROUP, "STREET 7"}
+    named = any(row.get(name) in marks for row in rows for name in ("pull_id", "page_id", "street_name"))
+    return named or "marks" in file.parts or any(time and time.month in (6, 7) for time in times)
+
+
+@pytest.mark.parametrize("job_class", SMALL_DELIVERIES)
+def test_a_small_delivery_neither_reads_nor_rewrites_the_rest_of_the_history(spark, tmp_path, job_class):
+    def take_in(tables):
+        for table, rows in tables.items():
+            deliver(tmp_path, table, rows)
+        job = job_class(spark, f"{tmp_path}/job")
+        job.start(*job.open_inputs(str(tmp_path))).awaitTermination()
+        return job
+
+    history, delivery, (column, expected) = SMALL_DELIVERIES[job_class]
+    take_in(history)
+    stored = list((tmp_path / "job").rglob("part-*.parquet"))
+    others = {file: file.read_bytes() for file in stored if not is_about_the_seventh(file)}
+    assert len(others) >= 0.7 * len(stored)
+
+    # Made-up bytes stand in for the other files, so that opening one fails the job.
+    for file in others:
+        file.write_text("not Parquet at all")
+    before = files_of(tmp_path / "job")
+    job = take_in(delivery)
+    assert all(file.stat().st_mtime_ns == before[file] for file in others)
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert values_of(job.read(), column) == expected
+
+
+def test_arriving_rates_meet_only_their_own_datasets_and_days(spark, tmp_path, capsys):
+    job = RatesAppend(spark, f"{tmp_path}/job")
+    history = split_json([rate(f"2022-{month:02d}-01") for month in MONTHS])
+    deliver(tmp_path, "raw_batches", [document(f"{name}/raw/x.json", history, "rates") for name in "abc"])
+    job.catch_up(*job.open_inputs(str(tmp_path)))
+
+    arriving = curate_rates(frame(spark, "rates_raw", [rate("2022-01-01"), rate("2022-12-01")]))
+    near = job.table.read_near(arriving.selectExpr("*", "if(month(end_of_day) = 1, 'a', 'b') AS dataset"), ["dataset"])
+    assert values_of(near, "dataset") == {"a": 1, "b": 1}
+    near.explain("formatted")
+    (pushed,) = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters")]
+    assert "EqualNullSafe(dataset,a)" in pushed and "LessThanOrEqual(end_of_day,2022-01-01)" in pushed
+
+
+def test_totals_that_were_stored_without_their_batches_are_not_added_to_twice(spark, tmp_path):
+    deliver(tmp_path, "load_manifest", [entry(1), entry(2)])
+    stopping, resumed = (DatasetMarks(spark, f"{tmp_path}/job") for _ in range(2))
+    stopping._batches.upsert = stop
+    with pytest.raises(StreamingQueryException):
+        stopping.catch_up(*stopping.open_inputs(str(tmp_path)))
+    marks = resumed.catch_up(*resumed.open_inputs(str(tmp_path)))
+    assert rows_of(marks, "mark", "n_batches", "n_rows_loaded") == {("2022-02", 2, 20): 1}

@@ -82,7 +82,7 @@ def test_a_compaction_that_stopped_while_swapping_files_loses_no_row(spark, tabl
 
 def test_removing_rows_can_empty_a_month(spark, table, curated):
     table.append(curated(sale("2022-06"), sale("2022-06", block="2"), sale("2022-07"), sale(None)))
-    table.remove(small_frame(spark, [("1",)], "block string"), [JUNE, JULY, None])
+    table.remove(small_frame(spark, [("1",)], "block string"), sales_table.in_months([JUNE, JULY, None]))
     assert rows_of(table.read(), "month", "block") == {(JUNE, "2"): 1}
 
 
