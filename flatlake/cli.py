@@ -10,20 +10,26 @@ from dataclasses import asdict
 from datetime import UTC, date, datetime
 from urllib.parse import urldefrag
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flatlake.analytics.prices import price_summary
+from flatlake.analytics.rates import rate_trend
+from flatlake.analytics.views import monthly_view
 from flatlake.feeds import RATES, RESALE
+from flatlake.loads.added_fields import AddedField
 from flatlake.loads.incremental import DatasetLoad, RatesLoad, ResaleLoad
-from flatlake.loads.maintenance import backfill_months, backfill_rates, rebuild_from_raw, restore_rates
+from flatlake.loads.maintenance import add_fields, backfill_months, backfill_rates, recover_rates, recover_sales
 from flatlake.loads.refresh import refresh
 from flatlake.monitoring.lake import compare_marks
 from flatlake.plans import catalogue
 from flatlake.session import create_session
 from flatlake.sources.base import ParquetSource, Source
-from flatlake.sources.batches import scan_raw_zone
 from flatlake.sources.listing import list_objects
 from flatlake.sources.remote import PageClient, RemoteSource
 from flatlake.sources.snapshots import Snapshot, scan_csv_snapshot
+from flatlake.sources.tables import read_taxonomy
+from flatlake.storage import exists
 from flatlake.streaming.ingest import RatesAppend, SalesIngest
 from flatlake.streaming.loads import DatasetMarks, LoadDelays
 from flatlake.streaming.summaries import PriceSummary, PublicationVolume, RecordPrices
@@ -33,7 +39,10 @@ from flatlake.taxonomy import DEFAULT_TAXONOMY, Taxonomy
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
 SOURCE_HELP = "a Parquet path, or a paged service as http(s)://<endpoint>#<resource id>"
-ROWS_SHOWN = 100
+OUTPUT_HELP = "a new folder for the whole result, as Parquet"
+
+# A result that may be of any size is only previewed, unless it is written to a folder.
+PREVIEW_ROWS = 100
 
 STREAM_JOBS = {
     "resale_ingest": SalesIngest,
@@ -44,6 +53,7 @@ STREAM_JOBS = {
     "dataset_marks": DatasetMarks,
     "landing_to_load": LoadDelays,
 }
+JOBS_WITH_TOWN_RULES = (SalesIngest, PriceSummary, PublicationVolume)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -68,13 +78,16 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     lake, dataset, kind, rules, day, extract = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    where, output = (argparse.ArgumentParser(add_help=False) for _ in range(2))
+    where.add_argument("--where", default="true", help="an SQL condition on the sales, as in \"town = 'BEDOK'\"")
+    output.add_argument("--output", help=OUTPUT_HELP)
     lake.add_argument("--lake", required=True, help="the lake's root folder")
     dataset.add_argument("--dataset", help="the dataset's folder in the lake (default: resale or rates)")
     kind.add_argument("kind", choices=[RESALE.kind, RATES.kind])
     rules.add_argument("--taxonomy", help="Parquet rules of town, maturity and region (default: built in)")
     day.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
     extract.add_argument("--snapshot", help="CSV files of the whole sales history, read by a first load")
-    extract.add_argument("--defer-future", action="store_true", help="leave future-dated records until their time")
+    extract.add_argument("--load-future", action="store_true", help="let future-dated records move the mark")
     extract.add_argument("--max-parallel", type=int, help="the most simultaneous requests to a service")
 
     both = add("refresh", _refresh, lake, rules, day, extract)
@@ -82,19 +95,32 @@ def build_parser() -> argparse.ArgumentParser:
     both.add_argument("--rates", required=True, help=SOURCE_HELP)
     add("load", _load, kind, lake, dataset, rules, day, extract).add_argument("source", help=SOURCE_HELP)
     add("backfill", _backfill, kind, lake, dataset, rules, day).add_argument("source", help="all records, as Parquet")
-    add("rebuild", _rebuild, kind, lake, dataset, rules)
+    add("rebuild", _rebuild, kind, lake, dataset, rules, day)
+    widen = add("add-field", _add_field, lake, dataset, rules)
+    widen.add_argument("field", help="the field's name at the source")
+    widen.add_argument("--column", help="its name in the table (default: the same)")
+    widen.add_argument("--type", default="string", help="its Spark type (default: string)")
     add("compact", _compact, lake, dataset).add_argument("--months", nargs="+", type=_month, help="default: all")
     add("status", _status, kind, lake, dataset)
     add("publish", _publish, kind, lake, dataset).add_argument("name", help="the table's name in the catalog")
-    stream = add("stream", _stream)
+    prices = add("prices", _prices, lake, dataset, where, output)
+    prices.add_argument("--by", nargs="*", default=["month"], metavar="COLUMN", help="default: month")
+    trend = add("trend", _trend, lake, dataset, output)
+    trend.add_argument("--by", choices=["day", "month"], default="month")
+    trend.add_argument("--first", type=date.fromisoformat, help="the first day (default: from the start)")
+    trend.add_argument("--last", type=date.fromisoformat, help="the last day (default: to the end)")
+    view = add("view", _view, lake, where, output)
+    view.add_argument("--by", default="region", metavar="COLUMN", help="default: region")
+    view.add_argument("--first", type=_month, help="the first month (default: from the start)")
+    view.add_argument("--last", type=_month, help="the last month (default: to the end)")
+    stream = add("stream", _stream, rules, output)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--data-dir", required=True, help="the folder of the input tables, where files arrive")
     stream.add_argument("--folder", required=True, help="the job's own folder, for its checkpoint and result")
     stream.add_argument("--every", help="the pause between micro-batches, as in '1 minute' (default: catch up and end)")
-    run = add("run", _run)
+    run = add("run", _run, output)
     run.add_argument("plan", choices=catalogue.all_plans(), metavar="PLAN", help="a name that 'list' prints")
     run.add_argument("--data-dir", required=True, help="the folder of the input tables")
-    run.add_argument("--output", help="a new folder for the result, as Parquet (default: print its first rows)")
     commands.add_parser("list", help="List the ready-made jobs and reports.").set_defaults(command=None)
     return parser
 
@@ -103,7 +129,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Bring both tables up to date. Fails if either load does, after trying both."""
     sources = (_source(spark, address, options) for address in (options.resale, options.rates))
     taxonomy, snapshot = _taxonomy(spark, options), _snapshot(spark, options)
-    results = refresh(spark, *sources, options.lake, options.as_of, taxonomy, snapshot, options.defer_future)
+    results = refresh(spark, *sources, options.lake, options.as_of, taxonomy, snapshot, not options.load_future)
     for result in results:
         print(json.dumps(asdict(result.report) | {"n_table": result.n_table}))
     return int(any(result.error is not None for result in results))
@@ -116,29 +142,31 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
         load = ResaleLoad(spark, options.lake, options.dataset, taxonomy=taxonomy, snapshot=snapshot)
     else:
         load = RatesLoad(spark, options.lake, options.dataset)
-    report = load.run(_source(spark, options.source, options), options.as_of, options.defer_future)
+    report = load.run(_source(spark, options.source, options), options.as_of, not options.load_future)
     print(json.dumps(asdict(report)))
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring in what appeared behind the mark: reload the months that gained sales, or append revised rates."""
-    table, source = _open(spark, options).table, spark.read.parquet(options.source)
+    source = spark.read.parquet(options.source)
     if options.kind == RESALE.kind:
-        months = backfill_months(table, source, options.as_of, _taxonomy(spark, options))
-        months.where("action <> 'kept'").orderBy("month").show(ROWS_SHOWN)
+        months = backfill_months(_open_sales(spark, options), source, options.as_of)
+        _show_all(months.where("action <> 'kept'").orderBy("month"))
     else:
-        backfill_rates(table, source)
+        backfill_rates(RatesLoad(spark, options.lake, options.dataset), source, options.as_of)
 
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Restore a table from the raw zone: rewrite the months of sales it holds, or append the missing rates."""
-    load = _open(spark, options)
-    documents = scan_raw_zone(spark, load.lake, load.dataset)
+    """Restore a table and its manifest from the raw zone, so that the next load continues from there."""
     if options.kind == RESALE.kind:
-        months = rebuild_from_raw(load.table, documents, _taxonomy(spark, options))
-        months.orderBy("month").show(ROWS_SHOWN, truncate=False)
+        _show_all(recover_sales(_open_sales(spark, options), options.as_of).orderBy("month"))
     else:
-        restore_rates(load.table, documents)
+        recover_rates(RatesLoad(spark, options.lake, options.dataset), options.as_of)
+
+
+def _add_field(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add a field of the source to the sales table, for its whole history and without fetching again."""
+    add_fields(_open_sales(spark, options), [AddedField(options.field, options.column or options.field, options.type)])
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -157,22 +185,54 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     _open(spark, options).table.register(options.name)
 
 
+def _prices(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the number of loaded sales and their lowest, mean and highest price, by any of their columns."""
+    sales = ResaleLoad(spark, options.lake, options.dataset).table.read().where(options.where)
+    summary = price_summary(sales, options.by)
+    _deliver(summary.orderBy(*options.by) if options.by else summary, options)
+
+
+def _trend(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the means of the loaded rates per day or month."""
+    rates = RatesLoad(spark, options.lake, options.dataset).table.read()
+    trend = rate_trend(rates, options.by, options.first, options.last)
+    _deliver(trend.orderBy(trend.columns[0]), options)
+
+
+def _view(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show monthly prices by one column of the loaded sales, beside the same months' rates."""
+    view = monthly_view(spark, options.lake, options.by, options.first, options.last, F.expr(options.where))
+    _deliver(view.orderBy("month", "group_value"), options)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a streaming job, or resume it from its folder."""
-    job = STREAM_JOBS[options.job](spark, options.folder)
+    """Run a streaming job, or resume it from its folder. The data folder's town rules come before the built-in ones."""
+    job_class, settings = STREAM_JOBS[options.job], {}
+    if job_class in JOBS_WITH_TOWN_RULES:
+        in_folder = not options.taxonomy and exists(spark, f"{options.data_dir}/town_taxonomy.parquet")
+        settings["taxonomy"] = read_taxonomy(spark, options.data_dir) if in_folder else _taxonomy(spark, options)
+    job = job_class(spark, options.folder, **settings)
     job.start(*job.open_inputs(options.data_dir), every=options.every).awaitTermination()
-    job.read().show(ROWS_SHOWN)
+    _deliver(job.read(), options)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made job or report on a folder of input tables."""
-    result = catalogue.all_plans()[options.plan](spark, options.data_dir)
+    _deliver(catalogue.all_plans()[options.plan](spark, options.data_dir), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output is None:
-        result.show(ROWS_SHOWN)
+        result.show(PREVIEW_ROWS)
     else:
         result.write.parquet(options.output)
 
 
+def _show_all(months: DataFrame) -> None:
+    """Print every row of a report that has one row per month."""
+    months.show(months.count(), truncate=False)
+
+
 def _print_plans() -> None:
     for topic in catalogue.TOPICS:
         print(f"{catalogue.topic_name(topic)}: {topic.__doc__}")
@@ -185,6 +245,10 @@ def _open(spark: SparkSession, options: argparse.Namespace) -> DatasetLoad:
     return load_class(spark, options.lake, options.dataset)
 
 
+def _open_sales(spark: SparkSession, options: argparse.Namespace) -> ResaleLoad:
+    return ResaleLoad(spark, options.lake, options.dataset, taxonomy=_taxonomy(spark, options))
+
+
 def _source(spark: SparkSession, address: str, options: argparse.Namespace) -> Source:
     if not address.startswith(("http://", "https://")):
         return ParquetSource(spark, address)

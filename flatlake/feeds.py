@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -40,12 +41,17 @@ class Feed:
         """A record's period, or null if it is not valid."""
         return self.valid(F.col(self.period_field))
 
-    def select_fields(self, records: DataFrame) -> DataFrame:
-        """The feed's fields of some records. A period that is not text is refused, since none would be valid."""
+    def checked(self, records: DataFrame) -> DataFrame:
+        """The records, unless they lack a field. A period that is not text is refused too: none would be valid."""
         if dict(records.dtypes).get(self.period_field) != "string":
             raise ValueError(f"A {self.kind} source needs the text column {self.period_field}.")
-        absent = set(self.optional_fields) - set(records.columns)
-        return records.select(*(name for name in self.fields if name not in absent))
+        if absent := set(self.fields) - {*self.optional_fields, *records.columns}:
+            raise ValueError(f"A {self.kind} source needs the columns {', '.join(sorted(absent))}.")
+        return records
+
+    def select_fields(self, records: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+        """Only some ``fields`` of the records; by default, the feed's own."""
+        return self.checked(records).select(*(name for name in fields or self.fields if name in records.columns))
 
 
 RESALE = Feed(kind="resale", grain="month", period_field="month", fields=SALE_COLUMNS, page_size=500)

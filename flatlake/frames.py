@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from flatlake.functions.numbers import parse_number
+
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few Python tuples, such as run reports, as a DataFrame that needs no Python worker to be read."""
@@ -36,6 +38,15 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def with_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Read the text columns of ``rows`` that ``types`` names. What does not fit becomes null."""
+
+    def read(text: Column, kind: str) -> Column:
+        return parse_number(text) if kind == "double" else text.try_cast(kind)
+
+    return rows.withColumns({name: read(rows[f"`{name}`"], types[name]) for name in rows.columns if name in types})
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan whose rows take much work, if it has too few splits to keep the cores busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -16,14 +16,14 @@ RAW_BATCH_PATTERN = rf"\A[^/]+/raw/(?:{MONTH_PATTERN}_{MONTH_PATTERN}|{DAY_PATTE
 # The name of a batch in which no row has a valid period.
 UNDATED = "undated"
 
-# A job that writes many batches at once makes the three parts of a batch's path these partition columns.
-BATCH_PARTITIONS = ("dataset", "zone", "batch")
+# How a character is stored where no folder name can have it.
+PATH_ESCAPES = {"/": "%2F", ":": "%3A", ".": "%2E"}
 
 
-def batch_path(dataset: Column, lo: Column, hi: Column) -> Column:
-    """The path of the raw batch that holds the periods ``lo`` to ``hi``."""
+def batch_path(dataset: Column, lo: Column, hi: Column, label: str | None = None) -> Column:
+    """The path of the raw batch that holds the periods ``lo`` to ``hi``, with any ``label`` before its ending."""
     name = F.coalesce(F.concat(lo, F.lit("_"), hi), F.lit(UNDATED))
-    return F.concat(dataset, F.lit("/raw/"), name, F.lit(".json"))
+    return F.concat(dataset, F.lit("/raw/"), name, F.lit(".json" if label is None else f".{label}.json"))
 
 
 def curated_path(raw_path: Column) -> Column:
@@ -40,14 +40,16 @@ def raw_batch_of(object_path: Column) -> Column:
 
 
 def lake_path(file_uri: Column, root: str) -> Column:
-    """The path in the lake at ``root`` of a file that Spark names by its URI.
-
-    A file below the ``BATCH_PARTITIONS`` of a batch counts as lying in a folder with that batch's path.
-    """
-    partitions = r"\A{}=([^/]*)/{}=([^/]*)/{}=".format(*BATCH_PARTITIONS)
-    relative = F.substr(_unescape(file_uri), F.lit(len(root.rstrip("/")) + 2))
-    in_batch = _unescape(F.regexp_replace(relative, partitions, "$1/$2/"))
-    return F.when(relative.rlike(partitions), in_batch).otherwise(relative)
+    """The path in the lake at ``root`` of a file that Spark names by its URI."""
+    return F.substr(_unescape(file_uri), F.lit(len(root.rstrip("/")) + 2))
+
+
+def batch_of_file(file_uri: Column, root: str) -> Column:
+    """The path of the batch that a file of the lake at ``root`` is or lies in."""
+    batch = F.substring_index(lake_path(file_uri, root), "/", 3)
+    for character, stored_as in PATH_ESCAPES.items():
+        batch = F.replace(batch, F.lit(stored_as), F.lit(character))
+    return batch
 
 
 def without_marker(object_path: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlake.feeds import Feed
@@ -20,39 +20,41 @@ from flatlake.sinks.batches import gather_batches, write_curated_set, write_raw_
 from flatlake.sinks.manifest import Manifest
 from flatlake.sinks.rates_table import RatesTable
 from flatlake.sources.batches import count_document_rows, document_rows, parse_documents, rejected_parts
-from flatlake.sources.pages import ANY_FIELDS, counted_pages
+from flatlake.sources.pages import ANY_FIELDS, counted_pages, field_text
 from flatlake.storage import cached, materialize
 from flatlake.taxonomy import DEFAULT_TAXONOMY, Taxonomy
 
 PULL = ("dataset", "pull_id")
 
 
-def land_pulls(pages: DataFrame, feed: Feed, root: str) -> DataFrame:
+def land_pulls(pages: DataFrame, feed: Feed, lake: str) -> DataFrame:
     """Land each pull uncleaned as one raw batch, named after its least and greatest valid period.
 
     A batch's columns are all the fields that any of its records has, and each page becomes one document, so
     a large pull is never gathered in one place. Of pulls with the same name, the last one is landed.
     Returns the ``path, pull_id, lo, hi, n_rows, column_names`` of the landed batches.
     """
-    counted = counted_pages(pages, ANY_FIELDS).where(F.size("records") > 0)
-    counted = materialize(counted.select(*PULL, "page_offset", "records"))
+    batches, _ = land_pages(counted_pages(pages, ANY_FIELDS), feed, lake)
+    return batches.select("path", "pull_id", "lo", "hi", "n_rows", F.array_join("columns", ",").alias("column_names"))
+
+
+def land_pages(counted: DataFrame, feed: Feed, lake: str) -> tuple[DataFrame, DataFrame]:
+    """Land pages that were read with ``ANY_FIELDS``. Returns the batches, and the ``dataset, path, body`` landed."""
+    counted = materialize(counted.select(*PULL, "page_offset", "records")).where(F.size("records") > 0)
     batches = materialize(_describe_pulls(counted, feed))
 
     pages_per_piece = max(ROWS_PER_PIECE // feed.page_size, 1)
     placed = lookup_join(counted, batches, PULL, spread_by="page_offset", rows_per_piece=pages_per_piece)
     data = F.transform("records", lambda record: F.transform("columns", lambda name: F.try_element_at(record, name)))
     body = F.to_json(F.struct("columns", data.alias("data")))
-    write_raw_set(gather_batches(placed, "path", "page_offset").withColumn("body", body), root)
-    return batches.select("path", "pull_id", "lo", "hi", "n_rows", F.array_join("columns", ",").alias("column_names"))
+    write_raw_set(gather_batches(placed, "path", "page_offset").withColumn("body", body), batches.select("path"), lake)
+    return batches, placed.select("dataset", "path", body.alias("body"))
 
 
 def _describe_pulls(counted: DataFrame, feed: Feed) -> DataFrame:
     """The bounds, size, columns and path of each pull that is to be landed."""
-
-    def period_of(record: Column) -> Column:
-        return F.try_element_at(record, F.lit(feed.period_field)).try_cast("string")
-
-    periods = F.transform(F.array_distinct(F.transform("records", period_of)), lambda period: feed.valid(period))
+    texts = F.transform("records", lambda record: field_text(record, feed.period_field))
+    periods = F.transform(F.array_distinct(texts), lambda period: feed.valid(period))
     names = F.array_distinct(F.flatten(F.transform(F.array_compact("records"), F.map_keys)))
     pages = with_computed(counted, "periods", periods).select(
         *PULL,
@@ -77,13 +79,13 @@ def _describe_pulls(counted: DataFrame, feed: Feed) -> DataFrame:
 
 
 def transform_resale_batches(
-    documents: DataFrame, curated_root: str, rejected_path: str, taxonomy: Taxonomy = DEFAULT_TAXONOMY
+    documents: DataFrame, lake: str, rejected_path: str, taxonomy: Taxonomy = DEFAULT_TAXONOMY
 ) -> None:
     """Write a curated batch for the ``path`` of each sales document, and set aside what cannot be read."""
-    _transform(documents, SALE_COLUMNS, partial(curate_resale, taxonomy=taxonomy), curated_root, rejected_path)
+    _transform(documents, SALE_COLUMNS, partial(curate_resale, taxonomy=taxonomy), lake, rejected_path)
 
 
-def transform_rate_batches(documents: DataFrame, curated_root: str, rejected_path: str) -> None:
+def transform_rate_batches(documents: DataFrame, lake: str, rejected_path: str) -> None:
     """Write a curated batch for the ``path`` of each rates document, and set aside what cannot be read.
 
     Duplicates are removed within a batch only, so a boundary day shows in both of its batches.
@@ -92,22 +94,28 @@ def transform_rate_batches(documents: DataFrame, curated_root: str, rejected_pat
     def curate(rates: DataFrame) -> DataFrame:
         return gather_batches(curate_rates(rates), "curated_path", "end_of_day")
 
-    _transform(documents, RATE_COLUMNS, curate, curated_root, rejected_path)
+    _transform(documents, RATE_COLUMNS, curate, lake, rejected_path)
 
 
 def _transform(
     documents: DataFrame,
     fields: Sequence[str],
     curate: Callable[[DataFrame], DataFrame],
-    curated_root: str,
+    lake: str,
     rejected_path: str,
 ) -> None:
     parsed = parse_documents(documents.select("path", "body"))
     with cached(parsed.withColumn("body", F.when(~F.col("readable"), F.col("body")))) as parsed:
-        rejected = rejected_parts(parsed).withColumn("rejected_at", in_utc(F.current_timestamp()))
-        rejected.hint("rebalance").write.mode("append").parquet(rejected_path)
-        rows = document_rows(parsed.withColumn("curated_path", curated_path(F.col("path"))), fields, ["curated_path"])
-        write_curated_set(curate(rows), curated_root)
+        set_aside(parsed, rejected_path)
+        named = parsed.withColumn("curated_path", curated_path(F.col("path")))
+        rows = document_rows(named, fields, ["curated_path"])
+        write_curated_set(curate(rows), named.select("curated_path"), lake)
+
+
+def set_aside(parsed: DataFrame, rejected_path: str) -> None:
+    """Append the documents and rows that cannot be read to the table of rejects."""
+    rejected = rejected_parts(parsed).withColumn("rejected_at", in_utc(F.current_timestamp()))
+    rejected.hint("rebalance").write.mode("append").parquet(rejected_path)
 
 
 class LandedRatesLoad:

@@ -6,6 +6,7 @@ A dataset keeps everything in its own folder of the lake::
     <dataset>/transformed/<lo>_<hi>.parquet    the curated batch
     <dataset>/table                            what queries read
     <dataset>/manifest                         finished loads, and so the mark
+    <dataset>/fields                           source fields that were added to the sales table
     <dataset>/rejected/<day>                   snapshot lines that could not be read
 
 The table and the manifest are two writes without a transaction. The table is written first, in a way that
@@ -15,35 +16,39 @@ can be repeated, so a run that stops anywhere is put right by the next one.
 from __future__ import annotations
 
 import logging
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flatlake.feeds import RATES, RESALE, Feed
 from flatlake.frames import small_frame
 from flatlake.functions.paths import batch_path, curated_path
+from flatlake.loads.added_fields import ADDED_FIELD_SCHEMA, AddedField, fields_to_read, with_added_columns
 from flatlake.operators.curation import curate_rates, curate_resale
 from flatlake.operators.selection import (
-    batch_bounds,
+    bound_measures,
     closed_months_after,
     drop_future,
     drop_open_month,
     order_by_period,
 )
-from flatlake.sinks.batches import write_curated_batch, write_raw_batch
+from flatlake.sinks.batches import write_curated_batch, write_raw_batch, write_raw_records
 from flatlake.sinks.manifest import Manifest
 from flatlake.sinks.rates_table import RatesTable
 from flatlake.sinks.sales_table import SalesTable
+from flatlake.sinks.staging import Staging, safe_name
 from flatlake.sources.base import FrameSource, Source
 from flatlake.sources.batches import scan_parquet_batch, scan_split_json
+from flatlake.sources.pages import WHOLE_RECORD
 from flatlake.sources.snapshots import Snapshot
-from flatlake.storage import cached
+from flatlake.storage import exists
 from flatlake.taxonomy import DEFAULT_TAXONOMY, Taxonomy
 
 logger = logging.getLogger(__name__)
@@ -77,15 +82,17 @@ class DatasetLoad(ABC):
         self.spark = spark
         self.lake = lake.rstrip("/")
         self.dataset = dataset or self.feed.kind
+        if self.dataset != safe_name(self.dataset):
+            raise ValueError(f"A dataset's name must be a plain folder name, not {self.dataset}.")
         self.folder = f"{self.lake}/{self.dataset}"
         self.manifest = Manifest(spark, f"{self.folder}/manifest")
         self._labels = {} if run_no is None else {"run_no": F.lit(run_no)}
 
-    def run(self, source: Source | DataFrame, as_of: date, defer_future: bool = False) -> LoadReport:
+    def run(self, source: Source | DataFrame, as_of: date, defer_future: bool = True) -> LoadReport:
         """Bring the table up to date. A run that finds nothing new writes nothing.
 
-        A record dated after ``as_of`` moves the mark past periods that are still to come. With ``defer_future``
-        it is left at the source until its time.
+        A record dated after ``as_of`` is left at the source until its time. Without ``defer_future`` it is loaded,
+        and moves the mark past periods that are still to come, which only a backfill then brings in.
         """
         report = self.write_table(source, as_of, defer_future)
         self.record(report)
@@ -94,23 +101,29 @@ class DatasetLoad(ABC):
             logger.warning("A future-dated record holds the mark of %s at %s.", self.dataset, report.mark)
         return report
 
-    def write_table(self, source: Source | DataFrame, as_of: date, defer_future: bool = False) -> LoadReport:
+    def write_table(self, source: Source | DataFrame, as_of: date, defer_future: bool = True) -> LoadReport:
         """Do all of a run except its manifest entry."""
         if isinstance(source, DataFrame):
             source = FrameSource(source)
-        mark = self.manifest.mark(self.feed)
-
-        def load(extract: DataFrame) -> LoadReport:
-            return self._load(drop_future(extract, self.feed, as_of) if defer_future else extract, mark)
-
+        mark, today = self.manifest.mark(self.feed), self.feed.period_of(as_of)
         if mark is None:
-            with self._history(source, as_of) as history:
-                return load(history)
-        # A source whose newest record has no valid period is asked for everything up to today.
-        latest = source.probe(self.feed) or self.feed.period_of(as_of)
-        if not self._has_new(mark, latest, as_of):
-            return LoadReport(self.dataset, SKIPPED, mark)
-        return load(source.extract(self.feed, mark, latest, as_of))
+            extract = self._history(source, as_of)
+        else:
+            # A source whose newest record has no valid period is asked for everything up to today.
+            newest = source.probe(self.feed, mark) or today
+            latest = min(newest, today) if defer_future else newest
+            if not self._has_new(mark, latest, as_of):
+                return LoadReport(self.dataset, SKIPPED, mark)
+            extract = source.extract(self.feed, mark, latest, as_of)
+        return self._load(drop_future(extract, self.feed, as_of) if defer_future else extract, mark)
+
+    def reload(self, records: DataFrame) -> None:
+        """Load records whatever the mark is: whole months of sales, or any rates.
+
+        They are landed and recorded like any batch, so a rebuild finds them. The batch has a name of its own, because
+        one with the same bounds may hold periods that these records do not.
+        """
+        self.record(self._load(self.feed.checked(records), None, label=f"backfill-{uuid.uuid4().hex[:12]}"))
 
     def record(self, report: LoadReport) -> None:
         """Enter a run's batch in the manifest, which moves the mark."""
@@ -121,29 +134,49 @@ class DatasetLoad(ABC):
 
     def adopt(self, records: DataFrame, mark: str) -> None:
         """Start the dataset from records that were extracted elsewhere and are complete up to ``mark``."""
-        self._store(self._curate(self.feed.select_fields(records)).withColumns(self._labels), None)
+        self._store(self._curate(self.feed.select_fields(records, self._fields())).withColumns(self._labels), None)
         n_rows = self.table.read().count()
         self.record(LoadReport(self.dataset, FULL, mark, hi=mark, path=f"{self.dataset}/table", n_extracted=n_rows))
 
-    @contextmanager
-    def _history(self, source: Source, as_of: date) -> Iterator[DataFrame]:
-        """The extract of a first load, for as long as it is being loaded."""
-        yield source.extract(self.feed, None, None, as_of)
+    def _history(self, source: Source, as_of: date) -> DataFrame:
+        """The extract of a first load."""
+        return source.extract(self.feed, None, None, as_of)
 
-    def _load(self, extract: DataFrame, mark: str | None) -> LoadReport:
-        path = batch_path(F.lit(self.dataset), F.col("lo"), F.col("hi"))
-        batch = batch_bounds(extract, self.feed).withColumns({"raw": path, "curated": curated_path(path)}).first()
-        if batch.n_rows == 0:
+    def _load(self, extract: DataFrame, mark: str | None, label: str | None = None) -> LoadReport:
+        batch = self._land(extract, label)
+        if batch is None:
             return LoadReport(self.dataset, FULL if mark is None else SKIPPED, mark)
 
-        raw, curated = f"{self.lake}/{batch.raw}", f"{self.lake}/{batch.curated}"
-        write_raw_batch(self._arrange(extract), raw)
-        cleaned = self._curate(scan_split_json(self.spark, raw, dict(extract.dtypes)))
+        # The raw batch has all that the source sent. The fixed schema applies from here on.
+        types = {name: dict(extract.dtypes).get(name, "string") for name in self._fields()}
+        cleaned = self._curate(scan_split_json(self.spark, f"{self.lake}/{batch.raw}", types))
+        curated = f"{self.lake}/{batch.curated}"
         write_curated_batch(cleaned, curated)
         self._store(scan_parquet_batch(self.spark, curated, cleaned.schema).withColumns(self._labels), mark)
         action = FULL if mark is None else INCREMENTAL
         return LoadReport(self.dataset, action, batch.hi, batch.lo, batch.hi, batch.raw, batch.n_rows)
 
+    def _land(self, extract: DataFrame, label: str | None) -> Row | None:
+        """Write an extract in one pass, and name it after the bounds seen on the way. An empty one is not landed."""
+        bounds = Observation()
+        observed = self._arrange(extract).observe(bounds, *bound_measures(self.feed.record_period()))
+        with Staging(self.spark, self.lake) as staging:
+            if WHOLE_RECORD in extract.columns:
+                write_raw_records(observed, WHOLE_RECORD, f"{staging.path}/extract")
+            else:
+                write_raw_batch(observed, f"{staging.path}/extract")
+            if not bounds.get["n_rows"]:
+                return None
+            path = batch_path(F.lit(self.dataset), F.col("lo"), F.col("hi"), label)
+            seen = small_frame(self.spark, [tuple(bounds.get.values())], "lo string, hi string, n_rows bigint")
+            (batch,) = seen.withColumns({"raw": path, "curated": curated_path(path)}).collect()
+            staging.publish("extract", batch.raw)
+        return batch
+
+    def _fields(self) -> Sequence[str]:
+        """The fields that are read from a raw batch."""
+        return self.feed.fields
+
     def _arrange(self, extract: DataFrame) -> DataFrame:
         """The extract in the order in which it is landed."""
         return extract
@@ -162,7 +195,10 @@ class DatasetLoad(ABC):
 
 
 class ResaleLoad(DatasetLoad):
-    """The monthly load of sales. With a ``snapshot``, a run that finds no mark reads that, not the source."""
+    """The monthly load of sales. With a ``snapshot``, a run that finds no mark reads that, not the source.
+
+    The table also keeps ``added_fields``, besides those that were recorded for the dataset earlier.
+    """
 
     feed = RESALE
 
@@ -174,26 +210,38 @@ class ResaleLoad(DatasetLoad):
         run_no: int | None = None,
         taxonomy: Taxonomy = DEFAULT_TAXONOMY,
         snapshot: Snapshot | None = None,
+        added_fields: Sequence[AddedField] = (),
     ):
         super().__init__(spark, lake, dataset, run_no)
-        self.table = SalesTable(spark, f"{self.folder}/table", dict.fromkeys(self._labels, "int"))
         self.taxonomy = taxonomy
         self.snapshot = snapshot
+        self._given_fields = added_fields
+
+    @cached_property
+    def added_fields(self) -> list[AddedField]:
+        path, reader = f"{self.folder}/fields", self.spark.read.schema(ADDED_FIELD_SCHEMA)
+        recorded = sorted(reader.parquet(path).collect()) if exists(self.spark, path) else []
+        return list(dict.fromkeys(AddedField(*field) for field in [*self._given_fields, *recorded]))
+
+    @cached_property
+    def table(self) -> SalesTable:
+        extra_columns = dict.fromkeys(self._labels, "int") | {field.column: field.type for field in self.added_fields}
+        return SalesTable(self.spark, f"{self.folder}/table", extra_columns)
 
-    @contextmanager
-    def _history(self, source: Source, as_of: date) -> Iterator[DataFrame]:
+    def _fields(self) -> Sequence[str]:
+        return fields_to_read(self.added_fields)
+
+    def _history(self, source: Source, as_of: date) -> DataFrame:
         if self.snapshot is None:
-            yield source.extract(self.feed, None, None, as_of)
-            return
-        with cached(self.snapshot.lines):
-            self.snapshot.rejected.write.mode("overwrite").parquet(f"{self.folder}/rejected/{as_of}")
-            yield drop_open_month(self.snapshot.sales, as_of)
+            return super()._history(source, as_of)
+        self.snapshot.rejected.write.mode("overwrite").parquet(f"{self.folder}/rejected/{as_of}")
+        return drop_open_month(self.snapshot.sales, as_of)
 
     def _has_new(self, mark: str, latest: str, as_of: date) -> bool:
         return bool(closed_months_after(mark, latest, as_of))
 
     def _curate(self, raw: DataFrame) -> DataFrame:
-        return curate_resale(raw, self.taxonomy)
+        return curate_resale(with_added_columns(raw, self.added_fields), self.taxonomy)
 
     def _store(self, curated: DataFrame, mark: str | None) -> None:
         # Sales have no key to tell a repeat by, but a batch always holds whole months.
@@ -229,11 +277,14 @@ def load_resale(
     as_of: date,
     taxonomy: Taxonomy = DEFAULT_TAXONOMY,
     snapshot: Snapshot | None = None,
+    defer_future: bool = True,
 ) -> LoadReport:
     """Load the closed months that the lake's ``resale`` dataset lacks on ``as_of``."""
-    return ResaleLoad(spark, lake, taxonomy=taxonomy, snapshot=snapshot).run(source, as_of)
+    return ResaleLoad(spark, lake, taxonomy=taxonomy, snapshot=snapshot).run(source, as_of, defer_future)
 
 
-def load_rates(spark: SparkSession, source: Source | DataFrame, lake: str, as_of: date) -> LoadReport:
-    """Load the days that the lake's ``rates`` dataset lacks."""
-    return RatesLoad(spark, lake).run(source, as_of)
+def load_rates(
+    spark: SparkSession, source: Source | DataFrame, lake: str, as_of: date, defer_future: bool = True
+) -> LoadReport:
+    """Load the days that the lake's ``rates`` dataset lacks on ``as_of``."""
+    return RatesLoad(spark, lake).run(source, as_of, defer_future)

@@ -34,7 +34,7 @@ def refresh(
     as_of: date,
     taxonomy: Taxonomy = DEFAULT_TAXONOMY,
     snapshot: Snapshot | None = None,
-    defer_future: bool = False,
+    defer_future: bool = True,
 ) -> list[RefreshResult]:
     """Run both loads side by side. A dataset that fails is reported as failed and does not stop the other."""
 

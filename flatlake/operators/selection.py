@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlake.feeds import RATES, RESALE, Feed
@@ -61,7 +61,12 @@ def select_increment(records: DataFrame, feed: Feed, mark: str | None, as_of: da
 def batch_bounds(records: DataFrame, feed: Feed, by: Sequence[str] = ()) -> DataFrame:
     """The least and greatest valid period (``lo``, ``hi``) and the number of all records (``n_rows``)."""
     periods = records.select(*by, feed.record_period().alias("period")).groupBy(*by)
-    return periods.agg(F.min("period").alias("lo"), F.max("period").alias("hi"), F.count("*").alias("n_rows"))
+    return periods.agg(*bound_measures(F.col("period")))
+
+
+def bound_measures(period: Column) -> list[Column]:
+    """The aggregates of ``batch_bounds``."""
+    return [F.min(period).alias("lo"), F.max(period).alias("hi"), F.count("*").alias("n_rows")]
 
 
 def latest_period(records: DataFrame, feed: Feed, by: Sequence[str] = ()) -> DataFrame:

@@ -12,7 +12,6 @@ from flatlake.functions.numbers import parse_whole
 from flatlake.functions.periods import moment
 from flatlake.operators.curation import curate_resale
 from flatlake.sinks.batches import gather_batches, write_raw_set
-from flatlake.sources.batches import scan_raw_set
 from flatlake.sources.pages import union_pages
 from flatlake.sources.tables import read_table, read_taxonomy
 from flatlake.storage import scratch_folder
@@ -57,13 +56,8 @@ def documents(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return read_table(spark, data_dir, "raw_batches").where(F.col("kind") == feed.kind)
 
 
-def restore_documents(spark: SparkSession, data_dir: str, feed: Feed) -> str:
-    """Write the archived documents back to files, one each, and return the root of that set of batches."""
-    root = scratch_folder(spark, "raw")
-    write_raw_set(gather_batches(documents(spark, data_dir, feed), "path"), root)
-    return root
-
-
-def landed_files(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """The archived documents, read from files as they were landed."""
-    return scan_raw_set(spark, restore_documents(spark, data_dir, feed), whole_files=True)
+def restore_documents(archived: DataFrame) -> str:
+    """Write archived documents back to a new lake, each as one file of its batch, and return the lake's root."""
+    lake = scratch_folder(archived.sparkSession, "lake")
+    write_raw_set(gather_batches(archived, "path"), archived.select("path"), lake)
+    return lake

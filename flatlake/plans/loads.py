@@ -14,19 +14,28 @@ from flatlake.feeds import RATES, RESALE
 from flatlake.frames import small_frame
 from flatlake.functions.periods import moment
 from flatlake.loads import bulk, maintenance
+from flatlake.loads.added_fields import AddedField
+from flatlake.loads.audited import AuditedSalesLoad
 from flatlake.loads.current_rates import CurrentRates
 from flatlake.loads.incremental import SKIPPED, DatasetLoad, LoadReport, RatesLoad, ResaleLoad
 from flatlake.loads.refresh import refresh
-from flatlake.operators.curation import curate_rates, curate_resale
+from flatlake.loads.takeover import take_over_rates
+from flatlake.operators.curation import curate_rates
+from flatlake.operators.skew import lookup_join
 from flatlake.plans import inputs
 from flatlake.plans.inputs import NEW_YEAR, TODAY
 from flatlake.schemas import CURATED_RATE_TYPES, CURATED_SALE_TYPES, RATE_COLUMNS, ddl
 from flatlake.sinks.sales_table import SalesTable
-from flatlake.sources.batches import scan_curated_set
-from flatlake.sources.pages import counted_records
+from flatlake.sources.batches import scan_curated_set, scan_raw_set
+from flatlake.sources.pages import ANY_FIELDS, counted_pages, counted_records, whole_records
 from flatlake.sources.snapshots import restore_snapshot, snapshot_dates
 from flatlake.sources.tables import read_table, read_taxonomy
-from flatlake.storage import cached, scratch_folder
+from flatlake.storage import cached, move, scratch_folder
+
+
+def _run(load: DatasetLoad, records: DataFrame, day: date) -> LoadReport:
+    """These plans read a fixed schema, and take the source as it is: a future-dated record is loaded at once."""
+    return load.run(load.feed.select_fields(records), day, defer_future=False)
 
 
 def resale_curate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +55,7 @@ def resale_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     _, taken_on = snapshot_dates(archive)
     snapshot = restore_snapshot(archive, taken_on, scratch_folder(spark, "snapshot"))
     load = ResaleLoad(spark, lake, taxonomy=read_taxonomy(spark, data_dir), snapshot=snapshot)
-    load.run(snapshot.sales, taken_on or TODAY)
+    _run(load, snapshot.sales, taken_on or TODAY)
     return load.table.read()
 
 
@@ -56,7 +65,7 @@ def resale_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     load = ResaleLoad(spark, scratch_folder(spark, "lake"), taxonomy=read_taxonomy(spark, data_dir))
     with cached(counted_records(read_table(spark, data_dir, "resale_pages"), RESALE.fields)) as records:
         load.adopt(records.where(RESALE.record_period() <= mark), mark)
-        load.run(records, date(2023, 3, 2))
+        _run(load, records, date(2023, 3, 2))
     return load.table.read()
 
 
@@ -69,7 +78,7 @@ def resale_load_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     with cached(counted_records(read_table(spark, data_dir, "resale_pages"), RESALE.fields)) as records:
         for run_no, run_day in enumerate([taken_on or TODAY, TODAY], start=1):
             load = ResaleLoad(spark, lake, run_no=run_no, taxonomy=taxonomy, snapshot=snapshot)
-            load.run(records, run_day)
+            _run(load, records, run_day)
     return price_summary(load.table.read(), ["month", "region", "maturity", "run_no"]).drop("min_price", "max_price")
 
 
@@ -77,7 +86,7 @@ def rates_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all paged rates into an empty lake and return the rates table."""
     load = RatesLoad(spark, scratch_folder(spark, "lake"))
     with cached(counted_records(read_table(spark, data_dir, "rate_pages"), RATES.fields)) as records:
-        load.run(records, TODAY)
+        _run(load, records, TODAY)
     return load.table.read()
 
 
@@ -86,8 +95,8 @@ def rates_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = scratch_folder(spark, "lake")
     first, second = (RatesLoad(spark, lake, run_no=run_no) for run_no in (1, 2))
     with cached(counted_records(read_table(spark, data_dir, "rate_pages"), RATES.fields, ["fetched_at"])) as records:
-        first.run(records.where(F.col("fetched_at") < moment(NEW_YEAR)), NEW_YEAR.date())
-        second.run(records, TODAY)
+        _run(first, records.where(F.col("fetched_at") < moment(NEW_YEAR)), NEW_YEAR.date())
+        _run(second, records, TODAY)
     return second.table.read()
 
 
@@ -97,7 +106,7 @@ def _run_on_schedule(
     """Each run's day and report, and the number of rows in the table before and after it."""
     n_after = 0
     for time in times:
-        report = load.run(source_at(time), time.date())
+        report = _run(load, source_at(time), time.date())
         n_before, n_after = n_after, load.table.read().count() if report.path else n_after
         yield time.date(), report, n_before, n_after
 
@@ -130,10 +139,10 @@ def resale_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     source = inputs.sales(spark, data_dir)
     new_run = partial(ResaleLoad, spark, scratch_folder(spark, "lake"), taxonomy=read_taxonomy(spark, data_dir))
     first, stopped, restart = datetime(2022, 11, 2, 12), datetime(2023, 2, 2, 12), datetime(2023, 3, 2, 12)
-    new_run().run(inputs.sales_seen_at(source, first), first.date())
-    new_run().write_table(inputs.sales_seen_at(source, stopped), stopped.date())
+    _run(new_run(), inputs.sales_seen_at(source, first), first.date())
+    new_run().write_table(inputs.sales_seen_at(source, stopped), stopped.date(), defer_future=False)
     restarted = new_run()
-    restarted.run(inputs.sales_seen_at(source, restart), restart.date())
+    _run(restarted, inputs.sales_seen_at(source, restart), restart.date())
     return restarted.table.read()
 
 
@@ -153,7 +162,7 @@ def refresh_both_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = [
         (call_no, report.dataset, report.action, report.mark, report.n_extracted, n_table)
         for call_no in (1, 2)
-        for report, n_table, _ in refresh(spark, *sources, lake, TODAY, taxonomy)
+        for report, n_table, _ in refresh(spark, *sources, lake, TODAY, taxonomy, defer_future=False)
     ]
     schema = "call_no int, dataset string, action string, mark string, n_extracted bigint, n_table bigint"
     return small_frame(spark, rows, schema)
@@ -166,18 +175,17 @@ def land_raw_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resale_transform_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every landed sales batch into a curated Parquet batch and return their rows."""
-    lake = scratch_folder(spark, "lake")
-    landed = inputs.landed_files(spark, data_dir, RESALE)
-    bulk.transform_resale_batches(landed, f"{lake}/curated", f"{lake}/rejected", read_taxonomy(spark, data_dir))
-    return scan_curated_set(spark, f"{lake}/curated", ddl(CURATED_SALE_TYPES))
+    lake = inputs.restore_documents(inputs.documents(spark, data_dir, RESALE))
+    landed = scan_raw_set(spark, lake, whole_files=True)
+    bulk.transform_resale_batches(landed, lake, f"{lake}/_rejected", read_taxonomy(spark, data_dir))
+    return scan_curated_set(spark, lake, ddl(CURATED_SALE_TYPES))
 
 
 def rates_transform_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every landed rates batch into a curated Parquet batch and return their rows."""
-    lake = scratch_folder(spark, "lake")
-    landed = inputs.landed_files(spark, data_dir, RATES)
-    bulk.transform_rate_batches(landed, f"{lake}/curated", f"{lake}/rejected")
-    return scan_curated_set(spark, f"{lake}/curated", ddl(CURATED_RATE_TYPES))
+    lake = inputs.restore_documents(inputs.documents(spark, data_dir, RATES))
+    bulk.transform_rate_batches(scan_raw_set(spark, lake, whole_files=True), lake, f"{lake}/_rejected")
+    return scan_curated_set(spark, lake, ddl(CURATED_RATE_TYPES))
 
 
 def resale_rebuild_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,15 +203,67 @@ def resale_rebuild_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resale_month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring late sales into a table loaded on 2023-01-02 by replacing only the months that have changed."""
-    source, taxonomy = inputs.sales(spark, data_dir), read_taxonomy(spark, data_dir)
-    table = SalesTable(spark, f"{scratch_folder(spark, 'lake')}/table")
+    source = inputs.sales(spark, data_dir)
+    load = ResaleLoad(spark, scratch_folder(spark, "lake"), taxonomy=read_taxonomy(spark, data_dir))
     loaded = inputs.sales_seen_at(source, datetime(2023, 1, 2, 12)).where(RESALE.record_period() < "2023-01")
-    table.append(curate_resale(loaded, taxonomy))
-    actions = maintenance.backfill_months(table, source, TODAY, taxonomy)
-    after = price_summary(table.read(), ["month"]).select("month", F.col("n_sales").alias("n_after"), "mean_price")
+    load.adopt(loaded, "2022-12")
+    actions = maintenance.backfill_months(load, RESALE.select_fields(source), TODAY)
+    after = price_summary(load.table.read(), ["month"]).select("month", F.col("n_sales").alias("n_after"), "mean_price")
     return actions.join(after, "month")
 
 
+def resale_recover_and_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and backfill, restore the table and its mark from the raw zone alone, load on, and summarize the table."""
+    source, taxonomy = inputs.sales(spark, data_dir), read_taxonomy(spark, data_dir)
+    month, fetched_on = RESALE.record_period(), AddedField("fetched_on", "fetched_on", "date")
+    lost, load = (
+        ResaleLoad(spark, scratch_folder(spark, "lake"), taxonomy=taxonomy, added_fields=[fetched_on]) for _ in range(2)
+    )
+
+    def seen_on(day: date) -> DataFrame:
+        seen = inputs.sales_seen_at(source, datetime(day.year, day.month, day.day, 12))
+        return RESALE.select_fields(seen).withColumn(fetched_on.field, F.lit(day))
+
+    first_day, backfill_day = date(2022, 11, 2), date(2022, 12, 20)
+    first = lost.run(seen_on(first_day), first_day)
+    maintenance.backfill_months(lost, seen_on(backfill_day).where(month <= first.mark), backfill_day)
+    if first.path is not None:
+        move(spark, f"{lost.folder}/raw", f"{load.folder}/raw")
+    maintenance.recover_sales(load, backfill_day)
+    for day in (TODAY, date(2023, 4, 2)):
+        load.run(seen_on(day).where(month.isNotNull()), day)
+    return price_summary(load.table.read(), ["month", "region", "fetched_on"]).drop("min_price", "max_price")
+
+
+def resale_add_fields_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the paged sales in two runs, then widen the table by their id and estate code from the raw zone."""
+    load = ResaleLoad(spark, scratch_folder(spark, "lake"), taxonomy=read_taxonomy(spark, data_dir))
+    pages = counted_pages(read_table(spark, data_dir, "resale_pages"), ANY_FIELDS)
+    with cached(whole_records(pages, RESALE).where(RESALE.record_period().isNotNull())) as records:
+        for day in (date(2022, 11, 2), date(2023, 3, 2)):
+            load.run(records, day)
+    fields = [AddedField("_id", "source_id", "bigint"), AddedField("estate_code", "estate_code", "string")]
+    return maintenance.add_fields(load, fields).read()
+
+
+def resale_audit_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every dataset's months from the pulls that arrived whole, and hold its mark before the first gap."""
+    lake, folder = scratch_folder(spark, "lake"), scratch_folder(spark, "sales")
+    load = AuditedSalesLoad(spark, lake, folder, read_taxonomy(spark, data_dir))
+    load.run(read_table(spark, data_dir, "resale_pages"), TODAY)
+    return load.report()
+
+
+def rates_lake_takeover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore every rates dataset from raw files without a manifest, find its mark in their names, and catch up."""
+    archived = inputs.documents(spark, data_dir, RATES)
+    lake = inputs.restore_documents(archived)
+    # The restored files are new, so the times at which they first landed come from the archive.
+    landings = archived.select("path", "dataset", "landed_at")
+    documents = lookup_join(scan_raw_set(spark, lake, whole_files=True), landings, ["path"], spread_by="body")
+    return take_over_rates(documents, read_table(spark, data_dir, "rates_raw"), lake, scratch_folder(spark, "rates"))
+
+
 def resale_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the sales in three batches, compact the table and show how its rows are clustered."""
     table = SalesTable(spark, f"{scratch_folder(spark, 'lake')}/table")

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlake.analytics import comparisons, premiums, prices, sketches, trends
-from flatlake.operators.curation import curate_resale
+from flatlake.analytics.rates import clean_rates
+from flatlake.analytics.views import monthly_view
+from flatlake.loads.incremental import RatesLoad, ResaleLoad
+from flatlake.operators.curation import curate_resale, narrow_numerics
 from flatlake.plans.inputs import curated_sales, sales
 from flatlake.schemas import CLUSTER_COLUMNS
 from flatlake.sinks.sales_table import SalesTable
-from flatlake.sources.tables import read_taxonomy
+from flatlake.sources.tables import read_table, read_taxonomy
 from flatlake.storage import scratch_folder
 
 
@@ -40,6 +44,21 @@ def resale_price_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_summary(table.read(), CLUSTER_COLUMNS, selection)
 
 
+def lake_dashboard_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three views of a loaded lake: monthly prices, filtered and grouped in different ways, beside the rates."""
+    lake = scratch_folder(spark, "lake")
+    ResaleLoad(spark, lake).table.append(curated_sales(spark, data_dir))
+    RatesLoad(spark, lake).table.append_new(narrow_numerics(clean_rates(read_table(spark, data_dir, "rates_raw"))))
+    is_for_families = (F.col("maturity") == "Mature") & F.col("flat_type").isin("4 ROOM", "5 ROOM")
+    is_in_budget = F.col("resale_price").between(100_000, 450_000) & F.col("floor_area_sqm").between(60, 120)
+    views = {
+        "overview": monthly_view(spark, lake, "region"),
+        "family": monthly_view(spark, lake, "flat_model", date(2021, 1, 1), date(2022, 12, 1), is_for_families),
+        "budget": monthly_view(spark, lake, "town", first=date(2022, 7, 1), where=is_in_budget),
+    }
+    return reduce(DataFrame.union, (view.select(F.lit(name).alias("view_name"), "*") for name, view in views.items()))
+
+
 def town_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact price quartiles per year, town and flat type."""
     return prices.price_quartiles(sales(spark, data_dir))

@@ -16,6 +16,8 @@ SELECT e.* EXCLUDE (record),
        record ->> 'remaining_lease' AS remaining_lease,
        [coalesce(try_cast(x AS FLOAT), sign(x) * 'inf'::FLOAT)
         FOR x IN [try_cast(record ->> 'resale_price' AS DOUBLE)] IF isfinite(x)][1] AS resale_price,
+       record ->> '_id' AS source_id,
+       record ->> 'estate_code' AS estate_code,
        coalesce(t.maturity, 'Uncategorized') AS maturity,
        coalesce(t.region, 'Uncategorized') AS region
 FROM (

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from flatlake.analytics import rates
 from flatlake.feeds import RATES, RESALE
+from flatlake.frames import with_types
 from flatlake.functions import paths, periods
 from flatlake.loads import incremental
 from flatlake.monitoring import freshness
 from flatlake.operators import curation, selection
 from flatlake.plans import inputs
 from flatlake.plans.inputs import NEW_YEAR, TODAY, curated_sales, sales
-from flatlake.schemas import CURATED_SALE_TYPES, RATE_COLUMNS, SALE_NUMBERS, SALE_TYPES
+from flatlake.schemas import CURATED_SALE_TYPES, RATE_COLUMNS, SALE_NUMBERS, SALE_TYPES, UNCLEANED_TYPES
 from flatlake.sinks import rates_table, sales_table
 from flatlake.sinks import batches as batch_sinks
 from flatlake.sources import batches, listing, pages, snapshots
@@ -53,9 +54,9 @@ def scan_csv_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unnest_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of every readable sales page, as text, with the total that the page announces."""
-    readable = pages.readable_pages(read_table(spark, data_dir, "resale_pages"), ["_id", "month", "town", "block"])
-    return pages.unnest_records(readable, ["page_id", "total", "position"])
+    """The records of every readable sales page, uncleaned, with the total that the page announces."""
+    readable = pages.readable_pages(read_table(spark, data_dir, "resale_pages"), ["_id", *RESALE.fields])
+    return with_types(pages.unnest_records(readable, ["page_id", "total", "position"]), UNCLEANED_TYPES)
 
 
 def union_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,14 +65,14 @@ def union_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_split_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uncleaned rows of every landed rates file."""
-    landed = inputs.landed_files(spark, data_dir, RATES)
-    return curation.read_rate_numbers(batches.document_rows(batches.parse_documents(landed), RATE_COLUMNS, ["path"]))
+    """The uncleaned rows of every landed file, of sales and of rates, with all their fields."""
+    lake = inputs.restore_documents(read_table(spark, data_dir, "raw_batches"))
+    return batches.scan_split_json(spark, lake, UNCLEANED_TYPES, whole_lake=True, whole_files=True)
 
 
 def list_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw rates batches that a listing of the lake's files finds, with their bounds."""
-    lake = inputs.restore_documents(spark, data_dir, RATES)
+    """The raw batches that a listing of the lake's files finds, with their bounds."""
+    lake = inputs.restore_documents(read_table(spark, data_dir, "raw_batches"))
     return listing.list_batches(spark, lake).select("batch_path", "dataset", "lo", "hi", "n_objects")
 
 
@@ -278,14 +279,14 @@ def curate_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_resale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales table after one load of the whole source."""
+    """The sales table after one load of the whole source. Future-dated sales wait for their month."""
     lake = scratch_folder(spark, "lake")
     incremental.load_resale(spark, sales(spark, data_dir), lake, TODAY, read_taxonomy(spark, data_dir))
     return incremental.ResaleLoad(spark, lake).table.read()
 
 
 def load_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rates table after one load of the records in all landed rates documents."""
+    """The rates table after one load of the records in all landed documents. Future days wait."""
     lake = scratch_folder(spark, "lake")
     landed = batches.parse_documents(inputs.documents(spark, data_dir, RATES))
     with cached(batches.document_rows(landed, RATES.fields)) as records:

@@ -84,6 +84,9 @@ RATE_FIELDS = (*RATE_COLUMNS, *UNUSED_RATE_FIELDS)
 RATE_TYPES = dict.fromkeys(RATE_FIELDS, "string") | dict.fromkeys(RATE_NUMBERS, "double")
 CURATED_RATE_TYPES = {"end_of_day": "date"} | dict.fromkeys(RATE_NUMBERS, "float")
 
+# The fields of both kinds of record, typed without any cleaning: even a lease year is any number at all.
+UNCLEANED_TYPES = {"_id": "string"} | SALE_TYPES | RATE_TYPES | dict.fromkeys(SALE_NUMBERS, "double")
+
 LISTING_SCHEMA = "path string, modification_time timestamp_ntz, size_bytes bigint"
 DOCUMENT_SCHEMA = "path string, dataset string, landed_at timestamp_ntz, body string"
 MANIFEST_SCHEMA = "dataset string, lo string, hi string, path string, n_rows bigint, loaded_at timestamp_ntz"

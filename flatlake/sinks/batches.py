@@ -1,26 +1,30 @@
 """Writing batches to the raw and curated zones. Writing a batch replaces one of the same name.
 
-A load writes its one batch to a folder at the batch's path. Jobs that write thousands of batches at once
-write a *batch set*: one Spark write with one commit, in which the parts of the path are partitions, as in
-``dataset=north/zone=raw/batch=2022-01_2022-06.json``.
+A batch is a folder at the batch's path. Jobs that write thousands of batches at once write a *batch set*: one
+Spark write stages them all, and they are then moved to their paths side by side.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from itertools import groupby, islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from flatlake.functions.paths import BATCH_PARTITIONS
-from flatlake.storage import partition_writer
+from flatlake.sinks.staging import Staging
 
 ROWS_PER_DOCUMENT = 2_000
 
+# Publishing waits on storage, not on the processor.
+PUBLISHING_THREADS = 32
+PUBLISHED_AT_ONCE = 10_000
+
 
 def write_raw_batch(rows: DataFrame, path: str, rows_per_document: int = ROWS_PER_DOCUMENT) -> None:
     """Land rows unchanged as split JSON, in their order and without a shuffle.
@@ -47,6 +51,24 @@ def _pack_documents(
         yield pa.record_batch({"body": pc.binary_join_element_wise(opening, data, "]]}", "")})
 
 
+def write_raw_records(records: DataFrame, record: str, path: str) -> None:
+    """Land a column of maps from field names to variants as split JSON, each value in the JSON type that it came in.
+
+    Records stay in their order, and a new document begins wherever their fields change.
+    """
+    names = F.sort_array(F.map_keys(F.coalesce(record, F.create_map().cast(records.schema[record].dataType))))
+    cells = F.transform(names, lambda name: F.try_element_at(record, name))
+    encoded = records.select(F.to_json(names).alias("names"), F.to_json(cells).alias("cells"))
+    encoded.mapInArrow(_pack_records, "body string").write.mode("overwrite").text(path)
+
+
+def _pack_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    records = (record for batch in batches for record in batch.to_pylist())
+    for names, alike in groupby(records, lambda record: record["names"]):
+        while data := ",".join(record["cells"] for record in islice(alike, ROWS_PER_DOCUMENT)):
+            yield pa.record_batch({"body": [f'{{"columns":{names},"data":[{data}]}}']})
+
+
 def write_curated_batch(rows: DataFrame, path: str) -> None:
     """Write a curated batch as Parquet."""
     rows.write.mode("overwrite").parquet(path)
@@ -62,20 +84,44 @@ def gather_batches(rows: DataFrame, path_column: str, *within_batch: str) -> Dat
     return rows.repartitionByRange(tasks, path_column, *within_batch)
 
 
-def write_raw_set(documents: DataFrame, root: str) -> None:
-    """Write each document's ``body`` as one line of the batch that its ``path`` names."""
-    _set_writer(documents.select("path", "body"), "path", root).text(root)
+def write_raw_set(documents: DataFrame, names: DataFrame, lake: str) -> None:
+    """Write each document's ``body`` as one line of the batch that its ``path`` names.
+
+    ``names`` has those paths as its only column. It spares computing the documents twice.
+    """
+    with Staging(documents.sparkSession, lake) as staging:
+        _staged_by(documents.select("path", "body"), "path").text(f"{staging.path}/set")
+        _publish_all(names, staging.publish)
+
+
+def write_curated_set(rows: DataFrame, names: DataFrame, lake: str) -> None:
+    """Write each row to the Parquet batch that its ``curated_path`` names.
+
+    Every batch in the one column of ``names`` is replaced. One that has no rows becomes an empty Parquet file.
+    """
+    with Staging(rows.sparkSession, lake) as staging:
+        _staged_by(rows, "curated_path").parquet(f"{staging.path}/set")
+        write_curated_batch(rows.drop("curated_path").limit(0), f"{staging.path}/empty")
+
+        def publish(name: str, batch: str) -> None:
+            if not staging.holds(name):
+                staging.copy("empty", name)
+            staging.publish(name, batch)
+
+        _publish_all(names, publish)
+
+
+def _staged_by(rows: DataFrame, path_column: str) -> DataFrameWriter:
+    """A writer of one folder per batch. A large batch is written by many tasks."""
+    return rows.withColumn("batch_key", _batch_key(path_column)).drop(path_column).write.partitionBy("batch_key")
 
 
-def write_curated_set(rows: DataFrame, root: str) -> None:
-    """Write each row to the Parquet batch that its ``curated_path`` names. A batch without rows is not touched."""
-    _set_writer(rows, "curated_path", root).parquet(root)
+def _batch_key(path_column: str) -> Column:
+    return F.sha2(path_column, 256)
 
 
-def _set_writer(rows: DataFrame, path_column: str, root: str) -> DataFrameWriter:
-    """Replace the batches that ``rows`` hold and leave the others. A large batch is written by many tasks."""
-    in_dataset = F.substring_index(path_column, "/", -2)
-    dataset = F.left(path_column, F.length(path_column) - F.length(in_dataset) - 1)
-    zone, batch = (F.substring_index(in_dataset, "/", side) for side in (1, -1))
-    parts = dict(zip(BATCH_PARTITIONS, (dataset, zone, batch), strict=True))
-    return partition_writer(rows.withColumns(parts).drop(path_column), root, BATCH_PARTITIONS)
+def _publish_all(names: DataFrame, publish: Callable[[str, str], None]) -> None:
+    batches = names.toDF("path").distinct().select(_batch_key("path").alias("key"), "path").toLocalIterator()
+    with ThreadPoolExecutor(PUBLISHING_THREADS) as pool:
+        while some := list(islice(batches, PUBLISHED_AT_ONCE)):
+            list(pool.map(lambda batch: publish(f"set/batch_key={batch.key}", batch.path), some))

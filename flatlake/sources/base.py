@@ -7,34 +7,44 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flatlake.feeds import Feed
 from flatlake.operators.selection import latest_period, select_increment
+from flatlake.sources.pages import WHOLE_RECORD
 
 
 class Source(ABC):
     """The records of one dataset."""
 
     @abstractmethod
-    def probe(self, feed: Feed) -> str | None:
-        """The newest period that the source holds; None if it cannot name a valid one."""
+    def probe(self, feed: Feed, mark: str) -> str | None:
+        """The newest period that the source holds; None if it cannot tell. If none is past ``mark``, that will do."""
 
     @abstractmethod
     def extract(self, feed: Feed, mark: str | None, latest: str | None, as_of: date) -> DataFrame:
-        """The feed's fields, uncleaned, of the records that a run on ``as_of`` must take."""
+        """The records that a run on ``as_of`` must take, uncleaned and with every field that the source has.
+
+        The fields are either the columns, or one map in ``WHOLE_RECORD`` beside the column of the period.
+        """
 
 
 @dataclass(frozen=True)
 class FrameSource(Source):
-    """Records in a DataFrame, whose numbers may be text or typed."""
+    """Records in a DataFrame, as ``extract`` returns them. Their numbers may be text or typed."""
 
     records: DataFrame
 
-    def probe(self, feed: Feed) -> str | None:
-        return latest_period(feed.select_fields(self.records), feed).first().latest
+    def probe(self, feed: Feed, mark: str) -> str | None:
+        # The bound reaches the scan, so an idle run skips the files of the periods that are loaded.
+        newer = self._checked(feed).where(F.col(feed.period_field) > mark)
+        return latest_period(newer, feed).first().latest or mark
 
     def extract(self, feed: Feed, mark: str | None, latest: str | None, as_of: date) -> DataFrame:
-        return select_increment(feed.select_fields(self.records), feed, mark, as_of)
+        return select_increment(self._checked(feed), feed, mark, as_of)
+
+    def _checked(self, feed: Feed) -> DataFrame:
+        return self.records if WHOLE_RECORD in self.records.columns else feed.checked(self.records)
 
 
 @dataclass(frozen=True)
@@ -44,8 +54,8 @@ class ParquetSource(Source):
     spark: SparkSession
     path: str
 
-    def probe(self, feed: Feed) -> str | None:
-        return self._open().probe(feed)
+    def probe(self, feed: Feed, mark: str) -> str | None:
+        return self._open().probe(feed, mark)
 
     def extract(self, feed: Feed, mark: str | None, latest: str | None, as_of: date) -> DataFrame:
         return self._open().extract(feed, mark, latest, as_of)

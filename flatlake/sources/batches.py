@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flatlake.frames import small_frame, with_computed
+from flatlake.frames import small_frame, with_computed, with_types
 from flatlake.functions.documents import parse_object
-from flatlake.functions.paths import BATCH_PARTITIONS, dataset_from_path, lake_path
+from flatlake.functions.paths import batch_of_file, dataset_from_path
 from flatlake.functions.periods import in_utc
-from flatlake.schemas import DOCUMENT_SCHEMA, text_ddl
-from flatlake.storage import exists, has_partitions, qualified
+from flatlake.schemas import DOCUMENT_SCHEMA
+from flatlake.storage import any_match, as_pattern, exists, qualified
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
@@ -71,13 +71,22 @@ def rejected_parts(parsed: DataFrame) -> DataFrame:
     )
 
 
-def scan_split_json(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
-    """Read one raw batch with the given column types. An unreadable document fails the read."""
-    parsed = parse_documents(spark.read.text(path).withColumnRenamed("value", "body"))
-    # The check is part of the data itself. A separate filter could be moved behind one that drops the document.
-    data = F.when(F.col("readable"), F.col("data")).otherwise(F.raise_error(f"{path} is not split JSON"))
-    rows = document_rows(parsed.withColumns({"data": data, "readable": F.lit(True)}), list(types))
-    return rows.withColumns({name: F.col(name).try_cast(kind) for name, kind in types.items() if kind != "string"})
+def scan_split_json(
+    spark: SparkSession, path: str, types: Mapping[str, str], whole_lake: bool = False, whole_files: bool = False
+) -> DataFrame:
+    """Read the raw batch at ``path`` with the given column types. An unreadable document fails the read.
+
+    With ``whole_lake``, ``path`` is a lake's root. All its raw batches are then read, each row has the ``path`` of
+    its batch, and unreadable documents give no rows. With ``whole_files``, a document is a file, not a line.
+    """
+    if whole_lake:
+        rows = document_rows(parse_documents(scan_raw_set(spark, path, whole_files)), list(types), ["path"])
+    else:
+        parsed = parse_documents(spark.read.text(path, wholetext=whole_files).withColumnRenamed("value", "body"))
+        # The check is part of the data itself. A separate filter could be moved behind one that drops the document.
+        data = F.when(F.col("readable"), F.col("data")).otherwise(F.raise_error(f"{path} is not split JSON"))
+        rows = document_rows(parsed.withColumns({"data": data, "readable": F.lit(True)}), list(types))
+    return with_types(rows, types)
 
 
 def scan_parquet_batch(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -93,28 +102,29 @@ def scan_raw_zone(spark: SparkSession, lake: str, dataset: str) -> DataFrame:
     folder = f"{lake}/{dataset}/raw"
     if not exists(spark, folder):
         return small_frame(spark, [], DOCUMENT_SCHEMA)
-    file = lake_path(F.col("_metadata.file_path"), qualified(spark, lake))
+    batch = batch_of_file(F.col("_metadata.file_path"), qualified(spark, lake))
     documents = spark.read.text(folder, recursiveFileLookup=True).select(
-        F.substring_index(file, "/", 3).alias("path"),
-        dataset_from_path(file).alias("dataset"),
+        batch.alias("path"),
+        dataset_from_path(batch).alias("dataset"),
         in_utc(F.col("_metadata.file_modification_time")).alias("landed_at"),
         F.col("value").alias("body"),
     )
     return documents.where(F.col("path").endswith(".json"))
 
 
-def scan_raw_set(spark: SparkSession, root: str, whole_files: bool = False) -> DataFrame:
-    """The ``path`` and ``body`` of every document in a set of raw batches: one per line, or one per file."""
-    return _scan_set(spark, root, "path", "body string", format="text", wholetext=whole_files)
+def scan_raw_set(spark: SparkSession, lake: str, whole_files: bool = False) -> DataFrame:
+    """The ``path`` and ``body`` of every document in the raw batches of all datasets: one per line, or one per file."""
+    return _scan_zones(spark, lake, "raw", "path", "body string", format="text", wholetext=whole_files)
 
 
-def scan_curated_set(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """The ``curated_path`` and the columns of every row in a set of curated batches."""
-    return _scan_set(spark, root, "curated_path", schema, format="parquet")
+def scan_curated_set(spark: SparkSession, lake: str, schema: str) -> DataFrame:
+    """The ``curated_path`` and the columns of every row in the curated batches of all datasets."""
+    return _scan_zones(spark, lake, "transformed", "curated_path", schema, format="parquet")
 
 
-def _scan_set(spark: SparkSession, root: str, path_name: str, schema: str, **options: str | bool) -> DataFrame:
-    if not has_partitions(spark, root):
-        return small_frame(spark, [], f"{path_name} string, {schema}")
-    rows = spark.read.load(root, schema=f"{schema}, {text_ddl(BATCH_PARTITIONS)}", **options)
-    return rows.select(F.concat_ws("/", *BATCH_PARTITIONS).alias(path_name), "*").drop(*BATCH_PARTITIONS)
+def _scan_zones(spark: SparkSession, lake: str, zone: str, name: str, schema: str, **options: str | bool) -> DataFrame:
+    zones = f"{as_pattern(lake)}/*/{zone}"
+    if not any_match(spark, zones):
+        return small_frame(spark, [], f"{name} string, {schema}")
+    rows = spark.read.load(zones, schema=schema, recursiveFileLookup=True, **options)
+    return rows.select(batch_of_file(F.col("_metadata.file_path"), qualified(spark, lake)).alias(name), "*")

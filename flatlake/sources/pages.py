@@ -17,6 +17,7 @@ from flatlake.frames import with_computed
 from flatlake.functions.documents import parse_object
 from flatlake.functions.numbers import parse_whole
 from flatlake.operators.ordering import first_per_group
+from flatlake.operators.skew import fits_broadcast
 from flatlake.schemas import text_ddl
 
 # The attempts at one page share these columns.
@@ -28,6 +29,9 @@ RecordForm = Sequence[str] | str
 # A map of whatever fields the record has. Variants keep bare numbers bare and quoted ones quoted.
 ANY_FIELDS = "map<string, variant>"
 
+# The column that holds such a map, in an extract whose records have no fixed schema.
+WHOLE_RECORD = "_record"
+
 
 def parse_envelope(body: Column, form: RecordForm) -> Column:
     """A page body as a struct of ``total`` and ``records``; ``records`` is null if the body is unreadable."""
@@ -77,8 +81,15 @@ def last_attempts(readable: DataFrame) -> DataFrame:
 
 
 def counted_pages(pages: DataFrame, form: RecordForm) -> DataFrame:
-    """The attempts that count, parsed: a page fetched twice is read once."""
-    return last_attempts(readable_pages(pages, form))
+    """The attempts that count, parsed: a page fetched twice is read once.
+
+    Most pages are fetched once. While the list of the others is small enough to broadcast, only they are shuffled.
+    """
+    retried = pages.groupBy(*PAGE_SLOT).count().where(F.col("count") > 1).select(*PAGE_SLOT)
+    if not fits_broadcast(retried):
+        return last_attempts(readable_pages(pages, form))
+    once, again = (pages.join(F.broadcast(retried), list(PAGE_SLOT), how) for how in ("left_anti", "left_semi"))
+    return readable_pages(once, form).unionByName(last_attempts(readable_pages(again, form)))
 
 
 def unnest_records(parsed: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
@@ -94,6 +105,17 @@ def counted_records(pages: DataFrame, fields: Sequence[str], keep: Sequence[str]
     return unnest_records(counted_pages(pages, fields), keep)
 
 
+def field_text(record: Column, name: str) -> Column:
+    """A field of a record that was read with ``ANY_FIELDS``, as text."""
+    return F.try_element_at(record, F.lit(name)).try_cast("string")
+
+
+def whole_records(parsed: DataFrame, feed: Feed) -> DataFrame:
+    """One row per record of pages that were read with ``ANY_FIELDS``: the ``WHOLE_RECORD``, and its period as text."""
+    records = parsed.select(F.explode("records").alias(WHOLE_RECORD))
+    return records.withColumn(feed.period_field, field_text(F.col(WHOLE_RECORD), feed.period_field))
+
+
 def union_pages(parts: Iterable[DataFrame]) -> DataFrame:
     """Unite extracts by column name. A column that a part lacks is null there, and repeats stay."""
     return reduce(lambda united, part: united.unionByName(part, allowMissingColumns=True), parts)

@@ -12,7 +12,7 @@ import json
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import partial
@@ -29,23 +29,18 @@ from flatlake.frames import small_frame
 from flatlake.functions.periods import day_filter, month_filter_json
 from flatlake.operators.selection import closed_months_after, select_increment
 from flatlake.operators.skew import lookup_join
+from flatlake.schemas import RATE_NUMBERS
 from flatlake.sources.base import Source
-from flatlake.sources.pages import (
-    PAGE_SLOT,
-    counted_pages,
-    counted_records,
-    newest_period,
-    readable_pages,
-    unnest_records,
-)
+from flatlake.sources.pages import ANY_FIELDS, PAGE_SLOT, newest_period, readable_pages, unnest_records, whole_records
 from flatlake.sources.pulls import audit_pulls
 from flatlake.storage import materialize
 
 # Takes a URL and a timeout in seconds, and returns the status and the body. Raises OSError if none arrive.
 Transport = Callable[[str, float], tuple[int, str | None]]
 
-# The order to ask for, so that records do not move between pages while a pull is fetched.
-STABLE_ORDER = {"resale": "_id asc", "rates": "end_of_day asc"}
+# The fields to sort by, so that records do not move between pages while a pull is fetched. Rate records have no id
+# and a day has several versions. Those that tie in all these fields are copies as far as any load can tell.
+STABLE_ORDER = {"resale": ("_id",), "rates": ("end_of_day", "timestamp", *RATE_NUMBERS)}
 
 ANSWER_SCHEMA = "page_id bigint, fetched_at timestamp_ntz, http_status int, body string"
 PAGES_PER_RUN = 1_000
@@ -102,7 +97,7 @@ def request_url(
     """The address of a pull, without limit and offset. A null ``request_filter`` asks for the whole history."""
     parameters = {
         "resource_id": resource,
-        "sort": F.lit(order or STABLE_ORDER[feed.kind]),
+        "sort": F.lit(order or ",".join(f"{name} asc" for name in STABLE_ORDER[feed.kind])),
         "filters" if feed.is_monthly else f"between[{feed.period_field}]": request_filter,
     }
     pairs = [F.concat(F.lit(f"{quote(name)}="), F.url_encode(value)) for name, value in parameters.items()]
@@ -112,14 +107,15 @@ def request_url(
 def fetch_pulls(pulls: DataFrame, client: PageClient) -> DataFrame:
     """Fetch all pages of each ``pull_id, url, page_size``. Returns one row per attempt, failed ones too.
 
-    Further columns of ``pulls``, such as a dataset, are carried along.
+    A page is not asked for again once it was readable, so its readable attempt is the one that counts. Further
+    columns of ``pulls``, such as a dataset, are carried along.
     """
     first_pages = _fetch(pulls, F.lit(0), client)
     # Offsets are made in runs, so that no single array lists all pages of a very large pull.
     last_page = F.expr("(total - 1) div page_size")
     last_of_run = F.least(F.col("run_start") + PAGES_PER_RUN - 1, last_page)
     later_pages = (
-        counted_pages(first_pages, ["_id"])
+        readable_pages(first_pages, ["_id"])
         .where(last_page >= 1)
         .withColumn("run_start", F.explode(F.sequence(F.lit(1), last_page, F.lit(PAGES_PER_RUN))))
         .select(*pulls.columns, F.explode(F.sequence("run_start", last_of_run)).alias("page"))
@@ -156,7 +152,7 @@ def scan_paged(pulls: DataFrame, client: PageClient, fields: Sequence[str]) -> D
     """
     pages = fetch_pulls(pulls, client)
     verdicts = audit_pulls(pages).select("pull_id", "complete")
-    counted = counted_pages(pages, fields)
+    counted = readable_pages(pages, fields)
     judged = lookup_join(counted, verdicts, ["pull_id"], spread_by="page_offset", rows_per_piece=PAGES_PER_RUN)
     labels = [name for name in pulls.columns if name not in ("url", "page_size")]
     row_no = F.col("page_offset") + F.col("position") + 1
@@ -173,7 +169,7 @@ class RemoteSource(Source):
     client: PageClient = PageClient()
     page_size: int | None = None
 
-    def probe(self, feed: Feed) -> str | None:
+    def probe(self, feed: Feed, mark: str) -> str | None:
         request = self._pull(feed, F.lit(None), page_size=1, order=f"{feed.period_field} desc")
         answers = readable_pages(_fetch(request, F.lit(0), self.client), [feed.period_field])
         answer = answers.select(newest_period(F.col("records"), feed).alias("latest")).first()
@@ -192,7 +188,7 @@ class RemoteSource(Source):
         audit = audit_pulls(pages).first()
         if not audit.complete:
             raise IncompleteExtract(f"{self.endpoint} delivered only part of {self.resource}: {audit.asDict()}")
-        return select_increment(counted_records(pages, feed.fields), feed, mark, as_of)
+        return select_increment(whole_records(readable_pages(pages, ANY_FIELDS), feed), feed, mark, as_of)
 
     def _pull(self, feed: Feed, request_filter: Column, page_size: int, order: str | None = None) -> DataFrame:
         url = request_url(F.lit(self.endpoint), F.lit(self.resource), feed, request_filter, order)

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from flatlake.frames import use_all_cores
 from flatlake.schemas import DOCUMENT_SCHEMA, LISTING_SCHEMA, MANIFEST_SCHEMA, RATE_TYPES, SALE_TYPES, ddl
+from flatlake.storage import as_pattern
 from flatlake.taxonomy import Taxonomy
 
 _PULL = "page_id bigint, pull_id bigint, dataset string"
@@ -39,9 +38,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 2**36) -> DataFrame:
     """Read an input table as a stream of files, taking a backlog in micro-batches of bounded size."""
     # A file stream takes a folder or a pattern. As a pattern, the table may also be a single file.
-    folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", data_dir)
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return reader.parquet(f"{as_pattern(data_dir)}/{{{name}.parquet}}")
 
 
 def read_taxonomy(spark: SparkSession, data_dir: str) -> Taxonomy:

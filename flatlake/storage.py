@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -15,7 +16,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
@@ -23,19 +24,30 @@ def _locate(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists. A storage failure raises; it never reads as "missing"."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
+def as_pattern(path: str) -> str:
+    """A glob pattern that matches only ``path``."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a glob pattern matches anything."""
+    file_system, location = locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and authority, as Spark reports file names."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a bookkeeping folder, which may be missing."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -43,7 +55,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def has_partitions(spark: SparkSession, folder: str) -> bool:
     """Whether a folder, which may be missing, holds a ``column=value`` folder."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return False
     children = file_system.listStatusIterator(location)
@@ -55,10 +67,18 @@ def has_partitions(spark: SparkSession, folder: str) -> bool:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.createNewFile(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is still free."""
+    (file_system, old), (_, new) = locate(spark, source), locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
 def partition_writer(rows: DataFrame, path: str, columns: Sequence[str], replace: bool = True) -> DataFrameWriter:
     """A writer that replaces the partitions of ``path`` that ``rows`` hold, or adds to them. Others stay.
 
@@ -77,7 +97,7 @@ class NewFolder:
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self.name = f"{label}-{uuid.uuid4().hex}"
         self.path = f"{parent.rstrip('/')}/{self.name}"
-        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system, self._location = locate(spark, self.path)
         self._file_system.mkdirs(self._location)
 
     def remove(self) -> None:

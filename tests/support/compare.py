@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
 from pathlib import Path
@@ -68,6 +69,11 @@ def values_of(rows: DataFrame, column: str) -> Counter:
     return Counter(value for (value,) in rows.select(column).collect())
 
 
+def documents_in(batch: Path) -> list[dict]:
+    """The split JSON documents of a raw batch's folder, in order."""
+    return [json.loads(line) for file in sorted(batch.glob("part-*")) for line in file.read_text().splitlines()]
+
+
 def files_of(folder: Path) -> dict[Path, int]:
     """Every file below a folder, with the time of its last change."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 
 import pandas as pd
 import pytest
 
 from flatlake.cli import main
 from flatlake.plans.catalogue import all_plans
-from tests.support.compare import files_of
+from tests.support.compare import files_of, rows_of, values_of
 from tests.support.rows import numbered, rate, sale, write_tables
 
 
@@ -33,8 +34,8 @@ def test_a_lake_is_loaded_maintained_and_published(spark, tmp_path, run):
 
     write_tables(tmp_path, {"resale_raw": numbered(map(sale, ["2022-11", "2022-11", "2022-12", "2023-01"]))})
     assert json.loads(run("load", "resale", sales, *lake, "--as-of", "2023-01-02"))["n_extracted"] == 1
-    assert "resale/raw/2022-12_2022-12.json" in run("rebuild", "resale", *lake)
     assert "replaced" in run("backfill", "resale", sales, *lake, "--as-of", "2023-01-02")
+    assert "resale/raw/2022-12_2022-12.json" in run("rebuild", "resale", *lake)
     run("compact", *lake, "--months", "2022-11")
     assert "true" in run("status", "resale", *lake)
     run("publish", "resale", "published_sales", *lake)
@@ -61,6 +62,43 @@ def test_rates_are_restored_from_files_that_pandas_landed_and_then_backfilled(sp
     assert spark.read.parquet(f"{tmp_path}/overnight/table").count() == 4
 
 
+def test_a_load_after_a_rebuild_continues_where_the_undamaged_raw_files_end(tmp_path, run):
+    months = [f"{year}-{month:02d}" for year in range(2010, 2022) for month in range(1, 13)]
+    (raw := tmp_path / "resale/raw").mkdir(parents=True)
+    for held in (months, ["2022-02"]):
+        pd.DataFrame(map(sale, held)).to_json(raw / f"{held[0]}_{held[-1]}.json", orient="split", index=False)
+    # Made-up text that stands for a file that was cut off.
+    (raw / "2022-01_2022-01.json").write_text('{"columns": [')
+    printed = run("rebuild", "resale", "--lake", tmp_path)
+    assert all(f"{month}-01" in printed for month in months)
+
+    write_tables(tmp_path, {"resale_raw": numbered(map(sale, [*months, "2022-01", "2022-02"]))})
+    report = json.loads(run("load", "resale", tmp_path / "resale_raw.parquet", "--lake", tmp_path))
+    assert (report["action"], report["lo"], report["n_extracted"]) == ("incremental", "2022-01", 2)
+
+
+def test_prices_and_rates_are_viewed_on_the_loaded_tables(spark, tmp_path, run):
+    sales = [sale(resale_price=100.0), sale(resale_price=300.0), sale(town="YISHUN"), sale(flat_type="5 ROOM")]
+    rates = [rate("2022-11-30"), rate("2022-12-01", sora=2.0), rate("2022-12-02", sora=3.0)]
+    write_tables(tmp_path, {"resale_raw": numbered(sales), "rates_raw": rates})
+    lake = ("--lake", tmp_path / "lake")
+    run("refresh", *lake, "--resale", tmp_path / "resale_raw.parquet", "--rates", tmp_path / "rates_raw.parquet")
+
+    run("prices", *lake, "--by", "region", "--where", "flat_type = '4 ROOM'", "--output", tmp_path / "prices")
+    prices = rows_of(spark.read.parquet(f"{tmp_path}/prices"), "region", "n_sales", "mean_price")
+    assert prices == Counter([("East", 2, 200), ("North", 1, 450_000)])
+    run("trend", *lake, "--first", "2022-12-01", "--output", tmp_path / "trend")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/trend"), "n_days", "mean_sora") == {(2, 2.5): 1}
+    assert "2022-11-30" in run("trend", *lake, "--by", "day")
+
+
+def test_a_stream_takes_the_town_rules_of_its_data_folder(spark, tmp_path, run):
+    rules = [{"town": "BEDOK", "maturity": "Mature", "region": "Seaside"}]
+    write_tables(tmp_path, {"resale_raw": numbered([sale()]), "town_taxonomy": rules})
+    run("stream", "price_summary", "--data-dir", tmp_path, "--folder", tmp_path / "job", "--output", tmp_path / "out")
+    assert values_of(spark.read.parquet(f"{tmp_path}/out"), "region") == {"Seaside": 1}
+
+
 def test_a_stream_resumes_from_its_folder(awkward_dir, tmp_path, run):
     arguments = ("stream", "dataset_marks", "--data-dir", awkward_dir, "--folder", tmp_path)
     assert "raw_json-1" in run(*arguments)

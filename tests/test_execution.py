@@ -8,9 +8,12 @@ from unittest.mock import Mock
 
 import pytest
 
+from flatlake.feeds import RESALE
 from flatlake.frames import collect_at_most
 from flatlake.operators.skew import lookup_join
 from flatlake.plans.catalogue import all_plans, sql_statements
+from flatlake.sources import base
+from flatlake.sources.pages import counted_records
 from flatlake.storage import materialize, scratch_folder, shared_folder
 from tests.support.compare import assert_same_result, run_sql
 
@@ -66,12 +69,37 @@ def test_scans_read_only_what_is_needed(plan_of):
     assert re.search(r"PushedFilters: .*In\(town", drilldown)
 
 
+def test_date_bounds_reach_the_scan_of_text(plan_of):
+    assert re.search(r"PushedFilters: .*GreaterThan\(month,2022-08\)", plan_of("flat_valuation_model"))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(end_of_day,", plan_of("rate_trend_daily"))
+
+
+def test_a_probe_reads_only_what_is_past_the_mark(spark, sample_dir, explain, monkeypatch):
+    monkeypatch.setattr(base, "latest_period", probe := Mock(wraps=base.latest_period))
+    source = base.ParquetSource(spark, f"{sample_dir}/resale_raw.parquet")
+    assert source.probe(RESALE, "2999-01") == "2999-01"
+    assert re.search(r"PushedFilters: .*GreaterThan\(month,2999-01\)", explain(probe.call_args.args[0]))
+
+
+def test_imputation_shuffles_the_sales_once_and_never_regroups_them(plan_of):
+    plan = plan_of("flat_model_imputation")
+    assert len(re.findall(r"^\(\d+\) SortMergeJoin", plan, re.MULTILINE)) == 1
+    assert "hashpartitioning(record_id" not in plan
+
+
 def test_each_task_cuts_its_top_sales_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of("top_sales_per_town"))
 
 
 def test_a_page_is_not_parsed_again_for_each_filter_on_it(plan_of):
-    assert sum("from_json" in line for line in plan_of("curate_resale").splitlines()) == 1
+    assert sum("from_json" in line for line in plan_of("unnest_records").splitlines()) == 1
+
+
+def test_only_retried_pages_are_shuffled_and_each_page_is_parsed_once(large_session, sample_dir, explain):
+    plan = explain(counted_records(large_session.read.parquet(f"{sample_dir}/resale_pages.parquet"), RESALE.fields))
+    fetched_once, retried = plan[plan.index("Union") : plan.index("\n\n")].split("LeftAnti")
+    assert "Exchange" not in fetched_once and "Window" in retried
+    assert sum("from_json" in line for line in plan.splitlines()) == 2
 
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(request, large_session, explain):

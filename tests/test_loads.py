@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
-import json
 from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
 from flatlake.feeds import RESALE
 from flatlake.loads import bulk, incremental
+from flatlake.loads.added_fields import AddedField
+from flatlake.loads.audited import AuditedSalesLoad
 from flatlake.loads.current_rates import CurrentRates
 from flatlake.loads.incremental import RatesLoad, ResaleLoad
-from flatlake.loads.maintenance import backfill_months, rebuild_from_raw
+from flatlake.loads.maintenance import add_fields, backfill_months, backfill_rates, rebuild_from_raw, restore_rates
 from flatlake.loads.refresh import refresh
+from flatlake.loads.takeover import take_over_rates
 from flatlake.schemas import RATE_COLUMNS
 from flatlake.sinks.manifest import Manifest
-from flatlake.sources.batches import scan_curated_set, scan_raw_set
+from flatlake.sinks.rates_table import RatesTable
+from flatlake.sinks.sales_table import SalesTable
+from flatlake.sources.batches import scan_curated_set, scan_raw_zone
 from flatlake.sources.snapshots import scan_csv_snapshot
-from tests.support.compare import files_of, rows_of, values_of
+from tests.support.compare import documents_in, files_of, rows_of, values_of
 from tests.support.rows import document, frame, page, rate, sale, sales_frame, split_json
 
 NOVEMBER, DECEMBER, JANUARY = date(2022, 11, 1), date(2022, 12, 1), date(2023, 1, 1)
@@ -100,6 +105,13 @@ def test_a_future_dated_sale_stalls_the_load_unless_it_is_deferred(spark, tmp_pa
     assert ("future-dated" in caplog.text) != defer_future
 
 
+def test_by_default_the_month_after_a_future_dated_sale_is_loaded_whole(spark, tmp_path):
+    source = sales_frame(spark, map(sale, ["2023-02", "2023-03", "2023-03", "2023-05"]))
+    for day in (date(2023, 3, 20), date(2023, 4, 2)):
+        report = incremental.load_resale(spark, source, str(tmp_path), day)
+    assert (report.action, report.mark, report.n_extracted) == ("incremental", "2023-03", 2)
+
+
 def test_a_damaged_manifest_fails_its_own_dataset_only(spark, tmp_path, sales, rates):
     (tmp_path / "resale/manifest").mkdir(parents=True)
     # Made-up bytes that stand for a damaged file.
@@ -125,13 +137,14 @@ def test_a_day_that_was_first_seen_incomplete_is_recovered(spark, tmp_path, rate
 
 
 def test_only_the_first_load_reads_the_snapshot(spark, tmp_path, sales):
-    lines = [",".join(sale()), ",".join(map(str, sale("2022-11", block="9").values())), "a cut,line"]
+    lines = [",".join(sale()), ",".join(map(str, sale("2022-11", block="9").values())), "", "a cut,line"]
     (tmp_path / "sales.csv").write_text("\n".join(lines))
     load = ResaleLoad(spark, f"{tmp_path}/lake", snapshot=scan_csv_snapshot(spark, f"{tmp_path}/sales.csv"))
     for day in (date(2022, 12, 2), date(2023, 2, 2)):
         load.run(sales, day)
     assert rows_of(load.table.read(), "month", "block") == Counter([(NOVEMBER, "9"), (DECEMBER, "1"), (JANUARY, "1")])
-    assert values_of(spark.read.parquet(f"{load.folder}/rejected/2022-12-02"), "rejected_line") == {"a cut,line": 1}
+    rejected = spark.read.parquet(f"{load.folder}/rejected/2022-12-02")
+    assert values_of(rejected, "rejected_line") == Counter(["", "a cut,line"])
 
 
 def test_a_backfill_replaces_only_the_months_that_changed(spark, tmp_path, sales):
@@ -140,10 +153,36 @@ def test_a_backfill_replaces_only_the_months_that_changed(spark, tmp_path, sales
     december = Path(load.table.path, f"month={DECEMBER}")
     before = files_of(december)
 
-    actions = backfill_months(load.table, sales, date(2023, 2, 2))
+    actions = backfill_months(load, sales, date(2023, 2, 2))
     assert set(rows_of(actions)) == {(NOVEMBER, "replaced", 1), (DECEMBER, "kept", 1), (JANUARY, "added", 0)}
     assert files_of(december) == before
-    assert values_of(backfill_months(load.table, sales, date(2023, 2, 2)), "action") == {"kept": 3}
+    assert values_of(backfill_months(load, sales, date(2023, 2, 2)), "action") == {"kept": 3}
+
+
+def test_a_rebuild_keeps_what_a_backfill_brought_in(spark, tmp_path, sales, rates):
+    lake, day = str(tmp_path), date(2023, 2, 2)
+    refresh(spark, sales, rates, lake, day)
+    # The late rows lie in the first and the last period, so their batches have the bounds of the first ones.
+    late_sales = sales.union(sales_frame(spark, [sale("2022-11"), sale("2023-01")]))
+    revisions = rates.union(frame(spark, "rates_raw", [rate("2022-12-29", sora=2.0), rate("2023-01-03", sora=2.0)]))
+    backfill_months(ResaleLoad(spark, lake), late_sales, day)
+    backfill_rates(RatesLoad(spark, lake), revisions, day)
+
+    new_sales, new_rates = SalesTable(spark, f"{lake}/new_sales"), RatesTable(spark, f"{lake}/new_rates")
+    rebuild_from_raw(new_sales, scan_raw_zone(spark, lake, "resale"))
+    restore_rates(new_rates, scan_raw_zone(spark, lake, "rates"))
+    assert values_of(new_sales.read(), "month") == {NOVEMBER: 3, DECEMBER: 1, JANUARY: 2}
+    assert values_of(new_rates.read(), "sora") == {1.5: 3, 2.0: 2}
+    assert rows_of(new_rates.read()) == rows_of(RatesLoad(spark, lake).table.read())
+    assert values_of(ResaleLoad(spark, lake).manifest.read(), "hi") == {"2023-01": 2}
+
+
+def test_rates_are_landed_in_the_order_of_their_days_and_with_all_their_fields(spark, tmp_path):
+    days = [f"2022-{month:02d}-{day:02d}" for day in range(28, 0, -1) for month in (5, 12, 1)]
+    source = frame(spark, "rates_raw", map(rate, days)).selectExpr("*", "7 AS new_field").repartition(3)
+    report = RatesLoad(spark, str(tmp_path)).run(source, date(2023, 1, 4))
+    landed = [dict(zip(body["columns"], row)) for body in documents_in(tmp_path / report.path) for row in body["data"]]
+    assert [(record["end_of_day"], record["new_field"]) for record in landed] == [(day, 7) for day in sorted(days)]
 
 
 def test_a_rebuild_takes_each_month_from_the_last_undamaged_batch(spark, tmp_path, sales):
@@ -173,7 +212,11 @@ def test_a_landed_pull_has_all_fields_with_their_json_types(spark, tmp_path):
         batches = bulk.land_pulls(frame(spark, "resale_pages", pages), RESALE, str(tmp_path))
     assert rows_of(batches, "path", "n_rows") == {("north/raw/2022-11_2022-12.json", 3): 1}
 
-    documents = [json.loads(row.body) for row in scan_raw_set(spark, str(tmp_path)).collect()]
+    table = SalesTable(spark, f"{tmp_path}/north/table")
+    rebuild_from_raw(table, scan_raw_zone(spark, str(tmp_path), "north"))
+    assert rows_of(table.read(), "month", "block") == Counter([(NOVEMBER, "0531"), (DECEMBER, "474")])
+
+    documents = documents_in(tmp_path / "north/raw/2022-11_2022-12.json")
     assert [body["columns"] for body in documents] == [["block", "month", "note", "price"]] * 2
     assert sorted((row for body in documents for row in body["data"]), key=lambda row: row[1]) == [
         ["0531", "2022-11", [True], None],
@@ -192,6 +235,18 @@ def test_transforming_a_batch_again_replaces_it_and_keeps_what_was_set_aside(spa
     assert values_of(spark.read.parquet(rejected), "path") == {"a/raw/z.json": 1}
 
 
+@pytest.mark.parametrize(
+    ("transform", "record"),
+    [(bulk.transform_resale_batches, sale()), (bulk.transform_rate_batches, rate("2022-12-29"))],
+)
+def test_a_batch_that_now_has_no_rows_replaces_the_old_one(spark, tmp_path, transform, record):
+    for records in ([record], []):
+        documents = frame(spark, "raw_batches", [document("a/raw/x.json", split_json(records))])
+        transform(documents, str(tmp_path), f"{tmp_path}/_rejected")
+        assert pq.read_table(tmp_path / "a/transformed/x.parquet").num_rows == len(records)
+        assert (tmp_path / "a/transformed/x.parquet/_SUCCESS").exists()
+
+
 def test_landed_rates_are_appended_and_recorded_once(spark, tmp_path):
     path = "a/raw/2022-12-29_2022-12-30.json"
     unreadable = document("a/raw/2022-12-30_2023-01-03.json", "{", "rates")
@@ -216,3 +271,51 @@ def test_current_rates_do_not_depend_on_the_order_of_merging(spark, tmp_path):
         for arrived in pages:
             table.merge(frame(spark, "rate_pages", [arrived]))
         assert rows_of(table.read(), "sora", "page_id") == Counter([(1.0, 9), (3.0, 1)])
+
+
+def test_an_added_field_is_filled_from_the_raw_zone_and_kept_by_later_loads(spark, tmp_path, sales):
+    lake, field = str(tmp_path), AddedField("record_id", "source_id", "int")
+    ResaleLoad(spark, lake).run(sales, date(2022, 12, 2))
+    raw = files_of(tmp_path / "resale/raw")
+    assert values_of(add_fields(ResaleLoad(spark, lake), [field]).read(), "source_id") == Counter([1, 2, 6])
+    assert files_of(tmp_path / "resale/raw") == raw
+
+    before = files_of(tmp_path)
+    add_fields(ResaleLoad(spark, lake), [field])
+    with pytest.raises(ValueError, match="column name"):
+        add_fields(ResaleLoad(spark, lake), [AddedField("published_at", "town", "string")])
+    assert files_of(tmp_path) == before
+    ResaleLoad(spark, lake).run(sales, date(2023, 1, 2))
+    assert values_of(ResaleLoad(spark, lake).table.read(), "source_id") == Counter([1, 2, 3, 6])
+
+
+def test_a_sound_pull_closes_the_gap_that_an_unsound_one_left(spark, tmp_path):
+    def pull(number, month, n_records, total, dataset="north"):
+        records = [sale(month, _id=record) for record in range(n_records)]
+        return page(number, records, total, pull_id=number, dataset=dataset, asked_months=[month])
+
+    load, day = AuditedSalesLoad(spark, f"{tmp_path}/lake", f"{tmp_path}/sales"), date(2023, 2, 2)
+    first = [pull(1, "2022-11", 1, 1), pull(2, "2022-12", 1, 2), pull(3, "2022-11", 4, 4, "south")]
+    load.run(frame(spark, "resale_pages", first), day)
+    before = files_of(tmp_path)
+    load.run(frame(spark, "resale_pages", first), day)
+    assert files_of(tmp_path) == before
+    assert rows_of(spark.read.parquet(f"{load.folder}/quarantined"), "page_id", "reason") == {(2, "wrong_count"): 1}
+    assert pq.read_table(tmp_path / "lake/south/transformed/2022-11_2022-11.parquet").num_rows == 4
+
+    load.run(frame(spark, "resale_pages", [pull(4, "2022-11", 3, 3), pull(5, "2022-12", 2, 2)]), day)
+    published = rows_of(load.report(), "pull_id", "n_published", "mark")
+    assert published == Counter([(4, 3, "2022-12"), (5, 2, "2022-12"), (3, 4, "2022-11")])
+
+
+def test_after_a_takeover_a_further_load_adds_no_row(spark, tmp_path, rates):
+    lake, folder = f"{tmp_path}/lake", f"{tmp_path}/rates"
+    (raw := tmp_path / "lake/north/raw").mkdir(parents=True)
+    (raw / "2022-12-29_2022-12-30.json").write_text(split_json([rate("2022-12-29"), rate("2022-12-30")]))
+    found = scan_raw_zone(spark, lake, "north")
+    assert rows_of(take_over_rates(found, rates, lake, folder)) == {("north", "2022-12-30", 2, 2, 1): 1}
+
+    load, before = bulk.LandedRatesLoad(spark, folder), files_of(tmp_path)
+    load.run(scan_raw_zone(spark, lake, "north"))
+    assert files_of(tmp_path) == before
+    assert values_of(load.manifest.read(), "hi") == Counter(["2022-12-30", "2023-01-03"])

@@ -9,6 +9,7 @@ import urllib.error
 import urllib.request
 from collections import Counter
 from datetime import date
+from random import Random
 from unittest.mock import Mock
 from urllib.parse import parse_qsl, urlsplit
 
@@ -16,9 +17,9 @@ import pytest
 
 from flatlake.feeds import RATES, RESALE
 from flatlake.frames import small_frame
-from flatlake.loads.incremental import ResaleLoad
+from flatlake.loads.incremental import RatesLoad, ResaleLoad
 from flatlake.sources.remote import IncompleteExtract, PageClient, RemoteSource, fetch_pulls, http_get, scan_paged
-from tests.support.compare import rows_of, values_of
+from tests.support.compare import documents_in, rows_of, values_of
 from tests.support.rows import rate, sale
 
 ENDPOINT = "https://service.invalid/search"
@@ -44,8 +45,10 @@ def client_of(records, timeouts=(), short=(), log=None):
         if "between[end_of_day]" in query:
             first, last = query["between[end_of_day]"].split(",")
             chosen = [record for record in chosen if first <= record["end_of_day"] <= last]
-        field, direction = query.get("sort", "_id asc").split()
-        ordered = sorted(chosen, key=lambda record: record[field], reverse=direction == "desc")
+        # Like a real service, it promises nothing about the order of ties.
+        ordered = Random(url).sample(chosen, len(chosen))
+        for field, direction in map(str.split, reversed(query.get("sort", "_id asc").split(","))):
+            ordered.sort(key=lambda record: record.get(field, 0), reverse=direction == "desc")
         content = ordered[offset : offset + limit - (offset in short)]
         return 200, json.dumps({"result": {"total": str(len(ordered)), "records": content}})
 
@@ -95,14 +98,30 @@ def test_a_monthly_load_asks_only_for_the_closed_months_after_its_mark(spark, tm
 def test_a_daily_extract_asks_for_the_days_from_its_mark(spark, tmp_path):
     client = client_of(list(map(rate, ["2023-01-03", "2022-12-29", "2022-12-30"])), log=tmp_path / "requests")
     source = RemoteSource(spark, ENDPOINT, "rates", client)
-    extract = source.extract(RATES, "2022-12-30", source.probe(RATES), date(2023, 1, 4))
+    extract = source.extract(RATES, "2022-12-30", source.probe(RATES, "2022-12-30"), date(2023, 1, 4))
     assert values_of(extract, "end_of_day") == Counter(["2022-12-30", "2023-01-03"])
     assert "2022-12-30,2023-01-03" in (tmp_path / "requests").read_text()
 
 
+def test_versions_of_a_day_are_neither_lost_nor_doubled_at_a_page_boundary(spark, tmp_path):
+    versions = [rate("2022-12-30", sora=float(number), timestamp=str(number // 4)) for number in range(20)]
+    load = RatesLoad(spark, str(tmp_path))
+    load.run(RemoteSource(spark, ENDPOINT, "rates", client_of(versions), page_size=3), date(2023, 1, 4))
+    assert values_of(load.table.read(), "sora") == Counter(range(20))
+
+
+def test_unknown_fields_and_bare_numbers_are_landed_as_they_came(spark, tmp_path):
+    records = [sale(_id=1, block=474, resale_price="450000"), sale(_id=2, lift={"floors": [1, 6]}, Month="June")]
+    load = ResaleLoad(spark, str(tmp_path))
+    report = load.run(RemoteSource(spark, ENDPOINT, "flats", client_of(records)), date(2022, 7, 2))
+    landed = [dict(zip(body["columns"], row)) for body in documents_in(tmp_path / report.path) for row in body["data"]]
+    assert landed == records
+    assert rows_of(load.table.read(), "block", "resale_price") == Counter([("474", 450_000), ("1", 450_000)])
+
+
 def test_a_silent_service_fails_the_probe(spark):
     with pytest.raises(IncompleteExtract):
-        RemoteSource(spark, ENDPOINT, "flats", client_of([], timeouts=[0, 0])).probe(RESALE)
+        RemoteSource(spark, ENDPOINT, "flats", client_of([], timeouts=[0, 0])).probe(RESALE, "2022-06")
 
 
 def test_the_default_transport_returns_error_statuses_and_raises_on_broken_answers(monkeypatch):

@@ -28,8 +28,8 @@ READ_FAILURES = (PySparkException, Py4JJavaError)
 
 def test_a_snapshot_keeps_lines_of_eleven_fields_and_sets_the_others_aside(spark, tmp_path):
     good = '2022-06,BEDOK,4 ROOM,0531,"ELM, ""OLD"" \\",04 TO 06,90,,1979.0,"",450000'
-    bad = ["2022-06,BEDOK", f"{good},extra"]
-    (tmp_path / "sales.csv").write_text("\n".join([HEADER, good, "", *bad]))
+    bad = ["", "2022-06,BEDOK", " \t", f"{good},extra"]
+    (tmp_path / "sales.csv").write_text("\n".join([HEADER, good, *bad]))
     snapshot = scan_csv_snapshot(spark, str(tmp_path))
     fields = rows_of(snapshot.sales, "block", "street_name", "flat_model", "remaining_lease")
     assert fields == Counter([("0531", 'ELM, "OLD" \\', None, None)])
@@ -95,11 +95,23 @@ def test_a_lake_may_hold_batches_as_single_files_and_as_folders(spark, tmp_path)
 
 
 def test_a_batch_set_replaces_only_batches_of_the_same_name(spark, tmp_path):
-    kept, replaced = "_a b=c%+/raw/2022-01_2022-01.json", "north/raw/2022-02_2022-02.json"
+    kept, replaced = "a b=c%+/raw/2022-01_2022-01.json", "north/raw/2022-02_2022-02.json"
     for documents in ([(kept, "1"), (replaced, "2"), (replaced, "3")], [(replaced, "4")]):
-        write_raw_set(small_frame(spark, documents, "path string, body string"), str(tmp_path))
+        rows = small_frame(spark, documents, "path string, body string")
+        write_raw_set(rows, rows.select("path"), str(tmp_path))
     assert rows_of(scan_raw_set(spark, str(tmp_path))) == Counter([(kept, "1"), (replaced, "4")])
     assert set(values_of(list_batches(spark, str(tmp_path)), "batch_path")) == {kept, replaced}
+    earlier = [line for file in tmp_path.glob(f"_previous/*/{replaced}/part-*") for line in file.read_text().split()]
+    assert sorted(earlier) == ["2", "3"]
+    assert {folder.name for folder in tmp_path.iterdir()} == {"a b=c%+", "north", "_previous"}
+
+
+def test_a_name_from_the_data_cannot_lead_out_of_the_lake(spark, tmp_path):
+    documents = [(f"{dataset}/raw/x.json", "1") for dataset in ("..", "../../up", "a:b", "_hidden")]
+    rows = small_frame(spark, documents, "path string, body string")
+    write_raw_set(rows, rows.select("path"), f"{tmp_path}/lake")
+    assert [folder.name for folder in tmp_path.iterdir()] == ["lake"]
+    assert rows_of(scan_raw_set(spark, f"{tmp_path}/lake")) == Counter(documents)
 
 
 def test_a_missing_lake_is_empty(spark, tmp_path):
