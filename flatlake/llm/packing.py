@@ -36,9 +36,9 @@ def cut_documents(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity
     A null or empty text is one piece with only the end id. Rows without an id are left out, repeated rows are
     all kept, other columns are ignored, and no rows give no rows.
     """
+    encode, width = vocabulary.shared_encoder(docs.sparkSession, end_id), ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, width = vocabulary.encoder(end_id), ID_TYPE.itemsize
         for batch in text_slices(batches):
             yield pa.RecordBatch.from_pylist(
                 [

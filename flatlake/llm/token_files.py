@@ -46,12 +46,12 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, end_
     spark = docs.sparkSession
     address = qualified(spark, folder)
     id_bytes = 2 if max(vocabulary.n_ids - 1, end_id) < 2**16 else 4
+    encode = vocabulary.shared_encoder(spark, end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = text_slices(batches)
         if (first := next(slices, None)) is None:
             return
-        encode = vocabulary.encoder(end_id)
         name = f"part-{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.zst"
         file_system, path = _open_folder(address)
         file_system.create_dir(path)

@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from flatlake.llm.arrays import bounds_of
@@ -19,7 +20,7 @@ from flatlake.llm.arrays import bounds_of
 ID_TYPE = np.dtype("<u4")
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# How many words' ids a task remembers, in about 70 MB.
+# How many words' ids an encoder remembers, in about 70 MB.
 CACHED_WORDS = 400_000
 
 # The tokenizer is fastest on inputs that fit into the processor's cache.
@@ -43,6 +44,18 @@ class Vocabulary:
         n_ids = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
         return cls(definition, n_ids, _splits_at_spaces(json.loads(definition)))
 
+    def shared_encoder(self, spark: SparkSession, end_id: int) -> Encode:
+        """An ``encoder`` for use in tasks. Each Python worker builds it once, and keeps the words that it learns."""
+        # A worker holds on to the value of a broadcast variable from one task to the next.
+        of_worker = spark.sparkContext.broadcast([])
+
+        def encode(texts: Sequence[bytes]) -> list[bytes]:
+            if not of_worker.value:
+                of_worker.value.append(self.encoder(end_id))
+            return of_worker.value[0](texts)
+
+        return encode
+
     def encoder(self, end_id: int) -> Encode:
         """A function from UTF-8 texts to their ids, each followed by ``end_id``. No other token is added."""
         # Spark already runs one task per core.
