@@ -110,7 +110,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate | None = None)
         ordinary, others = (spread_join(rows, huge, ["key"], "turn", how) for how in ("left_anti", "left_semi"))
         parts = _whole(ordinary, template.order).unionByName(_in_parts(others, template.order))
     return parts.select(
-        "key.conv_id",
+        "conv_id",
         "part",
         F.flatten(F.transform("turns", lambda turn: _segments(turn, template))).alias("segments"),
         F.coalesce(F.col("run.state").isin(*template.order.accepting), F.lit(False)).alias("is_valid"),
@@ -161,7 +161,7 @@ def digest_conversations(formatted: DataFrame, template: ChatTemplate | None = N
 
 
 def _whole(rows: DataFrame, order: TurnOrder) -> DataFrame:
-    conversations = rows.groupBy("key").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    conversations = rows.select("key.*", "turn").groupBy("conv_id").agg(_turns_in_order())
     return conversations.withColumns({"part": F.lit(0).cast("bigint"), "run": _run(order, order.start)})
 
 
@@ -169,7 +169,7 @@ def _in_parts(rows: DataFrame, order: TurnOrder) -> DataFrame:
     """Run the machine over each part from every state, then chain the parts' outcomes."""
     part = F.call_function("div", F.monotonically_increasing_id(), F.lit(TURNS_PER_PART))
     numbered = keep(sort_in_ranges(rows, ["key", "turn"]).withColumn("part", part), "conversation-parts")
-    parts = numbered.groupBy("key", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    parts = numbered.groupBy("key", "part").agg(_turns_in_order())
     outcomes = _literal_map({state: _run(order, state) for state in order.states()})
 
     def chain(run: Column, part: Column) -> Column:
@@ -184,7 +184,11 @@ def _in_parts(rows: DataFrame, order: TurnOrder) -> DataFrame:
         .groupBy("key")
         .agg(F.aggregate(in_order, _outcome(F.lit(order.start), F.lit(0)), chain).alias("run"))
     )
-    return spread_join(parts, keep(runs, "conversation-runs"), ["key"], "part")
+    return spread_join(parts, keep(runs, "conversation-runs"), ["key"], "part").select("key.*", "part", "turns", "run")
+
+
+def _turns_in_order() -> Column:
+    return F.sort_array(F.collect_list("turn")).alias("turns")
 
 
 def _run(order: TurnOrder, start: str) -> Column:
