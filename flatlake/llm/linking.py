@@ -73,7 +73,7 @@ def link_candidates(
     linked = components(space, _verify(pairs, sets, threshold))
     if crowded.isEmpty():
         return linked
-    tiles = _tiles(space, _crowds(space, crowded, sets, linked), sets)
+    tiles = _tiles(space, _with_sides(space, _crowds(space, crowded), sets, linked), sets)
     further = tiles.groupBy("crowd", "row", "column").applyInArrow(
         lambda tile: _link_tile(tile, threshold), "node bigint, root bigint"
     )
@@ -139,16 +139,33 @@ def _verify(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame
     )
 
 
-def _crowds(space: Workspace, crowded: DataFrame, sets: DataFrame, linked: DataFrame) -> DataFrame:
-    """Each member of a large bucket with its ``crowd``, its ``side``, its ``weight`` and the ``root`` known so far."""
-    crowds = components(space, crowded.select("set_id", "pivot").distinct()).toDF("set_id", "crowd")
-    members = space.store(
+def _crowds(space: Workspace, crowded: DataFrame) -> DataFrame:
+    """The members of the large buckets, as ``crowd``, ``set_id`` and ``probes``.
+
+    Near copies meet in many buckets, and are compared once if those form one crowd. But buckets can also be chained
+    by a few shared members. Where one crowd would then have more pairs than its buckets, each is a crowd of its own.
+    """
+    roots = components(space, crowded.select("set_id", "pivot").distinct()).toDF("set_id", "crowd")
+    # Sending a set to a tile costs about as much as comparing it with a full block.
+    effort = F.sum(F.greatest("size", F.lit(BLOCK_WEIGHT // SET_WEIGHT))).alias("effort")
+    merged = space.store(
         crowded.groupBy("set_id")
-        .agg(F.bool_or("probes").alias("probes"))
-        .join(sets.select("set_id", "node", (F.size("tokens") + SET_WEIGHT).alias("weight")), "set_id")
-        .join(crowds, "set_id", "left")
+        .agg(F.bool_or("probes").alias("probes"), effort)
+        .join(roots, "set_id", "left")
+        .withColumn("crowd", F.coalesce("crowd", "set_id"))
+    )
+    shapes = space.store(merged.groupBy("crowd").agg((F.pow(F.count("*"), 2) <= F.sum("effort")).alias("is_compact")))
+    judged = spread_join(merged, shapes, ["crowd"], "set_id")
+    apart = crowded.join(judged.where(~F.col("is_compact")), "set_id", "left_semi").select("bucket", "set_id", "probes")
+    return judged.where(F.col("is_compact")).select("crowd", "set_id", "probes").union(apart)
+
+
+def _with_sides(space: Workspace, crowds: DataFrame, sets: DataFrame, linked: DataFrame) -> DataFrame:
+    """The members of the crowds that are not yet one component, with ``side``, ``weight`` and the ``root`` so far."""
+    members = space.store(
+        crowds.join(sets.select("set_id", "node", (F.size("tokens") + SET_WEIGHT).alias("weight")), "set_id")
         .join(linked, "node", "left")
-        .withColumns({"crowd": F.coalesce("crowd", "set_id"), "root": F.coalesce("root", "node")})
+        .withColumn("root", F.coalesce("root", "node"))
     )
     unsettled = space.store(
         members.groupBy("crowd", "root")

@@ -87,6 +87,20 @@ def test_a_hot_bucket_is_linked_without_listing_its_pairs(spark, monkeypatch):
     assert n_listed == [3000]
 
 
+def test_a_chain_of_large_buckets_is_not_compared_as_one_crowd(spark, monkeypatch):
+    monkeypatch.setattr(linking, "BLOCK_WEIGHT", 10_000)
+    tokens = [(number, number, list(range(number, number + 10))) for number in range(3000)]
+    sets = small_frame(spark, tokens, "set_id bigint, node bigint, tokens array<bigint>")
+    members = sets.selectExpr("explode(array(set_id div 10, set_id div 10 + 1)) AS bucket", "set_id", "true AS probes")
+    tiles, n_sent = linking._tiles, []
+    monkeypatch.setattr(linking, "_tiles", lambda *given: n_sent.append((made := tiles(*given)).count()) or made)
+    with Workspace(spark, "test") as space:
+        linked = linking.link_candidates(space, members, lambda _: sets, Fraction(4, 5))
+        assert values_of(linked, "root") == {0: 2999}
+    # A bucket has two sides. As one crowd of 80 blocks, each set would be sent 80 times.
+    assert n_sent[0] <= 2 * members.count()
+
+
 def test_intersections_count_frequent_and_rare_tokens_alike(monkeypatch):
     monkeypatch.setattr(linking, "DENSE_COLUMNS", 7)
     random = np.random.default_rng(6)
