@@ -77,11 +77,16 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every web page's language, by a text model that is fitted on the labelled documents."""
-    model = language.fit_text_model(read_corpus_table(spark, data_dir, "documents"))
-    evidence = language.page_evidence(read_corpus_table(spark, data_dir, "pages"))
-    return language.identify_languages(evidence, "page_id", model)
+def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page (``page_id``) and of every extracted document (``doc_id``).
+
+    The text model is fitted on a sample of the labelled documents. Each table has priors of its own.
+    """
+    pages, docs = (read_corpus_table(spark, data_dir, name) for name in ("pages", "documents"))
+    model = language.fit_text_model(docs)
+    of_pages = language.identify_languages(language.page_evidence(pages), "page_id", model)
+    of_docs = language.identify_languages(language.document_evidence(docs), "doc_id", model)
+    return of_pages.unionByName(of_docs, allowMissingColumns=True).select("page_id", *of_docs.columns)
 
 
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:

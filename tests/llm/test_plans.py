@@ -100,10 +100,11 @@ def test_pieces_and_files_hold_the_ids_of_the_tokenizer(spark, sample_dir, texts
     assert rows_of(plans.token_file_contents(spark, sample_dir)) == Counter(stored)
 
 
-def test_the_text_of_a_page_mostly_agrees_with_its_tag(spark, sample_dir):
-    verdicts = plans.page_languages(spark, sample_dir)
-    n_pages = plans.read_corpus_table(spark, sample_dir, "pages").count()
-    assert verdicts.count() == n_pages and verdicts.where("text_language = declared").count() >= 0.95 * n_pages
+def test_texts_mostly_agree_with_their_declared_language(spark, sample_dir):
+    verdicts = plans.identified_languages(spark, sample_dir)
+    for table, key in (("pages", "page_id"), ("documents", "doc_id")):
+        own, n_rows = verdicts.where(f"{key} IS NOT NULL"), plans.read_corpus_table(spark, sample_dir, table).count()
+        assert own.count() == n_rows and own.where("text_language = declared").count() >= 0.95 * n_rows
 
 
 def test_every_verbatim_benchmark_item_is_reported(spark, sample_dir, texts):
