@@ -17,6 +17,7 @@ from flatlake.frames import use_all_cores
 from flatlake.llm.arrays import decoded_texts, text_slices
 from flatlake.llm.pii_examples import invent_examples
 from flatlake.llm.pii_patterns import KINDS, pattern_spans
+from flatlake.llm.sampling import bounded_sample
 from flatlake.llm.tagger import Span, Tagger, train
 
 MIN_SPAN_CHARS = 7
@@ -35,9 +36,9 @@ def fit_tagger(
     The sample depends on the texts alone, not on how they are partitioned. Without any text, random words stand
     in. If you have hand-labelled spans, pass them to ``tagger.train`` instead.
     """
-    passages = docs.select(F.substring("text", 1, passage_chars).alias("text")).where(F.col("text") != "")
-    sample = passages.orderBy(F.xxhash64("text", F.lit(seed))).limit(sample_rows).collect()
-    return train(invent_examples([row.text for row in sample], n_examples, seed), seed=seed)
+    passages = docs.select(F.lit("all").alias("corpus"), F.substring("text", 1, passage_chars).alias("text"))
+    sample = sorted(row.text for row in bounded_sample(passages, "corpus", sample_rows).collect() if row.text)
+    return train(invent_examples(sample, n_examples, seed), seed=seed)
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
