@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from flatlake.frames import use_all_cores, with_computed
 from flatlake.llm.arrays import bounds_of, text_slices, to_lists, utf8_texts
 from flatlake.llm.documents import without
+from flatlake.llm.sampling import bounded_sample
 from flatlake.llm.words import SPACE, folding
-from flatlake.llm.workspace import Workspace, broadcast_if_small, keep, spread_join
-from flatlake.operators.ordering import first_per_group
+from flatlake.llm.workspace import Workspace, keep, spread_join
 
 # The language of a text that is like none of those that the model knows.
 UNDETERMINED = "und"
@@ -71,14 +71,10 @@ def fit_text_model(labelled: DataFrame, rows_per_language: int = 1000) -> TextMo
             names = pa.array([language] * len(seen), pa.string())
             yield pa.record_batch({"lang": names, "bucket": seen, "count": counts[seen]})
 
-    texts = labelled.select(_primary_tag("lang").alias("lang"), "text", F.xxhash64("text").alias("draw"))
-    texts = texts.where((F.col("lang") != UNDETERMINED) & (F.col("text") != ""))
-    with Workspace(labelled.sparkSession, "language-sample") as space:
-        # The draw is made on hashes, so that only the chosen texts are shuffled.
-        draws = first_per_group(texts.select("lang", "draw").distinct(), rows_per_language, "rank", ["lang"], ["draw"])
-        sample = texts.join(broadcast_if_small(space.store(draws)), ["lang", "draw"]).select("lang", "text").distinct()
-        partial = sample.mapInArrow(count, "lang string, bucket bigint, count bigint")
-        counted = partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count")).toArrow()
+    texts = labelled.select(_primary_tag("lang").alias("lang"), "text").where(F.col("lang") != UNDETERMINED)
+    sample = bounded_sample(texts, "lang", rows_per_language)
+    partial = sample.mapInArrow(count, "lang string, bucket bigint, count bigint")
+    counted = partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count")).toArrow()
     languages, rows = np.unique(counted["lang"].to_pylist(), return_inverse=True)
     counts = np.zeros((len(languages), 2**BUCKET_BITS))
     counts[rows, counted["bucket"].to_numpy()] = counted["count"].to_numpy()
@@ -249,5 +245,5 @@ def _literal_array(values: np.ndarray) -> Column:
 
 
 def _primary_tag(tag: str) -> Column:
-    """``en`` for ``EN-gb``; null if there is no tag."""
-    return F.nullif(F.regexp_extract(F.lower(tag), "[a-z]+", 0), F.lit(""))
+    """``en`` for ``EN-gb``; null unless the tag begins with a code of two or three letters."""
+    return F.nullif(F.regexp_extract(F.lower(tag), r"^\s*([a-z]{2,3})(?![a-z])", 1), F.lit(""))
