@@ -1,9 +1,12 @@
 """Exact top-k search with vector-approximation files (Weber, Schek and Blott, 1998).
 
-The index holds each vector twice: exactly, and as one small cell number per dimension. A search scans the cells,
-which bound every distance from both sides. It then reads exact vectors in the order of their lower bounds, and
-stops once no unread one can reach the kth result. Index and queries are both cut into blocks; a task searches one
-block with one block of queries at a time, and hands on ``k`` rows per query.
+The index holds each vector twice: exactly, and as one small cell number per dimension. Index and queries are cut
+into blocks, and a search has two phases:
+
+1. Every block of queries scans the cells of every block of the index, without the exact vectors. The cells bound each
+   distance from both sides, and a query's kth least upper bound is a ceiling for its results.
+2. A query goes on to the few blocks with a lower bound under its ceiling. There it reads exact vectors in the order
+   of their lower bounds, and stops once no unread one can reach the kth result.
 """
 
 from __future__ import annotations
@@ -18,7 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from flatlake.llm.arrays import from_lists, to_lists
+from flatlake.llm.workspace import Workspace, keep
 from flatlake.operators.ordering import first_per_group
+from flatlake.operators.skew import HotKeys
 
 METRICS = ("inner_product", "squared_euclidean")
 
@@ -30,7 +35,7 @@ PAIRS_AT_ONCE = 2**20
 
 
 def build_index(vectors: DataFrame, bits: int = 6) -> DataFrame:
-    """Index rows of ``vec_id`` and ``embedding``. The result has one row per block and can be stored as Parquet.
+    """Index rows of ``vec_id`` and ``embedding``. The result has one row per block and can be saved as Parquet.
 
     Each block cuts each dimension into ``2**bits`` cells that hold equally many of its vectors, so nothing is
     fitted on a sample. Rows with a null id, a null vector, or a null or non-finite component take no part. A vector
@@ -40,19 +45,20 @@ def build_index(vectors: DataFrame, bits: int = 6) -> DataFrame:
         raise ValueError("A cell number takes 1 to 8 bits.")
 
     def approximate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, matrix in _blocks(batches):
-            marks = np.sort(matrix, axis=0)[np.linspace(0, len(ids) - 1, 2**bits + 1).round().astype(int)]
+        for block in _blocks(batches):
+            matrix = _matrix(block["embedding"])
+            marks = np.sort(matrix, axis=0)[np.linspace(0, len(matrix) - 1, 2**bits + 1).round().astype(int)]
             cells = np.empty(matrix.shape, np.uint8)
             for dimension in range(matrix.shape[1]):
                 cells[:, dimension] = np.searchsorted(marks[1:-1, dimension], matrix[:, dimension])
-            columns = {"ids": _as_row(ids), "marks": _as_row(marks), "cells": [cells.tobytes()]}
+            columns = {"ids": _as_row(block["vec_id"]), "marks": _as_row(marks.ravel()), "cells": [cells.tobytes()]}
             norms = np.square(matrix, dtype=np.float64).sum(axis=1)
-            yield pa.record_batch(columns | {"norms": _as_row(norms), "exact": _as_row(matrix)})
+            yield pa.record_batch(columns | {"norms": _as_row(norms), "exact": _as_row(matrix.ravel())})
 
     usable = _usable(vectors)
     numbers = usable.schema["embedding"].dataType.simpleString()
     schema = f"ids array<bigint>, marks {numbers}, cells binary, norms array<double>, exact {numbers}"
-    return usable.mapInArrow(approximate, schema)
+    return keep(usable.mapInArrow(approximate, schema).withColumn("block", F.monotonically_increasing_id()), "vectors")
 
 
 def search(index: DataFrame, queries: DataFrame, k: int, metric: str = "inner_product") -> DataFrame:
@@ -67,132 +73,193 @@ def search(index: DataFrame, queries: DataFrame, k: int, metric: str = "inner_pr
     """
     if metric not in METRICS or k < 1:
         raise ValueError(f"k must be positive and the metric one of {METRICS}.")
-    is_euclidean = metric == "squared_euclidean"
+    is_euclidean, usable = metric == "squared_euclidean", _usable(queries)
+    with Workspace(queries.sparkSession, "search") as space:
+        bounds = space.store(_scan_cells(_tiles(space, index.drop("exact"), usable), k, is_euclidean))
+        uppers = bounds.select("vec_id", F.explode("uppers").alias("ceiling"))
+        ceilings = first_per_group(uppers, k, "rank", ["vec_id"], ["ceiling"]).where(F.col("rank") == k)
+        promising = bounds.join(ceilings, "vec_id").where(F.col("lower") <= F.col("ceiling"))
+        visits = keep(promising.select("vec_id", "block", "ceiling").distinct().join(usable, "vec_id"), "visits")
+    ranked = first_per_group(_refine(index, visits, k, is_euclidean), k, "rank", ["query_id"], ["distance", "vec_id"])
+    score = F.col("distance") if is_euclidean else -F.col("distance")
+    return ranked.select("query_id", "rank", "vec_id", score.alias("score"))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, matrix in _blocks(batches):
-            yield pa.record_batch({"query_ids": _as_row(ids), "queries": _as_row(matrix)})
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
-            ids = _values(tile, "query_ids")
-            yield from _Block(tile, is_euclidean).nearest(ids, _values(tile, "queries").reshape(len(ids), -1), k)
+def _usable(vectors: DataFrame) -> DataFrame:
+    numbers = "array<bigint>" if _holds_integers(vectors, "embedding") else "array<double>"
+    typed = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast(numbers))
+    finite = F.forall("embedding", lambda component: F.abs(component.cast("double")) < float("inf"))
+    return typed.where(F.col("vec_id").isNotNull() & finite)
+
 
-    usable = _usable(queries)
-    numbers = usable.schema["embedding"].dataType
-    n_components = usable.agg(F.sum(F.size("embedding"))).first()[0] or 0
+def _holds_integers(rows: DataFrame, column: str) -> bool:
+    return isinstance(rows.schema[column].dataType.elementType, IntegralType)
+
+
+def _tiles(space: Workspace, approximations: DataFrame, queries: DataFrame) -> DataFrame:
+    """One row for each block of the index and each block of queries.
+
+    Query blocks are dealt into groups and index blocks into lanes, so each pair meets under exactly one key.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            yield pa.record_batch({"query_ids": _as_row(block["vec_id"]), "queries": _as_row(block["embedding"])})
+
+    n_components = queries.agg(F.sum(F.size("embedding"))).first()[0] or 0
     n_groups = max(1, math.ceil(n_components / BLOCK_COMPONENTS))
     n_lanes = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Query blocks belong to a group and index blocks to a lane. Each pair of blocks meets under exactly one key.
-    query_blocks = (
-        usable.repartition(n_groups)
-        .mapInArrow(pack, f"query_ids array<bigint>, queries {numbers.simpleString()}")
-        .withColumn("group", F.pmod(F.hash("query_ids"), F.lit(n_groups)))
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
+    schema = f"query_ids array<bigint>, queries array<{queries.schema['embedding'].dataType.simpleString()}>"
+    query_blocks = space.store(queries.repartition(n_groups).mapInArrow(pack, schema)).select(
+        "*",
+        F.pmod(F.hash("query_ids"), F.lit(n_groups)).alias("group"),
+        F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))).alias("lane"),
     )
-    index_blocks = index.select(
+    index_blocks = approximations.select(
         "*",
         F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))).alias("group"),
-        F.pmod(F.hash("ids"), F.lit(n_lanes)).alias("lane"),
+        F.pmod(F.hash("block"), F.lit(n_lanes)).alias("lane"),
     )
     keys = ["group", "lane"]
-    tiles = index_blocks.repartition(n_lanes, *keys).join(query_blocks.repartition(n_lanes, *keys).hint("merge"), keys)
+    return index_blocks.repartition(n_lanes, *keys).join(query_blocks.repartition(n_lanes, *keys).hint("merge"), keys)
 
-    sides = (numbers, index.schema["exact"].dataType)
-    score_type = "bigint" if all(isinstance(side.elementType, IntegralType) for side in sides) else "double"
-    found = tiles.mapInArrow(scan, f"query_id bigint, vec_id bigint, distance {score_type}")
-    ranked = first_per_group(found, k, "rank", ["query_id"], ["distance", "vec_id"])
-    score = F.col("distance") if is_euclidean else -F.col("distance")
-    return ranked.select("query_id", "rank", "vec_id", score.alias("score"))
 
+def _scan_cells(tiles: DataFrame, k: int, is_euclidean: bool) -> DataFrame:
+    """For a query (``vec_id``) and a ``block``: its least ``lower`` bound there, and its ``k`` least ``uppers``.
 
-def _usable(vectors: DataFrame) -> DataFrame:
-    integral = isinstance(vectors.schema["embedding"].dataType.elementType, IntegralType)
-    typed = vectors.select(
-        F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<bigint>" if integral else "array<double>")
+    A task remembers the upper bounds that it has seen, and passes over in silence the blocks that they rule out.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, seen = None, {}
+        for tile in _rows(batches):
+            if tile["group"][0].as_py() != group:
+                group, seen = tile["group"][0].as_py(), {}
+            ids, lowest, uppers = _values(tile, "query_ids"), [], []
+            for _, lower, upper in _Block(tile, is_euclidean).bounds():
+                lowest.append(lower.min(axis=1))
+                uppers.append(_least(upper, k))
+            lowest, uppers = np.concatenate(lowest), np.concatenate(uppers)
+            best = seen[ids.tobytes()] = _least(np.hstack([uppers, seen.get(ids.tobytes(), uppers[:, :0])]), k)
+            kept = np.flatnonzero(np.isfinite(lowest) & (lowest <= best.max(axis=1)))
+            columns = {"vec_id": ids[kept], "block": tile["block"].take(kept * 0), "lower": lowest[kept]}
+            yield pa.record_batch(columns | {"uppers": to_lists(uppers[kept].ravel(), np.arange(len(kept) + 1) * k)})
+
+    return tiles.mapInArrow(scan, "vec_id bigint, block bigint, lower double, uppers array<double>")
+
+
+def _refine(index: DataFrame, visits: DataFrame, k: int, is_euclidean: bool) -> DataFrame:
+    """The exact ``k`` best of each block that a query visits. A block that many queries visit is repeated."""
+
+    def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in _rows(batches):
+            yield _Block(tile, is_euclidean).nearest(k)
+
+    widest = visits.agg(F.max(F.size("embedding"))).first()[0] or 1
+    popular = HotKeys(visits, ["block"], rows_per_piece=math.ceil(BLOCK_COMPONENTS / widest))
+    visitors = (
+        popular.split(visits, "vec_id")
+        .groupBy("block", "_piece")
+        .agg(F.collect_list(F.struct("vec_id", "embedding", "ceiling")).alias("visits"))
+        .selectExpr("block", "_piece", "visits.vec_id AS query_ids", "visits.embedding AS queries", "visits.ceiling")
     )
-    finite = F.forall("embedding", lambda component: F.abs(component.cast("double")) < float("inf"))
-    return typed.where(F.col("vec_id").isNotNull() & finite)
+    score_type = "bigint" if _holds_integers(index, "exact") and _holds_integers(visits, "embedding") else "double"
+    tiles = popular.repeat(index).join(visitors, ["block", "_piece"])
+    return tiles.mapInArrow(refine, f"query_id bigint, vec_id bigint, distance {score_type}")
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The ids and the matrix of each block of vectors."""
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        widest = from_lists(batch["embedding"])[1].max(initial=1)
-        n_rows = max(1, BLOCK_COMPONENTS // widest)
-        for block in (batch.slice(first, n_rows) for first in range(0, batch.num_rows, n_rows)):
-            components, sizes = from_lists(block["embedding"])
-            matrix = np.zeros((len(sizes), sizes.max(initial=1)), components.dtype)
-            matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = components
-            yield block["vec_id"].to_numpy(), matrix
+        n_rows = max(1, BLOCK_COMPONENTS // from_lists(batch["embedding"])[1].max(initial=1))
+        yield from (batch.slice(first, n_rows) for first in range(0, batch.num_rows, n_rows))
+
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
 
-def _as_row(values: np.ndarray) -> pa.ListArray:
-    return to_lists(values.ravel(), np.array([0, values.size]))
+
+def _matrix(vectors: pa.Array, min_width: int = 1) -> np.ndarray:
+    """Vectors as the rows of a matrix, filled up with zeros."""
+    components, sizes = from_lists(vectors)
+    matrix = np.zeros((len(sizes), sizes.max(initial=min_width)), components.dtype)
+    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = components
+    return matrix
+
+
+def _as_row(values: np.ndarray | pa.Array) -> pa.ListArray:
+    return to_lists(values, np.array([0, len(values)]))
 
 
 def _values(row: pa.RecordBatch, name: str) -> np.ndarray:
     return from_lists(row[name])[0]
 
 
+def _least(matrix: np.ndarray, k: int) -> np.ndarray:
+    """The ``k`` least numbers of each row. A row that has fewer is filled up with infinity."""
+    filled = np.pad(matrix, [(0, 0), (0, max(0, k - matrix.shape[1]))], constant_values=np.inf)
+    return np.partition(filled, k - 1, axis=1)[:, :k].copy()
+
+
 class _Block:
-    """One block of the index. A distance is the negated inner product, or the squared Euclidean distance."""
-
-    def __init__(self, row: pa.RecordBatch, is_euclidean: bool):
-        self._is_euclidean = is_euclidean
-        self._ids, self._norms = _values(row, "ids"), _values(row, "norms")
-        self._exact = _values(row, "exact").reshape(len(self._ids), -1)
-        self._width = self._exact.shape[1]
-        marks = _values(row, "marks").reshape(-1, self._width).astype(np.float64)
-        cells = np.frombuffer(row["cells"][0].as_py(), np.uint8).reshape(self._exact.shape).astype(np.intp)
+    """A block of the index with some queries. A distance is the negated inner product, or the squared Euclidean one."""
+
+    def __init__(self, tile: pa.RecordBatch, is_euclidean: bool):
+        self._tile, self._is_euclidean = tile, is_euclidean
+        self._ids, self._query_ids = _values(tile, "ids"), _values(tile, "query_ids")
+        cells = np.frombuffer(tile["cells"][0].as_py(), np.uint8).reshape(len(self._ids), -1).astype(np.intp)
+        self._width = cells.shape[1]
+        self._queries = _matrix(tile["queries"].flatten(), self._width)
+        marks = _values(tile, "marks").reshape(-1, self._width).astype(np.float64)
         low, high = np.take_along_axis(marks, cells, 0), np.take_along_axis(marks, cells + 1, 0)
         self._centres = (low + high) / 2
         # The cells are widened a little, so that rounding can never make a bound too tight.
         self._radii = (high - low) / 2 + 1e-9 * np.maximum(np.abs(low), np.abs(high))
 
-    def nearest(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
-        queries = np.pad(queries, [(0, 0), (0, max(0, self._width - queries.shape[1]))])
-        n_at_once = max(1, PAIRS_AT_ONCE // len(self._ids))
-        for first in range(0, len(queries), n_at_once):
-            ids, some = query_ids[first : first + n_at_once], queries[first : first + n_at_once]
-            lower, upper = self._bounds(some.astype(np.float64))
-            is_other = ids[:, None] != self._ids
-            kth = min(k, len(self._ids)) - 1
-            ceilings = np.partition(np.where(is_other, upper, np.inf), kth, axis=1)[:, [kth]]
-            possible = is_other & (lower <= ceilings)
-            found = [self._refine(*of_query, k) for of_query in zip(some, possible, lower, strict=True)]
-            places, distances = zip(*found, strict=True)
-            yield pa.record_batch(
-                {
-                    "query_id": np.repeat(ids, [len(best) for best in places]),
-                    "vec_id": self._ids[np.concatenate(places)],
-                    "distance": np.concatenate(distances),
-                }
-            )
-
-    def _bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The least and the greatest distance from each query to each vector that its cells allow."""
-        middle = -queries[:, : self._width] @ self._centres.T
-        spread = np.abs(queries[:, : self._width]) @ self._radii.T
-        if self._is_euclidean:
-            norms = np.square(queries).sum(axis=1, keepdims=True) + self._norms
-            middle, spread = 2 * middle + norms, 2 * spread + 1e-9 * norms
-        return middle - spread, middle + spread
+    def bounds(self) -> Iterator[tuple[range, np.ndarray, np.ndarray]]:
+        """For some queries at a time, the least and greatest distance that each vector's cells allow.
 
-    def _refine(self, query: np.ndarray, possible: np.ndarray, lower: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        """Read exact vectors, lowest bound first and in runs that double, until the kth result is certain."""
-        unread = np.flatnonzero(possible)
+        Both are infinite for a vector with the query's own id.
+        """
+        n_at_once = max(1, PAIRS_AT_ONCE // len(self._ids))
+        for first in range(0, len(self._queries), n_at_once):
+            some = range(first, min(first + n_at_once, len(self._queries)))
+            queries = self._queries[some].astype(np.float64)
+            middle = -queries[:, : self._width] @ self._centres.T
+            spread = np.abs(queries[:, : self._width]) @ self._radii.T
+            if self._is_euclidean:
+                norms = np.square(queries).sum(axis=1, keepdims=True) + _values(self._tile, "norms")
+                middle, spread = 2 * middle + norms, 2 * spread + 1e-9 * norms
+            middle[self._query_ids[some, None] == self._ids] = np.inf
+            yield some, middle - spread, middle + spread
+
+    def nearest(self, k: int) -> pa.RecordBatch:
+        """Each query's ``k`` best among the vectors that may lie under its ceiling."""
+        exact, ceilings = _values(self._tile, "exact").reshape(-1, self._width), _values(self._tile, "ceiling")
+        found = [
+            self._read_until_certain(exact, self._queries[number], lower, ceilings[number], k)
+            for some, lowers, _ in self.bounds()
+            for number, lower in zip(some, lowers, strict=True)
+        ]
+        places, distances = map(np.concatenate, zip(*found, strict=True))
+        query_ids = np.repeat(self._query_ids, [len(best) for best, _ in found])
+        return pa.record_batch({"query_id": query_ids, "vec_id": self._ids[places], "distance": distances})
+
+    def _read_until_certain(
+        self, exact: np.ndarray, query: np.ndarray, lower: np.ndarray, ceiling: float, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Read exact vectors, lowest bound first and in runs that double. Returns the best places and distances."""
+        unread = np.flatnonzero(np.isfinite(lower) & (lower <= ceiling))
         unread = unread[np.argsort(lower[unread])]
-        best, distances, run = unread[:0], self._distances(query, unread[:0]), k
+        best, distances, run = unread[:0], self._distances(query, exact[:0]), k
         while len(unread) and (len(best) < k or lower[unread[0]] <= distances[-1]):
             best = np.concatenate([best, unread[:run]])
-            distances = np.concatenate([distances, self._distances(query, unread[:run])])
+            distances = np.concatenate([distances, self._distances(query, exact[unread[:run]])])
             order = np.lexsort((self._ids[best], distances))[:k]
             best, distances, unread, run = best[order], distances[order], unread[run:], 2 * run
         return best, distances
 
-    def _distances(self, query: np.ndarray, places: np.ndarray) -> np.ndarray:
-        vectors, shared, beyond = self._exact[places], query[: self._width], query[self._width :]
+    def _distances(self, query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        shared, beyond = query[: self._width], query[self._width :]
         if self._is_euclidean:
             return np.square(vectors - shared).sum(axis=1) + np.square(beyond).sum()
         return -(vectors * shared).sum(axis=1)

@@ -38,14 +38,22 @@ def test_results_are_exact_across_blocks_copies_and_ties(spark, monkeypatch, met
     assert rows_of(found) == Counter(expected)
 
 
-def test_few_exact_vectors_are_read(spark):
-    matrix = np.random.default_rng(2).normal(size=(5000, 32))
-    (row,) = build_index(vectors_of(spark, enumerate(matrix.tolist())).coalesce(1)).toArrow().to_batches()
-    block, read = vector_search._Block(row, is_euclidean=False), []
-    exact = block._distances
-    block._distances = lambda query, places: read.extend(places) or exact(query, places)
-    assert sum(batch.num_rows for batch in block.nearest(np.arange(100), matrix[:100], 5)) == 500
-    assert len(read) < 0.01 * 100 * len(matrix)
+def test_few_blocks_are_visited_and_few_exact_vectors_read(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_COMPONENTS", 32 * 50)
+    n_visits, n_read = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    class Counting(vector_search._Block):
+        def _distances(self, query, vectors):
+            n_visits.add(len(vectors) == 0)
+            n_read.add(len(vectors))
+            return super()._distances(query, vectors)
+
+    monkeypatch.setattr(vector_search, "_Block", Counting)
+    vectors = vectors_of(spark, enumerate(np.random.default_rng(2).normal(size=(5000, 32)).tolist()))
+    assert len(search(build_index(vectors), vectors.where("vec_id < 100"), 5).collect()) == 500
+    # Each of the 100 queries has 100 blocks and 5,000 vectors before it.
+    assert 100 < n_visits.value < 100 * 100 / 3
+    assert n_read.value < 0.01 * 100 * 5000
 
 
 def test_integer_scores_are_exact_beyond_the_precision_of_a_double(spark):
