@@ -44,7 +44,8 @@ def with_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     def read(text: Column, kind: str) -> Column:
         return parse_number(text) if kind == "double" else text.try_cast(kind)
 
-    return rows.withColumns({name: read(rows[f"`{name}`"], types[name]) for name in rows.columns if name in types})
+    typed = [name for name in rows.columns if types.get(name, "string") != "string"]
+    return rows.withColumns({name: read(F.col(name), types[name]) for name in typed})
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

@@ -148,8 +148,8 @@ class DatasetLoad(ABC):
             return LoadReport(self.dataset, FULL if mark is None else SKIPPED, mark)
 
         # The raw batch has all that the source sent. The fixed schema applies from here on.
-        types = {name: dict(extract.dtypes).get(name, "string") for name in self._fields()}
-        cleaned = self._curate(scan_split_json(self.spark, f"{self.lake}/{batch.raw}", types))
+        as_text = dict.fromkeys(self._fields(), "string")
+        cleaned = self._curate(scan_split_json(self.spark, f"{self.lake}/{batch.raw}", as_text))
         curated = f"{self.lake}/{batch.curated}"
         write_curated_batch(cleaned, curated)
         self._store(scan_parquet_batch(self.spark, curated, cleaned.schema).withColumns(self._labels), mark)

@@ -16,6 +16,9 @@ AXES = ("level", "size", "age")
 # The fit ends when this share of the sales is no nearer to another segment's mean than to that of its own.
 SETTLED_SHARE = 0.98
 
+# That share is first counted when no centre moves by more than this many standard deviations.
+ROUGH_FIT = 0.02
+
 
 def segment_sales(sales: DataFrame, n_segments: int = 8, seed: int = 1) -> DataFrame:
     """Give each sale a ``segment``. All are used if the sales have that many distinct points."""
@@ -43,9 +46,13 @@ def _standardized_points(sales: DataFrame) -> DataFrame:
 
 
 def _fit_centres(points: DataFrame, count: int, seed: int) -> list[list[float]]:
-    """Lloyd's passes from k-means|| seeds. Each pass that moves a sale lowers the error, so they come to an end."""
+    """Run k-means, then count the settled sales and make further passes until there are enough of them.
+
+    Each pass that moves a sale lowers the error, so the passes come to an end without a limit on their number.
+    """
     features = points.select(array_to_vector(F.array(*AXES)).alias("features"))
-    centres = [centre.tolist() for centre in KMeans(k=count, seed=seed, maxIter=0).fit(features).clusterCenters()]
+    rough = KMeans(k=count, seed=seed, maxIter=2**31 - 1, tol=ROUGH_FIT).fit(features)
+    centres = [centre.tolist() for centre in rough.clusterCenters()]
     segments = _describe(points, centres, centres)
     while True:
         if len(segments) < count:

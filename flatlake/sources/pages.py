@@ -17,12 +17,14 @@ from flatlake.frames import with_computed
 from flatlake.functions.documents import parse_object
 from flatlake.functions.numbers import parse_whole
 from flatlake.operators.ordering import first_per_group
-from flatlake.operators.skew import fits_broadcast
 from flatlake.schemas import text_ddl
 
 # The attempts at one page share these columns.
 PAGE_SLOT = ("pull_id", "page_offset")
 
+# 64 bits each, which tells retried pages from the others well up to some ten million of them.
+RETRY_BITMAP_WORDS = 2**20
+
 # How a record is read: as a struct of the listed fields, or as ``ANY_FIELDS``.
 RecordForm = Sequence[str] | str
 
@@ -83,13 +85,16 @@ def last_attempts(readable: DataFrame) -> DataFrame:
 def counted_pages(pages: DataFrame, form: RecordForm) -> DataFrame:
     """The attempts that count, parsed: a page fetched twice is read once.
 
-    Most pages are fetched once. While the list of the others is small enough to broadcast, only they are shuffled.
+    Most pages are fetched once, and are not shuffled. The others are told by a bitmap of their slots' hashes. Its
+    size is fixed, so it can be broadcast; a page that it mistakes for a retried one is merely shuffled too.
     """
-    retried = pages.groupBy(*PAGE_SLOT).count().where(F.col("count") > 1).select(*PAGE_SLOT)
-    if not fits_broadcast(retried):
-        return last_attempts(readable_pages(pages, form))
-    once, again = (pages.join(F.broadcast(retried), list(PAGE_SLOT), how) for how in ("left_anti", "left_semi"))
-    return readable_pages(once, form).unionByName(last_attempts(readable_pages(again, form)))
+    slot = F.xxhash64(*PAGE_SLOT)
+    word, bit = F.pmod(F.shiftright(slot, 6), F.lit(RETRY_BITMAP_WORDS)), F.pmod(slot, F.lit(64)).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_bits")
+    bitmap = pages.groupBy(*PAGE_SLOT).count().where(F.col("count") > 1).groupBy(word.alias("_word")).agg(bits)
+    readable = readable_pages(pages.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left"), form)
+    was_retried = F.getbit(F.coalesce("_bits", F.lit(0)), bit) == 1
+    return readable.where(~was_retried).unionByName(last_attempts(readable.where(was_retried))).drop("_word", "_bits")
 
 
 def unnest_records(parsed: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
