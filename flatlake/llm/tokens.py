@@ -36,13 +36,17 @@ class Vocabulary:
     definition: str
     n_ids: int
     splits_at_spaces: bool
+    special_tokens_as_text: bool
 
     @classmethod
-    def load(cls, path: str | None = None) -> Vocabulary:
-        """Read a file of the ``tokenizers`` library; by default ``DEFAULT_FILE`` in the folder ``TOKENIZER_DIR``."""
+    def load(cls, path: str | None = None, special_tokens_as_text: bool = False) -> Vocabulary:
+        """Read a file of the ``tokenizers`` library; by default ``DEFAULT_FILE`` in the folder ``TOKENIZER_DIR``.
+
+        As in that library, a special token's string in a text gives that token, unless ``special_tokens_as_text``.
+        """
         definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
         n_ids = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
-        return cls(definition, n_ids, _splits_at_spaces(json.loads(definition)))
+        return cls(definition, n_ids, _splits_at_spaces(json.loads(definition)), special_tokens_as_text)
 
     def shared_encoder(self, spark: SparkSession, end_id: int) -> Encode:
         """An ``encoder`` for use in tasks. Each Python worker builds it once, and keeps the words that it learns."""
@@ -63,6 +67,7 @@ class Vocabulary:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.encode_special_tokens = self.special_tokens_as_text
 
         def encode_whole(texts: Sequence[bytes]) -> list[bytes]:
             encodings = tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)

@@ -41,6 +41,11 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(vocabulary, plain_id
     assert listed(encode([b"a\xff"])[0]) == [*plain_ids("a\N{REPLACEMENT CHARACTER}"), 7]
 
 
+def test_a_special_token_in_a_text_can_be_kept_from_acting_as_one(vocabulary):
+    as_text, text = Vocabulary.load(special_tokens_as_text=True), b"a <|endoftext|> b"
+    assert [50256 in listed(each.encoder(0)([text])[0]) for each in (vocabulary, as_text)] == [True, False]
+
+
 def test_a_tokenizer_of_another_kind_gets_whole_texts():
     path = str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     other, text = Vocabulary.load(path), "Some  WORDS, here"
