@@ -30,6 +30,7 @@ from flatlake.llm.words import (
     FINGERPRINT,
     FINGERPRINT_SCHEMA,
     Words,
+    fingerprint_columns,
     fingerprints,
     gram_hashes,
     shingle_sets,
@@ -144,8 +145,10 @@ def _excerpts(words: Words, rules: RepeatRules) -> tuple[np.ndarray, np.ndarray,
     grams = gram_hashes(words.hashes, left, min(rules.shingle_words, length))
     least = np.where(left >= rules.passage_words, _slide(np.minimum, grams, window), np.uint64(0))
     firsts = np.flatnonzero((_slide(np.maximum, least[::-1], window)[::-1] == grams) & (left >= length))
-    terms = words.hashes[firsts[:, None] + np.arange(length)] * multipliers(length, seed=3)
-    prints = fingerprints(terms.ravel(), np.arange(len(firsts) + 1) * length)
+    sums = np.zeros((2, len(firsts)), np.uint64)
+    for place, factors in enumerate(multipliers(2 * length, seed=3).reshape(length, 2, 1)):
+        sums += words.hashes[firsts + place] * factors
+    prints = fingerprint_columns(*sums)
 
     # In periodic text every period begins the same excerpt. Such a run becomes one long span.
     overlap_groups = np.cumsum(np.diff(firsts, prepend=0) >= length)

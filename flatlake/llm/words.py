@@ -104,5 +104,10 @@ def shingle_sets(texts: Sequence[bytes], width: int) -> tuple[np.ndarray, np.nda
 
 def fingerprints(values: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
     """The ``FINGERPRINT`` columns for each list of hashes, whatever its order."""
-    high, low = list_sums(values, bounds), list_sums(mix(values), bounds) >> np.uint64(32)
-    return dict(zip(FINGERPRINT, (high.view(np.int64), low.astype(np.int32)), strict=True))
+    return fingerprint_columns(list_sums(values, bounds), list_sums(mix(values), bounds))
+
+
+def fingerprint_columns(hashes: np.ndarray, other_hashes: np.ndarray) -> dict[str, np.ndarray]:
+    """The ``FINGERPRINT`` columns from two independent 64-bit hashes."""
+    parts = (hashes.view(np.int64), (other_hashes >> np.uint64(32)).astype(np.int32))
+    return dict(zip(FINGERPRINT, parts, strict=True))
