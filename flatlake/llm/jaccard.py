@@ -127,7 +127,7 @@ def _with_representatives(space: Workspace, profiles: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("least"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    marked = spread_join(profiles, repeated, FINGERPRINT, "doc_id", "left")
+    marked = spread_join(profiles, repeated, FINGERPRINT, "doc_id", "left", count="copies")
     representative = F.coalesce("least", "doc_id").alias("representative")
     return space.store(marked.select("doc_id", "n_shingles", *VISITS, representative))
 
@@ -233,7 +233,7 @@ def _allocate(space: Workspace, postings: DataFrame) -> DataFrame:
         .agg(F.count_if("whole").alias("n_whole"), F.count("*").alias("n_all"))
         .where((F.col("n_whole") > 0) & (F.col("n_all") > 1))
     )
-    shared = space.store(spread_join(postings, lists, ["bucket"], "set_id"))
+    shared = space.store(spread_join(postings, lists, ["bucket"], "set_id", count="n_all"))
     whole, n_whole = F.col("whole"), F.col("n_whole")
     equals, neighbours = F.col("equals"), F.col("neighbours")
     mean = (equals + neighbours) / 2

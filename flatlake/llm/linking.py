@@ -61,7 +61,7 @@ def link_candidates(
     )
     # Most buckets hold two sets, which the aggregate has already named.
     larger = buckets.where(F.col("size") > 2).select("bucket", "size", "pivot")
-    listed = space.store(spread_join(members, larger, ["bucket"], "set_id"))
+    listed = space.store(spread_join(members, larger, ["bucket"], "set_id", count="size"))
     crowded = listed.where(F.col("size") > SMALL_BUCKET)
     pairs = space.store(
         _pairs_within(listed.where(F.col("size") <= SMALL_BUCKET))

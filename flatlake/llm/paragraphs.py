@@ -189,10 +189,11 @@ def _later_paragraphs(space: Workspace, texts: DataFrame, paragraphs: DataFrame,
     clusters = space.store(
         distinct.join(roots, "set_id", "left")
         .where((F.col("copies") > 1) | F.col("root").isNotNull())
-        .select(*FINGERPRINT, F.coalesce("root", "set_id").alias("cluster"))
+        .select(*FINGERPRINT, "copies", F.coalesce("root", "set_id").alias("cluster"))
     )
     places = paragraphs.select(*FINGERPRINT, *ROW, "start", "end")
-    repeated = space.store(spread_join(places, clusters, FINGERPRINT, F.xxhash64("doc_id", "start")).drop(*FINGERPRINT))
+    clustered = spread_join(places, clusters, FINGERPRINT, F.xxhash64("doc_id", "start"), count="copies")
+    repeated = space.store(clustered.drop(*FINGERPRINT, "copies"))
     firsts = repeated.groupBy("cluster").agg(F.min(F.struct(*ROW, "start")).alias("first")).select("first.*")
     return repeated.join(firsts, [*ROW, "start"], "left_anti").drop("cluster")
 
@@ -218,11 +219,11 @@ def _later_excerpts(space: Workspace, excerpts: DataFrame) -> DataFrame:
     places = excerpts.select(*FINGERPRINT, *ROW, "start", "end")
     owners = space.store(
         places.groupBy(*FINGERPRINT)
-        .agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+        .agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"), F.count("*").alias("copies"))
         .where(F.col("owner") < F.col("last"))
         .drop("last")
     )
-    shared = spread_join(places, owners, FINGERPRINT, F.xxhash64("doc_id", "start"))
+    shared = spread_join(places, owners, FINGERPRINT, F.xxhash64("doc_id", "start"), count="copies")
     return shared.where(F.col("doc_id") > F.col("owner")).select(*ROW, "start", "end")
 
 

@@ -60,13 +60,19 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
 
 def spread_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str | Column, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str | Column,
+    how: str = "inner",
+    count: str | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a stored ``lookup`` with few rows per key. Null keys match nothing.
 
     Such look-ups grow with the corpus, so both sides are shuffled. Each hot key is cut into pieces by ``spread_by``.
+    If the look-up has each key's ``count`` of rows, that saves a pass over them to find the hot ones.
     """
-    hot = HotKeys(rows, keys)
+    hot = HotKeys(rows, keys) if count is None else HotKeys(lookup, keys, count=count)
     if not hot:
         return rows.join(lookup, list(keys), how)
     return hot.split(rows, spread_by).join(hot.repeat(lookup), [*keys, "_piece"], how).drop("_piece")
