@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from flatlake.operators.skew import HotKeys, fits_broadcast
 from flatlake.storage import NewFolder, scratch_folder, shared_folder
 
-RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# These hold only while a table is being written.
+STEP_SETTINGS = {
+    # Nothing reads the shuffle files behind a written table again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for Python is held several times outside the heap, and is worked on in small slices anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 class Workspace:
@@ -40,17 +46,21 @@ def keep(rows: DataFrame, label: str) -> DataFrame:
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    """Nothing reads the shuffle files behind a written table again, so Spark is told to release them at once."""
     spark = rows.sparkSession
-    before = spark.conf.get(RELEASE_SHUFFLES)
-    spark.conf.set(RELEASE_SHUFFLES, "true")
+    before = {name: spark.conf.get(name) for name in STEP_SETTINGS}
     try:
+        _configure(spark, STEP_SETTINGS)
         rows.write.parquet(path)
     finally:
-        spark.conf.set(RELEASE_SHUFFLES, before)
+        _configure(spark, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _configure(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Prepare a stored table of ids for a join to wide rows, such as texts, that have no hot keys.
 
