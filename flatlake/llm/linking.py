@@ -83,7 +83,7 @@ def link_candidates(
 def components(space: Workspace, links: DataFrame) -> DataFrame:
     """Map each ``node`` of a two-column table of links to the ``root`` of its component. Roots get no row.
 
-    Each task first contracts ``LINKS_PER_TASK`` links into stars, which leaves few rounds for the rest.
+    Each task first contracts ``LINKS_PER_TASK`` links into stars, which leaves few passes for the rest.
     """
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
