@@ -147,9 +147,10 @@ class DatasetLoad(ABC):
         if batch is None:
             return LoadReport(self.dataset, FULL if mark is None else SKIPPED, mark)
 
-        # The raw batch has all that the source sent. The fixed schema applies from here on.
-        as_text = dict.fromkeys(self._fields(), "string")
-        cleaned = self._curate(scan_split_json(self.spark, f"{self.lake}/{batch.raw}", as_text))
+        # The raw batch has all that the source sent. From here on, the known fields are read in the source's types.
+        source_types = dict(extract.dtypes)
+        types = {name: source_types.get(name, "string") for name in self._fields()}
+        cleaned = self._curate(scan_split_json(self.spark, f"{self.lake}/{batch.raw}", types))
         curated = f"{self.lake}/{batch.curated}"
         write_curated_batch(cleaned, curated)
         self._store(scan_parquet_batch(self.spark, curated, cleaned.schema).withColumns(self._labels), mark)

@@ -97,7 +97,7 @@ def test_a_page_is_not_parsed_again_for_each_filter_on_it(plan_of):
 
 def test_only_retried_pages_are_shuffled_and_each_page_is_parsed_once(large_session, sample_dir, explain):
     plan = explain(counted_records(large_session.read.parquet(f"{sample_dir}/resale_pages.parquet"), RESALE.fields))
-    fetched_once, retried = plan[plan.index("Union") : plan.index("\n\n")].split("LeftAnti")
+    fetched_once, retried, _ = plan[plan.index("Union") : plan.index("\n\n")].split("BroadcastHashJoin")
     assert "Exchange" not in fetched_once and "Window" in retried
     assert sum("from_json" in line for line in plan.splitlines()) == 2
 
