@@ -1,7 +1,7 @@
 """From buckets of candidate sets to the components of exactly verified links.
 
-Sets that share a bucket are candidates, and link if their Jaccard similarity reaches a threshold. The components
-are those that verifying every candidate pair would give, but the pairs of a large bucket are never listed:
+Sets that share a bucket are candidates, and link if their Jaccard similarity reaches a threshold. No link between
+candidates is lost to the components, yet the pairs of a large bucket are never listed:
 
 1. In a small bucket, the pairs are listed, made distinct across buckets, and verified.
 2. Each member of a large bucket is verified against one pivot. That settles most of a group of near copies.
@@ -189,12 +189,14 @@ def _tiles(space: Workspace, members: DataFrame, sets: DataFrame) -> DataFrame:
         .withColumn("all_blocks", F.sum("n_blocks").over(of_crowd))
     )
     block, partner, first = F.col("block"), F.col("partner"), F.col("first_block")
+    # Only open sets meet their own side. The others leap over it, however many blocks it has.
+    leap = F.when(F.col("side") == OPEN, 0).otherwise(F.col("n_blocks"))
     return (
         spread_join(members, layout, ["crowd", "side"], "set_id")
         .join(sets.select("set_id", "tokens"), "set_id")
         .withColumn("block", first + F.pmod(F.xxhash64("set_id"), "n_blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("all_blocks") - 1)))
-        .where((F.col("side") == OPEN) | ~partner.between(first, first + F.col("n_blocks") - 1))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("all_blocks") - leap - 1)))
+        .withColumn("partner", F.when(partner < first, partner).otherwise(partner + leap))
         .select(
             "crowd",
             F.least(block, partner).alias("row"),
