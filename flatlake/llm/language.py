@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatlake.frames import use_all_cores, with_computed
+from flatlake.frames import use_all_cores
 from flatlake.llm.arrays import bounds_of, text_slices, to_lists, utf8_texts
 from flatlake.llm.documents import without
 from flatlake.llm.sampling import bounded_sample
@@ -42,6 +42,7 @@ TEXT_WEIGHT = 1 / 3
 DECLARED_ACCURACY = 0.9
 
 ADDRESS_LEVELS = ("suffix", "domain", "host")
+VERDICT_SCHEMA = "language string, confidence double, text_language string, declared string, n_trigrams bigint"
 
 
 @dataclass(frozen=True)
@@ -117,28 +118,29 @@ def identify_languages(evidence: DataFrame, key: str, model: TextModel, smoothin
         by_claim = {row.claim: np.array(row.shares) for row in scored.groupBy("claim").agg(counts).collect()}
         overall = sum(by_claim.values(), np.ones(len(languages)))
         overall /= overall.sum()
+        claim_odds = np.zeros((len(languages) + 1, len(languages)))
+        for claim in filter(None, by_claim):
+            claim_odds[claim] = _claim_odds(claim, by_claim[claim], overall, smoothing)
+
+        def fuse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            names = pa.array(languages)
+            for batch in batches:
+                own, text_odds, prior = _matrix(batch["shares"], overall), _matrix(batch["text_odds"], overall), overall
+                for level in ADDRESS_LEVELS:
+                    others = np.maximum(_matrix(batch[f"{level}_shares"], overall) - own, 0)
+                    prior = _normalised(others + smoothing * prior)
+                posterior = _softmax(text_odds + claim_odds[batch["claim"].to_numpy()] + np.log(prior))
+                verdict = {
+                    "key": batch["key"],
+                    "language": names.take(posterior.argmax(axis=1)),
+                    "confidence": posterior.max(axis=1),
+                    "text_language": names.take(text_odds.argmax(axis=1)),
+                }
+                yield pa.record_batch(verdict | {name: batch[name] for name in ("declared", "n_trigrams")})
 
-        prior = _literal_array(overall)
-        for level in ADDRESS_LEVELS:
-            others = F.zip_with(f"{level}_shares", "shares", lambda total, own: F.greatest(total - own, F.lit(0.0)))
-            prior = _smoothed(others, prior, smoothing)
-        claims = {claim: _claim_odds(claim, shares, overall, smoothing) for claim, shares in by_claim.items()}
-        claim_odds = F.array(*(_literal_array(claims.get(claim, overall * 0)) for claim in range(len(languages) + 1)))
-        log_odds = F.zip_with(
-            F.zip_with("text_odds", claim_odds[F.col("claim")], lambda text, claim: text + claim),
-            prior,
-            lambda odds, share: odds + F.log(share),
-        )
         rows = spread_join(scored, _address_counts(space, scored, counts), ["host"], "key", "left")
-        fused = with_computed(rows, "log_odds", log_odds).select(
-            F.col("key").alias(key),
-            _likeliest("log_odds", languages).alias("language"),
-            F.array_max(_softmax("log_odds")).alias("confidence"),
-            _likeliest("text_odds", languages).alias("text_language"),
-            "declared",
-            "n_trigrams",
-        )
-        return keep(fused, "languages")
+        fused = rows.mapInArrow(fuse, f"{rows.select('key').schema.toDDL()}, {VERDICT_SCHEMA}")
+        return keep(fused.withColumnRenamed("key", key), "languages")
 
 
 def keep_languages(
@@ -176,21 +178,17 @@ def _score_texts(evidence: DataFrame, key: str, model: TextModel) -> DataFrame:
             odds = np.zeros((len(sizes), 1 + len(model.languages)))
             for number, table in enumerate(model.log_odds, start=1):
                 odds[sizes > 0, number] = np.add.reduceat(table.take(buckets), bounds[:-1][sizes > 0]) * TEXT_WEIGHT
-            lists = to_lists(odds.ravel(), np.arange(len(bounds)) * odds.shape[1])
-            counted = batch.drop_columns("text").append_column("n_trigrams", pa.array(sizes))
-            yield counted.append_column("text_odds", lists)
+            scored = batch.drop_columns("text").append_column("n_trigrams", pa.array(sizes))
+            for name, matrix in (("text_odds", odds), ("shares", _softmax(odds) * (sizes > 0)[:, None])):
+                scored = scored.append_column(name, to_lists(matrix.ravel(), np.arange(len(bounds)) * odds.shape[1]))
+            yield scored
 
     host = F.nullif(F.btrim(F.lower("host"), F.lit(". ")), F.lit("")).alias("host")
     rows = evidence.select(F.col(key).alias("key"), _primary_tag("declared").alias("declared"), host, "text")
-    schema = f"{rows.drop('text').schema.toDDL()}, n_trigrams bigint, text_odds array<double>"
+    schema = f"{rows.drop('text').schema.toDDL()}, n_trigrams bigint, text_odds array<double>, shares array<double>"
     place = F.array_position(F.array(*map(F.lit, [UNDETERMINED, *model.languages])), F.col("declared"))
-    weight = (F.col("n_trigrams") > 0).cast("double")
-    return use_all_cores(rows).mapInArrow(score, schema).withColumns(
-        {
-            "shares": F.transform(_softmax("text_odds"), lambda share: share * weight),
-            "claim": F.when(F.col("declared").isNull(), 0).otherwise(F.greatest(place, F.lit(1))).cast("int"),
-        }
-    )
+    claim = F.when(F.col("declared").isNull(), 0).otherwise(F.greatest(place, F.lit(1)))
+    return use_all_cores(rows).mapInArrow(score, schema).withColumn("claim", claim)
 
 
 def _address_counts(space: Workspace, scored: DataFrame, counts: Column) -> DataFrame:
@@ -211,37 +209,23 @@ def _address_counts(space: Workspace, scored: DataFrame, counts: Column) -> Data
 
 def _claim_odds(claim: int, shares: np.ndarray, overall: np.ndarray, smoothing: float) -> np.ndarray:
     """The log of P(declared | language), up to a constant: P(language | declared) over P(language)."""
-    if not claim:
-        return np.zeros(len(overall))
     assumed = (1 - DECLARED_ACCURACY) * overall + DECLARED_ACCURACY * (np.arange(len(overall)) == claim - 1)
     return np.log((shares + smoothing * assumed) / (shares.sum() + smoothing) / overall)
 
 
-def _smoothed(counts: Column, parent: Column, smoothing: float) -> Column:
-    """The mean of a Dirichlet posterior. Without ``counts`` it is the parent's distribution."""
-    known = F.coalesce(counts, F.array().cast("array<double>"))
-    return _normalised(F.zip_with(known, parent, lambda count, share: F.coalesce(count, F.lit(0)) + smoothing * share))
-
-
-def _softmax(log_odds: str) -> Column:
-    return _normalised(F.transform(log_odds, lambda odds: F.exp(odds - F.array_max(log_odds))))
-
-
-def _normalised(weights: Column) -> Column:
-    """Scale to a sum of 1. The one-element array names ``weights``, so that they are computed only once."""
-
-    def scale(known: Column) -> Column:
-        return F.aggregate(known, F.lit(0.0), lambda a, b: a + b, lambda total: F.transform(known, lambda w: w / total))
-
-    return F.transform(F.array(weights), scale)[0]
+def _matrix(lists: pa.ListArray, like: np.ndarray) -> np.ndarray:
+    """Lists of one number per language as rows. A null list gives zeros."""
+    matrix = np.zeros((len(lists), len(like)))
+    matrix[lists.is_valid().to_numpy(zero_copy_only=False)] = lists.flatten().to_numpy().reshape(-1, len(like))
+    return matrix
 
 
-def _likeliest(log_odds: str, languages: Sequence[str]) -> Column:
-    return F.element_at(F.array(*map(F.lit, languages)), F.array_position(log_odds, F.array_max(log_odds)).cast("int"))
+def _softmax(log_odds: np.ndarray) -> np.ndarray:
+    return _normalised(np.exp(log_odds - log_odds.max(axis=1, keepdims=True)))
 
 
-def _literal_array(values: np.ndarray) -> Column:
-    return F.array(*map(F.lit, values.tolist()))
+def _normalised(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum(axis=1, keepdims=True)
 
 
 def _primary_tag(tag: str) -> Column:
