@@ -1,11 +1,17 @@
-"""What the text operators expect of a table of documents: an integer ``doc_id`` and a ``text``."""
+"""Tables of documents, with an integer ``doc_id`` and a ``text``, and joins to them that move few texts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatlake.llm.workspace import broadcast_if_small
+from flatlake.operators.skew import fits_broadcast
+
+# The most 64-bit words of a Bloom filter. Holding ten million ids, it mistakes one in twenty others for them.
+FILTER_WORDS = 2**20
+BITS_PER_ID = 3
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:
@@ -15,6 +21,42 @@ def identified_texts(docs: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose ``doc_id`` is not in the stored table ``unwanted``."""
-    ids = broadcast_if_small(unwanted.select("doc_id"))
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+    """The rows of ``docs``, unchanged, whose ``doc_id`` is not in the stored table ``unwanted``.
+
+    Ids that are measured to be few are broadcast. Otherwise the documents that may be unwanted are shuffled.
+    """
+    ids = unwanted.select("doc_id")
+    is_listed = docs["doc_id"] == ids["doc_id"]
+    if fits_broadcast(ids):
+        return docs.join(F.broadcast(ids), is_listed, "left_anti")
+    suspects, others = split_by_ids(docs, ids)
+    return others.union(suspects.join(ids.hint("shuffle_hash"), is_listed, "left_anti"))
+
+
+def join_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The inner join on ``doc_id`` to a stored table, which is broadcast if it is measured to be small."""
+    if fits_broadcast(listed):
+        return docs.join(F.broadcast(listed), "doc_id")
+    suspects, _ = split_by_ids(docs, listed)
+    return suspects.join(listed.hint("shuffle_hash"), "doc_id")
+
+
+def split_by_ids(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` whose ``doc_id`` may be in the stored table ``listed``, and those whose id surely is not.
+
+    Neither part is shuffled: the ids are broadcast as a Bloom filter of at most ``FILTER_WORDS`` rows. The fuller
+    it is, the more unlisted rows join the first part; from a hundred million ids on, nearly all do.
+    """
+    word, bits = _filter_place(listed["doc_id"])
+    bloom = listed.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    word, bits = _filter_place(docs["doc_id"])
+    is_set = (bloom["word"] == word) & (bloom["bits"].bitwiseAND(bits) == bits)
+    return docs.join(F.broadcast(bloom), is_set, "left_semi"), docs.join(F.broadcast(bloom), is_set, "left_anti")
+
+
+def _filter_place(doc_id: Column) -> tuple[Column, Column]:
+    """The word of the filter that stands for an id, and the bits that the id sets in it."""
+    hashed, one = F.xxhash64(doc_id.cast("bigint")), F.lit(1).cast("bigint")
+    places = (F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int") for number in range(BITS_PER_ID))
+    bits = reduce(lambda some, more: some.bitwiseOR(more), (F.call_function("shiftleft", one, at) for at in places))
+    return F.pmod(F.shiftright(hashed, 6 * BITS_PER_ID), F.lit(FILTER_WORDS)), bits

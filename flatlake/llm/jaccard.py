@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from flatlake.frames import use_all_cores
 from flatlake.llm.arrays import bounds_of, enumerate_lists, from_lists, mix, text_slices, to_lists, utf8_texts
-from flatlake.llm.documents import identified_texts, without
+from flatlake.llm.documents import identified_texts, join_listed, without
 from flatlake.llm.linking import link_candidates
 from flatlake.llm.words import FINGERPRINT, FINGERPRINT_SCHEMA, fingerprints, shingle_sets
-from flatlake.llm.workspace import Workspace, broadcast_if_small, keep, spread_join
+from flatlake.llm.workspace import Workspace, keep, spread_join
 
 # A pair meets in the band of its smaller set, so a set takes part in its own band and maybe in the one below.
 VISITS = ("own", "below")
@@ -189,9 +189,7 @@ def _sets(texts: DataFrame, suspects: DataFrame, scheme: _Partitioning) -> DataF
                 bands = scheme.bands(sizes[chosen], visit)
                 yield pa.record_batch({"node": batch["doc_id"].filter(chosen), "band": bands, "tokens": lists})
 
-    sets = texts.join(broadcast_if_small(suspects), "doc_id").mapInArrow(
-        build, "node bigint, band bigint, tokens array<bigint>"
-    )
+    sets = join_listed(texts, suspects).mapInArrow(build, "node bigint, band bigint, tokens array<bigint>")
     return sets.withColumn("set_id", F.monotonically_increasing_id())
 
 

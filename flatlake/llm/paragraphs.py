@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from flatlake.frames import use_all_cores
 from flatlake.llm.arrays import bounds_of, merge_spans, mix, multipliers, run_starts, text_slices, to_lists, utf8_texts
-from flatlake.llm.documents import identified_texts
+from flatlake.llm.documents import identified_texts, split_by_ids
 from flatlake.llm.linking import link_candidates
 from flatlake.llm.words import (
     FINGERPRINT,
@@ -89,9 +89,11 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
             _later_excerpts(space, units.where(~F.col("is_paragraph")))
         )
         removals = keep(repeats.groupBy(*ROW).agg(F.collect_list(F.array("start", "end")).alias("spans")), "repeats")
-    return texts.join(removals.hint("shuffle_hash"), ROW, "left").mapInArrow(
+    suspects, untouched = split_by_ids(texts, removals)
+    shortened = suspects.join(removals.hint("shuffle_hash"), ROW, "left").mapInArrow(
         _cut_out, "doc_id bigint, text string, n_removed bigint, removed_chars bigint"
     )
+    return shortened.union(untouched.select("doc_id", "text", F.lit(0), F.lit(0)))
 
 
 def _units(texts: DataFrame, rules: RepeatRules) -> DataFrame:
@@ -210,10 +212,16 @@ def _paragraph_sets(space: Workspace, texts: DataFrame, paragraphs: DataFrame, s
             yield pa.record_batch({"set_id": ids, "node": ids, "tokens": to_lists(tokens.view(np.int64), bounds)})
 
     by_text = paragraphs.groupBy(*ROW).agg(F.collect_list(F.array("set_id", "start", "end")).alias("wanted"))
-    chosen = texts.join(by_text.hint("shuffle_hash"), ROW)
+    chosen = _with_texts(space.store(by_text), texts)
     return space.store(chosen.mapInArrow(build, "set_id bigint, node bigint, tokens array<bigint>"))
 
 
+def _with_texts(requests: DataFrame, texts: DataFrame) -> DataFrame:
+    """Join a stored table to the texts of its rows. Hardly any other text is shuffled."""
+    suspects, _ = split_by_ids(texts, requests)
+    return suspects.join(requests.hint("shuffle_hash"), ROW)
+
+
 def _later_excerpts(space: Workspace, excerpts: DataFrame) -> DataFrame:
     """The spans of the excerpts that a document with a lesser id also has."""
     places = excerpts.select(*FINGERPRINT, *ROW, "start", "end")

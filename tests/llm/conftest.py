@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 from tokenizers import Tokenizer
 
-from flatlake.llm import linking
+from flatlake.llm import documents, linking
 from flatlake.llm.tokens import Vocabulary
 
 
@@ -24,5 +24,6 @@ def either_path(request, monkeypatch):
     """Run a test twice: as it is, and with limits so low that a few rows take the routes for large data."""
     if request.param == "large":
         request.getfixturevalue("large_data_paths")
+        monkeypatch.setattr(documents, "FILTER_WORDS", 4)
         monkeypatch.setattr(linking, "LINKS_PER_TASK", 100)
         monkeypatch.setattr(linking, "BLOCK_WEIGHT", 4_000)
