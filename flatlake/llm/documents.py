@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -37,8 +38,13 @@ def join_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """The inner join on ``doc_id`` to a stored table, which is broadcast if it is measured to be small."""
     if fits_broadcast(listed):
         return docs.join(F.broadcast(listed), "doc_id")
+    return with_texts(listed, docs, ["doc_id"])
+
+
+def with_texts(listed: DataFrame, docs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join a stored table to its documents on ``keys``, which include ``doc_id``. Few other texts are shuffled."""
     suspects, _ = split_by_ids(docs, listed)
-    return suspects.join(listed.hint("shuffle_hash"), "doc_id")
+    return suspects.join(listed.hint("shuffle_hash"), list(keys))
 
 
 def split_by_ids(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:

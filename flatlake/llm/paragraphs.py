@@ -7,7 +7,8 @@ component stays.
 A passage that was pasted into the middle of a paragraph does not make that paragraph similar to any other. So each
 text also yields *excerpts*: short stand-in paragraphs that begin at the MinHash of each sliding window, and therefore
 at the same words wherever the passage stands. One changed word takes an excerpt below any useful threshold, so
-excerpts count as repeats only if they are equal.
+excerpts count as repeats only if they are equal. From the outermost ones, a passage is followed to its first and last
+word (see ``margins``).
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ from pyspark.sql import functions as F
 
 from flatlake.frames import use_all_cores
 from flatlake.llm.arrays import bounds_of, merge_spans, mix, multipliers, run_starts, text_slices, to_lists, utf8_texts
-from flatlake.llm.documents import identified_texts, split_by_ids
+from flatlake.llm.documents import identified_texts, split_by_ids, with_texts
 from flatlake.llm.linking import link_candidates
+from flatlake.llm.margins import continuations, loose_ends
 from flatlake.llm.words import (
     FINGERPRINT,
     FINGERPRINT_SCHEMA,
@@ -61,6 +63,11 @@ class RepeatRules:
     recall: float = 0.99
     n_hashes: int = 48
 
+    @property
+    def margin_words(self) -> int:
+        """The most words by which excerpts fall short of a repeated passage at either end."""
+        return math.ceil(self.passage_words / 2) - 1
+
     def banding(self) -> tuple[int, int]:
         """The number of bands and of hashes in each: the longest bands, and so fewest false hits, that reach recall."""
         for length in range(self.n_hashes, 0, -1):
@@ -75,8 +82,8 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
     """One row per document: ``doc_id``, its ``text`` without repeats, ``n_removed`` spans and ``removed_chars``.
 
     Of similar paragraphs, the first one in the document with the least id stays. A repeated passage stays in the
-    document with the least id; the others lose it but for a few words at either end. Case (A to Z) and the kind of
-    white space do not matter. Texts of any length are read whole.
+    document with the least id; the others lose it for as far as they agree with that one. Case (A to Z) and the kind
+    of white space do not matter. Texts of any length are read whole.
 
     A null text is returned as an empty one. Rows without an id are left out. Rows that are equal in id and text get
     the same result; those that share only the id are ordered by a hash of their text. Other columns are ignored,
@@ -85,13 +92,19 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
     texts = use_all_cores(identified_texts(docs)).withColumn("text_hash", F.hash("text"))
     with Workspace(docs.sparkSession, "paragraphs") as space:
         units = space.store(_units(texts, rules).withColumn("set_id", F.monotonically_increasing_id()))
-        repeats = _later_paragraphs(space, texts, units.where(F.col("is_paragraph")), rules).unionByName(
-            _later_excerpts(space, units.where(~F.col("is_paragraph")))
+        paragraphs = _later_paragraphs(space, texts, units.where(F.col("is_paragraph")), rules)
+        excerpts = _shared_excerpts(space, units.where(~F.col("is_paragraph")))
+        removals = keep(
+            paragraphs.union(excerpts.where(F.col("is_later")).select(*paragraphs.columns))
+            .select(*ROW, F.array("start", "end").alias("span"))
+            .unionByName(loose_ends(space, excerpts, texts, ROW, rules.margin_words), allowMissingColumns=True)
+            .groupBy(*ROW)
+            .agg(F.collect_list("span").alias("spans"), F.collect_list("loose_end").alias("loose_ends")),
+            "repeats",
         )
-        removals = keep(repeats.groupBy(*ROW).agg(F.collect_list(F.array("start", "end")).alias("spans")), "repeats")
     suspects, untouched = split_by_ids(texts, removals)
     shortened = suspects.join(removals.hint("shuffle_hash"), ROW, "left").mapInArrow(
-        _cut_out, "doc_id bigint, text string, n_removed bigint, removed_chars bigint"
+        lambda batches: _cut_out(batches, rules), "doc_id bigint, text string, n_removed bigint, removed_chars bigint"
     )
     return shortened.union(untouched.select("doc_id", "text", F.lit(0), F.lit(0)))
 
@@ -108,14 +121,8 @@ def _units(texts: DataFrame, rules: RepeatRules) -> DataFrame:
                 _paragraphs(contents, words, rules, n_bands, band_length),
                 _excerpts(words, rules),
             ):
-                owners = np.searchsorted(words.bounds, firsts, "right") - 1
-                # A unit takes the white space after it along, except at the end of its text.
-                following = np.append(words.starts, 0)[ends]
-                end_bytes = np.where(ends < words.bounds[owners + 1], following, words.ends[ends - 1])
-                places = {
-                    "start": (words.starts[firsts] - words.text_starts[owners]).astype(np.int32),
-                    "end": (end_bytes - words.text_starts[owners]).astype(np.int32),
-                }
+                owners, start_bytes, end_bytes = words.byte_spans(firsts, ends)
+                places = {"start": start_bytes.astype(np.int32), "end": end_bytes.astype(np.int32)}
                 yield pa.record_batch({name: batch[name].take(owners) for name in ROW} | places | columns)
 
     place = "doc_id bigint, text_hash int, start int, end int"
@@ -141,7 +148,7 @@ def _paragraphs(
 
 def _excerpts(words: Words, rules: RepeatRules) -> tuple[np.ndarray, np.ndarray, dict]:
     """The same for excerpts. One begins in the first half of every run of ``passage_words``, and ends within it."""
-    window = math.ceil(rules.passage_words / 2)
+    window = rules.margin_words + 1
     length = rules.passage_words - window + 1
     left = words_left(words.bounds)
     grams = gram_hashes(words.hashes, left, min(rules.shingle_words, length))
@@ -212,18 +219,12 @@ def _paragraph_sets(space: Workspace, texts: DataFrame, paragraphs: DataFrame, s
             yield pa.record_batch({"set_id": ids, "node": ids, "tokens": to_lists(tokens.view(np.int64), bounds)})
 
     by_text = paragraphs.groupBy(*ROW).agg(F.collect_list(F.array("set_id", "start", "end")).alias("wanted"))
-    chosen = _with_texts(space.store(by_text), texts)
+    chosen = with_texts(space.store(by_text), texts, ROW)
     return space.store(chosen.mapInArrow(build, "set_id bigint, node bigint, tokens array<bigint>"))
 
 
-def _with_texts(requests: DataFrame, texts: DataFrame) -> DataFrame:
-    """Join a stored table to the texts of its rows. Hardly any other text is shuffled."""
-    suspects, _ = split_by_ids(texts, requests)
-    return suspects.join(requests.hint("shuffle_hash"), ROW)
-
-
-def _later_excerpts(space: Workspace, excerpts: DataFrame) -> DataFrame:
-    """The spans of the excerpts that a document with a lesser id also has."""
+def _shared_excerpts(space: Workspace, excerpts: DataFrame) -> DataFrame:
+    """The excerpts that several documents have. A copy ``is_later`` unless its document has the least id of them."""
     places = excerpts.select(*FINGERPRINT, *ROW, "start", "end")
     owners = space.store(
         places.groupBy(*FINGERPRINT)
@@ -232,14 +233,17 @@ def _later_excerpts(space: Workspace, excerpts: DataFrame) -> DataFrame:
         .drop("last")
     )
     shared = spread_join(places, owners, FINGERPRINT, F.xxhash64("doc_id", "start"), count="copies")
-    return shared.where(F.col("doc_id") > F.col("owner")).select(*ROW, "start", "end")
+    return space.store(shared.select(*places.columns, (F.col("doc_id") > F.col("owner")).alias("is_later")))
 
 
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_out(batches: Iterator[pa.RecordBatch], rules: RepeatRules) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
+        contents, removals = utf8_texts(batch), [spans or [] for spans in batch["spans"].to_pylist()]
+        for owner, *span in np.column_stack(continuations(contents, batch["loose_ends"], rules.margin_words)).tolist():
+            removals[owner].append(span)
         kept, counts, lost = [], [], []
-        for text, spans in zip(utf8_texts(batch), batch["spans"].to_pylist(), strict=True):
-            merged = merge_spans(spans or [])
+        for text, spans in zip(contents, removals, strict=True):
+            merged = merge_spans(spans)
             edges = [0, *(edge for span in merged for edge in span), len(text)]
             kept.append(b"".join(text[start:end] for start, end in zip(edges[0::2], edges[1::2], strict=True)))
             counts.append(len(merged))

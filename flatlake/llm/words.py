@@ -40,6 +40,15 @@ class Words(NamedTuple):
     bounds: np.ndarray
     text_starts: np.ndarray
 
+    def byte_spans(self, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For runs of words: the number of each one's text, and the bytes there at which it starts and ends.
+
+        A run takes the white space after it along, except at the end of its text.
+        """
+        owners = np.searchsorted(self.bounds, firsts, "right") - 1
+        end_bytes = np.where(ends < self.bounds[owners + 1], np.append(self.starts, 0)[ends], self.ends[ends - 1])
+        return owners, self.starts[firsts] - self.text_starts[owners], end_bytes - self.text_starts[owners]
+
 
 def split_words(texts: Sequence[bytes], table: bytes = AT_WHITESPACE) -> Words:
     """Fold the texts with ``table`` and hash every run of bytes between spaces."""

@@ -13,6 +13,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, edited, least_reachable, pros
 from tests.support.compare import rows_of
 
 ONLY_PARAGRAPHS = {"passage_words": 10_000}
+ONLY_PASSAGES = {"min_words": 10_000}
 
 
 def cleaned(spark, texts, rules=RepeatRules()):
@@ -47,17 +48,24 @@ def test_pairs_at_the_threshold_are_found_as_often_as_promised_and_none_below_it
     assert len(second.splitlines()) <= 0.02 * len(at)
 
 
-def test_a_passage_inside_other_paragraphs_is_always_found(spark):
+def test_a_passage_inside_other_paragraphs_is_always_removed_whole(spark):
     random = Random(3)
     passages = [words(random, 50) for _ in range(100)]
     parts = [(words(random, random.randrange(80)), passage, words(random, 60)) for passage in passages * 2]
     texts = [" ".join(before + passage + after) for before, passage, after in parts]
     results = cleaned(spark, [*texts[:100], *(text.upper().replace(" ", "  ") for text in texts[100:])])
     assert results[:100] == texts[:100]
-    for (before, passage, after), result in zip(parts[100:], results[100:], strict=True):
-        left = result.lower().split()
-        assert left[: len(before)] == before and left[-60:] == after
-        assert len(left) <= len(before) + len(passage) - 26 + 60
+    assert [result.lower().split() for result in results[100:]] == [before + after for before, _, after in parts[100:]]
+
+
+def test_every_quotation_of_a_popular_text_goes_to_the_word(spark, large_data_paths):
+    random = Random(8)
+    original = [f"é{word}" for word in words(random, 150)]
+    quotations = [original[first : first + random.randrange(50, 150)] for first in range(101)]
+    around = [(words(random, number % 3 * 20), words(random, number % 2 * 30)) for number in range(101)]
+    texts = [" ".join(before + quoted + after) for quoted, (before, after) in zip(quotations, around, strict=True)]
+    results = cleaned(spark, ["\n".join(original), *texts], RepeatRules(**ONLY_PASSAGES))
+    assert [result.split() for result in results] == [original, *(before + after for before, after in around)]
 
 
 def test_short_lines_and_different_paragraphs_are_left_alone(spark):
