@@ -202,6 +202,21 @@ def test_a_rebuild_takes_each_month_from_the_last_undamaged_batch(spark, tmp_pat
         assert stored == {(NOVEMBER, "old"): 1, (DECEMBER, "new"): 2, (JANUARY, "1"): 1, (None, "1"): 1}
 
 
+def test_a_rebuild_holds_no_documents_in_memory(spark, tmp_path, monkeypatch):
+    table, plans = SalesTable(spark, str(tmp_path)), []
+    replace_months = table.replace_months
+
+    def watched(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        replace_months(rows)
+
+    monkeypatch.setattr(table, "replace_months", watched)
+    rebuild_from_raw(table, frame(spark, "raw_batches", [document("a/raw/x.json", split_json([sale("2022-11")] * 2))]))
+    assert values_of(table.read(), "month") == {NOVEMBER: 2}
+    assert "InMemoryRelation" not in plans[0]
+    assert not any(Path(spark.conf.get("spark.checkpoint.dir")).glob("spool-*"))
+
+
 def test_a_landed_pull_has_all_fields_with_their_json_types(spark, tmp_path):
     pages = [
         page(1, [{"month": "2022-12", "block": 474, "price": "1.50"}, {"month": "junk", "price": 2.5}]),
