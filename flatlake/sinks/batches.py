@@ -1,7 +1,8 @@
 """Writing batches to the raw and curated zones. Writing a batch replaces one of the same name.
 
 A batch is a folder at the batch's path. Jobs that write thousands of batches at once write a *batch set*: one
-Spark write stages them all, and they are then moved to their paths side by side.
+Spark job stages them all, and they are then moved to their paths side by side. In a mounted lake the tasks move
+them; in a store that only Hadoop reaches, threads of the application do.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from flatlake.sinks import mounted
 from flatlake.sinks.staging import Staging
+from flatlake.storage import mounted_folder
 
 ROWS_PER_DOCUMENT = 2_000
 
@@ -89,6 +92,9 @@ def write_raw_set(documents: DataFrame, names: DataFrame, lake: str) -> None:
 
     ``names`` has those paths as its only column. It spares computing the documents twice.
     """
+    if mounted_folder(documents.sparkSession, lake):
+        mounted.write_set(documents.select("path", "body"), "path", names, lake, mounted.write_lines, ".txt")
+        return
     with Staging(documents.sparkSession, lake) as staging:
         _staged_by(documents.select("path", "body"), "path").text(f"{staging.path}/set")
         _publish_all(names, staging.publish)

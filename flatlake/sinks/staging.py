@@ -27,6 +27,7 @@ class Staging:
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._location = self._hadoop.Path
         self.path = self._folder.path
+        self.run = self._folder.name.rpartition("-")[2]
 
     def __enter__(self) -> Staging:
         return self
@@ -45,11 +46,10 @@ class Staging:
 
     def publish(self, name: str, batch: str) -> None:
         """Make the folder that was staged as ``name`` the lake's ``batch``. Several threads may do so at once."""
-        stored_as = "/".join(map(safe_name, batch.rsplit("/", 2)))
+        stored_as = stored_name(batch)
         target = self._location(f"{self._lake}/{stored_as}")
         if self._file_system.exists(target):
-            run = self._folder.name.rpartition("-")[2]
-            self._move(target, self._location(f"{self._lake}/{PREVIOUS_VERSIONS}/{run}/{stored_as}"))
+            self._move(target, self._location(f"{self._lake}/{PREVIOUS_VERSIONS}/{self.run}/{stored_as}"))
         self._move(self._staged(name), target)
         self._file_system.createNewFile(self._location(target, "_SUCCESS"))
 
@@ -62,6 +62,11 @@ class Staging:
             raise OSError(f"Could not move {source} to {target}.")
 
 
+def stored_name(batch: str) -> str:
+    """Where in the lake a batch is stored."""
+    return "/".join(map(safe_name, batch.rsplit("/", 2)))
+
+
 def safe_name(name: str) -> str:
     """A name from the data as one folder name that cannot lead out of the lake. An ordinary name stays as it is."""
     return re.sub(r"[/:]|\A\.(?=\.?\Z)", lambda match: PATH_ESCAPES[match[0]], name)

@@ -9,18 +9,22 @@ from flatlake.frames import small_frame
 from flatlake.functions.paths import dataset_from_path, lake_path, mark_from_path, raw_batch_of, start_from_path
 from flatlake.functions.periods import in_utc
 from flatlake.schemas import LISTING_SCHEMA
-from flatlake.storage import exists, qualified
+from flatlake.sources import mounted
+from flatlake.storage import exists, mounted_folder, qualified
 
 
 def list_objects(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
     """The data files of a lake, or of one ``folder`` in it, in the form of the ``lake_objects`` table.
 
-    No file is opened. Spark leaves out empty and hidden files, so there are no ``_SUCCESS`` markers. Only a
+    No file is opened. Empty and hidden files are left out, so there are no ``_SUCCESS`` markers. Only a
     missing folder counts as empty; other failures raise.
     """
     listed = f"{root}/{folder}"
     if not exists(spark, listed):
         return small_frame(spark, [], LISTING_SCHEMA)
+    if mount := mounted_folder(spark, root):
+        modified = in_utc(F.timestamp_millis("modified_millis")).alias("modification_time")
+        return mounted.list_files(spark, mount, folder).select("path", modified, "size_bytes")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(listed)
     return files.select(
         lake_path(F.col("_metadata.file_path"), qualified(spark, root)).alias("path"),

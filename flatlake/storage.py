@@ -45,6 +45,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def mounted_folder(spark: SparkSession, path: str) -> str | None:
+    """Where tasks can open ``path`` as plain files; None if it is in a store that only Hadoop reaches."""
+    address = qualified(spark, path)
+    return re.sub(r"\Afile:(//[^/]*)?", "", address) if address.startswith("file:") else None
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a bookkeeping folder, which may be missing."""
     file_system, location = locate(spark, folder)
