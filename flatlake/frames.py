@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -54,6 +55,11 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def tasks_for(spark: SparkSession, work: int, work_per_task: int) -> int:
+    """The number of tasks that keeps all cores busy and gives none more than its share of the ``work``."""
+    return max(math.ceil(work / work_per_task), spark.sparkContext.defaultParallelism)
+
+
 def key_hash(keys: Sequence[str]) -> Column:
     """``_hash``, to put in front of ``keys``: the groups stay the same, but sorts compare a number, not texts."""
     return F.xxhash64(*keys).alias("_hash")

@@ -46,7 +46,12 @@ def lake_path(file_uri: Column, root: str) -> Column:
 
 def batch_of_file(file_uri: Column, root: str) -> Column:
     """The path of the batch that a file of the lake at ``root`` is or lies in."""
-    batch = F.substring_index(lake_path(file_uri, root), "/", 3)
+    return batch_of_object(lake_path(file_uri, root))
+
+
+def batch_of_object(object_path: Column) -> Column:
+    """The path of the batch that an object is or lies in."""
+    batch = F.substring_index(object_path, "/", 3)
     for character, stored_as in PATH_ESCAPES.items():
         batch = F.replace(batch, F.lit(stored_as), F.lit(character))
     return batch

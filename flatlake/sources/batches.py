@@ -7,6 +7,7 @@ Cells are read as text and named by their position in ``columns``.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,11 @@ from pyspark.sql.types import StructType
 
 from flatlake.frames import small_frame, with_computed, with_types
 from flatlake.functions.documents import parse_object
-from flatlake.functions.paths import batch_of_file, dataset_from_path
+from flatlake.functions.paths import batch_of_file, batch_of_object, dataset_from_path
 from flatlake.functions.periods import in_utc
 from flatlake.schemas import DOCUMENT_SCHEMA
-from flatlake.storage import any_match, as_pattern, exists, qualified
+from flatlake.sources import mounted
+from flatlake.storage import any_match, as_pattern, exists, mounted_folder, qualified
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
@@ -114,7 +116,8 @@ def scan_raw_zone(spark: SparkSession, lake: str, dataset: str) -> DataFrame:
 
 def scan_raw_set(spark: SparkSession, lake: str, whole_files: bool = False) -> DataFrame:
     """The ``path`` and ``body`` of every document in the raw batches of all datasets: one per line, or one per file."""
-    return _scan_zones(spark, lake, "raw", "path", "body string", format="text", wholetext=whole_files)
+    read = partial(mounted.read_text, whole=whole_files)
+    return _scan_set(spark, lake, "raw", "path", "body string", read, format="text", wholetext=whole_files)
 
 
 def scan_curated_set(spark: SparkSession, lake: str, schema: str) -> DataFrame:
@@ -122,6 +125,18 @@ def scan_curated_set(spark: SparkSession, lake: str, schema: str) -> DataFrame:
     return _scan_zones(spark, lake, "transformed", "curated_path", schema, format="parquet")
 
 
+def _scan_set(
+    spark: SparkSession, lake: str, zone: str, name: str, schema: str, read: mounted.FileReader, **options: str | bool
+) -> DataFrame:
+    """Small files in a mounted lake are listed by tasks and given to ``read``. Spark reads others by ``options``."""
+    if (root := mounted_folder(spark, lake)) and exists(spark, lake):
+        files = mounted.list_files(spark, root, zone=zone)
+        if mounted.are_small(files):
+            rows = mounted.read_files(files, root, read, schema)
+            return rows.select(batch_of_object(F.col("_file")).alias(name), "*").drop("_file")
+    return _scan_zones(spark, lake, zone, name, schema, **options)
+
+
 def _scan_zones(spark: SparkSession, lake: str, zone: str, name: str, schema: str, **options: str | bool) -> DataFrame:
     zones = f"{as_pattern(lake)}/*/{zone}"
     if not any_match(spark, zones):

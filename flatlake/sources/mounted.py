@@ -6,22 +6,38 @@ Here the listing is itself a DataFrame, and the number of tasks follows the numb
 
 from __future__ import annotations
 
+import codecs
+import io
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from flatlake.frames import small_frame
+from flatlake.frames import small_frame, tasks_for
 from flatlake.storage import materialize
 
 # A folder has neither a size nor a time.
 ENTRY = pa.schema([("path", pa.string()), ("size_bytes", pa.int64()), ("modified_millis", pa.int64())])
 ENTRIES_AT_ONCE = 10_000
 
+BYTES_PER_TASK = 32 * 2**20
+BYTES_AT_ONCE = 4 * 2**20
+
+# However small a file is, it takes about as much time and memory as this many bytes.
+BYTES_PER_FILE = 8 * 2**10
+
+# A larger file is left to Spark's readers, which can split it. So is a compressed one, for which they have the codecs.
+LARGEST_FILE = 128 * 2**20
+COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|lzo|snappy|zst|zstd)\z"
+
+# Reads the rows of a file.
+FileReader = Callable[[str], Iterator[pa.RecordBatch]]
+
 
 def list_files(spark: SparkSession, root: str, folder: str = "", zone: str | None = None) -> DataFrame:
     """The ``path`` in ``root``, ``size_bytes`` and ``modified_millis`` of the files that are now under ``folder``.
@@ -35,6 +51,41 @@ def list_files(spark: SparkSession, root: str, folder: str = "", zone: str | Non
     return materialize(spread.mapInArrow(partial(_list, root=root, zone=None, deep=True), schema))
 
 
+def are_small(files: DataFrame) -> bool:
+    """Whether all listed files suit ``read_files``."""
+    return files.where((F.col("size_bytes") > LARGEST_FILE) | F.col("path").rlike(COMPRESSED)).isEmpty()
+
+
+def read_files(files: DataFrame, root: str, read: FileReader, schema: str) -> DataFrame:
+    """The rows of the listed files, each with the path of its ``_file``."""
+    n_bytes = files.agg(F.sum(F.col("size_bytes") + BYTES_PER_FILE)).first()[0] or 0
+    spread = files.select("path").repartition(tasks_for(files.sparkSession, n_bytes, BYTES_PER_TASK), "path")
+    return spread.mapInArrow(partial(_read, root=root, read=read), f"{schema}, _file string")
+
+
+def read_text(file: str, whole: bool) -> Iterator[pa.RecordBatch]:
+    """The bytes of each line of a file, or of the ``whole`` file, as ``body``."""
+    # Latin-1 gives every byte back as it was, also in text that is not valid UTF-8.
+    with open(file, "rb") as stream:
+        lines = (line.removesuffix("\n").encode("latin-1") for line in io.TextIOWrapper(stream, "latin-1"))
+        for number, text in enumerate([stream.read()] if whole else lines):
+            body = text if whole or number else text.removeprefix(codecs.BOM_UTF8)
+            yield pa.record_batch([pa.array([body], pa.binary()).view(pa.string())], ["body"])
+
+
+def _read(files: Iterator[pa.RecordBatch], root: str, read: FileReader) -> Iterator[pa.RecordBatch]:
+    parts, n_bytes = [], 0
+    for path in (path for some in files for path in some.column("path")):
+        for rows in read(f"{root}/{path.as_py()}"):
+            parts.append(pa.record_batch([*rows.columns, pa.repeat(path, len(rows))], [*rows.schema.names, "_file"]))
+            n_bytes += parts[-1].get_total_buffer_size() + BYTES_PER_FILE
+            if n_bytes >= BYTES_AT_ONCE:
+                yield from pa.Table.from_batches(parts).combine_chunks().to_batches()
+                parts, n_bytes = [], 0
+    if parts:
+        yield from pa.Table.from_batches(parts).combine_chunks().to_batches()
+
+
 def _list(places: Iterator[pa.RecordBatch], root: str, zone: str | None, deep: bool) -> Iterator[pa.RecordBatch]:
     paths = (path for some in places for path in some.column("path").to_pylist())
     entries = (entry for path in paths for entry in _entries(root, path, zone, deep))

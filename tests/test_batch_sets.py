@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from collections import Counter
 from unittest.mock import Mock
 
@@ -16,6 +17,7 @@ from flatlake.sinks.batches import write_raw_set
 from flatlake.sinks.staging import Staging
 from flatlake.sources import batches, listing
 from tests.support.compare import rows_of, values_of
+from tests.support.rows import sale, split_json
 
 PATHS = [f"set {number}/raw/2022-11_2022-11.json" for number in range(200)]
 
@@ -71,3 +73,30 @@ def test_publishing_a_batch_twice_changes_nothing(tmp_path):
         mounted._publish(Row(path=PATHS[0], files=files), staging, "run", mounted.write_lines, ".txt")
     assert {file.name for file in (tmp_path / PATHS[0]).iterdir()} == {"part-a", "part-b", "_SUCCESS"}
     assert not (tmp_path / "_previous").exists()
+
+
+def test_many_small_documents_are_read_by_few_tasks(spark, tmp_path):
+    land(spark, tmp_path, [(path, split_json([sale(block=path)])) for path in PATHS])
+    rows = batches.scan_split_json(spark, str(tmp_path), {"block": "string"}, whole_lake=True, whole_files=True)
+    assert rows_of(rows) == Counter(zip(PATHS, PATHS, strict=True))
+    assert rows.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("whole_files", [False, True])
+def test_tasks_read_the_same_bytes_as_spark(spark, tmp_path, monkeypatch, whole_files):
+    (raw := tmp_path / "a+b %41/raw").mkdir(parents=True)
+    for number, text in enumerate([b"", b"\n", b"a\rb\r\nc\n\nd", b"\xef\xbb\xbfe\n", b"\xff\x85\x0c\x00"]):
+        (raw / f"{number}.json").write_bytes(text)
+
+    def scan():
+        return rows_of(batches.scan_raw_set(spark, str(tmp_path), whole_files).selectExpr("path", "hex(body) AS body"))
+
+    by_tasks = scan()
+    monkeypatch.setattr(batches, "mounted_folder", Mock(return_value=None))
+    assert by_tasks == scan()
+
+
+def test_compressed_documents_are_read(spark, tmp_path):
+    (tmp_path / PATHS[0]).mkdir(parents=True)
+    (tmp_path / PATHS[0] / "part-0.txt.gz").write_bytes(gzip.compress(b"a\nb\n"))
+    assert values_of(batches.scan_raw_set(spark, str(tmp_path)), "body") == Counter("ab")
