@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from flatlake.sinks import mounted
 from flatlake.sinks.staging import Staging
@@ -105,6 +106,10 @@ def write_curated_set(rows: DataFrame, names: DataFrame, lake: str) -> None:
 
     Every batch in the one column of ``names`` is replaced. One that has no rows becomes an empty Parquet file.
     """
+    if mounted_folder(rows.sparkSession, lake):
+        write = partial(mounted.write_parquet, schema=to_arrow_schema(rows.drop("curated_path").schema.toNullable()))
+        mounted.write_set(rows, "curated_path", names, lake, write, ".snappy.parquet")
+        return
     with Staging(rows.sparkSession, lake) as staging:
         _staged_by(rows, "curated_path").parquet(f"{staging.path}/set")
         write_curated_batch(rows.drop("curated_path").limit(0), f"{staging.path}/empty")

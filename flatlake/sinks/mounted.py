@@ -15,6 +15,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -55,6 +56,13 @@ def write_lines(rows: Iterable[pa.RecordBatch], file: Path) -> None:
             lines.writelines((text.as_py() or b"") + b"\n" for text in some.column(0).cast(pa.large_binary()))
 
 
+def write_parquet(rows: Iterable[pa.RecordBatch], file: Path, schema: pa.Schema) -> None:
+    """Write ``rows`` as Parquet. The file has the ``schema`` even if there are none."""
+    with pa.OSFile(str(file), "wb") as stream, pq.ParquetWriter(stream, schema, store_schema=False) as writer:
+        for some in rows:
+            writer.write_table(pa.table(some.columns, schema=schema))
+
+
 def _stage(
     rows: Iterator[pa.RecordBatch], path_column: str, folder: Path, write: FileWriter, ending: str
 ) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flatlake.frames import small_frame, with_computed, with_types
@@ -122,7 +123,8 @@ def scan_raw_set(spark: SparkSession, lake: str, whole_files: bool = False) -> D
 
 def scan_curated_set(spark: SparkSession, lake: str, schema: str) -> DataFrame:
     """The ``curated_path`` and the columns of every row in the curated batches of all datasets."""
-    return _scan_zones(spark, lake, "transformed", "curated_path", schema, format="parquet")
+    read = partial(mounted.read_parquet, schema=to_arrow_schema(StructType.fromDDL(schema)))
+    return _scan_set(spark, lake, "transformed", "curated_path", schema, read, format="parquet")
 
 
 def _scan_set(

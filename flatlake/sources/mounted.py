@@ -14,6 +14,7 @@ from functools import partial
 from itertools import islice
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -73,6 +74,17 @@ def read_text(file: str, whole: bool) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array([body], pa.binary()).view(pa.string())], ["body"])
 
 
+def read_parquet(file: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The rows of a Parquet file in ``schema``. Names match in any case, and columns that the file lacks are null."""
+    with pa.OSFile(file) as stream:
+        stored = pq.ParquetFile(stream, coerce_int96_timestamp_unit="us")
+        stored_names = {name.lower(): name for name in stored.schema_arrow.names}
+        names = [stored_names.get(name.lower()) for name in schema.names]
+        for rows in stored.iter_batches(columns=[name for name in names if name], use_threads=False):
+            columns = [rows.column(name) if name else pa.nulls(len(rows)) for name in names]
+            yield pa.record_batch(columns, schema=schema)
+
+
 def _read(files: Iterator[pa.RecordBatch], root: str, read: FileReader) -> Iterator[pa.RecordBatch]:
     parts, n_bytes = [], 0
     for path in (path for some in files for path in some.column("path")):

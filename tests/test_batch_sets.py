@@ -11,13 +11,15 @@ from pyspark import TaskContext
 from pyspark.sql import Row
 
 from flatlake.frames import small_frame
+from flatlake.loads import bulk
+from flatlake.schemas import CURATED_RATE_TYPES, ddl
 from flatlake.sinks import batches as batch_sinks
 from flatlake.sinks import mounted
 from flatlake.sinks.batches import write_raw_set
 from flatlake.sinks.staging import Staging
 from flatlake.sources import batches, listing
 from tests.support.compare import rows_of, values_of
-from tests.support.rows import sale, split_json
+from tests.support.rows import document, frame, rate, sale, split_json
 
 PATHS = [f"set {number}/raw/2022-11_2022-11.json" for number in range(200)]
 
@@ -100,3 +102,16 @@ def test_compressed_documents_are_read(spark, tmp_path):
     (tmp_path / PATHS[0]).mkdir(parents=True)
     (tmp_path / PATHS[0] / "part-0.txt.gz").write_bytes(gzip.compress(b"a\nb\n"))
     assert values_of(batches.scan_raw_set(spark, str(tmp_path)), "body") == Counter("ab")
+
+
+def test_tasks_write_and_read_curated_rates_as_spark_does(spark, tmp_path, monkeypatch, published_by_tasks):
+    body = split_json([rate("2022-11-01"), rate("2022-11-01"), rate("0001-01-01"), rate("junk")])
+    documents = [*(document(path, body) for path in PATHS), document("cut/raw/x.json", "{")]
+    bulk.transform_rate_batches(frame(spark, "raw_batches", documents), str(tmp_path), f"{tmp_path}/_rejected")
+
+    schema = f"{ddl(CURATED_RATE_TYPES)}, absent int"
+    curated = batches.scan_curated_set(spark, str(tmp_path), schema)
+    assert curated.count() == 3 * len(PATHS)
+    assert curated.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(batches, "mounted_folder", Mock(return_value=None))
+    assert rows_of(curated) == rows_of(batches.scan_curated_set(spark, str(tmp_path), schema))
