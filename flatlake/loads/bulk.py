@@ -105,11 +105,12 @@ def _transform(
     rejected_path: str,
 ) -> None:
     parsed = parse_documents(documents.select("path", "body"))
-    with cached(parsed.withColumn("body", F.when(~F.col("readable"), F.col("body")))) as parsed:
-        set_aside(parsed, rejected_path)
-        named = parsed.withColumn("curated_path", curated_path(F.col("path")))
-        rows = document_rows(named, fields, ["curated_path"])
-        write_curated_set(curate(rows), named.select("curated_path"), lake)
+    # A cache would build blocks of thousands of documents in memory. These are stored one by one.
+    parsed = materialize(parsed.withColumn("body", F.when(~F.col("readable"), F.col("body"))))
+    set_aside(parsed, rejected_path)
+    named = parsed.withColumn("curated_path", curated_path(F.col("path")))
+    rows = document_rows(named, fields, ["curated_path"])
+    write_curated_set(curate(rows), named.select("curated_path"), lake)
 
 
 def set_aside(parsed: DataFrame, rejected_path: str) -> None:

@@ -115,3 +115,10 @@ def test_tasks_write_and_read_curated_rates_as_spark_does(spark, tmp_path, monke
     assert curated.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     monkeypatch.setattr(batches, "mounted_folder", Mock(return_value=None))
     assert rows_of(curated) == rows_of(batches.scan_curated_set(spark, str(tmp_path), schema))
+
+
+def test_sales_are_transformed_without_a_cache_of_documents(spark, tmp_path, monkeypatch, published_by_tasks):
+    documents = frame(spark, "raw_batches", [document(path, split_json([sale(block=path)] * 2)) for path in PATHS])
+    monkeypatch.setattr(type(documents), "persist", Mock(side_effect=AssertionError("Documents were cached.")))
+    bulk.transform_resale_batches(documents, str(tmp_path), f"{tmp_path}/_rejected")
+    assert values_of(batches.scan_curated_set(spark, str(tmp_path), "block string"), "block") == Counter(PATHS * 2)
