@@ -63,7 +63,10 @@ def _extract_documents(marks: DataFrame, source: DataFrame) -> DataFrame:
 
     first_month = F.coalesce(F.substring(mark, 1, len("yyyy-MM")), F.lit(""))
     wanted = F.filter(F.lit(months).cast("array<string>"), lambda month: month >= first_month)
-    requests = marks.where(mark.isNull() | (mark < latest)).withColumn("_month", F.explode(wanted))
+    # The marks are so small that one task would get them all, but each stands for up to the whole source.
+    tasks = int(marks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    behind = marks.where(mark.isNull() | (mark < latest)).repartition(tasks, "dataset")
+    requests = behind.withColumn("_month", F.explode(wanted))
     data = F.array_join(F.sort_array(F.collect_list(F.struct("_day", "_cells")))["_cells"], ",")
     body = F.format_string('{"columns":%s,"data":[%s]}', F.to_json(F.lit(source.columns)), data)
     of_dataset = Window.partitionBy("dataset")

@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import Row
 
 from flatlake.frames import small_frame
-from flatlake.loads import bulk
+from flatlake.loads import bulk, takeover
 from flatlake.schemas import CURATED_RATE_TYPES, ddl
 from flatlake.sinks import batches as batch_sinks
 from flatlake.sinks import mounted
@@ -122,3 +122,12 @@ def test_sales_are_transformed_without_a_cache_of_documents(spark, tmp_path, mon
     monkeypatch.setattr(type(documents), "persist", Mock(side_effect=AssertionError("Documents were cached.")))
     bulk.transform_resale_batches(documents, str(tmp_path), f"{tmp_path}/_rejected")
     assert values_of(batches.scan_curated_set(spark, str(tmp_path), "block string"), "block") == Counter(PATHS * 2)
+
+
+def test_the_extracts_of_a_takeover_are_built_by_all_tasks(spark):
+    marks = small_frame(spark, [(f"set {number}", None) for number in range(40)], "dataset string, found_mark string")
+    source = frame(spark, "rates_raw", map(rate, ["2022-12-30", "2023-01-03"]))
+    extracts = takeover._extract_documents(marks.coalesce(1), source)
+    per_task = values_of(extracts.selectExpr("spark_partition_id() AS task"), "task")
+    assert len(per_task) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert per_task.total() == 80
