@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flatlake.analytics.sales import leased_sales
-from flatlake.frames import sum_of
+from flatlake.frames import sum_of, tasks_for
 from flatlake.storage import cached
 
 AXES = ("level", "size", "age")
@@ -19,11 +19,14 @@ SETTLED_SHARE = 0.98
 # That share is first counted when no centre moves by more than this many standard deviations.
 ROUGH_FIT = 0.02
 
+# During the fit a point takes far more room than in a file, so a file's splits are no measure for a task.
+POINTS_PER_TASK = 250_000
+
 
 def segment_sales(sales: DataFrame, n_segments: int = 8, seed: int = 1) -> DataFrame:
     """Give each sale a ``segment``. All are used if the sales have that many distinct points."""
     points = _standardized_points(sales)
-    with cached(points.select(*AXES)) as training:
+    with cached(_in_bounded_tasks(points).select(*AXES)) as training:
         centres = [] if training.isEmpty() else _fit_centres(training, n_segments, seed)
     if not centres:
         return points.select("record_id", F.lit(0).alias("segment"))
@@ -45,6 +48,15 @@ def _standardized_points(sales: DataFrame) -> DataFrame:
     )
 
 
+def _in_bounded_tasks(points: DataFrame) -> DataFrame:
+    """All the points, dealt out anew if a task would hold more than ``POINTS_PER_TASK``."""
+    sizes = points.groupBy(F.spark_partition_id()).count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    if (largest or 0) <= POINTS_PER_TASK:
+        return points
+    return points.repartition(tasks_for(points.sparkSession, total, POINTS_PER_TASK), "record_id", *AXES)
+
+
 def _fit_centres(points: DataFrame, count: int, seed: int) -> list[list[float]]:
     """Run k-means, then count the settled sales and make further passes until there are enough of them.
 
