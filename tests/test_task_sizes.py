@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import time
 from collections import Counter
 from unittest.mock import Mock
 
 from flatlake.models import segments
+from flatlake.quality.validation import quarantine_sales
 from tests.support.compare import values_of
 from tests.support.rows import sale, sales_frame
 
@@ -21,3 +23,19 @@ def test_segments_are_fitted_on_all_sales_in_tasks_of_bounded_size(spark, monkey
     assert values_of(segments.segment_sales(sales, n_segments=2), "segment") == Counter({0: 100, 1: 100})
     sizes = task_sizes(fit.call_args.args[0])
     assert sum(sizes) == 200 and max(sizes) <= 50
+
+
+def test_judged_sales_are_written_as_they_come(spark, tmp_path):
+    def repeat_then_wait_for_files(batches):
+        for batch in batches:
+            yield from [batch.take([0, 1] * 1000)] * 5
+        deadline = time.monotonic() + 20
+        while len(list(tmp_path.rglob("part-*"))) < 2:
+            assert time.monotonic() < deadline, "The task holds its rows back."
+            time.sleep(0.1)
+
+    sales = sales_frame(spark, [sale(), sale("junk")]).coalesce(1)
+    quarantined = quarantine_sales(sales.mapInArrow(repeat_then_wait_for_files, sales.schema), f"{tmp_path}/sales")
+    assert quarantined.count() == 5_000
+    assert spark.read.parquet(f"{tmp_path}/sales/verdict=accepted").count() == 5_000
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
