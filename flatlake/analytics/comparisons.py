@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatlake.analytics.sales import sized_sales
-from flatlake.frames import all_present, key_hash
+from flatlake.frames import all_present, key_hash, tasks_for
 from flatlake.functions.periods import month_number
 from flatlake.operators.ordering import with_greatest_before
 from flatlake.operators.quantiles import exact_median
@@ -16,9 +16,12 @@ from flatlake.storage import materialize
 
 # Sales are compared within a market. Those of one cell, a month and whole area in it, share their comparables.
 MARKET = (*STREET, "flat_type")
-CELL = (*MARKET, "number", "area")
+# The area is text in this key: Spark normalizes a floating-point key, and would shuffle once more to do so.
+CELL = (*MARKET, "number", "area_text")
 AREA_BAND = 256
 
+SALES_PER_TASK = 250_000
+
 
 def change_since_like_sale(sales: DataFrame) -> DataFrame:
     """For each sale, the price change since the last sale of a like flat in an earlier month."""
@@ -48,11 +51,12 @@ def estimate_from_comparables(sales: DataFrame, months: int = 12, area_margin: i
     counted = (
         sized_sales(sales)
         .where(all_present(MARKET))
-        .withColumns({"number": month_number(F.col("month")), "area": size - size % 1})
+        .withColumns({"number": month_number(F.col("month")), "area_text": (size - size % 1).cast("string")})
     )
-    cells = materialize(counted.groupBy(*CELL).agg(F.count("*").alias("n_sales"), F.sum("psm").alias("sum_psm")))
+    tasks = tasks_for(sales.sparkSession, sales.count(), SALES_PER_TASK)
+    cells = materialize(_cells(counted, tasks))
     hot = HotKeys(cells, CELL, count="n_sales")
-    valued = hot.join(counted, _comparables(cells, months, area_margin), spread_by="record_id", how="left")
+    valued = hot.join(counted, _comparables(cells, months, area_margin, tasks), "record_id", "left", tasks)
     return valued.select(
         "record_id",
         F.coalesce("n_comparables", F.lit(0)).alias("n_comparables"),
@@ -60,7 +64,25 @@ def estimate_from_comparables(sales: DataFrame, months: int = 12, area_margin: i
     )
 
 
-def _comparables(cells: DataFrame, months: int, margin: int) -> DataFrame:
+def _cells(counted: DataFrame, tasks: int) -> DataFrame:
+    """Each cell's ``area``, ``n_sales`` and ``sum_psm``.
+
+    Cells can be nearly as many as sales, so summing before the shuffle would hold a whole split in memory. The sales
+    of each split are summed after it, but apart from those of other splits, which spreads a hot cell.
+    """
+    return (
+        counted.select(*CELL, "psm", F.spark_partition_id().alias("_split"))
+        .repartition(tasks, *CELL, "_split")
+        .groupBy(*CELL, "_split")
+        .agg(F.count("*").alias("n_sales"), F.sum("psm").alias("sum_psm"))
+        .repartition(tasks, *CELL)
+        .groupBy(*CELL)
+        .agg(F.sum("n_sales").alias("n_sales"), F.sum("sum_psm").alias("sum_psm"))
+        .withColumn("area", F.col("area_text").cast("double"))
+    )
+
+
+def _comparables(cells: DataFrame, months: int, margin: int, tasks: int) -> DataFrame:
     """For each cell that has comparables, their number and their mean price per square metre.
 
     A cell is copied to the similar areas that occur in its market, and a window over months does the rest.
@@ -74,6 +96,7 @@ def _comparables(cells: DataFrame, months: int, margin: int) -> DataFrame:
     return (
         cells.withColumn("band", F.explode(reached_bands))
         .select("*", key_hash(band))
+        .repartition(tasks, "_hash")
         .withColumn("for_area", F.collect_set("area").over(similar_areas))
         .withColumn("for_area", F.explode("for_area"))
         .withColumns({"n_comparables": F.sum("n_sales").over(earlier), "sum_psm": F.sum("sum_psm").over(earlier)})

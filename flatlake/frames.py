@@ -70,13 +70,20 @@ def window_by(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(F.xxhash64(*keys), *keys)
 
 
-def join_with_nulls(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` with null equal to null. The keys come from ``rows``, so no right or full join is offered."""
+def join_with_nulls(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", tasks: int | None = None
+) -> DataFrame:
+    """Join on ``keys`` with null equal to null. The keys come from ``rows``, so no right or full join is offered.
+
+    With ``tasks``, both sides are shuffled into that many partitions instead of the session's number.
+    """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A join with a look-up cannot be of type {how}.")
     matching = [key_hash(keys), F.struct(*keys).alias("_key")]
-    values = lookup.select("*", *matching).drop(*keys)
-    return rows.select("*", *matching).join(values, ["_hash", "_key"], how).drop("_hash", "_key")
+    keyed, values = rows.select("*", *matching), lookup.select("*", *matching).drop(*keys)
+    if tasks is not None:
+        keyed, values = (side.repartition(tasks, "_hash", "_key") for side in (keyed, values))
+    return keyed.join(values, ["_hash", "_key"], how).drop("_hash", "_key")
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

@@ -77,11 +77,13 @@ class HotKeys:
         piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
         return self._with_pieces(rows).withColumn("_piece", piece).drop("_pieces")
 
-    def join(self, rows: DataFrame, lookup: DataFrame, spread_by: str | Column, how: str) -> DataFrame:
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, spread_by: str | Column, how: str, tasks: int | None = None
+    ) -> DataFrame:
         """The ``salted_join`` on these keys."""
         if not self:
-            return join_with_nulls(rows, lookup, self.keys, how)
-        joined = join_with_nulls(self.split(rows, spread_by), self.repeat(lookup), [*self.keys, "_piece"], how)
+            return join_with_nulls(rows, lookup, self.keys, how, tasks)
+        joined = join_with_nulls(self.split(rows, spread_by), self.repeat(lookup), [*self.keys, "_piece"], how, tasks)
         return joined.drop("_piece")
 
     def _with_pieces(self, rows: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ import time
 from collections import Counter
 from unittest.mock import Mock
 
+from flatlake.analytics import comparisons
 from flatlake.models import segments
 from flatlake.quality.validation import quarantine_sales
-from tests.support.compare import values_of
+from tests.support.compare import rows_of, values_of
 from tests.support.rows import sale, sales_frame
 
 
@@ -39,3 +40,15 @@ def test_judged_sales_are_written_as_they_come(spark, tmp_path):
     assert quarantined.count() == 5_000
     assert spark.read.parquet(f"{tmp_path}/sales/verdict=accepted").count() == 5_000
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_comparables_are_summed_and_joined_in_tasks_of_bounded_size(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(comparisons, "SALES_PER_TASK", 20)
+    monkeypatch.setattr(comparisons, "materialize", store := Mock(wraps=comparisons.materialize))
+    sales = [sale(month, street_name=f"ST {number}") for number in range(100) for month in ("2022-05", "2022-06")]
+    valued = comparisons.estimate_from_comparables(sales_frame(session, sales).coalesce(1))
+    assert rows_of(valued, "n_comparables", "estimate") == {(0, None): 100, (1, 450_000.0): 100}
+    assert max(task_sizes(store.call_args.args[0])) <= 40
+    assert max(task_sizes(valued)) <= 40
