@@ -47,8 +47,10 @@ def land_pages(counted: DataFrame, feed: Feed, lake: str) -> tuple[DataFrame, Da
     placed = lookup_join(counted, batches, PULL, spread_by="page_offset", rows_per_piece=pages_per_piece)
     data = F.transform("records", lambda record: F.transform("columns", lambda name: F.try_element_at(record, name)))
     body = F.to_json(F.struct("columns", data.alias("data")))
-    write_raw_set(gather_batches(placed, "path", "page_offset").withColumn("body", body), batches.select("path"), lake)
-    return batches, placed.select("dataset", "path", body.alias("body"))
+    # As text a page is several times smaller than as variants, so it is encoded before it is sampled and shuffled.
+    documents = materialize(placed.select("dataset", "path", "page_offset", body.alias("body")))
+    write_raw_set(gather_batches(documents, "path", "page_offset"), batches.select("path"), lake)
+    return batches, documents.drop("page_offset")
 
 
 def _describe_pulls(counted: DataFrame, feed: Feed) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import Row
 
+from flatlake.feeds import RESALE
 from flatlake.frames import small_frame
 from flatlake.loads import bulk, takeover
 from flatlake.schemas import CURATED_RATE_TYPES, ddl
@@ -18,8 +19,9 @@ from flatlake.sinks import mounted
 from flatlake.sinks.batches import write_raw_set
 from flatlake.sinks.staging import Staging
 from flatlake.sources import batches, listing
+from flatlake.sources.pages import ANY_FIELDS, counted_pages
 from tests.support.compare import rows_of, values_of
-from tests.support.rows import document, frame, rate, sale, split_json
+from tests.support.rows import document, frame, page, rate, sale, split_json
 
 PATHS = [f"set {number}/raw/2022-11_2022-11.json" for number in range(200)]
 
@@ -131,3 +133,12 @@ def test_the_extracts_of_a_takeover_are_built_by_all_tasks(spark):
     per_task = values_of(extracts.selectExpr("spark_partition_id() AS task"), "task")
     assert len(per_task) == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert per_task.total() == 80
+
+
+def test_pulls_are_encoded_once_and_landed_by_tasks(spark, tmp_path, capsys, published_by_tasks):
+    pages = [page(number, [sale("2022-11")], pull_id=number, dataset=f"set {number}") for number in range(len(PATHS))]
+    _, landed = bulk.land_pages(counted_pages(frame(spark, "resale_pages", pages), ANY_FIELDS), RESALE, str(tmp_path))
+    assert values_of(landed, "path") == Counter(PATHS)
+    assert rows_of(batches.scan_raw_set(spark, str(tmp_path))) == rows_of(landed, "path", "body")
+    landed.explain()
+    assert "transform(" not in capsys.readouterr().out
