@@ -17,7 +17,7 @@ from flatlake.sinks.keyed_table import KeyedTable
 from flatlake.sinks.sales_table import SalesTable, in_months
 from flatlake.sources.batches import document_rows, parse_documents
 from flatlake.sources.pages import ANY_FIELDS, counted_pages, field_text
-from flatlake.storage import cached, exists, materialize
+from flatlake.storage import exists, materialize, spooled
 from flatlake.taxonomy import DEFAULT_TAXONOMY, Taxonomy
 
 DATASET_MONTH = ["dataset", "month"]
@@ -72,12 +72,13 @@ class AuditedSalesLoad:
         records = F.filter("records", lambda record: F.array_contains("won", field_text(record, "month")))
         pages = lookup_join(counted, won, PULL, spread_by="page_offset").withColumn("records", records)
         _, documents = land_pages(pages, RESALE, self.lake)
-        with cached(documents):
-            transform_resale_batches(documents, self.lake, f"{self.folder}/rejected", self.taxonomy)
+        transform_resale_batches(documents, self.lake, f"{self.folder}/rejected", self.taxonomy)
+        sales = document_rows(parse_documents(documents), SALE_COLUMNS, ["dataset"])
+        # Clustering reads its rows twice, first for a sample.
+        with spooled(curate_resale(sales, self.taxonomy)) as curated:
             months = [row.month for row in winners.select("month").distinct().collect()]
             self.table.remove(winners.select(*DATASET_MONTH), in_months(months))
-            sales = document_rows(parse_documents(documents), SALE_COLUMNS, ["dataset"])
-            self.table.append(curate_resale(sales, self.taxonomy))
+            self.table.append(curated)
 
 
 def _judge_pulls(pages: DataFrame, counted: DataFrame) -> DataFrame:

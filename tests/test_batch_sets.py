@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 from collections import Counter
+from datetime import date
 from unittest.mock import Mock
 
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import Row
 from flatlake.feeds import RESALE
 from flatlake.frames import small_frame
 from flatlake.loads import bulk, takeover
+from flatlake.loads.audited import AuditedSalesLoad
 from flatlake.schemas import CURATED_RATE_TYPES, ddl
 from flatlake.sinks import batches as batch_sinks
 from flatlake.sinks import mounted
@@ -142,3 +144,18 @@ def test_pulls_are_encoded_once_and_landed_by_tasks(spark, tmp_path, capsys, pub
     assert rows_of(batches.scan_raw_set(spark, str(tmp_path))) == rows_of(landed, "path", "body")
     landed.explain()
     assert "transform(" not in capsys.readouterr().out
+
+
+def test_an_audited_load_clusters_sales_that_are_parsed_already(spark, tmp_path, capsys, published_by_tasks):
+    load = AuditedSalesLoad(spark, f"{tmp_path}/lake", f"{tmp_path}/sales")
+    append = load.table.append
+
+    def explain_and_append(rows):
+        rows.explain()
+        append(rows)
+
+    load.table.append = explain_and_append
+    pages = frame(spark, "resale_pages", [page(1, [sale("2022-11", _id=1)], asked_months=["2022-11"])])
+    load.run(pages, date(2023, 1, 2))
+    assert rows_of(load.table.read(), "dataset", "month") == {("north", date(2022, 11, 1)): 1}
+    assert "from_json" not in capsys.readouterr().out
